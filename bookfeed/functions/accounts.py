@@ -19,10 +19,14 @@ def is_on(account: ColumnOrName, parent: ColumnOrName) -> Column:
     return F.startswith(F.concat(account, colon), F.concat(parent, colon))
 
 
-def ancestry(account: ColumnOrName) -> Column:
-    """Every account that this one is on, from the root down to itself."""
-    segments = F.split(account, ":")
-    return F.transform(segments, lambda _, index: F.array_join(F.slice(segments, 1, index + 1), ":"))
+def depths(account: ColumnOrName) -> Column:
+    """The numbers from 1 to that of the path's segments."""
+    return F.sequence(F.lit(1), F.size(F.split(account, ":")))
+
+
+def ancestor(account: ColumnOrName, depth: ColumnOrName) -> Column:
+    """The first ``depth`` segments of the path."""
+    return F.call_function("substring_index", as_column(account), F.lit(":"), as_column(depth))
 
 
 def leaf(account: ColumnOrName) -> Column:

@@ -9,9 +9,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bookfeed.functions.text import ColumnOrName
+from bookfeed.functions.text import ColumnOrName, as_column
 
 _TOKEN = re.compile(r"(?P<field>yyyy|MM?|dd?|HH?|mm?|ss?)|'(?P<word>[^']*)'|(?P<other>.)")
+# A cast reads these as they are, which costs a fraction of rearranging them first.
+_CASTABLE_PATTERNS = ("yyyy-M-d", "yyyy-M-d H:m:s")
 
 
 def date_regex(pattern: str) -> str:
@@ -35,6 +37,8 @@ def read_time(text: Column, pattern: str) -> Column:
     regex = date_regex(pattern)
     clock = ":".join(f"${{{field}}}" if f"(?<{field}>" in regex else "0" for field in "Hms")
     iso = F.regexp_replace(text, regex, "${y}-${M}-${d} " + clock)
+    if pattern in _CASTABLE_PATTERNS:
+        iso = F.when(text.contains("  "), iso).otherwise(text)
     return F.when(text.rlike(regex), iso.try_cast("timestamp_ntz"))
 
 
@@ -53,6 +57,6 @@ def month_key(time: ColumnOrName) -> Column:
     return F.lpad((F.year(time) * 100 + F.month(time)).cast("string"), 6, "0")
 
 
-def since_epoch(time: ColumnOrName, unit: str = "SECOND") -> Column:
-    """Wall-clock time from the start of 1970 to a time without zone."""
-    return F.timestamp_diff(unit, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+def since_epoch(time: ColumnOrName, seconds_type: str = "bigint") -> Column:
+    """Wall-clock seconds from the start of 1970 to a time without zone. A decimal type keeps their fraction."""
+    return (as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast(seconds_type)

@@ -23,7 +23,9 @@ def _record_regex(separator: str) -> str:
 
 
 def _unquote(cell: Column) -> Column:
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+    """Drop the opening quote, halve the doubled ones, and keep whatever follows the closing one as it is."""
+    unquoted = F.regexp_replace(cell, r'(?s)\A"|\G([^"]*+)"("|.*)', "$1$2")
+    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
 
 
 def _split_record(record: Column, separator: str) -> Column:
@@ -54,7 +56,7 @@ def csv_line(cells: Column) -> Column:
     return F.concat(F.array_join(F.transform(cells, quote), ","), F.lit("\n"))
 
 
-def position_of(name: Column | str, header: ColumnOrName) -> Column:
+def position_of(name: Column | str | int, header: ColumnOrName) -> Column:
     """Where a header name first stands, counted from 0; -1 if it is absent."""
     return (F.array_position(header, name) - 1).cast("int")
 

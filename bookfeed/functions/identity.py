@@ -55,7 +55,9 @@ def python_repr(text: Column) -> Column:
 
 def digest(cells: Column) -> Column:
     """The id of a row, given as an array of non-null strings: 32 lower-case hex digits."""
-    needs_escapes = F.array_join(cells, "").rlike(rf"['\\{_INVISIBLE}]")
-    plain = F.concat(F.lit("'"), F.array_join(cells, "', '"), F.lit("'"))
-    items = F.when(needs_escapes, F.array_join(F.transform(cells, python_repr), ", ")).otherwise(plain)
+    # Nearly all rows are printable ASCII, letters and symbols without quote or backslash, and need no escapes.
+    text = F.concat_ws("", cells)
+    is_plain = text.rlike(r"\A(?:[ -~]++|[\p{L}\p{S}])*+\z") & ~text.contains("'") & ~text.contains("\\")
+    plain = F.concat(F.lit("'"), F.concat_ws("', '", cells), F.lit("'"))
+    items = F.when(is_plain, plain).otherwise(F.concat_ws(", ", F.transform(cells, python_repr)))
     return F.md5(F.concat(F.lit("("), items, F.when(F.size(cells) == 1, ",)").otherwise(")")))

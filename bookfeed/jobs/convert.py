@@ -1,11 +1,13 @@
 """The convert job: plain CSV files to the journal entries that the books still lack."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookfeed.jobs.sync import screened_bookings
 from bookfeed.layouts import BUILT_IN, Catalog
-from bookfeed.operators.entries import ARRIVAL_ORDER, entry_text, new_entries
+from bookfeed.operators.bookings import judge, unusable_input
+from bookfeed.operators.entries import ARRIVAL_ORDER, new_entries
 from bookfeed.sinks.journal_text import write_journal_text
 from bookfeed.sinks.monthly import MonthlyFolder
 from bookfeed.sinks.run import Run
@@ -13,10 +15,10 @@ from bookfeed.sources.csv_files import scan_csv_files
 from bookfeed.sources.scan import Scan
 
 
-def converted_entries(scan: Scan, journal: DataFrame, run: Run) -> DataFrame:
-    """The scan's new entries with their ``entry_text``; what can't be converted is quarantined."""
-    scan = scan.materialized()
-    return new_entries(screened_bookings(scan, run), journal, scan.files).withColumn("entry_text", entry_text())
+def _convert(scan: Scan, journal: DataFrame, run: Run, order: Sequence[str]) -> DataFrame:
+    judged = judge(scan)
+    with run.quarantining(**unusable_input(judged)):
+        return write_journal_text(new_entries(judged, journal), run, order)
 
 
 def run_convert(
@@ -27,8 +29,7 @@ def run_convert(
     Each file's layout is detected from its header; ``layout`` limits the run to the files detected as that.
     Numbers are hashed as written. The journal is only read.
     """
-    entries = converted_entries(scan_csv_files(files, catalog, layout), journal, run)
-    return write_journal_text(entries, run, ARRIVAL_ORDER)
+    return _convert(scan_csv_files(files, catalog, layout), journal, run, ARRIVAL_ORDER)
 
 
 def run_convert_months(folder: MonthlyFolder, journal: DataFrame, run: Run, catalog: Catalog = BUILT_IN) -> DataFrame:
@@ -38,5 +39,4 @@ def run_convert_months(folder: MonthlyFolder, journal: DataFrame, run: Run, cata
     in a direct sync, and ``file_name`` is that of their monthly file.
     """
     files = folder.read_files().withColumn("file_name", F.col("chunk"))
-    entries = converted_entries(scan_csv_files(files, catalog), journal, run)
-    return write_journal_text(entries, run, ["file_name", "row_no"])
+    return _convert(scan_csv_files(files, catalog), journal, run, ["file_name", "row_no"])

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.functions.dates import month_key
-from bookfeed.jobs.sync import screened_bookings
-from bookfeed.operators.bookings import net_amount
+from bookfeed.operators.bookings import bookings, judge, net_amount, unusable_input
 from bookfeed.operators.payments import PAYMENT, merge_payment_states, payment_states
 from bookfeed.sinks.run import Run
 from bookfeed.sinks.tables import KeyedTable
@@ -18,7 +17,8 @@ def run_normalize(exports: Exports, run: Run) -> DataFrame:
 
     Its ``amount`` is the change on the account after the fee. Returns the stored rows.
     """
-    statements = screened_bookings(scan_exports(exports).materialized(), run).select(
+    judged = judge(scan_exports(exports))
+    statements = bookings(judged).select(
         "file_id",
         "row_no",
         "book_id",
@@ -35,7 +35,8 @@ def run_normalize(exports: Exports, run: Run) -> DataFrame:
         "csvid",
         month_key("entry_date").alias("month"),
     )
-    return run.store("statements", statements, partition_by=["layout", "month"])
+    with run.quarantining(**unusable_input(judged)):
+        return run.store("statements", statements, partition_by=["layout", "month"])
 
 
 def payments_table(run: Run) -> KeyedTable:

@@ -3,21 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookfeed.operators.bookings import bookings, rejected_records
-from bookfeed.operators.entries import ARRIVAL_ORDER, entry_text, first_arrivals, new_entries, with_counter_account
+from bookfeed.operators.bookings import bookings, judge, unusable_input
+from bookfeed.operators.entries import ARRIVAL_ORDER, first_arrivals, new_entries, with_counter_account
 from bookfeed.operators.history import not_in_journal, payee_lookup
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.journal_text import write_journal_text
 from bookfeed.sinks.run import Run
 from bookfeed.sources.exports import Exports, oldest_first, scan_exports
-from bookfeed.sources.scan import Scan, failed
-
-
-def screened_bookings(scan: Scan, run: Run) -> DataFrame:
-    """The bookings of a materialized scan, once its bad files and rejected records are quarantined."""
-    run.quarantine("files", failed(scan.files))
-    run.quarantine("records", rejected_records(scan))
-    return bookings(scan)
+from bookfeed.storage import materialize
 
 
 def run_sync(
@@ -29,10 +22,10 @@ def run_sync(
     is only read, so a booking that two exports of this run hold is written twice; :func:`run_append` is the
     job that books it once.
     """
-    scan = scan_exports(exports.only(layout, account)).materialized()
-    entries = new_entries(screened_bookings(scan, run), journal, scan.files)
-    order = ["received_at", "file_id", F.asc_nulls_last("event_time"), oldest_first(scan.catalog)]
-    return write_journal_text(entries.withColumn("entry_text", entry_text()), run, order)
+    judged = judge(scan_exports(exports.only(layout, account)))
+    order = ["received_at", "file_id", F.asc_nulls_last("event_time"), oldest_first(judged.catalog)]
+    with run.quarantining(**unusable_input(judged)):
+        return write_journal_text(new_entries(judged, journal), run, order)
 
 
 def run_append(exports: Exports, journal: JournalTable, run: Run, history: DataFrame | None = None) -> None:
@@ -42,7 +35,9 @@ def run_append(exports: Exports, journal: JournalTable, run: Run, history: DataF
     ``history``, by default the stored journal itself.
     """
     postings = journal.postings(before=run.load)
-    scan = scan_exports(exports).materialized()
-    missing = first_arrivals(not_in_journal(screened_bookings(scan, run), postings))
-    lookup = payee_lookup(postings if history is None else history, scan.files)
-    journal.append(with_counter_account(missing, lookup), ARRIVAL_ORDER, run.load)
+    judged = judge(scan_exports(exports))
+    with run.quarantining(**unusable_input(judged)):
+        missing = materialize(first_arrivals(not_in_journal(bookings(judged), postings)))
+        if not missing.isEmpty():
+            lookup = payee_lookup(postings if history is None else history, missing)
+            journal.append(with_counter_account(missing, lookup), ARRIVAL_ORDER, run.load)

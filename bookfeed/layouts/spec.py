@@ -96,6 +96,11 @@ class Export:
     id_header: str | None = None
     dropped: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        is_text = isinstance(self.container, DelimitedText | HtmlTable)
+        if self.respelled and not (is_text or (isinstance(self.container, Sheet) and self.container.columns)):
+            raise ValueError("numbers can only be respelled in text exports and in sheets with fixed columns")
+
 
 @dataclass(frozen=True)
 class Record:

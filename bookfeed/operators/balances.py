@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookfeed.functions.accounts import FEE_ACCOUNT_PREFIX, ancestry, is_expense, is_fee
+from bookfeed.functions.accounts import FEE_ACCOUNT_PREFIX, ancestor, depths, is_expense, is_fee
 from bookfeed.functions.dates import month_start
 from bookfeed.functions.numbers import MONEY, MONEY_TOTAL, money_sum
 from bookfeed.operators.joins import attach
@@ -23,8 +23,8 @@ def account_tree(journal: DataFrame) -> DataFrame:
     Postings are summed per account first, so only accounts, not postings, are repeated for their parents.
     """
     leaves = journal.groupBy(*HOLDING).agg(money_sum("amount").alias("amount"), F.count("*").alias("postings"))
-    nodes = leaves.select("*", F.posexplode(ancestry("account")).alias("level", "node"))
-    return nodes.groupBy("book_id", "node", "commodity", (F.col("level") + 1).alias("depth")).agg(
+    nodes = leaves.withColumn("depth", F.explode(depths("account"))).withColumn("node", ancestor("account", "depth"))
+    return nodes.groupBy("book_id", "node", "commodity", "depth").agg(
         money_sum("amount").alias("total"),
         money_sum(F.when(F.col("node") == F.col("account"), F.col("amount"))).alias("own_total"),
         F.sum("postings").alias("postings"),

@@ -9,7 +9,7 @@ from bookfeed.functions.identity import digest
 from bookfeed.functions.numbers import MONEY, read_number
 from bookfeed.layouts import Catalog, Layout, Record
 from bookfeed.operators.columns import with_fields_of
-from bookfeed.sources.scan import Scan
+from bookfeed.sources.scan import Scan, failed
 
 BOOKED, SKIPPED, REJECTED = "booked", "skipped", "rejected"
 
@@ -28,6 +28,10 @@ _RULE_TYPES = {
     "currency": "string",
     "csvid": "string",
 }
+_WORKING_COLUMNS = (
+    *("suffix", "positions", "fields", "lacks_id", "unused"),
+    *("reject", "skip", "value_date", "inverted", "hashed", "has_value_date", "has_balance"),
+)
 
 
 def _rule_struct(layout: Layout) -> Column:
@@ -75,27 +79,33 @@ def _outcome() -> dict[str, Column]:
     }
 
 
-def judge_rows(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """Apply each record's layout rule. No record is dropped, and no bad cell raises.
+def _judge_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    judged = with_fields_of(rows, _rules(catalog)).withColumns(_typed_values()).withColumns(_outcome())
+    needs_review = F.isnull("row_no") | (F.col("outcome") == REJECTED)
+    return judged.withColumn("cells", F.when(needs_review, F.col("cells"))).drop(*_WORKING_COLUMNS)
 
-    The ``outcome`` is ``booked``, ``skipped`` or ``rejected``, the latter two with a ``reason``. Booked
+
+def judge(scan: Scan) -> Scan:
+    """Apply each record's layout rule, once, and materialize the result. No bad cell raises.
+
+    A record's ``outcome`` is ``booked``, ``skipped`` or ``rejected``, the latter two with a ``reason``. Booked
     records have ``entry_date``, ``aux_date``, ``cleared``, ``payee``, ``amount`` (before the fee), ``fee``,
-    ``balance``, ``currency`` and ``csvid``. ``minus`` remembers which of the three numbers had a minus sign.
+    ``balance``, ``currency`` and ``csvid``; ``minus`` remembers which of the three numbers had a minus sign.
+    Only rejected records keep their original cells.
     """
-    ruled = with_fields_of(records, _rules(catalog))
-    helpers = ("reject", "skip", "value_date", "inverted", "hashed", "has_value_date", "has_balance", "fields")
-    return ruled.withColumns(_typed_values()).withColumns(_outcome()).drop(*helpers)
+    return scan.transform(_judge_rows).materialized()
 
 
-def bookings(scan: Scan) -> DataFrame:
-    """The records that can become journal entries."""
-    booked = judge_rows(scan.records, scan.catalog).where(F.col("outcome") == BOOKED)
-    return booked.drop("outcome", "reason", "status", "suffix", "cells", "positions", "lacks_id", "unused")
+def bookings(judged: Scan) -> DataFrame:
+    """The judged records that can become journal entries."""
+    booked = judged.records.where(F.col("outcome") == BOOKED)
+    return booked.drop("outcome", "reason", "status", "cells")
 
 
-def rejected_records(scan: Scan) -> DataFrame:
-    """The records that can't be converted, with the ``reason``, their original ``cells`` and their ``header``."""
-    return scan.for_review(judge_rows(scan.records, scan.catalog).where(F.col("outcome") == REJECTED), "reason")
+def unusable_input(judged: Scan) -> dict[str, DataFrame]:
+    """What belongs in quarantine: the failed ``files``, and the rejected ``records`` with their reason."""
+    rejected = judged.records.where(F.col("outcome") == REJECTED)
+    return {"files": failed(judged.files), "records": judged.for_review(rejected, "reason")}
 
 
 def net_amount() -> Column:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from bookfeed.functions.accounts import FEE_ACCOUNT_PREFIX, ID_TAG, PLACEHOLDER_ACCOUNT
 from bookfeed.functions.render import amount_text, heading_line, meta_line, posting_line
 from bookfeed.functions.text import ColumnOrName, or_empty
-from bookfeed.operators.bookings import net_amount
+from bookfeed.operators.bookings import bookings, net_amount
 from bookfeed.operators.history import ACCOUNT_PAYEE, ROW_ID, not_in_journal, payee_lookup
 from bookfeed.operators.joins import attach
-from bookfeed.operators.running import row_number, with_running
+from bookfeed.operators.running import row_number, with_running_in_any_order
+from bookfeed.sources.scan import Scan
 
 ARRIVAL_ORDER = ("received_at", "file_id", "row_no")
 POSTING_COLUMNS = (
@@ -50,13 +51,10 @@ def with_counter_account(bookings: DataFrame, lookup: DataFrame) -> DataFrame:
     return found.withColumns({"has_history": F.isnotnull("counter_account"), "counter_account": account})
 
 
-def new_entries(bookings: DataFrame, journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The bookings that the journal lacks, with their counter-account. Repeats among them all stay.
-
-    ``accounts`` must cover the bookings' ``(book_id, acct)``. It limits how much history is looked at, and
-    is best taken from the list of files, which is known without parsing them.
-    """
-    return with_counter_account(not_in_journal(bookings, journal), payee_lookup(journal, accounts))
+def new_entries(judged: Scan, journal: DataFrame) -> DataFrame:
+    """The bookings that the journal lacks, with their counter-account and ``entry_text``. Repeats all stay."""
+    missing = not_in_journal(bookings(judged), journal)
+    return with_counter_account(missing, payee_lookup(journal, judged.files)).withColumn("entry_text", entry_text())
 
 
 @cache
@@ -111,7 +109,7 @@ def as_journal_postings(
     The entries' ``keep`` columns are added to those of the postings table.
     """
     last_posting, last_entry = journal.agg(F.max("posting_id"), F.max("xact_id")).first()
-    numbered = with_running(entries, [], ["book_id", *order], None, entry_no=row_number())
+    numbered = with_running_in_any_order(entries, [], ["book_id", *order], entry_no=row_number())
     posting_no = (F.col("entry_no") - 1) * MAX_POSTINGS + F.col("pos") + 1
     id_item = F.struct(F.lit(ID_TAG).alias("tag"), F.col("csvid").alias("val"))
     no_text = F.lit(None).cast("string")

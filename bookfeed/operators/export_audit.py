@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.functions.numbers import money_sum
-from bookfeed.operators.bookings import BOOKED, REJECTED, SKIPPED, bookings, judge_rows, net_amount
+from bookfeed.operators.bookings import BOOKED, REJECTED, SKIPPED, bookings, net_amount
 from bookfeed.operators.entries import ARRIVAL_ORDER
 from bookfeed.operators.history import ACCOUNT, ROW_ID, synced_postings, with_journal_count
 from bookfeed.operators.joins import attach
 from bookfeed.sources.scan import Scan
-from bookfeed.storage import materialize
 
 
-def run_report(scan: Scan, journal: DataFrame) -> DataFrame:
+def run_report(judged: Scan, journal: DataFrame) -> DataFrame:
     """Per file: its status, and how many of its records are skipped, rejected, already synced or emitted."""
     outcome = F.when(F.isnotnull("row_no"), F.col("outcome"))
-    judged = judge_rows(scan.rows, scan.catalog).select("file_id", "status", *ROW_ID, outcome.alias("outcome"))
+    outcomes = judged.rows.select("file_id", "status", *ROW_ID, outcome.alias("outcome"))
     is_booked, is_synced = F.col("outcome") == BOOKED, F.col("in_journal") > 0
     return (
-        with_journal_count(judged, journal)
+        with_journal_count(outcomes, journal)
         .groupBy("file_id", "status")
         .agg(
             F.count("outcome").alias("records"),
@@ -30,14 +29,14 @@ def run_report(scan: Scan, journal: DataFrame) -> DataFrame:
     )
 
 
-def hidden_twins(scan: Scan, journal: DataFrame) -> DataFrame:
+def hidden_twins(judged: Scan, journal: DataFrame) -> DataFrame:
     """Ids that one file holds several times, and how many of those purchases no sync will ever book.
 
     Equal purchases hash alike, so once one is in the journal the others count as synced too. Copies are
     counted per file, because overlapping files repeat a purchase without it having happened twice.
     """
     twins = (
-        bookings(scan)
+        bookings(judged)
         .groupBy(*ROW_ID, "file_id")
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") >= 2)
@@ -51,7 +50,7 @@ def hidden_twins(scan: Scan, journal: DataFrame) -> DataFrame:
     return with_journal_count(twins, journal).withColumn("hidden", F.when(F.col("in_journal") > 0, unbooked).otherwise(0))
 
 
-def overwritten_bookings(scan: Scan, journal: DataFrame) -> DataFrame:
+def overwritten_bookings(judged: Scan, journal: DataFrame) -> DataFrame:
     """Bookings that are missing from their monthly file because a later export without them replaced it.
 
     ``files`` counts the replaced exports that held the booking. Unless it is ``in_journal`` already, the
@@ -60,20 +59,19 @@ def overwritten_bookings(scan: Scan, journal: DataFrame) -> DataFrame:
     month = [*ACCOUNT, "chunk"]
     booked_id = F.when(F.col("outcome") == BOOKED, F.col("csvid"))
     # Rejected and skipped records stay in, without an id: they are enough for their file to win the month.
-    contents = materialize(
-        judge_rows(scan.records, scan.catalog).select(*month, "received_at", "file_id", booked_id.alias("csvid")).distinct()
-    ).where(F.isnotnull("chunk"))
+    filed = judged.records.where(F.isnotnull("chunk"))
+    contents = filed.select(*month, "received_at", "file_id", booked_id.alias("csvid"))
 
     latest = F.max(F.struct("received_at", "file_id"))
     winners = contents.groupBy(*month).agg(latest.alias("winner"))
-    holders = contents.where(F.isnotnull("csvid")).groupBy(*month, "csvid")
+    holders = contents.where(F.isnotnull("csvid")).distinct().groupBy(*month, "csvid")
     holders = holders.agg(latest.alias("last_holder"), F.count("*").alias("files"))
     lost = attach(holders, winners, month).where(F.col("last_holder") != F.col("winner"))
     in_journal = (F.col("in_journal") > 0).alias("in_journal")
     return with_journal_count(lost, journal).select(*month, "csvid", "files", in_journal)
 
 
-def reconcile_with_journal(scan: Scan, accounts: DataFrame, journal: DataFrame) -> DataFrame:
+def reconcile_with_journal(judged: Scan, accounts: DataFrame, journal: DataFrame) -> DataFrame:
     """Compare bookings and postings id by id, on the ``(book_id, acct)`` pairs of ``accounts``.
 
     The ``status`` is ``statement_only``, ``journal_only``, ``matched`` or ``differs``. Amounts are compared
@@ -81,7 +79,7 @@ def reconcile_with_journal(scan: Scan, accounts: DataFrame, journal: DataFrame)
     """
     key = [*ACCOUNT, "csvid"]
     first_amount = F.min_by(net_amount(), F.struct(*ARRIVAL_ORDER))
-    stated = bookings(scan).groupBy(*key).agg(first_amount.alias("statement_amount"))
+    stated = bookings(judged).groupBy(*key).agg(first_amount.alias("statement_amount"))
     postings = synced_postings(journal).withColumnRenamed("account", "acct")
     posted = (
         attach(postings, accounts.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")

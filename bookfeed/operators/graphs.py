@@ -79,12 +79,13 @@ def rank_chains(nodes: DataFrame) -> DataFrame:
         is_head.alias("done"),
     )
     current, finished = materialize(start), []
-    # A node that looks back twice as far lands on an open node or on one that has only just finished.
-    while not (newly_done := current.where("done")).isEmpty():
-        finished.append(newly_done)
-        ahead = current.select(F.col("node").alias("head"), F.struct("head", "distance", "done").alias("ahead"))
-        jumped = current.where("NOT done").join(ahead, "head")
+    # An iteration in which no node finishes leaves only loops open.
+    while current.agg(F.bool_or("done") & ~F.bool_and("done")).first()[0]:
+        everything = reduce(DataFrame.union, finished, current)
+        ahead = everything.select(F.col("node").alias("head"), F.struct("head", "distance", "done").alias("ahead"))
         distance = F.col("distance") + F.col("ahead.distance")
+        jumped = current.where("NOT done").join(ahead, "head")
+        finished.append(current.where("done"))
         current = materialize(jumped.select("node", "ahead.head", distance.alias("distance"), "ahead.done"))
     done = F.col("done")
     return reduce(DataFrame.union, finished, current).select(

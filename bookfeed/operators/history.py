@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookfeed.functions.accounts import ID_TAG, ancestry, is_on, is_own_account, meta_value
+from bookfeed.functions.accounts import ID_TAG, ancestor, depths, is_on, is_own_account, meta_value
 from bookfeed.operators.joins import attach
 from bookfeed.operators.votes import most_frequent_account
 
 ENTRY = ("book_id", "xact_id")
 ACCOUNT = ("book_id", "acct")
+POSTED_ACCOUNT = ("book_id", "account")
 ACCOUNT_PAYEE = ("book_id", "acct", "payee")
 ROW_ID = ("book_id", "csvid")
 
@@ -49,9 +50,10 @@ def own_accounts(journal: DataFrame) -> DataFrame:
     return journal.where(is_own_account("account")).select("book_id", F.col("account").alias("acct")).distinct()
 
 
-def accounts_touched(journal: DataFrame) -> DataFrame:
-    """One row per posting and ``acct`` that it is on: its own account and every parent."""
-    return journal.withColumn("acct", F.explode(ancestry("account")))
+def account_parents(journal: DataFrame) -> DataFrame:
+    """Each book's distinct ``account`` values, once for every ``acct`` they are on: themselves and all parents."""
+    levels = journal.select(*POSTED_ACCOUNT).distinct().withColumn("depth", F.explode(depths("account")))
+    return levels.select(*POSTED_ACCOUNT, ancestor("account", "depth").alias("acct"))
 
 
 def related_postings(journal: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -60,8 +62,8 @@ def related_postings(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     Sub-accounts count as the account itself. A posting is listed once per ``acct``, however many postings
     of its entry are on it.
     """
-    wanted = accounts.select(*ACCOUNT).distinct()
-    entries = attach(accounts_touched(journal), wanted, ACCOUNT, "left_semi").select(*ENTRY, "acct").distinct()
+    wanted = attach(account_parents(journal), accounts.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
+    entries = attach(journal, wanted, POSTED_ACCOUNT).select(*ENTRY, "acct").distinct()
     return attach(journal, entries, ENTRY).where(~is_on("account", "acct"))
 
 

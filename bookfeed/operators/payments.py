@@ -12,8 +12,6 @@ from bookfeed.operators.running import SECONDS_PER_BLOCK, Running, with_running
 # What stays the same between the versions of one payment. The amount may change when it settles.
 PAYMENT = ("book_id", "acct", "product", "started", "description", "currency")
 
-_MICROSECONDS = 1_000_000
-
 
 def is_pending() -> Column:
     """Whether a row of :func:`payment_versions` reports its payment as not yet settled."""
@@ -52,8 +50,8 @@ def settlements(versions: DataFrame, days: int) -> DataFrame:
     periods of ``days``, so that a pending row's window is the end of its own period plus the start of the
     next. Both parts are running minima: one from the period's end backwards, one from its start forwards.
     """
-    span = days * 24 * 3600 * _MICROSECONDS
-    received = since_epoch("received_at", "MICROSECOND")
+    span = days * 24 * 3600
+    received = since_epoch("received_at", "decimal(18,6)")
     window_end = received + F.when(is_pending(), span).otherwise(0)
 
     def sweep(direction: int, time: Column) -> Column:
@@ -64,7 +62,7 @@ def settlements(versions: DataFrame, days: int) -> DataFrame:
         versions.select("*", F.inline(F.array(sweep(-1, received), sweep(1, window_end)))),
         [*PAYMENT, "direction", "period"],
         ["place", is_pending()],
-        F.floor(F.col("place") / (SECONDS_PER_BLOCK * _MICROSECONDS)),
+        F.floor(F.col("place") / SECONDS_PER_BLOCK),
         settler=Running(F.min, F.when(~is_pending(), F.struct("row_id", "txn_state", "amount"))),
     )
     settled = swept.where(is_pending()).groupBy("row_id", "amount").agg(F.min("settler").alias("settler"))

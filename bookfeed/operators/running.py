@@ -5,17 +5,17 @@ of consecutive rows. Blocks are summarised by an ordinary aggregation, a window
 finds what each block inherits, and that carry is slipped in as an extra first row of the block's own window.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bookfeed.functions.dates import since_epoch
 from bookfeed.functions.text import ColumnOrName, as_column
 from bookfeed.storage import materialize
 
-ID_BLOCK_BITS = 16
+ROWS_PER_BLOCK = 2**16
 SECONDS_PER_BLOCK = 3600
 
 _BLOCK = "_block"
@@ -47,7 +47,7 @@ def row_number() -> Running:
 
 def id_block(counter: ColumnOrName) -> Column:
     """Blocks for rows ordered by a counter such as ``posting_id``."""
-    return F.shiftright(counter, ID_BLOCK_BITS)
+    return F.shiftright(counter, ROWS_PER_BLOCK.bit_length() - 1)
 
 
 def time_block(time: ColumnOrName) -> Column:
@@ -55,37 +55,44 @@ def time_block(time: ColumnOrName) -> Column:
     return F.floor(since_epoch(time) / SECONDS_PER_BLOCK)
 
 
+def _over(window: WindowSpec, aggregates: Mapping[str, Running]) -> dict[str, Column]:
+    return {
+        name: one.merge(name).over(window.rowsBetween(Window.unboundedPreceding, 0 if one.include_current else -1))
+        for name, one in aggregates.items()
+    }
+
+
+def _with_values(rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: as_column(one.value) for name, one in aggregates.items()})
+
+
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    block: Column | None,
-    **aggregates: Running,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], block: Column, **aggregates: Running
 ) -> DataFrame:
     """Add one column per aggregate, running through each group of ``keys`` in ``order``.
 
-    ``block`` must never decrease along the order. Pass None if the order has no natural blocks: the rows
-    are then range-partitioned into blocks of even size, and materialized so that the sampled boundaries
-    stay fixed.
+    ``block`` must never decrease along the order.
     """
-    if block is None:
-        ranged = rows.repartitionByRange(*keys, *order)
-        rows, block = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id())), F.col(_BLOCK)
-    rows = rows.withColumns({_BLOCK: block, **{name: as_column(one.value) for name, one in aggregates.items()}})
-    merged = {name: one.merge(name) for name, one in aggregates.items()}
-
-    earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        rows.groupBy(*keys, _BLOCK)
-        .agg(*(value.alias(name) for name, value in merged.items()))
-        .withColumns({_CARRY: F.lit(True), **{name: value.over(earlier_blocks) for name, value in merged.items()}})
-        .dropna(how="all", subset=list(aggregates))
-    )
+    rows = _with_values(rows.withColumn(_BLOCK, block), aggregates)
+    summaries = rows.groupBy(*keys, _BLOCK).agg(*(one.merge(name).alias(name) for name, one in aggregates.items()))
+    inherited = {name: replace(one, include_current=False) for name, one in aggregates.items()}
+    carries = summaries.withColumns({_CARRY: F.lit(True), **_over(Window.partitionBy(*keys).orderBy(_BLOCK), inherited)})
 
+    seeded = rows.unionByName(carries.dropna(how="all", subset=list(aggregates)), allowMissingColumns=True)
     in_block = Window.partitionBy(*keys, _BLOCK).orderBy(F.asc_nulls_last(_CARRY), *order)
-    results = {
-        name: merged[name].over(in_block.rowsBetween(Window.unboundedPreceding, 0 if one.include_current else -1))
-        for name, one in aggregates.items()
-    }
-    seeded = rows.unionByName(carries, allowMissingColumns=True)
-    return seeded.withColumns(results).where(F.isnull(_CARRY)).drop(_BLOCK, _CARRY)
+    return seeded.withColumns(_over(in_block, aggregates)).where(F.isnull(_CARRY)).drop(_BLOCK, _CARRY)
+
+
+def with_running_in_any_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Running
+) -> DataFrame:
+    """:func:`with_running` for an order that has no natural blocks. The rows are materialized and measured.
+
+    If any group is larger than one block, the rows are range-partitioned into blocks of even size. They are
+    then materialized again, so that the sampled boundaries stay fixed.
+    """
+    rows = materialize(rows)
+    if rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_BLOCK).isEmpty():
+        return _with_values(rows, aggregates).withColumns(_over(Window.partitionBy(*keys).orderBy(*order), aggregates))
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
+    return with_running(ranged, keys, order, F.col(_BLOCK), **aggregates)

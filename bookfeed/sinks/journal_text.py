@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookfeed.functions.text import ColumnOrName
 from bookfeed.operators.history import ACCOUNT
-from bookfeed.operators.running import row_number, with_running
+from bookfeed.operators.running import row_number, with_running_in_any_order
 from bookfeed.sinks.run import Run
 from bookfeed.sinks.text_files import account_folder, book_folder, write_text_files
 
@@ -27,7 +27,7 @@ def write_journal_text(
     they give the whole. Returns the entries with ``seq``, their place in their folder's journal from 1.
     """
     keys, folder = (ACCOUNT, account_folder()) if per_account else (["book_id"], book_folder())
-    numbered = with_running(entries, keys, order, None, seq=row_number())
+    numbered = with_running_in_any_order(entries, keys, order, seq=row_number())
     path = F.format_string(f"%s/{run.load}-%07d.journal", folder, F.floor((F.col("seq") - 1) / entries_per_file))
     pieces = numbered.select(path.alias("path"), "seq", F.concat("entry_text", F.lit("\n")).alias("text"))
     write_text_files(pieces, f"{run.out}/journal_text", ["seq"])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookfeed.background import in_background
 from bookfeed.sinks.tables import KeyedTable, StoredTable, check_load_name
 from bookfeed.storage import new_folder
 
@@ -62,3 +65,12 @@ class Run:
         if self.strict and (example := stored.first()):
             raise BadInputError(f"bad {name}, all listed in {self.out}/quarantine/{name}, such as {example.asDict()}")
         return stored
+
+    @contextmanager
+    def quarantining(self, **tables: DataFrame) -> Iterator[None]:
+        """Quarantine several tables while the block runs. A strict run does so first, and may never get there."""
+        actions = [partial(self.quarantine, name, rows) for name, rows in tables.items()]
+        while self.strict and actions:
+            actions.pop(0)()
+        with in_background(self.spark, actions):
+            yield

@@ -1,0 +1,84 @@
+"""Spreadsheet and PDF exports, decoded in bulk into the tables ``sheet_cells`` and ``pdf_lines``.
+
+Decoding is by far the dearest step per byte, and people hand in the same download again and again. So each
+distinct body is decoded once, and its content is then joined to all its deliveries.
+"""
+
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from bookfeed.layouts import BUILT_IN, Catalog, PdfLines, Sheet
+from bookfeed.operators.joins import attach
+from bookfeed.operators.running import row_number, with_running
+from bookfeed.sources.codecs import pdf_text, workbook_cells
+from bookfeed.sources.scan import FILE_COLUMNS
+from bookfeed.storage import materialize
+
+# Tasks get this module's functions by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Pieces of text whose heights differ by no more than this many points stand on one line.
+LINE_TOLERANCE = 3
+
+_CONTENT = ("content_id", "is_pdf")
+_DECODED = "content_id string, is_pdf boolean, error string, fragments array<struct<page_no int, top double, x double, text string>>"
+
+
+@dataclass(frozen=True)
+class DecodedExports:
+    """The content of the files that could be decoded, and the ``failures`` with their ``error``."""
+
+    sheet_cells: DataFrame
+    pdf_lines: DataFrame
+    failures: DataFrame
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    fragment = pa.struct({"page_no": pa.int32(), "top": pa.float64(), "x": pa.float64(), "text": pa.string()})
+    for batch in batches:
+        errors, contents = [None] * len(batch), [None] * len(batch)
+        for index, (is_pdf, body) in enumerate(zip(batch["is_pdf"], batch["body"])):
+            try:
+                contents[index] = list((pdf_text if is_pdf.as_py() else workbook_cells)(body.as_py()))
+            # A damaged file can make a codec fail in any way, and must not take the other files with it.
+            except Exception as error:
+                errors[index] = f"{type(error).__name__}: {error}"
+        decoded = batch.select(list(_CONTENT)).append_column("error", pa.array(errors, pa.string()))
+        yield decoded.append_column("fragments", pa.array(contents, pa.list_(fragment)))
+
+
+def _lines(fragments: DataFrame) -> DataFrame:
+    """Join the fragments that stand at one height from left to right, and number the lines through the file."""
+    down_the_page = Window.partitionBy(*_CONTENT, "page_no").orderBy("top")
+    starts_line = F.col("top") - F.lag("top").over(down_the_page) > LINE_TOLERANCE
+    placed = fragments.withColumn("starts_line", starts_line)
+    placed = placed.withColumn("line", F.count_if("starts_line").over(down_the_page))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("x", "text")))["text"], " ")
+    lines = placed.groupBy(*_CONTENT, "page_no", "line").agg(text.alias("line_text"))
+    return with_running(lines, _CONTENT, ["line"], F.col("page_no"), line_no=row_number())
+
+
+def decode_exports(files: DataFrame, catalog: Catalog = BUILT_IN) -> DecodedExports:
+    """Decode the export files that have a body and a spreadsheet or PDF layout."""
+    is_binary = F.col("layout").isin(*catalog.exported_as(Sheet, PdfLines).names) & (F.length("body") > 0)
+    is_pdf = F.col("layout").isin(*catalog.exported_as(PdfLines).names)
+    deliveries = files.where(is_binary).withColumns({"content_id": F.sha2("body", 256), "is_pdf": is_pdf})
+
+    bodies = deliveries.select(*_CONTENT, "body").dropDuplicates(list(_CONTENT))
+    decoded = materialize(bodies.mapInArrow(_decode, _DECODED))
+    deliveries = materialize(deliveries.select(*FILE_COLUMNS, *_CONTENT))
+
+    fragments = decoded.select(*_CONTENT, F.inline("fragments")).where(F.col("text") != "")
+    cells = attach(deliveries, fragments.where("NOT is_pdf"), _CONTENT)
+    lines = attach(deliveries, _lines(fragments.where("is_pdf")), _CONTENT)
+    return DecodedExports(
+        sheet_cells=cells.selectExpr("file_id", "int(top) AS row_no", "int(x) AS col_no", "text AS cell"),
+        pdf_lines=lines.selectExpr("file_id", "int(line_no) AS line_no", "page_no", "line_text"),
+        failures=attach(deliveries, decoded.where(F.isnotnull("error")), _CONTENT).select(*FILE_COLUMNS, "error"),
+    )

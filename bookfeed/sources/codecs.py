@@ -1,0 +1,96 @@
+"""Opening a single workbook or PDF.
+
+The standard library is enough for zipped workbooks and plainly written PDFs. The older binary workbook
+format needs ``xlrd`` on the executors, and any other PDF needs ``pdfplumber``.
+"""
+
+import io
+import re
+import sys
+import zlib
+from collections.abc import Iterator
+from decimal import Decimal
+from functools import reduce
+from importlib import import_module
+from importlib.util import find_spec
+from xml.etree import ElementTree
+from zipfile import ZipFile
+
+from pyspark import cloudpickle
+
+# Tasks get this module's functions by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A piece of text with its page, its distance from the top and its distance from the left.
+Fragment = tuple[int, float, float, str]
+
+_TEXT_OPERATOR = re.compile(rb"/(\w+) [\d.]+ Tf|1 0 0 1 ([-\d.]+) ([-\d.]+) Tm\s*<([0-9A-Fa-f]*)>\s*Tj|\b(T[jJ]|cm|Do)\b")
+
+
+def _number_text(value: float) -> str:
+    """A numeric cell as a US number, without exponent or floating-point dust."""
+    return f"{Decimal(f'{value:.15g}'):f}"
+
+
+def _zipped_cells(body: bytes) -> Iterator[Fragment]:
+    def text_of(element: ElementTree.Element) -> str:
+        return "".join(run.text or "" for run in element.iterfind(".//{*}t"))
+
+    with ZipFile(io.BytesIO(body)) as workbook:
+        sheet = ElementTree.fromstring(workbook.read("xl/worksheets/sheet1.xml"))
+        has_strings = "xl/sharedStrings.xml" in workbook.namelist()
+        strings = ElementTree.fromstring(workbook.read("xl/sharedStrings.xml")) if has_strings else []
+    for cell in sheet.iterfind(".//{*}c"):
+        letters, row_no = re.fullmatch(r"([A-Z]+)(\d+)", cell.attrib["r"]).groups()
+        kind, value = cell.get("t", "n"), cell.findtext("{*}v") or text_of(cell)
+        text = text_of(strings[int(value)]) if kind == "s" else value
+        col_no = reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
+        yield 1, int(row_no), col_no, _number_text(float(text)) if kind == "n" and text else text
+
+
+def workbook_cells(body: bytes) -> Iterator[Fragment]:
+    """The cells of the first sheet, at their row and column. The format is told by content, not by name."""
+    if body.startswith(b"PK"):
+        yield from _zipped_cells(body)
+        return
+    sheet = import_module("xlrd").open_workbook(file_contents=body).sheet_by_index(0)
+    for row_no, row in enumerate(sheet.get_rows(), start=1):
+        for col_no, cell in enumerate(row, start=1):
+            yield 1, row_no, col_no, cell.value if isinstance(cell.value, str) else _number_text(cell.value)
+
+
+def _plain_pdf_text(body: bytes) -> Iterator[Fragment]:
+    """Text that is placed absolutely, in fonts with a listed Unicode map. Anything else is refused."""
+    objects = dict(re.findall(rb"(?s)(\d+) 0 obj(.*?)\sendobj", body))
+
+    def stream(owner: bytes, key: bytes) -> bytes:
+        (number,) = re.findall(rb"/%s\s+(\d+) 0 R" % key, owner)
+        head, data = re.split(rb"stream\r?\n", objects[number], maxsplit=1)
+        return zlib.decompressobj().decompress(data) if b"/FlateDecode" in head else data
+
+    (page_list,) = re.findall(rb"/Kids\s*\[([^]]*)]", body)
+    for page_no, number in enumerate(re.findall(rb"(\d+) 0 R", page_list), start=1):
+        page, characters = objects[number], {}
+        for font, left, up, codes, other in _TEXT_OPERATOR.findall(stream(page, b"Contents")):
+            if other:
+                raise ValueError(f"operator {other.decode()} on page {page_no}")
+            if font:
+                (font_number,) = re.findall(rb"/%s\s+(\d+) 0 R" % font, page)
+                pairs = re.findall(rb"<(\w{4})>\s*<(\w+)>", stream(objects[font_number], b"ToUnicode").split(b"bfchar", 1)[1])
+                characters = {int(code, 16): bytes.fromhex(text.decode()).decode("utf-16-be") for code, text in pairs}
+            else:
+                text = "".join(characters[int(code, 16)] for code in re.findall(b"....", codes))
+                yield page_no, -float(up), float(left), text
+
+
+def pdf_text(body: bytes) -> Iterator[Fragment]:
+    """The pieces of text on each page."""
+    if find_spec("pdfplumber"):
+        with import_module("pdfplumber").open(io.BytesIO(body)) as document:
+            for page in document.pages:
+                yield from ((page.page_number, word["top"], word["x0"], word["text"]) for word in page.extract_words())
+        return
+    try:
+        yield from _plain_pdf_text(body)
+    except (LookupError, ValueError) as error:
+        raise ValueError(f"not a plainly written PDF; pdfplumber may read it ({error})") from error

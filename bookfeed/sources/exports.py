@@ -19,7 +19,7 @@ from bookfeed.sources.sheet_exports import scan_sheet_exports
 from bookfeed.sources.tables import read_table
 from bookfeed.sources.text_exports import scan_text_exports
 
-_JUDGED_COLUMNS = (*FILE_COLUMNS, "status", "suffix")
+_VALIDATED_COLUMNS = (*FILE_COLUMNS, "status", "suffix")
 _RECORD_COLUMNS = ("row_no", "cells", "positions", "fields", "event_time", "lacks_id", "chunk")
 
 
@@ -88,16 +88,29 @@ def _plain_form(catalog: Catalog) -> dict[str, Column]:
     return {"fields": catalog.case(fields), "event_time": catalog.case(event_time), "lacks_id": catalog.case(lacks_id)}
 
 
-def _scans_by_container(exports: Exports) -> Iterator[Scan]:
-    def files_of(*names: str) -> DataFrame:
-        return exports.files.where(F.col("layout").isin(*names))
+@cache
+def _chunk() -> Column:
+    return F.when(~F.col("lacks_id"), F.concat(month_key("event_time"), F.lit("-"), "layout", "suffix", F.lit(".csv")))
+
+
+def _plain_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    unused = F.when(F.isnull("row_no"), F.col("unused")) if "unused" in rows.columns else F.lit(None)
+    rows = rows.withColumns(_plain_form(catalog)).withColumn("chunk", _chunk())
+    return rows.select(*_VALIDATED_COLUMNS, *_RECORD_COLUMNS, unused.cast("array<boolean>").alias("unused"))
 
-    if texts := exports.catalog.exported_as(DelimitedText, HtmlTable):
-        yield scan_text_exports(files_of(*texts.names), texts)
-    if sheets := exports.catalog.exported_as(Sheet):
-        yield scan_sheet_exports(files_of(*sheets.names), exports.sheet_cells, sheets)
+
+def _scans_by_container(exports: Exports) -> Iterator[Scan]:
+    texts, sheets = exports.catalog.exported_as(DelimitedText, HtmlTable), exports.catalog.exported_as(Sheet)
+    readers = [(texts, scan_text_exports), (sheets, partial(scan_sheet_exports, cells=exports.sheet_cells))]
     for layout in exports.catalog.exported_as(PdfLines):
-        yield scan_pdf_exports(files_of(layout.name), exports.pdf_lines, layout)
+        readers.append((Catalog((layout,)), partial(scan_pdf_exports, lines=exports.pdf_lines)))
+
+    # Any reader reports a layout that it doesn't know, so the first one is also given those that none knows.
+    strays = ~F.col("layout").isin(*exports.catalog.exported_as().names)
+    for catalog, read in readers:
+        if catalog:
+            yield read(exports.files.where(F.col("layout").isin(*catalog.names) | strays), catalog=catalog)
+            strays = F.lit(False)
 
 
 def scan_exports(exports: Exports) -> Scan:
@@ -107,21 +120,6 @@ def scan_exports(exports: Exports) -> Scan:
     ``bad_encoding``, ``unknown_subtype`` and ``missing_column``, or else ``ok``. Records also get their
     ``event_time`` and their ``chunk``, the name of the monthly file they belong in; either may be null.
     """
-    catalog = exports.catalog.exported_as()
-    month_file = F.concat(month_key("event_time"), F.lit("-"), "layout", "suffix", F.lit(".csv"))
-    chunk = F.when(~F.col("lacks_id"), month_file)
-
-    def plain_rows(scan: Scan) -> DataFrame:
-        rows = scan.rows.withColumns(_plain_form(scan.catalog)).withColumn("chunk", chunk)
-        unused = F.when(F.isnull("row_no"), F.col("unused")) if "unused" in rows.columns else F.lit(None)
-        return rows.select(*_JUDGED_COLUMNS, *_RECORD_COLUMNS, unused.cast("array<boolean>").alias("unused"))
-
-    scans = list(_scans_by_container(exports))
-    unknown = exports.files.where(~F.col("layout").isin(*catalog.names))
-    unknown = unknown.select(*FILE_COLUMNS, F.lit("unknown_layout").alias("status"))
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return Scan(
-        files=reduce(union, [*(scan.files.select(*_JUDGED_COLUMNS, "header") for scan in scans), unknown]),
-        rows=reduce(union, [*map(plain_rows, scans), unknown]),
-        catalog=catalog,
-    )
+    scans = [scan.transform(_plain_rows) for scan in _scans_by_container(exports)]
+    files = reduce(DataFrame.union, (scan.files.select(*_VALIDATED_COLUMNS, "header") for scan in scans))
+    return Scan(files, {catalog: rows for scan in scans for catalog, rows in scan.parts.items()})

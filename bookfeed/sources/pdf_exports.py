@@ -4,33 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.functions.text import strip
-from bookfeed.layouts import Catalog, Layout
+from bookfeed.layouts import Catalog
+from bookfeed.operators.columns import with_fields_of
 from bookfeed.operators.joins import attach
-from bookfeed.sources.scan import OK, Scan
-from bookfeed.sources.validation import judge
+from bookfeed.sources.scan import Scan, join_content
+from bookfeed.sources.validation import validate
 
 
-def scan_pdf_exports(files: DataFrame, lines: DataFrame, layout: Layout) -> Scan:
-    """Judge the files of one :class:`~bookfeed.layouts.PdfLines` layout and pick out their transaction lines.
+def scan_pdf_exports(files: DataFrame, lines: DataFrame, catalog: Catalog) -> Scan:
+    """Validate the files of one :class:`~bookfeed.layouts.PdfLines` layout and pick their transaction lines.
 
     A PDF has no header of its own: it counts as having the layout's once one of its lines is a transaction.
     """
-    catalog, headers, pattern = Catalog((layout,)), layout.export_headers, layout.export.container.pattern
-    stripped = lines.select("file_id", F.col("line_no").alias("row_no"), strip("line_text").alias("line"))
-    is_transaction = F.col("line").rlike(pattern)
+    (layout,) = catalog
+    headers, pattern = layout.export_headers, layout.export.container.pattern
+    stripped = with_fields_of(lines, F.struct(strip("line_text").alias("line")))
+    transaction = F.when(F.col("line").rlike(pattern), F.struct(F.col("line_no").alias("row_no"), "line"))
+    # All other lines of a file collapse into one null transaction, which shows that the file isn't empty.
+    picked = stripped.select("file_id", transaction.alias("transaction")).distinct()
 
-    facts = stripped.groupBy("file_id").agg(F.count("*").alias("lines"), F.bool_or(is_transaction).alias("any_record"))
-    opened = files.join(facts, "file_id", "left").withColumns(
+    facts = picked.groupBy("file_id").agg(F.count("transaction").alias("transactions"))
+    opened = attach(files, facts, ["file_id"], "left").withColumns(
         {
-            "fault": F.when(F.isnull("lines"), "empty"),
+            "fault": F.when(F.isnull("transactions"), "empty"),
             "label": F.lit(None).cast("string"),
-            "header": F.when(F.col("any_record"), F.lit(list(headers))),
+            "header": F.when(F.col("transactions") > 0, F.lit(list(headers))),
         }
     )
-    judged = judge(opened, catalog)
+    validated = validate(opened, catalog)
 
     groups = F.array(*(F.regexp_extract("line", pattern, group) for group in range(1, len(headers) + 1)))
-    transactions = stripped.where(is_transaction).distinct().withColumn("cells", groups)
-    records = attach(transactions, judged.where(F.col("status") == OK), ["file_id"])
-    file_rows = judged.withColumn("cells", F.col("header"))
-    return Scan(judged, records.unionByName(file_rows, allowMissingColumns=True), catalog)
+    transactions = picked.select("file_id", F.inline(F.when(F.isnotnull("transaction"), F.array("transaction"))))
+    return Scan(validated, {catalog: join_content(validated, files.select("file_id"), transactions, F.lit(True), groups)})

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +19,28 @@ FILE_COLUMNS = ("file_id", "book_id", "acct", "layout", "file_name", "received_a
 
 @dataclass(frozen=True)
 class Scan:
-    """Files that have been judged and cut into records.
+    """Files that have been validated and cut into records.
 
     Attributes:
         files: One row per file, with :data:`FILE_COLUMNS`, its ``status`` and its ``header``.
-        rows: The records of the files that are ok, and one more row per file. That row has no ``row_no``
-            and holds the header as its cells, so a single pass over the raw bytes yields both.
+        parts: The :attr:`rows`, split by the layouts that were read together.
     """
 
     files: DataFrame
-    rows: DataFrame
-    catalog: Catalog
+    parts: Mapping[Catalog, DataFrame]
+
+    @property
+    def catalog(self) -> Catalog:
+        """The layouts that the records may have."""
+        return Catalog(tuple(layout for catalog in self.parts for layout in catalog))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The records of the files that are ok, and one more row per file.
+
+        That row has no ``row_no`` and holds the header as its cells, so one pass over the raw bytes yields both.
+        """
+        return reduce(DataFrame.unionByName, self.parts.values())
 
     @property
     def records(self) -> DataFrame:
@@ -35,7 +48,16 @@ class Scan:
 
         ``fields`` holds the layout's required columns in their plain CSV form and declared order.
         """
-        return self.rows.where(F.isnotnull("row_no"))
+        return self.rows.where("row_no IS NOT NULL")
+
+    def transform(self, step: Callable[[DataFrame, Catalog], DataFrame]) -> Scan:
+        """Apply a row-by-row step to each part, which then only needs the code for its own layouts."""
+        return replace(self, parts={catalog: step(rows, catalog) for catalog, rows in self.parts.items()})
+
+    def materialized(self) -> Scan:
+        """The same scan, computed once for jobs that use it several times."""
+        rows = materialize(*self.parts.values())
+        return Scan(rows.where("row_no IS NULL").withColumnRenamed("cells", "header"), {self.catalog: rows})
 
     def for_review(self, records: DataFrame, *findings: str) -> DataFrame:
         """Some of the records as a person needs to see them: origin, ``findings``, ``cells`` and ``header``."""
@@ -44,19 +66,23 @@ class Scan:
         headers = self.files.select(*file_key, "header")
         return attach(records.select(*FILE_COLUMNS, "row_no", *findings, "cells"), headers, file_key)
 
-    def materialized(self) -> Scan:
-        """The same scan, parsed once for jobs that use it several times."""
-        rows = materialize(self.rows)
-        return Scan(rows.where(F.isnull("row_no")).withColumnRenamed("cells", "header"), rows, self.catalog)
-
 
 def failed(files: DataFrame) -> DataFrame:
-    """The judged files that couldn't be read, with the ``status`` that says why."""
+    """The validated files that couldn't be read, with the ``status`` that says why."""
     return files.where(F.col("status") != OK).select(*FILE_COLUMNS, "status")
 
 
 def explode_table(files: DataFrame, table: Column) -> DataFrame:
-    """Scan rows for judged files that each hold a ``table``: an array of cell arrays, header first."""
+    """Scan rows for validated files that each hold a ``table``: an array of cell arrays, header first."""
     readable = F.when(F.col("status") == OK, table).otherwise(F.array("header"))
     rows = files.select("*", F.posexplode(readable).alias("row_no", "cells"))
     return rows.withColumn("row_no", F.nullif("row_no", F.lit(0)))
+
+
+def join_content(files: DataFrame, file_ids: DataFrame, content: DataFrame, is_record: Column, cells: Column) -> DataFrame:
+    """Scan rows for validated files whose ``content`` lies in a table of its own, by ``file_id`` and ``row_no``."""
+    is_file_row = F.isnull("row_no")
+    # An outer join would give the files' own rows too, but Spark couldn't split a large file's side of it.
+    rows = attach(content.unionByName(file_ids, allowMissingColumns=True), files, ["file_id"])
+    rows = rows.where(is_file_row | ((F.col("status") == OK) & is_record))
+    return rows.withColumn("cells", F.when(is_file_row, F.col("header")).otherwise(cells))

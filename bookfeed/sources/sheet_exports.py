@@ -12,33 +12,40 @@ from pyspark.sql import functions as F
 
 from bookfeed.functions.delimited import cell_at, position_of
 from bookfeed.functions.numbers import is_whole_number
-from bookfeed.layouts import Catalog
+from bookfeed.layouts import Catalog, Sheet
 from bookfeed.operators.joins import attach
-from bookfeed.sources.scan import OK, Scan
-from bookfeed.sources.validation import judge
+from bookfeed.sources.scan import Scan, join_content
+from bookfeed.sources.validation import validate
 
 _SHEET_TYPE = "struct<header_row: int, columns: array<int>, footer_rows: int, label_at: array<int>>"
 
 
+def _cell_in(row: Column, col_no: Column | int) -> Column:
+    return cell_at(row["cell"], position_of(col_no, row["col_no"]))
+
+
 @cache
 def _columns(catalog: Catalog) -> dict[str, Column]:
     def in_table(cell: Column) -> Column:
         return F.isnull("sheet.columns") | F.array_contains("sheet.columns", cell["col_no"])
 
-    def cell_in(row: Column, col_no: Column) -> Column:
-        return cell_at(row["cell"], position_of(col_no, row["col_no"]))
+    def is_whole(position: Column) -> Column:
+        first_other = F.try_element_at(F.try_element_at("first_not_whole", "layout"), F.get("header_columns", position))
+        return F.coalesce(first_other > last_body_row, F.lit(True))
 
     header = F.filter(F.try_element_at("top_rows", "sheet.header_row"), in_table)
     label_row = F.try_element_at("top_rows", F.get("sheet.label_at", 0))
-    in_body = F.col("row_no").between(F.col("sheet.header_row") + 1, F.col("last_row") - F.col("sheet.footer_rows"))
+    last_body_row = F.col("last_row") - F.col("sheet.footer_rows")
+    in_body = F.col("row_no").between(F.col("sheet.header_row") + 1, last_body_row)
     return {
         "sheet": catalog.setting(lambda layout: asdict(layout.export.container), _SHEET_TYPE),
         "fault": F.when(F.isnull("last_row"), "empty"),
-        "label": cell_in(label_row, F.get("sheet.label_at", 1)),
+        "label": _cell_in(label_row, F.get("sheet.label_at", 1)),
         "header": header["cell"],
         "header_columns": header["col_no"],
+        "whole": F.transform("number_positions", is_whole),
         "is_record": in_body & F.exists("filled", in_table),
-        "cells": F.transform("header_columns", lambda col_no: cell_in(F.col("filled"), col_no)),
+        "cells": F.transform("header_columns", lambda col_no: _cell_in(F.col("filled"), col_no)),
     }
 
 
@@ -48,39 +55,41 @@ def _sheet_rows(cells: DataFrame) -> DataFrame:
     return cells.groupBy("file_id", "row_no").agg(F.sort_array(F.collect_set(filled)).alias("filled"))
 
 
-def _file_facts(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per file: its ``last_row``, and as ``top_rows`` the few rows where a header or a label may stand."""
+def _first_not_whole(sheet: Sheet) -> Column:
+    """Aggregate: for each table column, the first non-blank row below the header without a whole number there.
+
+    The column is all whole numbers if that row turns out to be part of the footer.
+    """
+    if not sheet.columns:
+        return F.lit(None).cast("map<int, int>")
+    in_table = (F.col("row_no") > sheet.header_row) & F.arrays_overlap("filled.col_no", F.lit(list(sheet.columns)))
+    lacking = (in_table & ~is_whole_number(_cell_in(F.col("filled"), col_no)) for col_no in sheet.columns)
+    first_rows = (F.min(F.when(condition, F.col("row_no"))) for condition in lacking)
+    return F.map_from_arrays(F.lit(list(sheet.columns)), F.array(*first_rows))
+
+
+@cache
+def _file_facts(catalog: Catalog) -> list[Column]:
+    """Aggregates over a file's rows. ``top_rows`` are the few where a header or a label may stand."""
     sheets = [layout.export.container for layout in catalog]
     wanted = {sheet.header_row for sheet in sheets} | {sheet.label_at[0] for sheet in sheets if sheet.label_at}
     top_row = F.when(F.col("row_no").isin(*sorted(wanted)), F.struct("row_no", "filled"))
-    return rows.groupBy("file_id").agg(
-        F.max("row_no").alias("last_row"), F.map_from_entries(F.collect_list(top_row)).alias("top_rows")
-    )
-
-
-def _with_whole_flags(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``whole``: for each respelled column, whether all its cells in the file are whole numbers."""
-    widest = max(len(layout.export.respelled) for layout in catalog)
-    if widest == 0:
-        return records
-    flags = [F.bool_and(is_whole_number(cell_at("cells", F.get("number_positions", i)))) for i in range(widest)]
-    return attach(records, records.groupBy("file_id").agg(F.array(*flags).alias("whole")), ["file_id"])
+    return [
+        F.max("row_no").alias("last_row"),
+        F.map_from_entries(F.collect_list(top_row)).alias("top_rows"),
+        F.map_from_arrays(F.lit(catalog.names), F.array(*map(_first_not_whole, sheets))).alias("first_not_whole"),
+    ]
 
 
 def scan_sheet_exports(files: DataFrame, cells: DataFrame, catalog: Catalog) -> Scan:
-    """Judge and rebuild files whose layouts are all :class:`~bookfeed.layouts.Sheet`."""
+    """Validate and rebuild files whose layouts are all :class:`~bookfeed.layouts.Sheet`."""
     columns = _columns(catalog)
     rows = _sheet_rows(cells)
     opened = (
-        files.join(_file_facts(rows, catalog), "file_id", "left")
+        attach(files, rows.groupBy("file_id").agg(*_file_facts(catalog)), ["file_id"], "left")
         .withColumn("sheet", columns["sheet"])
         .withColumns({name: columns[name] for name in ("fault", "label", "header", "header_columns")})
     )
-    judged = judge(opened, catalog)
-    records = (
-        attach(rows, judged.where(F.col("status") == OK), ["file_id"])
-        .where(columns["is_record"])
-        .withColumn("cells", columns["cells"])
-    )
-    file_rows = judged.withColumn("cells", F.col("header"))
-    return Scan(judged, _with_whole_flags(records, catalog).unionByName(file_rows, allowMissingColumns=True), catalog)
+    validated = validate(opened, catalog).withColumn("whole", columns["whole"])
+    scanned = join_content(validated, files.select("file_id"), rows, columns["is_record"], columns["cells"])
+    return Scan(validated, {catalog: scanned})

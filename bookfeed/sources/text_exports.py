@@ -15,7 +15,7 @@ from bookfeed.functions.numbers import is_whole_number
 from bookfeed.functions.text import LINE_END, without_bom
 from bookfeed.layouts import Catalog, DelimitedText, HtmlTable, Layout
 from bookfeed.sources.scan import Scan, explode_table
-from bookfeed.sources.validation import judge
+from bookfeed.sources.validation import validate
 
 
 def _decoded(layout: Layout) -> Column:
@@ -96,12 +96,12 @@ def _columns(catalog: Catalog) -> dict[str, Column]:
 
 
 def scan_text_exports(files: DataFrame, catalog: Catalog) -> Scan:
-    """Judge and cut files whose layouts are all :class:`DelimitedText` or :class:`HtmlTable`."""
+    """Validate and cut files by a catalog of :class:`DelimitedText` and :class:`HtmlTable` layouts."""
 
     def add(rows: DataFrame, *names: str) -> DataFrame:
         return rows.withColumns({name: _columns(catalog)[name] for name in names})
 
     decoded = add(add(files, "text"), "fault", "label", "content")
-    judged = judge(add(decoded, "header", "records"), catalog)
-    rows = explode_table(add(judged, "whole", "unused"), F.concat(F.array("header"), "records"))
-    return Scan(judged, rows, catalog)
+    validated = validate(add(decoded, "header", "records"), catalog)
+    rows = explode_table(add(validated, "whole", "unused"), F.concat(F.array("header"), "records"))
+    return Scan(validated, {catalog: rows})

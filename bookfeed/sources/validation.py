@@ -6,38 +6,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.functions.delimited import position_of
-from bookfeed.layouts import Catalog
+from bookfeed.layouts import Catalog, Layout
 from bookfeed.sources.scan import OK
 
+_DEMANDS_TYPE = "struct<ending: string, suffixes: map<string, string>, headers: array<string>, respelled: array<string>>"
+
+
+def _demands(layout: Layout) -> dict[str, object]:
+    export = layout.export
+    return {
+        "ending": f".{export.extension}",
+        "suffixes": dict(export.sub_accounts) or None,
+        "headers": layout.export_headers,
+        "respelled": export.respelled,
+    }
 
-@cache
-def _verdict(catalog: Catalog) -> dict[str, Column]:
-    ending = catalog.setting(lambda layout: f".{layout.export.extension}", "string")
-    suffixes = catalog.setting(lambda layout: dict(layout.export.sub_accounts), "map<string, string>")
-    required = catalog.setting(lambda layout: layout.export_headers, "array<string>")
-    respelled = catalog.setting(lambda layout: layout.export.respelled, "array<string>")
 
-    suffix = F.when(F.size(suffixes) == 0, "").otherwise(F.try_element_at(suffixes, "label"))
+@cache
+def _verdict() -> dict[str, Column]:
+    suffix = F.when(F.isnull("demands.suffixes"), "").otherwise(F.try_element_at("demands.suffixes", "label"))
     status = (
-        F.when(~F.endswith("file_name", ending), "bad_extension")
+        F.when(F.isnull("demands"), "unknown_layout")
+        .when(~F.endswith("file_name", "demands.ending"), "bad_extension")
         .when(F.isnotnull("fault"), F.col("fault"))
         .when(F.isnull(suffix), "unknown_subtype")
-        .when(F.size(F.array_except(required, "header")) == 0, OK)
+        .when(F.size(F.array_except("demands.headers", "header")) == 0, OK)
         .otherwise("missing_column")
     )
     return {
         "status": status,
         "suffix": F.when(status == OK, suffix),
-        "positions": F.transform(required, lambda name: position_of(name, "header")),
-        "number_positions": F.transform(respelled, lambda name: position_of(name, "header")),
+        "positions": F.transform("demands.headers", lambda name: position_of(name, "header")),
+        "number_positions": F.transform("demands.respelled", lambda name: position_of(name, "header")),
     }
 
 
-def judge(opened: DataFrame, catalog: Catalog) -> DataFrame:
+def validate(opened: DataFrame, catalog: Catalog) -> DataFrame:
     """Give opened files their ``status`` and ``suffix``, and find their required columns.
 
     An opened file has a ``header``, a sub-account ``label`` and a ``fault`` (``empty`` or ``bad_encoding``),
     each possibly null. ``positions`` are those of the layout's export headers, and ``number_positions``
     those of its respelled columns.
     """
-    return opened.withColumns(_verdict(catalog))
+    return opened.withColumn("demands", catalog.setting(_demands, _DEMANDS_TYPE)).withColumns(_verdict())

@@ -9,10 +9,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from bookfeed.background import in_background
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
@@ -40,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="bookfeed-"))
@@ -49,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/bookfeed-{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/bookfeed-{purpose}-{uuid.uuid4().hex}"
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -60,19 +63,30 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, *more_rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and return them without their lineage.
 
-    The copy lasts until the enclosing :func:`scratch_scope` ends or, outside of one, until Spark exits.
+    Further DataFrames of the same schema are computed at the same time and added to the result. The copy
+    lasts until the enclosing :func:`scratch_scope` ends or, outside of one, until Spark exits.
     """
     spark = rows.sparkSession
-    scope = _scoped_scratch.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    write_parquet(rows, path, partition_by)
-    if not scope:
-        file_system, location = _hadoop_path(spark, path)
-        file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    path, *more_paths = (_scratch_path(spark) for _ in (rows, *more_rows))
+    with in_background(spark, (partial(write_parquet, *job, partition_by) for job in zip(more_rows, more_paths))):
+        write_parquet(rows, path, partition_by)
+    return spark.read.schema(rows.schema).parquet(path, *more_paths)
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    return f"{_scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@cache
+def _session_scratch(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/bookfeed-scratch-{uuid.uuid4().hex}"
+    file_system, location = _hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookfeed.functions.accounts import is_on, is_own_account
 from bookfeed.functions.numbers import MONEY_TOTAL, money_sum
-from bookfeed.operators.history import ACCOUNT, ACCOUNT_PAYEE, ENTRY, accounts_touched, own_accounts
+from bookfeed.operators.history import ACCOUNT, ACCOUNT_PAYEE, ENTRY, POSTED_ACCOUNT, account_parents, own_accounts
 from bookfeed.operators.joins import attach
 from bookfeed.operators.journal_audit import HOLDING, assertion_drifts
 from bookfeed.operators.votes import elect, merge_tallies, tally
@@ -60,7 +60,7 @@ def _new_votes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """
     begun = attach(earlier, arrived.select(*ENTRY).distinct(), ENTRY, "left_semi")
     postings = arrived.withColumn("is_new", F.lit(True)).union(materialize(begun).withColumn("is_new", F.lit(False)))
-    touched = accounts_touched(postings.where(is_own_account("account"))).where(is_own_account("acct"))
+    touched = attach(postings, account_parents(postings).where(is_own_account("acct")), POSTED_ACCOUNT)
     touched = touched.groupBy(*ENTRY, "acct").agg(F.bool_and("is_new").alias("is_new_acct"))
     ballots = attach(postings.where(F.isnotnull("payee")), touched, ENTRY).where(~is_on("account", "acct"))
     return tally(ballots.where("is_new OR is_new_acct"), ACCOUNT_PAYEE)
