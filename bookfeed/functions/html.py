@@ -15,7 +15,8 @@ _ENTITY_OR_TEXT = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z0-9]*);?|[^&]+"
 
 def _elements(markup: Column, tag: str) -> Column:
     """The contents of every element of a tag, whether or not its end tag is written."""
-    return F.regexp_extract_all(markup, F.lit(rf"(?is)<{tag}(?:\s[^>]*+)?>(.*?)(?=</?{tag}[\s>]|\z)"), 1)
+    up_to_next_tag = rf"(?:[^<]++|<(?!/?{tag}[\s>]))*+"
+    return F.regexp_extract_all(markup, F.lit(rf"(?i)<{tag}(?:\s[^>]*+)?>({up_to_next_tag})"), 1)
 
 
 def _decode_entity(piece: Column) -> Column:

@@ -11,6 +11,8 @@ from bookfeed.sinks.tables import KeyedTable
 from bookfeed.sources.exports import Exports, scan_exports
 from bookfeed.storage import materialize
 
+_STATEMENT_PARTITIONS = ("layout", "month")
+
 
 def run_normalize(exports: Exports, run: Run) -> DataFrame:
     """Store the bookings of all layouts as the table ``statements``, partitioned by layout and month.
@@ -36,7 +38,7 @@ def run_normalize(exports: Exports, run: Run) -> DataFrame:
         month_key("entry_date").alias("month"),
     )
     with run.quarantining(**unusable_input(judged)):
-        return run.store("statements", statements, partition_by=["layout", "month"])
+        return run.store("statements", statements.hint("rebalance", *_STATEMENT_PARTITIONS), _STATEMENT_PARTITIONS)
 
 
 def payments_table(run: Run) -> KeyedTable:
@@ -58,7 +60,8 @@ def run_payment_loads(feed: DataFrame, run: Run) -> DataFrame:
     """Merge a backlog of feed rows into the payments table, one load per quarter of receipt, and return it."""
     table = payments_table(run)
     quarter = F.format_string("%04dQ%d", F.year("received_at"), F.quarter("received_at"))
-    states = materialize(payment_states(feed.withColumn("quarter", quarter), "quarter"), partition_by=["quarter"])
+    states = payment_states(feed.withColumn("quarter", quarter), "quarter")
+    states = materialize(states.hint("rebalance", "quarter"), partition_by=["quarter"])
     for (name,) in sorted(states.select("quarter").distinct().collect()):
         merge_payments(table, states.where(F.col("quarter") == name).drop("quarter"), name)
     return table.current(states.drop("quarter").schema)

@@ -10,7 +10,7 @@ from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.journal_text import write_journal_text
 from bookfeed.sinks.run import Run
 from bookfeed.sources.exports import Exports, oldest_first, scan_exports
-from bookfeed.storage import materialize
+from bookfeed.storage import materialize, scratch_scope
 
 
 def run_sync(
@@ -35,9 +35,10 @@ def run_append(exports: Exports, journal: JournalTable, run: Run, history: DataF
     ``history``, by default the stored journal itself.
     """
     postings = journal.postings(before=run.load)
-    judged = judge(scan_exports(exports))
-    with run.quarantining(**unusable_input(judged)):
-        missing = materialize(first_arrivals(not_in_journal(bookings(judged), postings)))
-        if not missing.isEmpty():
-            lookup = payee_lookup(postings if history is None else history, missing)
-            journal.append(with_counter_account(missing, lookup), ARRIVAL_ORDER, run.load)
+    with scratch_scope(run.spark):
+        judged = judge(scan_exports(exports))
+        with run.quarantining(**unusable_input(judged)):
+            missing = materialize(first_arrivals(not_in_journal(bookings(judged), postings)))
+            if not missing.isEmpty():
+                lookup = payee_lookup(postings if history is None else history, missing)
+                journal.append(with_counter_account(missing, lookup), ARRIVAL_ORDER, run.load)

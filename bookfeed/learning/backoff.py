@@ -34,7 +34,9 @@ def cues(levels: Sequence[Column]) -> Column:
 
     def of_level(level: int, values: Column) -> Column:
         number = F.lit(level)
-        return F.transform(values, lambda value: F.struct(number.alias("level"), F.xxhash64(number, value).alias("cue")))
+        return F.transform(
+            values, lambda value: F.struct(number.alias("level"), F.xxhash64(number, value).alias("cue"))
+        )
 
     arrays = [*map(F.array_distinct, levels), cue(F.lit(0))]
     return F.concat(*(of_level(level, values) for level, values in enumerate(arrays)))

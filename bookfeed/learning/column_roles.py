@@ -82,7 +82,10 @@ def _cell_counts() -> dict[str, Column]:
         "with_digits": _matches("[0-9]"),
         "with_spaces": _matches(" "),
         **{name: _reads_as_date(pattern) for name, pattern in _DATE_COUNTS.items()},
-        **{name: _matches(rf"\A{NUMBER_STYLES[style]}(?: (?:{_CURRENCY}))?\z") for name, style in _NUMBER_COUNTS.items()},
+        **{
+            name: _matches(rf"\A{NUMBER_STYLES[style]}(?: (?:{_CURRENCY}))?\z")
+            for name, style in _NUMBER_COUNTS.items()
+        },
     }
 
 

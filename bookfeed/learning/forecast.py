@@ -29,7 +29,9 @@ def _cases(movements: DataFrame, first_month: date) -> DataFrame:
     whole horizon lies before it.
     """
     month = F.months_between(month_start(F.col("completed_at")), F.lit(first_month)).cast("int").alias("month")
-    monthly = movements.where(F.col("amount") < 0).groupBy(*POCKET, month).agg(money_sum(F.abs("amount")).alias("outflow"))
+    monthly = movements.where(F.col("amount") < 0).groupBy(*POCKET, month).agg(
+        money_sum(F.abs("amount")).alias("outflow")
+    )
     origins = [0, *range(-HORIZON_MONTHS, -HORIZON_MONTHS - TRIAL_ORIGINS, -1)]
     offset = F.col("month") - F.col("origin")
 

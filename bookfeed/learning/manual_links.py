@@ -43,6 +43,10 @@ def _blocks(neighbours: range) -> Column:
     return F.explode(F.array_distinct(F.concat(F.array(F.xxhash64("amount")), *map(by_word, neighbours))))
 
 
+def _period(days_later: int) -> Column:
+    return F.floor((F.unix_date("day") + days_later) / (2 * MAX_DAYS))
+
+
 def _candidates(unsynced: DataFrame, journal: DataFrame) -> DataFrame:
     """Nearby pairs with their differences: the real ones with ``shift`` 0, and the decoys."""
     stated = unsynced.withColumns({"amount": net_amount(), "day": F.col("started_at").cast("date")})
@@ -52,11 +56,15 @@ def _candidates(unsynced: DataFrame, journal: DataFrame) -> DataFrame:
         _searchable(typed_in, "posting_id")
         .withColumn("block", _blocks(range(-1, 2)))
         .withColumn("shift", F.explode(F.lit([0, *DECOY_SHIFTS])))
-        .withColumn("offset", F.explode(F.sequence(F.lit(-MAX_DAYS), F.lit(MAX_DAYS))))
-        .withColumn("day", F.date_add("day", F.col("shift") + F.col("offset")))
-        .withColumnsRenamed({"amount": "typed_amount", "form": "typed_form"})
+        .withColumn("day", F.date_add("day", "shift"))
+        .withColumn("period", F.explode(F.sequence(_period(-MAX_DAYS), _period(MAX_DAYS))))
+        .withColumnsRenamed({"day": "typed_day", "amount": "typed_amount", "form": "typed_form"})
+    )
+    targets = stated.withColumn("block", _blocks(range(1))).withColumn("period", _period(0))
+    pairs = targets.join(probes, [*POCKET, "block", "period"]).withColumn(
+        "days_apart", F.abs(F.datediff("day", "typed_day"))
     )
-    pairs = stated.withColumn("block", _blocks(range(1))).join(probes, [*POCKET, "block", "day"]).drop("block").distinct()
+    pairs = pairs.where(F.col("days_apart") <= MAX_DAYS).drop("block").distinct()
 
     gap = F.abs(F.col("amount") - F.col("typed_amount")) / F.greatest(F.abs("amount"), F.abs("typed_amount"))
     grams = [trigrams("form"), trigrams("typed_form")]
@@ -67,7 +75,7 @@ def _candidates(unsynced: DataFrame, journal: DataFrame) -> DataFrame:
         "posting_id",
         "book_id",
         "shift",
-        F.abs("offset").alias("days_apart"),
+        "days_apart",
         F.round(gap.cast("double"), 6).alias("amount_gap"),
         F.round(1 - F.zeroifnull(overlap), 6).alias("payee_gap"),
     )
@@ -82,7 +90,9 @@ def _fit(candidates: DataFrame) -> DataFrame:
     is_real = F.col("shift") == 0
 
     def log_ratio(condition: Column, pseudo_count: int) -> Column:
-        return F.log((F.count_if(condition & is_real) + pseudo_count) / (F.count_if(condition & ~is_real) + pseudo_count))
+        return F.log(
+            (F.count_if(condition & is_real) + pseudo_count) / (F.count_if(condition & ~is_real) + pseudo_count)
+        )
 
     def weights(difference: str) -> Column:
         degree, degrees = _degree(difference), len(DEGREES[difference]) + 1

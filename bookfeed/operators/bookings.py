@@ -28,10 +28,9 @@ _RULE_TYPES = {
     "currency": "string",
     "csvid": "string",
 }
-_WORKING_COLUMNS = (
-    *("suffix", "positions", "fields", "lacks_id", "unused"),
-    *("reject", "skip", "value_date", "inverted", "hashed", "has_value_date", "has_balance"),
-)
+# Columns of the scan and of the rules that have served their purpose once a record is judged.
+_SPENT_SCAN_COLUMNS = ("suffix", "positions", "fields", "lacks_id", "unused")
+_SPENT_RULE_COLUMNS = ("reject", "skip", "value_date", "inverted", "hashed", "has_value_date", "has_balance")
 
 
 def _rule_struct(layout: Layout) -> Column:
@@ -82,7 +81,8 @@ def _outcome() -> dict[str, Column]:
 def _judge_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
     judged = with_fields_of(rows, _rules(catalog)).withColumns(_typed_values()).withColumns(_outcome())
     needs_review = F.isnull("row_no") | (F.col("outcome") == REJECTED)
-    return judged.withColumn("cells", F.when(needs_review, F.col("cells"))).drop(*_WORKING_COLUMNS)
+    slimmed = judged.withColumn("cells", F.when(needs_review, F.col("cells")))
+    return slimmed.drop(*_SPENT_SCAN_COLUMNS, *_SPENT_RULE_COLUMNS)
 
 
 def judge(scan: Scan) -> Scan:

@@ -47,7 +47,25 @@ def hidden_twins(judged: Scan, journal: DataFrame) -> DataFrame:
         )
     )
     unbooked = F.greatest(F.col("copies") - F.col("in_journal"), F.lit(0))
-    return with_journal_count(twins, journal).withColumn("hidden", F.when(F.col("in_journal") > 0, unbooked).otherwise(0))
+    return with_journal_count(twins, journal).withColumn(
+        "hidden", F.when(F.col("in_journal") > 0, unbooked).otherwise(0)
+    )
+
+
+def colliding_ids(judged: Scan, journal: DataFrame) -> DataFrame:
+    """Ids under which a book's statements hold different bookings, so that syncing one suppresses the others.
+
+    This happens when a bank reuses or omits its references, and when a file is handed in for two accounts.
+    ``variants`` counts the distinct combinations of account, date, amount and currency.
+    """
+    variants = bookings(judged).groupBy(*ROW_ID, "acct", "entry_date", "amount", "currency")
+    ids = variants.agg(F.min("file_id").alias("file_id")).groupBy(*ROW_ID)
+    ids = ids.agg(
+        F.count("*").alias("variants"),
+        (F.min("acct") != F.max("acct")).alias("across_accounts"),
+        F.min("file_id").alias("first_file_id"),
+    )
+    return with_journal_count(ids.where(F.col("variants") > 1), journal)
 
 
 def overwritten_bookings(judged: Scan, journal: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def typed_rows(feed: DataFrame) -> DataFrame:
     ``bad_amount``, or else ``booked``. The numbers as written stay in ``amount_text`` and so on.
     """
     typed = with_fields_of(feed.withColumnsRenamed({name: f"{name}_text" for name in NUMBERS}), _typed_cells())
-    return typed.withColumns({"payee": feed_payee(), "currency": or_empty("currency"), "status": _status()})
+    payee = F.col("payee") if "payee" in feed.columns else feed_payee()
+    return typed.withColumns({"payee": payee, "currency": or_empty("currency"), "status": _status()})
 
 
 def booked_rows(feed: DataFrame) -> DataFrame:

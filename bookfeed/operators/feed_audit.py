@@ -1,5 +1,7 @@
 """Checks and findings on the row feed: holes, overlaps, balances and regular payments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,19 +9,20 @@ from bookfeed.functions.dates import month_start, read_date
 from bookfeed.functions.numbers import MONEY, MONEY_TOTAL, money_sum
 from bookfeed.layouts import revolut
 from bookfeed.operators.bookings import net_amount
-from bookfeed.operators.feed import MOVEMENT, POCKET, booked_rows
+from bookfeed.operators.feed import MOVEMENT, NUMBERS, POCKET, booked_rows
 from bookfeed.operators.graphs import with_component
 from bookfeed.operators.history import ACCOUNT
 from bookfeed.operators.joins import attach
-from bookfeed.operators.running import previous, time_block, with_running
+from bookfeed.operators.running import previous, with_running_in_any_order
 from bookfeed.storage import materialize
 
 BANK_ORDER = ("completed_at", "row_id")
 
 
-def _with_previous(movements: DataFrame, keys: list[str], *payload: str) -> DataFrame:
+def _with_previous(movements: DataFrame, keys: Sequence[str], payload: str) -> DataFrame:
     """Add the group's preceding movement as ``before``, and ``gap_days`` since its completion day."""
-    linked = with_running(movements, keys, BANK_ORDER, time_block("completed_at"), before=previous(BANK_ORDER, *payload))
+    narrow = movements.select(*keys, *BANK_ORDER, *NUMBERS)
+    linked = with_running_in_any_order(narrow, keys, BANK_ORDER, before=previous(BANK_ORDER, payload))
     return linked.withColumn("gap_days", F.datediff("completed_at", "before.completed_at"))
 
 
@@ -27,7 +30,7 @@ def balance_breaks(movements: DataFrame) -> DataFrame:
     """Movements whose balance doesn't follow from the bank's previous one, so that rows are missing between."""
     expected = F.col("before.balance") + net_amount()
     return (
-        _with_previous(movements, list(POCKET), "balance")
+        _with_previous(movements, POCKET, "balance")
         .where(F.col("balance") != expected)
         .select(
             "row_id",

@@ -33,7 +33,8 @@ def assertion_drifts(postings: DataFrame, opening: DataFrame | None = None) -> D
     """
     order, block = ["posting_id"], id_block("posting_id")
     narrow = postings.select(*HOLDING, "posting_id", "amount", "asserted")
-    assertions = with_running(narrow, HOLDING, order, block, running=Running(F.sum, "amount")).where("asserted IS NOT NULL")
+    summed = with_running(narrow, HOLDING, order, block, running=Running(F.sum, "amount"))
+    assertions = summed.where(F.isnotnull("asserted"))
     if opening is None:
         assertions = assertions.withColumns({"opening_balance": F.lit(0), "opening_drift": F.lit(0)})
     else:
@@ -113,7 +114,9 @@ def linked_accounts(journal: DataFrame) -> DataFrame:
     memberships = materialize(linking.select(F.struct(*account).alias("node"), clique.alias("clique")).distinct())
 
     first_member = F.struct("clique.book_id", F.col("clique.first").alias("account")).alias("first_member")
-    nodes = with_component(fed.select(F.struct(*account).alias("node")), "node", memberships.select("node", first_member))
+    nodes = with_component(
+        fed.select(F.struct(*account).alias("node")), "node", memberships.select("node", first_member)
+    )
     sizes = nodes.groupBy("component").agg(F.count("*").alias("members"))
     hops = hops_from(sizes.select(F.col("component").alias("node")), memberships)
     placed = attach(nodes, sizes, ["component"]).join(hops, "node")

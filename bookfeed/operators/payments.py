@@ -7,7 +7,7 @@ from bookfeed.functions.dates import since_epoch
 from bookfeed.functions.numbers import read_number
 from bookfeed.layouts.revolut import PENDING
 from bookfeed.operators.feed import CELLS
-from bookfeed.operators.running import SECONDS_PER_BLOCK, Running, with_running
+from bookfeed.operators.running import Running, with_running_in_any_order
 
 # What stays the same between the versions of one payment. The amount may change when it settles.
 PAYMENT = ("book_id", "acct", "product", "started", "description", "currency")
@@ -58,11 +58,10 @@ def settlements(versions: DataFrame, days: int) -> DataFrame:
         period = time - F.pmod(time, F.lit(span))
         return F.struct(F.lit(direction).alias("direction"), period.alias("period"), (time * direction).alias("place"))
 
-    swept = with_running(
+    swept = with_running_in_any_order(
         versions.select("*", F.inline(F.array(sweep(-1, received), sweep(1, window_end)))),
         [*PAYMENT, "direction", "period"],
         ["place", is_pending()],
-        F.floor(F.col("place") / SECONDS_PER_BLOCK),
         settler=Running(F.min, F.when(~is_pending(), F.struct("row_id", "txn_state", "amount"))),
     )
     settled = swept.where(is_pending()).groupBy("row_id", "amount").agg(F.min("settler").alias("settler"))

@@ -18,7 +18,9 @@ def id_migrations(feed: DataFrame, journal: DataFrame) -> DataFrame:
     ids = with_identity(feed).select(
         "book_id", "row_id", "typed_id", F.posexplode(F.array("raw_id", "typed_id")).alias("is_typed", "csvid")
     )
-    meanings = ids.groupBy(*ROW_ID).agg(F.max("is_typed").alias("is_typed"), F.min_by("typed_id", "row_id").alias("new_id"))
+    meanings = ids.groupBy(*ROW_ID).agg(
+        F.max("is_typed").alias("is_typed"), F.min_by("typed_id", "row_id").alias("new_id")
+    )
     changed = attach(synced_postings(journal), meanings.where("is_typed = 0"), ROW_ID)
     return changed.select("posting_id", "book_id", F.col("csvid").alias("old_id"), "new_id")
 

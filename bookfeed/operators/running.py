@@ -11,12 +11,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bookfeed.functions.dates import since_epoch
 from bookfeed.functions.text import ColumnOrName, as_column
 from bookfeed.storage import materialize
 
 ROWS_PER_BLOCK = 2**16
-SECONDS_PER_BLOCK = 3600
 
 _BLOCK = "_block"
 _CARRY = "_carry"
@@ -50,11 +48,6 @@ def id_block(counter: ColumnOrName) -> Column:
     return F.shiftright(counter, ROWS_PER_BLOCK.bit_length() - 1)
 
 
-def time_block(time: ColumnOrName) -> Column:
-    """Blocks for rows ordered by a time."""
-    return F.floor(since_epoch(time) / SECONDS_PER_BLOCK)
-
-
 def _over(window: WindowSpec, aggregates: Mapping[str, Running]) -> dict[str, Column]:
     return {
         name: one.merge(name).over(window.rowsBetween(Window.unboundedPreceding, 0 if one.include_current else -1))
@@ -76,7 +69,9 @@ def with_running(
     rows = _with_values(rows.withColumn(_BLOCK, block), aggregates)
     summaries = rows.groupBy(*keys, _BLOCK).agg(*(one.merge(name).alias(name) for name, one in aggregates.items()))
     inherited = {name: replace(one, include_current=False) for name, one in aggregates.items()}
-    carries = summaries.withColumns({_CARRY: F.lit(True), **_over(Window.partitionBy(*keys).orderBy(_BLOCK), inherited)})
+    carries = summaries.withColumns(
+        {_CARRY: F.lit(True), **_over(Window.partitionBy(*keys).orderBy(_BLOCK), inherited)}
+    )
 
     seeded = rows.unionByName(carries.dropna(how="all", subset=list(aggregates)), allowMissingColumns=True)
     in_block = Window.partitionBy(*keys, _BLOCK).orderBy(F.asc_nulls_last(_CARRY), *order)

@@ -15,6 +15,8 @@ from bookfeed.storage import materialize
 _FORM = ("book_id", "form")
 # Keeps a bound that is a whole number in exact arithmetic from being rounded to the next one.
 _ROUNDING_SLACK = 1e-9
+# Forms with more trigrams than this are looked up by single trigrams instead of pairs of them.
+_MAX_PAIRED_GRAMS = 96
 
 
 def _masked_segments(forms: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     """
     segments = materialize(_masked_segments(forms))
     shared = segments.groupBy("context").count().where("count > 1")
-    gaps = attach(segments, shared, ["context"], "left_semi").withColumn("gap", F.explode(F.sequence(F.lit(1), "width")))
+    gaps = attach(segments, shared, ["context"], "left_semi").withColumn(
+        "gap", F.explode(F.sequence(F.lit(1), "width"))
+    )
     rest = F.overlay("segment", F.lit(""), "gap", 1 - F.col("shortfall"))
     signatures = gaps.select("node", "context", "gap", rest.alias("rest"))
 
@@ -77,32 +81,68 @@ def alias_groups(journal: DataFrame, min_length: int = 8) -> DataFrame:
     return attach(grouped, summaries, group).select("book_id", "payee", "canonical", "members")
 
 
-def _rare_trigrams(forms: DataFrame, threshold: float) -> DataFrame:
-    """Each form's rarest trigrams: enough of them that any similar form must share one.
+def _rarest_first(forms: DataFrame) -> DataFrame:
+    """Each form's hashed trigrams as ``grams``, ordered by how many forms of its book have them.
 
-    ``remaining`` counts the form's trigrams from this one on, which bounds an overlap that starts here.
+    ``bitmap`` flips one of 64 bits per trigram, so two forms differ in at least as many trigrams as bits.
     """
-    grams = forms.select("book_id", "is_new", "form_id", F.explode("grams").alias("gram"))
-    frequencies = grams.groupBy("book_id", "gram").count()
-    ordered = (
-        attach(grams, frequencies, ["book_id", "gram"])
-        .groupBy("book_id", "is_new", "form_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"), F.count("*").alias("size"))
+    grams = forms.withColumn("gram", F.explode(trigrams("form"))).withColumn("gram", F.xxhash64("book_id", "gram"))
+    counted = attach(grams, grams.groupBy("gram").count(), ["gram"])
+    return counted.groupBy("is_new", "form_id").agg(
+        F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
+        F.bit_xor(F.expr("shiftleft(1L, int(gram & 63))")).alias("bitmap"),
     )
-    prefix_length = F.col("size") - F.ceil(F.col("size") * threshold - _ROUNDING_SLACK) + 1
-    prefixes = ordered.select("*", F.posexplode(F.slice("grams", 1, prefix_length.cast("int"))).alias("rank", "gram"))
-    remaining = F.col("size") - F.col("rank")
-    return prefixes.select("book_id", "is_new", "gram", F.struct("form_id", "size", remaining.alias("remaining")).alias("of"))
 
 
-def _candidate_forms(forms: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a new and a known form that pass the prefix and position filters of Xiao et al. (2008)."""
-    prefixes = materialize(_rare_trigrams(forms, threshold))
-    new = prefixes.where("is_new").select("book_id", "gram", F.col("of").alias("new"))
-    known = prefixes.where("NOT is_new").select("book_id", "gram", F.col("of").alias("known"))
-    needed = (F.col("new.size") + F.col("known.size")) * (threshold / (1 + threshold)) - _ROUNDING_SLACK
-    pairs = new.join(known, ["book_id", "gram"]).where(F.least("new.remaining", "known.remaining") >= needed)
-    return pairs.select(F.col("new.form_id").alias("new_id"), F.col("known.form_id").alias("known_id")).distinct()
+def _signatures(forms: DataFrame, threshold: float, side: str) -> DataFrame:
+    """Join keys of which any two similar forms share at least one.
+
+    The rarest two trigrams that similar forms have in common must both stand near the front of each, so all
+    pairs from that front are signatures. Forms too short to need two in common, and those long enough to be
+    similar to one that has too many pairs, also use single trigrams. ``reach`` is the most that a form can
+    share if this signature is where the sharing starts.
+    """
+    size = F.size("grams")
+    misses = size - F.ceil(size * threshold - _ROUNDING_SLACK).cast("int")
+    uses_singles = (size * threshold <= 1) | (size >= _MAX_PAIRED_GRAMS * threshold)
+    first, second = F.col("first"), F.col("second")
+    last_second = F.when(size <= _MAX_PAIRED_GRAMS, F.least(misses + 1, size - 1)).otherwise(first)
+    places = forms.withColumn("first", F.explode(F.sequence(F.lit(0), misses)))
+    places = places.withColumn("second", F.explode(F.sequence(first, last_second))).where(
+        (first < second) | uses_singles
+    )
+    return places.select(
+        F.xxhash64(F.get("grams", first), F.get("grams", second)).alias("signature"),
+        F.col("form_id").alias(f"{side}_id"),
+        size.alias(f"{side}_size"),
+        F.col("bitmap").alias(f"{side}_bitmap"),
+        (size - second + (first < second).cast("int")).alias(f"{side}_reach"),
+    )
+
+
+def _similar_forms(new: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """The similar pairs of a new and a known form.
+
+    Trigrams are only compared for pairs that pass the prefix and position filters of Xiao et al. (2008) and
+    the bitmap filter of Sandes et al. (2020), none of which loses a pair.
+    """
+    sizes = F.col("new_size") + F.col("known_size")
+    bitmap_reach = (sizes - F.bit_count(F.col("new_bitmap").bitwiseXOR(F.col("known_bitmap")))) / 2
+    needed = sizes * (threshold / (1 + threshold)) - _ROUNDING_SLACK
+    # Signatures far outnumber the forms from which Spark estimates their size, so it must not broadcast them.
+    probes = _signatures(new, threshold, "new").hint("merge")
+    meetings = probes.join(_signatures(known, threshold, "known"), "signature")
+    candidates = meetings.where(F.least("new_reach", "known_reach", bitmap_reach) >= needed)
+
+    shared = F.size(F.array_intersect("new_grams", "known_grams"))
+    return (
+        candidates.select("new_id", "known_id", "new_size", "known_size")
+        .distinct()
+        .join(new.selectExpr("form_id AS new_id", "grams AS new_grams"), "new_id")
+        .join(known.selectExpr("form_id AS known_id", "grams AS known_grams"), "known_id")
+        .select("new_id", "known_id", (shared / (sizes - shared)).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
 
 
 def similar_known_payees(stated: DataFrame, journal: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -118,20 +158,10 @@ def similar_known_payees(stated: DataFrame, journal: DataFrame, threshold: float
 
     books = payees.where("is_new").select("book_id").distinct()
     forms = attach(payees.where(F.length("form") >= 3), books, ["book_id"], "left_semi").drop("payee").distinct()
-    forms = forms.withColumn("grams", trigrams("form"))
+    forms = materialize(_rarest_first(forms))
+    similar = _similar_forms(forms.where("is_new"), forms.where("NOT is_new"), threshold)
 
-    def side(rows: DataFrame, name: str, column: str, alias: str) -> DataFrame:
-        of_side = rows.where(F.col("is_new") == (name == "new"))
-        return of_side.select(F.col("form_id").alias(f"{name}_id"), F.col(column).alias(alias))
-
-    shared = F.size(F.array_intersect("new_grams", "known_grams"))
-    similar = (
-        _candidate_forms(forms, threshold)
-        .join(side(forms, "new", "grams", "new_grams"), "new_id")
-        .join(side(forms, "known", "grams", "known_grams"), "known_id")
-        .withColumn("similarity", shared / (F.size("new_grams") + F.size("known_grams") - shared))
-        .where(F.col("similarity") >= threshold)
-    )
-    new_payees = payees.where("is_new").select("book_id", "payee", F.col("form_id").alias("new_id"))
-    spelled = similar.join(new_payees, "new_id").join(side(payees, "known", "payee", "known_payee"), "known_id")
+    new_payees = payees.where("is_new").selectExpr("book_id", "payee", "form_id AS new_id")
+    known_payees = payees.where("NOT is_new").selectExpr("payee AS known_payee", "form_id AS known_id")
+    spelled = similar.join(new_payees, "new_id").join(known_payees, "known_id")
     return spelled.select("book_id", "payee", "known_payee", "similarity")

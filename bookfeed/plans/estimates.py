@@ -15,7 +15,9 @@ def approx_distinct_payees(spark: SparkSession, folder: str, out: str | None = N
 
     The monthly sketches are stored as ``payee_sketches``, from which any other range of months can be answered.
     """
-    monthly = Run.start(spark, out).store("payee_sketches", sketches.monthly_payee_sketches(read_journal(spark, folder)))
+    monthly = Run.start(spark, out).store(
+        "payee_sketches", sketches.monthly_payee_sketches(read_journal(spark, folder))
+    )
     per_month = monthly.select("account", "period", "postings", F.theta_sketch_estimate("sketch").alias("payees"))
     return per_month.unionByName(sketches.distinct_payees(monthly).withColumn("period", F.lit("all")))
 

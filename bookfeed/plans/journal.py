@@ -12,6 +12,7 @@ from bookfeed.jobs.journal import (
 )
 from bookfeed.operators import journal_audit
 from bookfeed.operators.history import with_csvid
+from bookfeed.operators.rendering import round_trip_losses
 from bookfeed.sinks.run import Run
 from bookfeed.sources.tables import read_feed, read_journal, read_table
 
@@ -28,6 +29,11 @@ def render_journal(spark: SparkSession, folder: str, out: str | None = None) ->
     return run_render(read_journal(spark, folder), Run.start(spark, out)).select("book_id", "xact_id", "entry_text")
 
 
+def render_round_trip_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries that plain text can't carry faithfully, to be fixed before a journal is kept as text only."""
+    return round_trip_losses(read_journal(spark, folder))
+
+
 def unbalanced_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Entries that don't sum to zero in some commodity, such as those left by a negative fee."""
     return journal_audit.unbalanced_entries(read_journal(spark, folder))

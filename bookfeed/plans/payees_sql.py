@@ -83,7 +83,8 @@ SHARED_PAYEE_SUGGESTIONS = f"""
     QUALIFY books >= 3 AND row_number() OVER (PARTITION BY folded_payee ORDER BY count(*) DESC, counter_account) = 1"""
 
 UNKNOWN_PAYEE_BACKLOG = f"""
-    SELECT book_id, (row_number() OVER (PARTITION BY book_id ORDER BY entries DESC, last_date DESC, payee))::INT AS place,
+    SELECT book_id,
+           (row_number() OVER (PARTITION BY book_id ORDER BY entries DESC, last_date DESC, payee))::INT AS place,
            payee, entries, first_date, last_date
     FROM (SELECT book_id, payee, count(DISTINCT csvid) AS entries, min(entry_date) AS first_date,
                  max(entry_date) AS last_date

@@ -22,6 +22,12 @@ def hidden_twin_rows(spark: SparkSession, folder: str) -> DataFrame:
     return export_audit.hidden_twins(judged, read_journal(spark, folder))
 
 
+def csvid_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Different bookings that got the same id, across all of a book's exports and accounts."""
+    judged = judge(scan_exports(Exports.read(spark, folder)))
+    return export_audit.colliding_ids(judged, read_journal(spark, folder))
+
+
 def chunk_overwrite_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings that drop out of the monthly folder when a later, partial export replaces their month."""
     judged = judge(scan_exports(Exports.read(spark, folder)))

@@ -32,7 +32,8 @@ MONTHLY_ACCOUNT_BALANCES = """
     FROM flows"""
 
 BANK_FEE_SUMMARY = """
-    SELECT commodity, CASE grouping(bank, month_start) WHEN 0 THEN 'bank_month' WHEN 1 THEN 'bank' ELSE 'all' END AS grain,
+    SELECT commodity,
+           CASE grouping(bank, month_start) WHEN 0 THEN 'bank_month' WHEN 1 THEN 'bank' ELSE 'all' END AS grain,
            bank, month_start, sum(amount)::DECIMAL(28, 4) AS fees, count(*) AS postings,
            count(DISTINCT book_id) AS books
     FROM (SELECT *, account[length('Expenses:Finance:') + 1:] AS bank,

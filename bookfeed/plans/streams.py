@@ -18,21 +18,21 @@ from bookfeed.sinks.tables import StoredTable
 from bookfeed.sources.exports import Exports
 from bookfeed.sources.tables import read_journal
 from bookfeed.streaming import feed, files, journal
-from bookfeed.streaming.replay import DEFAULT_DROPS, replay_table
+from bookfeed.streaming.replay import DROPS, replay_table
 
 
 def _by_receipt() -> Column:
     return since_epoch("received_at")
 
 
-def stream_monthly_chunks(spark: SparkSession, folder: str, out: str | None = None, drops: int = DEFAULT_DROPS) -> DataFrame:
+def stream_monthly_chunks(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The monthly folder after exports came in by ``file_id``, which isn't the order of their receipt."""
     start = partial(files.start_parse, contents=Exports.read(spark, folder))
     out = replay_table(spark, folder, "export_files", F.col("file_id"), start, out, drops)
     return MonthlyFolder(spark, out).manifest().select(*MONTH, "file_id", "records")
 
 
-def stream_sync_exports(spark: SparkSession, folder: str, out: str | None = None, drops: int = DEFAULT_DROPS) -> DataFrame:
+def stream_sync_exports(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The postings that a continuous sync appended to the journal, each with its entry's csvid."""
     opening = read_journal(spark, folder)
     start = partial(files.start_sync, contents=Exports.read(spark, folder), journal=opening)
@@ -56,7 +56,7 @@ def stream_sync_exports(spark: SparkSession, folder: str, out: str | None = None
     )
 
 
-def stream_convert_csv(spark: SparkSession, folder: str, out: str | None = None, drops: int = DEFAULT_DROPS) -> DataFrame:
+def stream_convert_csv(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The entries that a continuous convert wrote, one per booking."""
     start = partial(files.start_convert, journal=read_journal(spark, folder))
     out = replay_table(spark, folder, "csv_files", _by_receipt(), start, out, drops)
@@ -64,43 +64,45 @@ def stream_convert_csv(spark: SparkSession, folder: str, out: str | None = None,
     return entries.select("book_id", "csvid", "file_id", "layout", "entry_text")
 
 
-def stream_dedupe_rows(spark: SparkSession, folder: str, out: str | None = None, drops: int = DEFAULT_DROPS) -> DataFrame:
+def stream_dedupe_rows(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The feed with each bank movement exactly once."""
     out = replay_table(spark, folder, "statement_rows", _by_receipt(), feed.start_dedupe, out, drops)
     return feed.movements_table(spark, out).read()
 
 
 def stream_latest_balances(
-    spark: SparkSession, folder: str, out: str | None = None, drops: int = DEFAULT_DROPS
+    spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS
 ) -> DataFrame:
     """Every account's latest bank balance."""
     out = replay_table(spark, folder, "statement_rows", _by_receipt(), feed.start_latest_balances, out, drops)
     return feed.balances_table(spark, out).current()
 
 
-def stream_monthly_totals(spark: SparkSession, folder: str, out: str | None = None, drops: int = DEFAULT_DROPS) -> DataFrame:
+def stream_monthly_totals(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """Every account's movements per month, without the rows that came too late."""
     out = replay_table(spark, folder, "statement_rows", _by_receipt(), feed.start_monthly_totals, out, drops)
     return feed.totals_table(spark, out).current()
 
 
 def stream_pending_settlement(
-    spark: SparkSession, folder: str, out: str | None = None, drops: int = DEFAULT_DROPS
+    spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS
 ) -> DataFrame:
     """How each pending card payment ended, or that it is still open."""
     out = replay_table(spark, folder, "statement_rows", _by_receipt(), feed.start_pending_settlement, out, drops)
     return feed.settlements_table(spark, out).current()
 
 
-def stream_payee_lookup(spark: SparkSession, folder: str, out: str | None = None, drops: int = DEFAULT_DROPS) -> DataFrame:
+def stream_payee_lookup(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The payee lookup as maintained while postings were appended."""
     out = replay_table(spark, folder, "journal_postings", F.col("posting_id"), journal.start_payee_lookup, out, drops)
     return journal.lookup_table(spark, out).current()
 
 
 def stream_assertion_alerts(
-    spark: SparkSession, folder: str, out: str | None = None, drops: int = DEFAULT_DROPS
+    spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS
 ) -> DataFrame:
     """The alerts raised while postings were appended, one for each change of an account's drift."""
-    out = replay_table(spark, folder, "journal_postings", F.col("posting_id"), journal.start_assertion_alerts, out, drops)
+    out = replay_table(
+        spark, folder, "journal_postings", F.col("posting_id"), journal.start_assertion_alerts, out, drops
+    )
     return journal.alerts_table(spark, out).read().select("posting_id", "alert", "drift", "previous_drift")

@@ -34,6 +34,7 @@ STREAM_PENDING_SETTLEMENT = f"""
 STREAM_PAYEE_LOOKUP = PAYEE_LOOKUP
 
 STREAM_ASSERTION_ALERTS = f"""
-    SELECT posting_id, CASE WHEN previous_drift = 0 THEN 'broken' WHEN drift = 0 THEN 'repaired' ELSE 'shifted' END AS alert,
+    SELECT posting_id,
+           CASE WHEN previous_drift = 0 THEN 'broken' WHEN drift = 0 THEN 'repaired' ELSE 'shifted' END AS alert,
            drift, previous_drift
     FROM ({ASSERTION_DRIFTS}) WHERE drift <> previous_drift"""

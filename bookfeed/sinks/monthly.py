@@ -5,6 +5,7 @@ remembers which exports had records in which month, so an old export that is han
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,12 @@ from bookfeed.sinks.tables import StoredTable
 from bookfeed.sinks.text_files import account_folder, write_text_files
 from bookfeed.sources.exports import oldest_first
 from bookfeed.sources.scan import Scan
-from bookfeed.storage import matching_paths
+from bookfeed.storage import matching_paths, materialize
 
 MONTH = ("book_id", "acct", "chunk")
 
 
-def _month_path() -> Column:
-    return F.concat_ws("/", account_folder(), "chunk")
-
-
+@cache
 def _output_columns(catalog: Catalog) -> Column:
     """For a file row: the columns of its monthly files, as their ``name`` and where to find their value.
 
@@ -51,10 +49,19 @@ def _output_columns(catalog: Catalog) -> Column:
     )
 
 
-def _csv_pieces(scan: Scan, months: DataFrame) -> DataFrame:
-    """The header line and record lines of those ``months`` whose ``file_id`` is in the scan."""
+def _deliveries_of(scan: Scan) -> DataFrame:
+    """One row per export and month in which it has records."""
+    filed = scan.records.where("chunk IS NOT NULL")
+    spans = filed.groupBy(*MONTH, "received_at", "file_id", "layout").agg(
+        F.count("*").alias("records"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+    )
+    return spans.withColumn("path", F.concat_ws("/", account_folder(), "chunk"))
+
+
+def _csv_pieces(scan: Scan, winners: DataFrame) -> DataFrame:
+    """The header line and the record lines of each winning delivery, with their ``path`` and ``place``."""
     files = scan.files.select("file_id", _output_columns(scan.catalog).alias("output"))
-    targets = months.join(files, "file_id").select("file_id", "chunk", "output", _month_path().alias("path"))
+    targets = winners.join(files, "file_id").select("file_id", "chunk", "output", "path")
 
     def value(column: Column) -> Column:
         return F.coalesce(F.get("fields", column["field"]), cell_at("cells", column["position"]))
@@ -80,23 +87,21 @@ class MonthlyFolder:
     def update(self, scan: Scan, load: str) -> None:
         """Write the months for which a scanned export is the latest so far, and leave all others alone.
 
-        The manifest is committed last. A run that stops earlier rewrites the same files when repeated.
+        The run's load of the manifest is committed last, and marks the files it has ``written``. A run that
+        stops earlier rewrites the same files when it is repeated.
         """
-        delivered = (
-            scan.records.where(F.isnotnull("chunk"))
-            .groupBy(*MONTH, "received_at", "file_id", "layout")
-            .agg(
-                F.count("*").alias("records"),
-                F.min("event_time").alias("first_time"),
-                F.max("event_time").alias("last_time"),
-            )
-            .withColumn("path", _month_path())
+        delivered = _deliveries_of(scan)
+        rivals = attach(
+            self._deliveries.read(delivered.schema), delivered.select(*MONTH).distinct(), MONTH, "left_semi"
+        )
+        latest = F.max_by("file_id", F.struct("received_at", "file_id")).alias("latest")
+        contested = attach(delivered, delivered.unionByName(rivals).groupBy(*MONTH).agg(latest), MONTH)
+        decided = materialize(contested.withColumn("written", F.col("file_id") == F.col("latest")).drop("latest"))
+
+        write_text_files(
+            _csv_pieces(scan, decided.where("written")), f"{self.out}/months", [F.asc_nulls_first("place")]
         )
-        rivals = attach(self._deliveries.read(delivered.schema), delivered.select(*MONTH).distinct(), MONTH, "left_semi")
-        latest = F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id")
-        winners = delivered.unionByName(rivals).groupBy(*MONTH).agg(latest)
-        write_text_files(_csv_pieces(scan, winners), f"{self.out}/months", [F.asc_nulls_first("place")])
-        self._deliveries.append(delivered, load)
+        self._deliveries.append(decided, load)
 
     def manifest(self) -> DataFrame:
         """One row per monthly file: its ``path``, the export it came from, and how many others it ``replaced``."""

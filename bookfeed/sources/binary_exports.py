@@ -27,7 +27,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LINE_TOLERANCE = 3
 
 _CONTENT = ("content_id", "is_pdf")
-_DECODED = "content_id string, is_pdf boolean, error string, fragments array<struct<page_no int, top double, x double, text string>>"
+_DECODED = (
+    "content_id string, is_pdf boolean, error string, "
+    "fragments array<struct<page_no: int, top: double, x: double, text: string>>"
+)
 
 
 @dataclass(frozen=True)

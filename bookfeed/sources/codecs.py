@@ -24,7 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A piece of text with its page, its distance from the top and its distance from the left.
 Fragment = tuple[int, float, float, str]
 
-_TEXT_OPERATOR = re.compile(rb"/(\w+) [\d.]+ Tf|1 0 0 1 ([-\d.]+) ([-\d.]+) Tm\s*<([0-9A-Fa-f]*)>\s*Tj|\b(T[jJ]|cm|Do)\b")
+_TEXT_OPERATOR = re.compile(
+    rb"/(\w+) [\d.]+ Tf|1 0 0 1 ([-\d.]+) ([-\d.]+) Tm\s*<([0-9A-Fa-f]*)>\s*Tj|\b(T[jJ]|cm|Do)\b"
+)
 
 
 def _number_text(value: float) -> str:
@@ -76,7 +78,9 @@ def _plain_pdf_text(body: bytes) -> Iterator[Fragment]:
                 raise ValueError(f"operator {other.decode()} on page {page_no}")
             if font:
                 (font_number,) = re.findall(rb"/%s\s+(\d+) 0 R" % font, page)
-                pairs = re.findall(rb"<(\w{4})>\s*<(\w+)>", stream(objects[font_number], b"ToUnicode").split(b"bfchar", 1)[1])
+                pairs = re.findall(
+                    rb"<(\w{4})>\s*<(\w+)>", stream(objects[font_number], b"ToUnicode").split(b"bfchar", 1)[1]
+                )
                 characters = {int(code, 16): bytes.fromhex(text.decode()).decode("utf-16-be") for code, text in pairs}
             else:
                 text = "".join(characters[int(code, 16)] for code in re.findall(b"....", codes))

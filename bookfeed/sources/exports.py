@@ -94,6 +94,7 @@ def _chunk() -> Column:
 
 
 def _plain_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Any reader's rows in the common shape. ``unused`` marks, on a file's own row, the columns it never fills."""
     unused = F.when(F.isnull("row_no"), F.col("unused")) if "unused" in rows.columns else F.lit(None)
     rows = rows.withColumns(_plain_form(catalog)).withColumn("chunk", _chunk())
     return rows.select(*_VALIDATED_COLUMNS, *_RECORD_COLUMNS, unused.cast("array<boolean>").alias("unused"))

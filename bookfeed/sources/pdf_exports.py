@@ -35,4 +35,5 @@ def scan_pdf_exports(files: DataFrame, lines: DataFrame, catalog: Catalog) -> Sc
 
     groups = F.array(*(F.regexp_extract("line", pattern, group) for group in range(1, len(headers) + 1)))
     transactions = picked.select("file_id", F.inline(F.when(F.isnotnull("transaction"), F.array("transaction"))))
-    return Scan(validated, {catalog: join_content(validated, files.select("file_id"), transactions, F.lit(True), groups)})
+    scanned = join_content(validated, files.select("file_id"), transactions, is_record=F.lit(True), cells=groups)
+    return Scan(validated, {catalog: scanned})

@@ -79,7 +79,9 @@ def explode_table(files: DataFrame, table: Column) -> DataFrame:
     return rows.withColumn("row_no", F.nullif("row_no", F.lit(0)))
 
 
-def join_content(files: DataFrame, file_ids: DataFrame, content: DataFrame, is_record: Column, cells: Column) -> DataFrame:
+def join_content(
+    files: DataFrame, file_ids: DataFrame, content: DataFrame, is_record: Column, cells: Column
+) -> DataFrame:
     """Scan rows for validated files whose ``content`` lies in a table of its own, by ``file_id`` and ``row_no``."""
     is_file_row = F.isnull("row_no")
     # An outer join would give the files' own rows too, but Spark couldn't split a large file's side of it.

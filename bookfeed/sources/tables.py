@@ -1,6 +1,7 @@
 """The input tables and their schemas. A data folder holds each of them as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "journal_postings": (
@@ -30,6 +31,11 @@ SCHEMAS = {
 _TEXT_TABLES = {"export_files", "csv_files", "statement_rows", "journal_files"}
 
 
+def table_schema(name: str) -> StructType:
+    """The parsed schema of an input table."""
+    return StructType.fromDDL(SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table.
 

@@ -9,7 +9,9 @@ from bookfeed.functions.delimited import position_of
 from bookfeed.layouts import Catalog, Layout
 from bookfeed.sources.scan import OK
 
-_DEMANDS_TYPE = "struct<ending: string, suffixes: map<string, string>, headers: array<string>, respelled: array<string>>"
+_DEMANDS_TYPE = (
+    "struct<ending: string, suffixes: map<string, string>, headers: array<string>, respelled: array<string>>"
+)
 
 
 def _demands(layout: Layout) -> dict[str, object]:

@@ -38,6 +38,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into another folder on the same file system, which is created if need be."""
+    file_system, source = _hadoop_path(spark, path)
+    _, target = _hadoop_path(spark, f"{folder}/{source.getName()}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"could not move {path} into {folder}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a one-machine session may do without."""
     context = spark.sparkContext
@@ -56,9 +64,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder and mark it as complete. Large partitions are split over several tasks."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+    """Write a new Parquet folder, with a ``_SUCCESS`` marker even where the cluster turns those off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.partitionBy(*partition_by).parquet(path)
 

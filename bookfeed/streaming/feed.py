@@ -126,7 +126,7 @@ def start_pending_settlement(feed: DataFrame, out: str, days: int = 90, interval
         recent = run.earlier("versions", arrived).where(_near_batch(arrived, "received_at", timedelta(days=days)))
         versions = arrived.unionByName(attach(recent, arrived.select(*PAYMENT).distinct(), PAYMENT, "left_semi"))
         watched = versions.where(is_pending()).select(*PAYMENT).distinct()
-        outcomes = settlements(materialize(attach(versions, watched, PAYMENT, "left_semi")), days)
+        outcomes = settlements(attach(versions, watched, PAYMENT, "left_semi"), days)
         settlements_table(run.spark, out).upsert(outcomes, run.load)
 
     return start_runs(feed, out, settle, interval)

@@ -43,7 +43,9 @@ def _raise_alerts(postings: DataFrame, run: Run) -> None:
     # The changes of a holding's drift add up to its latest drift, just as its amounts add up to its balance.
     shifts = alerts.select(*HOLDING, (F.col("drift") - F.col("previous_drift")).alias("opening_drift"))
     parts = opening.unionByName(moved).unionByName(shifts, allowMissingColumns=True)
-    closing = parts.groupBy(*HOLDING).agg(*(money_sum(name).alias(name) for name in ("opening_balance", "opening_drift")))
+    closing = parts.groupBy(*HOLDING).agg(
+        *(money_sum(name).alias(name) for name in ("opening_balance", "opening_drift"))
+    )
     holdings.upsert(closing, run.load)
 
 

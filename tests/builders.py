@@ -18,7 +18,9 @@ def table(spark, name, rows):
 
 
 def exports(spark, files, cells=(), lines=()):
-    return Exports(table(spark, "export_files", files), table(spark, "sheet_cells", cells), table(spark, "pdf_lines", lines))
+    return Exports(
+        table(spark, "export_files", files), table(spark, "sheet_cells", cells), table(spark, "pdf_lines", lines)
+    )
 
 
 def csv_text(rows, **dialect):

@@ -9,10 +9,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from bookfeed.sinks import tables
-from bookfeed.sources.tables import SCHEMAS
+from bookfeed.sources.tables import SCHEMAS, table_schema
 
 
 def rows_of(frame, *columns):
@@ -44,7 +43,7 @@ def run_sql(folder, sql):
 def write_tables(contents, folder):
     """Write lists of dicts as a data folder. The schemas are parsed by Spark, so a session must be running."""
     for name, rows in contents.items():
-        schema = to_arrow_schema(DataType.fromDDL(SCHEMAS[name]))
+        schema = to_arrow_schema(table_schema(name))
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
     return str(folder)
 

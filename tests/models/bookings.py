@@ -75,7 +75,8 @@ def _revolut(record, product, started, completed, description, amount, fee, curr
     if payee.startswith("Net interest paid to "):
         payee = "Net interest paid" + "".join(payee.partition("\n")[1:])
     wanted = {"Checking": "Current", "Savings": "Deposit"}.get(record.file.acct.rpartition(":")[2])
-    refusal = "bad_account" if not wanted else "skipped" if product != wanted or state in ("PENDING", "REVERTED") else None
+    is_skipped = product != wanted or state in ("PENDING", "REVERTED")
+    refusal = "bad_account" if not wanted else "skipped" if is_skipped else None
     csvid = digest(product, started, completed, payee, amount, fee, currency, state, balance)
     dates = [when(started, ISO_TIME), when(completed, ISO_TIME)]
     return Booking(dates, [us(amount), us(balance), us(fee)], payee, currency, csvid, refusal)

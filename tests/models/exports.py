@@ -97,7 +97,9 @@ def _open_sheet(layout, grid):
     last_row = max(row for row, _ in grid) - (4 if layout == "enpara" else 0)
     columns = [2, 3, 6, 8, 9] if layout == "enpara" else sorted({column for _, column in grid})
     rows = {row: [grid.get((row, column), "") for column in columns] for row in sorted({11, *(row for row, _ in grid)})}
-    return grid.get((3, 5)), rows[11], {row: cells for row, cells in rows.items() if 11 < row <= last_row and any(cells)}
+    return grid.get((3, 5)), rows[11], {
+        row: cells for row, cells in rows.items() if 11 < row <= last_row and any(cells)
+    }
 
 
 def _open_pdf(_, lines):

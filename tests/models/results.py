@@ -105,8 +105,12 @@ class Expected:
                 cells = shown(record) if callable(shown) else [record.cells[name] for name in shown.split("|")]
                 yield file.file_id, record.row_no, *seq, record.event_time, record.chunk, *cells
 
-    parse_revolut = partialmethod(_parsed, "revolut", "Product|Started Date|Description|Amount|Fee|Currency|State|Balance")
-    parse_paypal = partialmethod(_parsed, "paypal", "Time Zone|Description|Currency|Net|Fee|Balance|Transaction ID|Name")
+    parse_revolut = partialmethod(
+        _parsed, "revolut", "Product|Started Date|Description|Amount|Fee|Currency|State|Balance"
+    )
+    parse_paypal = partialmethod(
+        _parsed, "paypal", "Time Zone|Description|Currency|Net|Fee|Balance|Transaction ID|Name"
+    )
     parse_vwbank = partialmethod(_parsed, "vwbank", "Wertstellung|Umsatzart|Soll (EUR)|Haben (EUR)")
     parse_comdirect = partialmethod(_parsed, "comdirect", "Wertstellung (Valuta)|Vorgang|Buchungstext|Umsatz in EUR")
     parse_amazonvisa = partialmethod(_parsed, "amazonvisa", "Datum|Beschreibung|Betrag")
@@ -143,8 +147,9 @@ class Expected:
 
     def sync_all_exports(self):
         def order(entry):
-            file, time, row_no = entry.file, entry.record.event_time, entry.record.row_no
-            return file.received_at, file.file_id, time is None, time, -row_no if file.layout in NEWEST_FIRST else row_no
+            file, time = entry.file, entry.record.event_time
+            place = -entry.record.row_no if file.layout in NEWEST_FIRST else entry.record.row_no
+            return file.received_at, file.file_id, time is None, time, place
 
         for account, entries in grouped(self.synced, lambda entry: (entry.file.book_id, entry.file.acct)).items():
             for seq, entry in enumerate(sorted(entries, key=order), start=1):
@@ -156,7 +161,10 @@ class Expected:
                 yield entry.file.book_id, entry.csvid, pos, entry.file.file_id, entry.days[0], entry.payee, *posting[:3]
 
     def sync_append_journal(self):
-        old = [(row["book_id"], row["account"], row["commodity"], 0, row["amount"]) for row in self.tables["journal_postings"]]
+        old = [
+            (row["book_id"], row["account"], row["commodity"], 0, row["amount"])
+            for row in self.tables["journal_postings"]
+        ]
         new = [(row[0], row[6], row[8], 1, row[7]) for row in self.stream_sync_exports()]
         for holding, rows in grouped(old + new, lambda row: row[:3]).items():
             yield *holding, len(rows), sum(row[3] for row in rows), sum(row[4] for row in rows)
@@ -230,6 +238,13 @@ class Expected:
                 file_id = min(file_id for file_id, count in per_file.items() if count == copies)
                 yield *key, file_id, copies, posted, max(copies - posted, 0) if posted else 0
 
+    def csvid_collisions(self):
+        for key, found in grouped(self.statements, lambda one: (one.file.book_id, one.csvid)).items():
+            variants = {(one.file.acct, one.days[0], one.numbers[0], one.currency) for one in found}
+            if len(variants) > 1:
+                accounts, first_file = {one.file.acct for one in found}, min(one.file.file_id for one in found)
+                yield *key, len(variants), len(accounts) > 1, first_file, self.journal.id_counts[key]
+
     def chunk_overwrite_losses(self):
         csvids = {one.record: one.csvid for one in self.statements}
         for month, candidates in self.months.items():
@@ -276,6 +291,23 @@ class Expected:
     def render_journal(self):
         return self.journal.rendered()
 
+    def render_round_trip_losses(self):
+        names = ["entry_date", "aux_date", "cleared", "payee", "account", "commodity", "amount", "asserted", "csvid"]
+        aspects = {"accounts": ["account"], "amounts": names[4:8], "csvids": ["account", "csvid"], "heading": names[:4]}
+
+        def values(postings, columns):
+            return Counter(tuple(posting[name] for name in columns) for posting in postings)
+
+        for book_id, xact_id, text in self.journal.rendered():
+            entry = self.journal.entries[book_id][xact_id]
+            written = [{**posting, "payee": posting["payee"] or None, "csvid": csvid_of(posting)} for posting in entry]
+            read = [dict(zip(names, row[3:])) for row in text_postings([{"file_id": 0, "body": text}])]
+            losses = [
+                aspect for aspect, columns in aspects.items() if values(written, columns) != values(read, columns)
+            ]
+            if losses:
+                yield book_id, xact_id, losses[0] if read else "unreadable"
+
     def linked_account_groups(self):
         for book_id, entries in self.journal.entries.items():
             fed = {row["account"] for entry in entries.values() for row in entry if csvid_of(row) is not None}

@@ -27,7 +27,16 @@ OTHER_ACCOUNTS = [
 ]
 PAYEES = [
     *["Corner Shop", "Own account"] * 6,
-    *["corner  shop 12", "Corner Shap", "Corner Sha", "Corner Sh", "To Corner Shop", "From To Own account", "123", "45"],
+    *[
+        "corner  shop 12",
+        "Corner Shap",
+        "Corner Sha",
+        "Corner Sh",
+        "To Corner Shop",
+        "From To Own account",
+        "123",
+        "45",
+    ],
     *["Net interest paid to X\nfor May", "O'Neil \"Bar\"", "it's", "back\\slash", "tab\tand\N{NO-BREAK SPACE}gap", ""],
     *["\N{MELTING FACE} Café\N{ZERO WIDTH SPACE}", "\N{HERB} Café\N{ZERO WIDTH SPACE}\N{TAG SPACE}", "a;b , c,d", "NA"],
     *["%4 kampanyalı faiz oranı ile 1 günlük", "<b> & co", " padded "],
@@ -57,7 +66,9 @@ class OddTables:
         return self.day_text("{}-{}-{}") + clock
 
     def delivery(self, **more):
-        received = datetime(2024, 3, 1) + timedelta(days=self.pick([0, 0, 1, 90, 91, 180]), seconds=self.pick([0, 0, 1800]))
+        received = datetime(2024, 3, 1) + timedelta(
+            days=self.pick([0, 0, 1, 90, 91, 180]), seconds=self.pick([0, 0, 1800])
+        )
         owner = {"book_id": self.pick(BOOKS), "acct": self.pick(BANK_ACCOUNTS)}
         return {"file_id": next(self.file_ids), **owner, "received_at": received, **more}
 
@@ -70,7 +81,9 @@ class OddTables:
 
         def turkish_amount():
             if layout == "enparacc":
-                return self.pick(["5,00 TL", "- 1.000,00 TL", "-0,00 TL", "0,00 TL"], ["-  5,00 TL", "5,00\tTL", "5 $ x"], 0.2)
+                return self.pick(
+                    ["5,00 TL", "- 1.000,00 TL", "-0,00 TL", "0,00 TL"], ["-  5,00 TL", "5,00\tTL", "5 $ x"], 0.2
+                )
             return eu() if is_export else us()
 
         makers = {
@@ -92,8 +105,12 @@ class OddTables:
             "Tutar|Bakiye": turkish_amount,
             "Betrag": lambda: eu() + self.pick([" €", "\N{NO-BREAK SPACE}$ ", " CHF"], ["", " € x"]),
             "Currency|Kur|Ccy": lambda: self.pick(["EUR", "EUR", "€", "TL", "", " "]),
-            "Transaction ID|Dekont|Reference": lambda: self.pick([f"{n:03}" for n in range(40)], ["", "9" * 19, "x"], 0.1),
-            "Buchungstext": lambda: self.pick([f"Ref.  no Ref. {n}/x Ref. y" for n in range(40)], ["Ref.", "Ref.7"], 0.1),
+            "Transaction ID|Dekont|Reference": lambda: self.pick(
+                [f"{n:03}" for n in range(40)], ["", "9" * 19, "x"], 0.1
+            ),
+            "Buchungstext": lambda: self.pick(
+                [f"Ref.  no Ref. {n}/x Ref. y" for n in range(40)], ["Ref.", "Ref.7"], 0.1
+            ),
             "Unused": lambda: "",
         }
         maker = next((maker for headers, maker in makers.items() if header in headers.split("|")), None)
@@ -118,11 +135,14 @@ class OddTables:
     def html_page(self, label):
         def cell(text):
             markup = html.escape(text).encode("ascii", "xmlcharrefreplace").decode().replace("&#246;", "&ouml;")
-            return self.pick(["<td>{}</td>", "<TH>{}</TH>", '<td class="v">\n <span>{}</span>&nbsp;</td>']).format(markup)
+            return self.pick(
+                ["<td>{}</td>", "<TH>{}</TH>", '<td class="v">\n <span>{}</span>&nbsp;</td>']
+            ).format(markup)
 
         rows = "\n".join(f"<tr>{''.join(map(cell, row))}</tr>" for row in self.records("cepteteb", True))
         info = "<tr><td>a</td></tr>" * 3 + f"<tr><td>Hesap</td>{cell(label)}</tr>"
-        return f"<table></table><table></table><table>{info}</table><table><thead><tr><th></th></tr></thead>{rows}</table>"
+        contents = ["", "", info, f"<thead><tr><th></th></tr></thead>{rows}"]
+        return "".join(f"<table>{content}</table>" for content in contents)
 
     def body(self, layout, label):
         if layout == "comdirect":
@@ -147,19 +167,25 @@ class OddTables:
         headers = HEADERS["enparacc"].split("|")
         texts = [" ".join(self.cell("enparacc", name, True, False) for name in headers) for _ in range(10)]
         texts = self.pick([["Kart", None, *texts, f"\N{NO-BREAK SPACE}{texts[0]} "]], [[], [None]], 0.2)
-        lines = [{"file_id": file_id, "line_no": no, "page_no": 1, "line_text": text} for no, text in enumerate(texts, 1)]
+        lines = [
+            {"file_id": file_id, "line_no": no, "page_no": 1, "line_text": text} for no, text in enumerate(texts, 1)
+        ]
         return lines + lines[::5]
 
     def exports(self):
         files, cells, lines = [], [], []
         for layout, (extension, _, _, labels) in list(EXPORTS.items()) * 9:
-            file = self.delivery(layout=self.pick([layout], ["wallet"]), file_name=self.pick([f"a.{extension}"], ["a.CSV"]))
+            file = self.delivery(
+                layout=self.pick([layout], ["wallet"]), file_name=self.pick([f"a.{extension}"], ["a.CSV"])
+            )
             label = self.pick(list(labels or [""]), ["Depot"])
             if layout == "enparacc":
                 lines += self.pdf(file["file_id"])
             elif layout in ("amazonvisa", "enpara"):
                 cells += self.sheet(layout, label, file["file_id"])
-            files.append({**file, "body": self.body(layout, label) if extension == "csv" or layout == "cepteteb" else None})
+            files.append(
+                {**file, "body": self.body(layout, label) if extension == "csv" or layout == "cepteteb" else None}
+            )
         return {"export_files": files, "sheet_cells": cells, "pdf_lines": lines}
 
     def csv_files(self):
@@ -201,7 +227,9 @@ class OddTables:
                 "commodity": self.pick(["EUR"], ["$", "", None], 0.1),
             }
             payee, amount = self.pick(PAYEES, [None]), Decimal(self.pick(["5", "-5"], US_AMOUNTS, 0.3))
-            accounts = [self.pick(OTHER_ACCOUNTS, BANK_ACCOUNTS, 0.3), self.pick(BANK_ACCOUNTS), self.pick(BANK_ACCOUNTS)]
+            accounts = [
+                self.pick(OTHER_ACCOUNTS, BANK_ACCOUNTS, 0.3), self.pick(BANK_ACCOUNTS), self.pick(BANK_ACCOUNTS)
+            ]
             for pos in range(self.pick([2], [1, 3], 0.15)):
                 items = [("csvid", self.pick(csvids[heading["book_id"]], ["", "twice"], 0.2))] * (pos == 1)
                 noise = [("CSVID", "x"), ("csvid", "overridden"), *items, ("csvid", None), (None, "b"), ("Ä", "")]
@@ -225,7 +253,10 @@ class OddTables:
         ]
         for _ in range(6):
             entries = (
-                [self.pick(headings).format(self.day_text("{}/{}/{}")), *self.random.choices(lines, k=self.pick([1, 3, 5]))]
+                [
+                    self.pick(headings).format(self.day_text("{}/{}/{}")),
+                    *self.random.choices(lines, k=self.pick([1, 3, 5])),
+                ]
                 for _ in range(30)
             )
             body = self.pick(["\n", "\r\n"]).join(line for entry in entries for line in entry)
@@ -243,7 +274,9 @@ class OddTables:
 def odd_tables(seed):
     """All eight tables as lists of dicts. The journal holds the ids of some of the statements' rows."""
     made = OddTables(seed)
-    tables = {**made.exports(), "csv_files": list(made.csv_files()), "statement_rows": made.feed(), "journal_postings": []}
+    tables = {
+        **made.exports(), "csv_files": list(made.csv_files()), "statement_rows": made.feed(), "journal_postings": []
+    }
     model = Expected(tables)
     known = booked(model.exports + model.csv_files + model.feed)
     for file in model.feed:

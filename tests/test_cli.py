@@ -35,7 +35,9 @@ def command(folder, *words, out="out"):
 def test_parse_writes_one_file_per_month_with_the_source_columns(folder):
     assert command(folder, "parse", "revolut", CHECKING, "export (1).csv") == 0
     months = {path.rsplit("/", 1)[1]: text.splitlines() for path, text in files_below(folder / "out/months").items()}
-    assert {name: len(lines) - 1 for name, lines in months.items()} == {"202403-revolut.csv": 2, "202404-revolut.csv": 1}
+    assert {name: len(lines) - 1 for name, lines in months.items()} == {
+        "202403-revolut.csv": 2, "202404-revolut.csv": 1
+    }
     assert months["202404-revolut.csv"] == [
         APP_HEADER,
         "Transfer,Current,2024-03-30 18:00:00,2024-04-02 09:00:00,To Lena Varga,-40.0,0.0,EUR,COMPLETED,147.5",

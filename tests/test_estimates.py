@@ -36,7 +36,9 @@ def test_small_payee_counts_are_exact(spark, odd_folder, expenses):
 
 def test_large_payee_counts_are_close_combine_by_month_and_ignore_repeats(spark):
     journal = spark.range(300_000).selectExpr(
-        "'Expenses:Food' AS account", "string(id % 150000) AS payee", "make_date(2024, id div 100000 + 1, 1) AS entry_date"
+        "'Expenses:Food' AS account",
+        "string(id % 150000) AS payee",
+        "make_date(2024, id div 100000 + 1, 1) AS entry_date",
     )
     sketches = monthly_payee_sketches(journal)
     assert distinct_payees(sketches, "202402", "202402").first().payees == pytest.approx(100_000, rel=0.04)
@@ -70,7 +72,9 @@ def assert_heavy_hitters(result, counts):
 
 def test_frequent_payees_of_the_feed(spark, odd_folder):
     _, payees = run_sql(odd_folder, f"SELECT payee FROM ({FEED_ROWS}) WHERE payee <> ''")
-    assert_heavy_hitters(rows_of(estimates.approx_frequent_payees(spark, odd_folder)), Counter(row[0] for row in payees))
+    assert_heavy_hitters(
+        rows_of(estimates.approx_frequent_payees(spark, odd_folder)), Counter(row[0] for row in payees)
+    )
 
 
 def test_frequent_payees_among_far_more_rare_ones_than_the_sketch_holds(spark):
@@ -80,7 +84,9 @@ def test_frequent_payees_among_far_more_rare_ones_than_the_sketch_holds(spark):
 
 
 def test_the_prefilter_never_misses_a_synced_row(spark, odd_folder, tables):
-    journal, books = Journal(tables["journal_postings"]), {row["row_id"]: row["book_id"] for row in tables["statement_rows"]}
+    journal, books = Journal(tables["journal_postings"]), {
+        row["row_id"]: row["book_id"] for row in tables["statement_rows"]
+    }
     result = rows_of(estimates.synced_id_prefilter(spark, odd_folder))
     assert sorted(row[0] for row in result) == sorted(books)
     answers = Counter((journal.has(books[row_id], csvid), maybe) for row_id, csvid, maybe in result)

@@ -56,7 +56,9 @@ def test_a_later_export_replaces_only_its_months_and_an_older_one_nothing(spark,
 
 
 def test_a_parse_that_stopped_before_its_manifest_can_be_repeated(spark, run):
-    delivered = app_exports(spark, export_file(1, [app_line("2024-01-05", "Shop", "-1"), app_line("never", "Shop", "-2")]))
+    delivered = app_exports(
+        spark, export_file(1, [app_line("2024-01-05", "Shop", "-1"), app_line("never", "Shop", "-2")])
+    )
     with failing_write("manifest"), pytest.raises(OSError):
         run_parse(delivered, run)
     run_parse(delivered, run)
@@ -77,7 +79,9 @@ def test_monthly_files_drop_the_counter_and_empty_optional_columns_only(spark, r
 
 def test_html_statements_are_written_oldest_first_with_us_numbers_and_their_currency(spark, run):
     def html_table(*rows):
-        return "<table>" + "".join("<tr><td>" + "</td><td>".join(row.split("|")) + "</td></tr>" for row in rows) + "</table>"
+        return "<table>" + "".join(
+            "<tr><td>" + "</td><td>".join(row.split("|")) + "</td></tr>" for row in rows
+        ) + "</table>"
 
     page = html_table() * 2 + html_table("", "", "", "Hesap|CEPTETEB EUR")
     page += html_table(
@@ -95,7 +99,9 @@ def test_html_statements_are_written_oldest_first_with_us_numbers_and_their_curr
 
 def test_a_folder_without_months_converts_to_nothing(spark, run):
     run_parse(app_exports(spark, export_file(1, [])), run)
-    entries = run_convert_months(MonthlyFolder(spark, run.out), table(spark, "journal_postings", []), replace(run, load="c"))
+    entries = run_convert_months(
+        MonthlyFolder(spark, run.out), table(spark, "journal_postings", []), replace(run, load="c")
+    )
     assert entries.count() == 0
 
 
@@ -118,7 +124,9 @@ def test_a_strict_sync_fails_before_writing_any_entry(spark, run):
 
 def test_sync_can_be_limited_to_one_account(spark, run):
     files = [export_file(n, [app_line("2024-01-05", "Shop", "-1")], acct=f"Assets:{n}:Checking") for n in (1, 2)]
-    entries = run_sync(app_exports(spark, *files), table(spark, "journal_postings", []), run, account="Assets:2:Checking")
+    entries = run_sync(
+        app_exports(spark, *files), table(spark, "journal_postings", []), run, account="Assets:2:Checking"
+    )
     assert rows_of(entries, "file_id") == [(2,)]
 
 
@@ -175,7 +183,8 @@ def test_migrated_ids_stop_the_row_from_being_synced_again(spark, run):
 
 
 def test_recategorizing_changes_only_placeholder_accounts(spark, run):
-    postings = purchase(1, "Shop", "Expenses:Misc") + purchase(2, "Shop", "Expenses:Food") + purchase(3, "New", "Expenses:Misc")
+    postings = purchase(1, "Shop", "Expenses:Misc") + purchase(2, "Shop", "Expenses:Food")
+    postings += purchase(3, "New", "Expenses:Misc")
     journal = table(spark, "journal_postings", postings)
     run_recategorization(journal, run)
     repaired = run.table("postings").read()
@@ -186,7 +195,9 @@ def test_recategorizing_changes_only_placeholder_accounts(spark, run):
 
 def test_removed_duplicates_go_to_the_audit_table(spark, run):
     ids = {1: "a", 2: "a", 3: None, 4: None}
-    journal = table(spark, "journal_postings", [p for n in ids for p in purchase(n, "Shop", "Expenses:Food", csvid=ids[n])])
+    journal = table(
+        spark, "journal_postings", [p for n in ids for p in purchase(n, "Shop", "Expenses:Food", csvid=ids[n])]
+    )
     run_duplicate_removal(journal, run)
     assert_same_rows(rows_of(run.table("postings").read(), "xact_id"), [(1,), (3,), (4,)] * 2)
     assert rows_of(run.table("removed_postings").read(), "xact_id", "kept_xact_id") == [(2, 1)] * 2

@@ -41,5 +41,7 @@ def test_a_declared_export_is_synced_like_a_built_in_one(spark, run):
     catalog = BUILT_IN.register(Layout("pipes", ("Id", "Day", "Who", "Sum"), rule, export))
     file = export_file(1, b'Statement\nId|Who|Day|Sum\nA7|"Tea|Cake"|12/31/2024|-4.5\n', "pipes", "december.txt")
 
-    entries = run_sync(replace(exports(spark, [file]), catalog=catalog), table(spark, "journal_postings", []), run, "pipes")
+    entries = run_sync(
+        replace(exports(spark, [file]), catalog=catalog), table(spark, "journal_postings", []), run, "pipes"
+    )
     assert rows_of(entries, "csvid", "payee", F.col("entry_date").cast("string")) == [("A7", "Tea|Cake", "2024-12-31")]

@@ -34,7 +34,9 @@ def test_account_model_beats_the_lookup_and_repeats_itself(spark, odd_folder, ru
 def test_account_model_follows_a_recent_change_and_never_sees_later_labels(spark, run):
     days = [date(2023, 1, 1)] * 3 + [date(2024, 6, 20)] * 2 + [CUTOFF] * 9
     accounts = ["Expenses:Old"] * 3 + ["Expenses:New"] * 2 + ["Expenses:Future"] * 9
-    postings = [p for n, (day, account) in enumerate(zip(days, accounts)) for p in purchase(n, "Shop", account, day=day)]
+    postings = [
+        p for n, (day, account) in enumerate(zip(days, accounts)) for p in purchase(n, "Shop", account, day=day)
+    ]
     predicted = run_account_model(table(spark, "journal_postings", postings), CUTOFF, run)
     assert rows_of(predicted, "predicted") == [("Expenses:New",)] * 9
 
@@ -45,13 +47,22 @@ def test_without_examples_the_placeholder_is_proposed(spark, run):
 
 
 def test_payee_model_generalises_from_words_and_ignores_case(spark, run):
-    known = {"Oak Bakery": "Food", "Elm Bakery 12": "Food", "Oak Fuel": "Car", "Ash Fuel": "Car", "Fuel Bakery": "Gifts"}
+    known = {
+        "Oak Bakery": "Food", "Elm Bakery 12": "Food", "Oak Fuel": "Car", "Ash Fuel": "Car", "Fuel Bakery": "Gifts"
+    }
     postings = [p for n, payee in enumerate(list(known) * 5) for p in purchase(n, payee, f"Expenses:{known[payee]}")]
-    wanted = {"Pine Bakery": "Food", "PINE BAKERY": "Food", "Yew Fuel 7": "Car", "Bakeryhouse": "Food", "fuel bakery": "Gifts"}
+    wanted = {
+        "Pine Bakery": "Food", "PINE BAKERY": "Food", "Yew Fuel 7": "Car", "Bakeryhouse": "Food", "fuel bakery": "Gifts"
+    }
     entries = spark.createDataFrame([(payee,) for payee in [*wanted, ""]], "payee string")
 
-    answers = {payee: rest for payee, *rest in rows_of(run_payee_model(table(spark, "journal_postings", postings), entries, run))}
-    assert {payee: answers[payee][0] for payee in wanted} == {payee: f"Expenses:{name}" for payee, name in wanted.items()}
+    answers = {
+        payee: rest
+        for payee, *rest in rows_of(run_payee_model(table(spark, "journal_postings", postings), entries, run))
+    }
+    assert {payee: answers[payee][0] for payee in wanted} == {
+        payee: f"Expenses:{name}" for payee, name in wanted.items()
+    }
     assert answers["Pine Bakery"] == answers["PINE BAKERY"]
     assert answers[""][1] < answers["Pine Bakery"][1]
 
@@ -70,9 +81,14 @@ def test_forecast_beats_repeating_the_last_month(spark, sample_folder, run):
 
 
 def test_forecast_ignores_a_one_off_the_future_and_dormant_accounts(spark, run):
-    spending = {"Assets:Steady:Checking": {4: 100, 5: 100, 6: 5000, 7: 9000}, "Assets:Closed:Checking": {3: 1, 4: 1, 5: 1}}
+    spending = {
+        "Assets:Steady:Checking": {4: 100, 5: 100, 6: 5000, 7: 9000}, "Assets:Closed:Checking": {3: 1, 4: 1, 5: 1}
+    }
     months = [(acct, month, amount) for acct, amounts in spending.items() for month, amount in amounts.items()]
-    rows = [feed_row(n, 1, "Shop", f"-{amount}", acct, f"2024-{month}-9 9:0:0") for n, (acct, month, amount) in enumerate(months)]
+    rows = [
+        feed_row(n, 1, "Shop", f"-{amount}", acct, f"2024-{month}-9 9:0:0")
+        for n, (acct, month, amount) in enumerate(months)
+    ]
     forecast = run_forecast(movements(table(spark, "statement_rows", rows)), CUTOFF, run)
     assert rows_of(forecast.orderBy("month_start"), "actual", "forecast") == [(9000, 100.0), (0, 100.0), (0, 100.0)]
 
@@ -80,9 +96,13 @@ def test_forecast_ignores_a_one_off_the_future_and_dormant_accounts(spark, run):
 def test_sloppy_manual_entries_are_linked_to_their_movements(spark, run):
     # Made-up purchases; every second one is also typed in, with a shortened payee and a slip in date or amount.
     random, rows, postings = Random(1), [], []
-    names = [first + last for first in ("Bar", "Kel", "Mon", "Sil", "Tor", "Ven") for last in ("dak", "lin", "mor", "pes")]
+    names = [
+        first + last for first in ("Bar", "Kel", "Mon", "Sil", "Tor", "Ven") for last in ("dak", "lin", "mor", "pes")
+    ]
     for n in range(600):
-        day, amount = date(2024, 1, 1) + timedelta(random.randrange(360)), Decimal(random.randrange(-20_000, -500)) / 100
+        day, amount = date(2024, 1, 1) + timedelta(random.randrange(360)), Decimal(
+            random.randrange(-20_000, -500)
+        ) / 100
         name = random.choice(names)
         if n < 500:
             rows.append(feed_row(n, 1, f"{name} Market {n}", str(amount), time=f"{day} 12:00:00"))
@@ -90,7 +110,9 @@ def test_sloppy_manual_entries_are_linked_to_their_movements(spark, run):
             typed_amount, typed_day = random.choice([amount, round(amount)]), day + timedelta(random.randint(-3, 3))
             postings += entry(n, name.lower(), (CHECKING, typed_amount), day=typed_day)
 
-    links = run_link_model(movements(table(spark, "statement_rows", rows)), table(spark, "journal_postings", postings), run)
+    links = run_link_model(
+        movements(table(spark, "statement_rows", rows)), table(spark, "journal_postings", postings), run
+    )
     pairs = rows_of(links, "row_id", "posting_id")
     right = sum(posting_id == row_id * 10 for row_id, posting_id in pairs)
     assert len(dict(pairs)) == len({posting_id for _, posting_id in pairs}) == len(pairs)
@@ -100,7 +122,9 @@ def test_sloppy_manual_entries_are_linked_to_their_movements(spark, run):
 def test_the_undeclared_bank_gets_a_usable_draft_layout(spark, sample_folder):
     proposals = predictions.infer_unknown_layout(spark, sample_folder)
     commonest = {}
-    for (header, *proposal), _ in Counter(rows_of(proposals, "header", "role", "date_pattern", "number_style")).most_common():
+    for (header, *proposal), _ in Counter(
+        rows_of(proposals, "header", "role", "date_pattern", "number_style")
+    ).most_common():
         commonest.setdefault(header, tuple(proposal))
     assert {name: commonest[name] for name in ("Posted", "Counterparty", "Debit", "Credit", "Ccy", "Reference")} == {
         "Posted": ("date", "yyyy-M-d", None),

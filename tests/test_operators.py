@@ -51,7 +51,9 @@ def test_numbering_in_any_order_equals_a_whole_group_window(skewed, monkeypatch,
     order = [F.asc_nulls_last("value"), F.desc("id")]
     expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
     with settings(skewed.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_same_rows(rows_of(with_running_in_any_order(skewed, ["key"], order, place=row_number())), rows_of(expected))
+        assert_same_rows(
+            rows_of(with_running_in_any_order(skewed, ["key"], order, place=row_number())), rows_of(expected)
+        )
 
 
 def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark):
@@ -60,7 +62,9 @@ def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark):
     scattered = [(random.randrange(700, 1000), random.randrange(700, 1000)) for _ in range(200)]
     links = [*pairwise(path), *((500, leaf) for leaf in range(300, 700)), *scattered, *scattered[:9]]
     labelled = with_component(spark.range(1010), "id", spark.createDataFrame(links, "a bigint, b bigint"))
-    assert_same_rows(rows_of(labelled), [(node, min(group)) for group in components(range(1010), links) for node in group])
+    assert_same_rows(
+        rows_of(labelled), [(node, min(group)) for group in components(range(1010), links) for node in group]
+    )
 
 
 def test_hops_cross_a_wide_clique_in_one_step(spark):
@@ -96,10 +100,14 @@ def test_one_edit_links_connect_exactly_what_all_pairs_would(spark):
 def test_the_similarity_search_misses_no_pair(spark, threshold):
     random = Random(4)
     payees = sorted({"".join(random.choices("abcd", k=random.randint(2, 9))) for _ in range(700)})
+    long = "".join(random.choices("efghijklmnop", k=260))
+    payees += [long[start : start + size] for size in (45, 52, 60, 97, 100, 150, 200) for start in (0, 1, 9)]
     new, known = payees[::2], payees[1::2]
     grams = {payee: {payee[at : at + 3] for at in range(len(payee) - 2)} for payee in payees}
     pairs = ((a, b, len(grams[a] & grams[b]) / max(len(grams[a] | grams[b]), 1)) for a in new for b in known)
-    stated, journal = (spark.createDataFrame([(1, p) for p in side], "book_id bigint, payee string") for side in (new, known))
+    stated, journal = (
+        spark.createDataFrame([(1, p) for p in side], "book_id bigint, payee string") for side in (new, known)
+    )
     found = rows_of(similar_known_payees(stated, journal, threshold).drop("book_id"))
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= threshold])
 
@@ -124,7 +132,9 @@ def test_transfers_of_one_crowded_amount_pair_up_as_by_brute_force(spark):
     lags = ((a, b, (b[5] - a[5]).total_seconds()) for a in rows for b in rows if a[4] < 0 < b[4] and a[2] != b[2])
     expected = mutual_first_choices((a[0], b[0], lag) for a, b, lag in lags if 0 <= lag <= 172_800)
     assert Counter(lag for *_, lag in expected)[172_800] > 0
-    assert_same_rows(rows_of(match_own_transfers(spark.createDataFrame(rows, columns)).drop("book_id", "amount")), expected)
+    assert_same_rows(
+        rows_of(match_own_transfers(spark.createDataFrame(rows, columns)).drop("book_id", "amount")), expected
+    )
 
 
 def test_manual_entries_of_one_crowded_amount_pair_up_as_by_brute_force(spark):

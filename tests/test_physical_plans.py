@@ -40,7 +40,9 @@ def test_no_python_no_nested_loop_no_forced_broadcast_and_no_single_task(spark,
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_attaching_an_aggregate_splits_a_hot_key(spark, how):
-    rows = spark.range(200_000, numPartitions=8).selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS key", "md5(string(id)) AS text")
+    rows = spark.range(200_000, numPartitions=8).selectExpr(
+        "nullif(if(id % 3 = 0, 0, id), 1) AS key", "md5(string(id)) AS text"
+    )
     eager_to_split = {
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -53,13 +55,17 @@ def test_attaching_an_aggregate_splits_a_hot_key(spark, how):
 
 
 def test_copies_of_a_booking_are_dropped_before_the_shuffle(spark):
-    copies = spark.range(9).selectExpr("id % 2 AS book_id", "id % 3 AS csvid", "id AS received_at", "id AS file_id", "id AS row_no")
+    copies = spark.range(9).selectExpr(
+        "id % 2 AS book_id", "id % 3 AS csvid", "id AS received_at", "id AS file_id", "id AS row_no"
+    )
     assert re.search(r"WindowGroupLimit .*Partial", planned(first_arrivals(copies)))
 
 
 def test_only_the_needed_journal_columns_are_read(spark, sample_folder):
     plan = planned(feed.pending_postings(spark, sample_folder))
-    journal_scans = [scan for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan) if re.search("account#|meta#", scan)]
+    journal_scans = [
+        scan for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan) if re.search("account#|meta#", scan)
+    ]
     read = {column.split("#")[0] for scan in journal_scans for column in scan.split(",")}
     assert read == {"posting_id", "book_id", "xact_id", "payee", "account", "meta"}
 
