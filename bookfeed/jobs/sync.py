@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookfeed.operators.bookings import bookings, judge, unusable_input
 from bookfeed.operators.entries import ARRIVAL_ORDER, first_arrivals, new_entries, with_counter_account
-from bookfeed.operators.history import not_in_journal, payee_lookup
+from bookfeed.operators.history import books_of, not_in_journal, payee_lookup
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.journal_text import write_journal_text
 from bookfeed.sinks.run import Run
@@ -35,10 +35,11 @@ def run_append(exports: Exports, journal: JournalTable, run: Run, history: DataF
     ``history``, by default the stored journal itself.
     """
     postings = journal.postings(before=run.load)
+    history = postings if history is None else history
     with scratch_scope(run.spark):
         judged = judge(scan_exports(exports))
         with run.quarantining(**unusable_input(judged)):
-            missing = materialize(first_arrivals(not_in_journal(bookings(judged), postings)))
+            missing = materialize(first_arrivals(not_in_journal(bookings(judged), books_of(postings, judged.files))))
             if not missing.isEmpty():
-                lookup = payee_lookup(postings if history is None else history, missing)
+                lookup = payee_lookup(books_of(history, missing), missing)
                 journal.append(with_counter_account(missing, lookup), ARRIVAL_ORDER, run.load)

@@ -14,7 +14,7 @@ DATE_PATTERN = "d/M/yyyy"
 TRANSFER_DETAILS = r"(?dU)\s*,.*$"
 INTEREST_RATE = r"(?U)%\S*( kampanyalı)* faiz oranı ile 1 g"
 # A purchase on the card statement: day, description and an amount such as "- 1.000,00 TL".
-CARD_LINE = r"(?dU)^([0-9]{2}/[0-9]{2}/[0-9]{4})\s+(.+?)\s+(-?\s*[0-9.]+,[0-9]{2}\sTL)$"
+CARD_LINE = r"(?dU)^([0-9]{2}/[0-9]{2}/[0-9]{4})\s+(.+?)\s++(-?\s*+[0-9.]++,[0-9]{2}\sTL)$"
 
 
 def _enpara(record: Record) -> Booking:

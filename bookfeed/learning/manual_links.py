@@ -6,6 +6,7 @@ agreement is weighted by how much commoner it is among the real candidates than
 """
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +98,9 @@ def _fit(candidates: DataFrame) -> DataFrame:
     def weights(difference: str) -> Column:
         degree, degrees = _degree(difference), len(DEGREES[difference]) + 1
         overall = log_ratio(F.lit(True), degrees)
-        return F.array(*(log_ratio(degree == one, 1) - overall for one in range(degrees))).alias(difference)
+        measured = (log_ratio(degree == one, 1) - overall for one in range(degrees))
+        # With few decoys the counts are noisy, and a greater difference must never speak for a link.
+        return F.array(*accumulate(measured, F.least)).alias(difference)
 
     prior = log_ratio(F.lit(True), 1) + math.log(len(DECOY_SHIFTS))
     return candidates.agg(prior.alias("prior"), *map(weights, DEGREES))

@@ -14,7 +14,7 @@ from bookfeed.functions.accounts import FEE_ACCOUNT_PREFIX, ID_TAG, PLACEHOLDER_
 from bookfeed.functions.render import amount_text, heading_line, meta_line, posting_line
 from bookfeed.functions.text import ColumnOrName, or_empty
 from bookfeed.operators.bookings import bookings, net_amount
-from bookfeed.operators.history import ACCOUNT_PAYEE, ROW_ID, not_in_journal, payee_lookup
+from bookfeed.operators.history import ACCOUNT_PAYEE, ROW_ID, books_of, not_in_journal, payee_lookup
 from bookfeed.operators.joins import attach
 from bookfeed.operators.running import row_number, with_running_in_any_order
 from bookfeed.sources.scan import Scan
@@ -53,6 +53,7 @@ def with_counter_account(bookings: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def new_entries(judged: Scan, journal: DataFrame) -> DataFrame:
     """The bookings that the journal lacks, with their counter-account and ``entry_text``. Repeats all stay."""
+    journal = books_of(journal, judged.files)
     missing = not_in_journal(bookings(judged), journal)
     return with_counter_account(missing, payee_lookup(journal, judged.files)).withColumn("entry_text", entry_text())
 

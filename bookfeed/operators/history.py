@@ -13,6 +13,20 @@ POSTED_ACCOUNT = ("book_id", "account")
 ACCOUNT_PAYEE = ("book_id", "acct", "payee")
 ROW_ID = ("book_id", "csvid")
 
+MAX_LISTED_BOOKS = 2000
+
+
+def books_of(journal: DataFrame, rows: DataFrame) -> DataFrame:
+    """The journal, cut down to the books that ``rows`` mention if those are few, and otherwise whole.
+
+    A daily run or a micro-batch concerns few books. As a list of literals they reach the Parquet reader, so
+    the other books' postings are skipped instead of being shuffled only to match nothing.
+    """
+    books = rows.select("book_id").distinct().take(MAX_LISTED_BOOKS + 1)
+    if len(books) > MAX_LISTED_BOOKS:
+        return journal
+    return journal.where(f"book_id IN ({', '.join(str(book_id) for (book_id,) in books) or 'NULL'})")
+
 
 def with_csvid(journal: DataFrame) -> DataFrame:
     """Add each posting's ``csvid``: the id of the statement row it came from, or null."""

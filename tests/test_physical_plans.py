@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookfeed.operators.entries import first_arrivals
+from bookfeed.operators.history import MAX_LISTED_BOOKS, books_of
 from bookfeed.operators.joins import attach
 from bookfeed.plans import feed, journal, payees, reconcile, reports
 from bookfeed.sources.exports import Exports, scan_exports
+from bookfeed.sources.tables import read_journal
 from tests.helpers import final_plan, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,6 +76,13 @@ def test_account_filters_reach_the_parquet_reader(spark, sample_folder):
     assert "StringStartsWith(account,Expenses:Finance:)" in planned(reports.bank_fee_summary(spark, sample_folder))
 
 
+def test_a_run_for_few_books_reads_only_their_postings(spark, sample_folder):
+    postings = read_journal(spark, sample_folder)
+    few, many = (spark.range(1, count + 1).toDF("book_id") for count in (2, MAX_LISTED_BOOKS + 1))
+    assert re.search(r"PushedFilters: \[In\(book_id, \[(1,2|2,1)\]\)", planned(books_of(postings, few)))
+    assert books_of(postings, many) is postings
+
+
 def test_raw_bytes_of_all_layouts_are_read_once_and_stay_in_the_jvm(spark, sample_folder):
     plan = planned(scan_exports(Exports.read(spark, sample_folder)).rows)
     assert len(re.findall(r"FileScan parquet \[[^\]]*body#", plan)) == 1
