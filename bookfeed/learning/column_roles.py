@@ -11,7 +11,7 @@ from bookfeed.functions.numbers import CURRENCY_SIGNS, US_NUMBER
 from bookfeed.functions.text import squeeze
 from bookfeed.layouts import BUILT_IN
 from bookfeed.learning.backoff import cue, cues, predict, train
-from bookfeed.operators.columns import with_fields_of
+from bookfeed.operators.columns import with_column_once
 from bookfeed.operators.joins import attach
 from bookfeed.sinks.run import Run
 from bookfeed.sources.csv_files import csv_columns, detect_layouts
@@ -93,7 +93,7 @@ def _measure_columns(files: DataFrame) -> DataFrame:
     """Counts over all cells of every column. ``signature`` is shared by files with the same column names."""
     judged = detect_layouts(files, BUILT_IN).withColumn("signature", F.md5(F.to_json(F.sort_array("header"))))
     filled = F.array_remove(F.transform("values", lambda cell: F.trim(cell)), "")
-    columns = with_fields_of(csv_columns(judged), F.struct(filled.alias("filled")))
+    columns = with_column_once(csv_columns(judged), "filled", filled)
     counted = columns.withColumns(_cell_counts()).drop("values", "filled")
 
     # Debit and credit give each other away: together they fill every record once.

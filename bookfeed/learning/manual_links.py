@@ -28,20 +28,26 @@ DECOY_SHIFTS = (-45, 45)
 DEGREES = {"days_apart": (1, 3, 5), "amount_gap": (0, 0.01, 0.05), "payee_gap": (0, 0.3, 0.7)}
 
 
-def _searchable(rows: DataFrame, id_column: str) -> DataFrame:
-    """Rows that nothing tells apart are searched as one, under their lowest id."""
-    forms = rows.withColumn("form", fold_payee(or_empty("payee"))).where(F.col("amount") != 0)
-    return forms.groupBy(*POCKET, "day", "amount", "form").agg(F.min(id_column).alias(id_column))
+def _block_members(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each row once per ``block`` and amount ``band`` under which it can be found, in a struct named ``row``.
 
-
-def _blocks(neighbours: range) -> Column:
-    """The keys under which a row is found: its exact amount, and each word's sound with its rough amount."""
+    Rows meet on their exact amount alone, or on their payee or a word's sound together with their exact or
+    rough amount. Rows of one day that a block can't tell apart stand as one there, under the lowest id, and
+    meet their own partners in the finer blocks. So a block yields a bounded number of pairs per day.
+    """
+    wordings = F.concat(F.array("form"), F.transform(words("form"), F.soundex))
     band = F.floor(F.log(F.abs("amount")) / -math.log(1 - MAX_AMOUNT_GAP))
 
-    def by_word(step: int) -> Column:
-        return F.transform(words("form"), lambda word: F.xxhash64(F.soundex(word), F.signum("amount"), band + step))
+    def exact(wording: Column) -> Column:
+        return F.struct(F.xxhash64(wording, "amount").alias("block"), band.alias("band"))
+
+    def rough(wording: Column) -> Column:
+        return F.struct(F.xxhash64(wording, F.signum("amount")).alias("block"), band.alias("band"))
 
-    return F.explode(F.array_distinct(F.concat(F.array(F.xxhash64("amount")), *map(by_word, neighbours))))
+    blocks = F.concat(F.array(exact(F.lit(""))), F.transform(wordings, exact), F.transform(wordings, rough))
+    formed = rows.withColumn("form", fold_payee(or_empty("payee"))).where(F.col("amount") != 0)
+    members = formed.select("*", F.inline(blocks)).groupBy(*POCKET, "block", "band", "day")
+    return members.agg(F.min(F.struct(id_column, "amount", "form")).alias("row"))
 
 
 def _period(days_later: int) -> Column:
@@ -51,29 +57,32 @@ def _period(days_later: int) -> Column:
 def _candidates(unsynced: DataFrame, journal: DataFrame) -> DataFrame:
     """Nearby pairs with their differences: the real ones with ``shift`` 0, and the decoys."""
     stated = unsynced.withColumns({"amount": net_amount(), "day": F.col("started_at").cast("date")})
-    stated = materialize(_searchable(stated, "row_id"))
+    stated = materialize(stated.select(*POCKET, "row_id", "day", "amount", "payee"))
     typed_in = attach(manual_postings(journal), stated.select(*POCKET).distinct(), POCKET, "left_semi")
     probes = (
-        _searchable(typed_in, "posting_id")
-        .withColumn("block", _blocks(range(-1, 2)))
+        _block_members(typed_in, "posting_id")
+        .withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
         .withColumn("shift", F.explode(F.lit([0, *DECOY_SHIFTS])))
         .withColumn("day", F.date_add("day", "shift"))
         .withColumn("period", F.explode(F.sequence(_period(-MAX_DAYS), _period(MAX_DAYS))))
-        .withColumnsRenamed({"day": "typed_day", "amount": "typed_amount", "form": "typed_form"})
+        .withColumnsRenamed({"day": "typed_day", "row": "typed"})
     )
-    targets = stated.withColumn("block", _blocks(range(1))).withColumn("period", _period(0))
-    pairs = targets.join(probes, [*POCKET, "block", "period"]).withColumn(
-        "days_apart", F.abs(F.datediff("day", "typed_day"))
+    pairs = (
+        _block_members(stated, "row_id")
+        .withColumn("period", _period(0))
+        .join(probes, [*POCKET, "block", "band", "period"])
+        .select("book_id", "row", "typed", "shift", F.abs(F.datediff("day", "typed_day")).alias("days_apart"))
+        .where(F.col("days_apart") <= MAX_DAYS)
+        .distinct()
     )
-    pairs = pairs.where(F.col("days_apart") <= MAX_DAYS).drop("block").distinct()
 
-    gap = F.abs(F.col("amount") - F.col("typed_amount")) / F.greatest(F.abs("amount"), F.abs("typed_amount"))
-    grams = [trigrams("form"), trigrams("typed_form")]
+    gap = F.abs(F.col("row.amount") - F.col("typed.amount")) / F.greatest(F.abs("row.amount"), F.abs("typed.amount"))
+    grams = [trigrams("row.form"), trigrams("typed.form")]
     # People shorten payees, so what counts is how much of the shorter one the longer contains.
     overlap = F.try_divide(F.size(F.array_intersect(*grams)), F.least(*map(F.size, grams)))
     return pairs.where(gap <= MAX_AMOUNT_GAP).select(
-        "row_id",
-        "posting_id",
+        "row.row_id",
+        "typed.posting_id",
         "book_id",
         "shift",
         "days_apart",

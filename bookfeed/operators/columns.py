@@ -11,3 +11,8 @@ def with_fields_of(rows: DataFrame, struct: Column) -> DataFrame:
     parse the same cells again for every use. It leaves the output of a generator alone.
     """
     return rows.select("*", F.inline(F.array(struct)))
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add one new column in the manner of :func:`with_fields_of`."""
+    return with_fields_of(rows, F.struct(value.alias(name)))

@@ -14,10 +14,10 @@ from bookfeed.functions.delimited import cell_at, csv_line, position_of
 from bookfeed.layouts import Catalog
 from bookfeed.operators.joins import attach
 from bookfeed.sinks.tables import StoredTable
-from bookfeed.sinks.text_files import account_folder, write_text_files
+from bookfeed.sinks.text_files import account_folder, read_text_files, write_text_files
 from bookfeed.sources.exports import oldest_first
 from bookfeed.sources.scan import Scan
-from bookfeed.storage import matching_paths, materialize
+from bookfeed.storage import materialize
 
 MONTH = ("book_id", "acct", "chunk")
 
@@ -60,13 +60,12 @@ def _deliveries_of(scan: Scan) -> DataFrame:
 
 def _csv_pieces(scan: Scan, winners: DataFrame) -> DataFrame:
     """The header line and the record lines of each winning delivery, with their ``path`` and ``place``."""
-    files = scan.files.select("file_id", _output_columns(scan.catalog).alias("output"))
-    targets = winners.join(files, "file_id").select("file_id", "chunk", "output", "path")
 
     def value(column: Column) -> Column:
         return F.coalesce(F.get("fields", column["field"]), cell_at("cells", column["position"]))
 
-    headers = targets.select("path", csv_line(F.col("output.name")).alias("text"))
+    headers = winners.select("path", csv_line(F.col("output.name")).alias("text"))
+    targets = winners.select("file_id", "chunk", "output", "path")
     records = attach(scan.records, targets, ["file_id", "chunk"]).select(
         "path", oldest_first(scan.catalog).alias("place"), csv_line(F.transform("output", value)).alias("text")
     )
@@ -90,18 +89,19 @@ class MonthlyFolder:
         The run's load of the manifest is committed last, and marks the files it has ``written``. A run that
         stops earlier rewrites the same files when it is repeated.
         """
-        delivered = _deliveries_of(scan)
-        rivals = attach(
-            self._deliveries.read(delivered.schema), delivered.select(*MONTH).distinct(), MONTH, "left_semi"
-        )
+        outputs = scan.files.select("file_id", _output_columns(scan.catalog).alias("output"))
+        decided = materialize(self._decide(_deliveries_of(scan)).join(outputs, "file_id"))
+        pieces = _csv_pieces(scan, decided.where("written"))
+        write_text_files(pieces, f"{self.out}/months", [F.asc_nulls_first("place")])
+        self._deliveries.append(decided.drop("output"), load)
+
+    def _decide(self, delivered: DataFrame) -> DataFrame:
+        """Add ``written``: whether the delivery is the latest that its month has had, in this run or before."""
+        touched = delivered.select(*MONTH).distinct()
+        rivals = attach(self._deliveries.read(delivered.schema), touched, MONTH, "left_semi")
         latest = F.max_by("file_id", F.struct("received_at", "file_id")).alias("latest")
         contested = attach(delivered, delivered.unionByName(rivals).groupBy(*MONTH).agg(latest), MONTH)
-        decided = materialize(contested.withColumn("written", F.col("file_id") == F.col("latest")).drop("latest"))
-
-        write_text_files(
-            _csv_pieces(scan, decided.where("written")), f"{self.out}/months", [F.asc_nulls_first("place")]
-        )
-        self._deliveries.append(decided, load)
+        return contested.withColumn("written", F.col("file_id") == F.col("latest")).drop("latest")
 
     def manifest(self) -> DataFrame:
         """One row per monthly file: its ``path``, the export it came from, and how many others it ``replaced``."""
@@ -115,11 +115,4 @@ class MonthlyFolder:
 
     def read_files(self) -> DataFrame:
         """The monthly files as they lie in the folder: the manifest with each file's ``body``."""
-        if not matching_paths(self.spark, f"{self.out}/months"):
-            return self.manifest().withColumn("body", F.lit(None).cast("string"))
-        stored = self.spark.read.text(
-            f"{self.out}/months", wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
-        )
-        relative_path = F.substring_index("_metadata.file_path", "/", -3)
-        bodies = stored.select(relative_path.alias("path"), F.col("value").alias("body"))
-        return self.manifest().join(bodies, "path", "left")
+        return read_text_files(self.manifest(), f"{self.out}/months")

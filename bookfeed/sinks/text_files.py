@@ -1,8 +1,8 @@
 """Text files with names of their own, such as ``202401-revolut.csv``.
 
-Spark's writers name files themselves and have the coordinating process commit each folder in turn, which
+Spark's writers name files themselves, and one process commits every folder and later lists every file. That
 doesn't suit millions of small files that people open by name. Here Spark routes and sorts the text, and
-each task streams its files straight to shared storage.
+each task streams its own files to and from shared storage.
 """
 
 import posixpath
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookfeed.functions.text import ColumnOrName
@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_FILES_PER_BATCH = 64
 
 
 def book_folder() -> Column:
@@ -46,6 +47,11 @@ def account_folder() -> Column:
     return F.concat_ws("/", book_folder(), name)
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    scheme, rest = qualified_uri(spark, folder).split(":", 1)
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Each batch's text, joined per path."""
     for batch in batches:
@@ -76,7 +82,32 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[ColumnOrNam
     A file is written under a hidden name and then moved into place, so readers see the old or the new one
     whole, and a task that is run twice does no harm.
     """
-    scheme, rest = qualified_uri(pieces.sparkSession, folder).split(":", 1)
-    write = partial(_write_partition, f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    write = partial(_write_partition, _arrow_uri(pieces.sparkSession, folder))
     in_order = pieces.repartition("path").sortWithinPartitions("path", *order).select("path", "text")
     in_order.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+
+
+def _read_partition(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = FileSystem.from_uri(folder_uri)
+
+    def content(path: str) -> bytes | None:
+        try:
+            with file_system.open_input_stream(posixpath.join(folder, path), compression=None) as stream:
+                return stream.readall()
+        except FileNotFoundError:
+            return None
+
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            files = batch.slice(start, _FILES_PER_BATCH)
+            yield files.append_column("body", pa.array(map(content, files["path"].to_pylist()), pa.binary()))
+
+
+def read_text_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body`` of the file at each row's relative ``path``; null if there is no such file."""
+    spark = files.sparkSession
+    read = partial(_read_partition, _arrow_uri(spark, folder))
+    schema = files.withColumn("body", F.lit(None).cast("binary")).schema
+    # The list is tiny next to the files it names, and would otherwise be left to very few tasks.
+    with_bytes = files.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(read, schema)
+    return with_bytes.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))

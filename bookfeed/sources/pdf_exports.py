@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookfeed.functions.text import strip
 from bookfeed.layouts import Catalog
-from bookfeed.operators.columns import with_fields_of
+from bookfeed.operators.columns import with_column_once
 from bookfeed.operators.joins import attach
 from bookfeed.sources.scan import Scan, join_content
 from bookfeed.sources.validation import validate
@@ -18,7 +18,7 @@ def scan_pdf_exports(files: DataFrame, lines: DataFrame, catalog: Catalog) -> Sc
     """
     (layout,) = catalog
     headers, pattern = layout.export_headers, layout.export.container.pattern
-    stripped = with_fields_of(lines, F.struct(strip("line_text").alias("line")))
+    stripped = with_column_once(lines, "line", strip("line_text"))
     transaction = F.when(F.col("line").rlike(pattern), F.struct(F.col("line_no").alias("row_no"), "line"))
     # All other lines of a file collapse into one null transaction, which shows that the file isn't empty.
     picked = stripped.select("file_id", transaction.alias("transaction")).distinct()

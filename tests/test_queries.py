@@ -3,6 +3,8 @@
 The input is the sample tables together with made-up awkward rows.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bookfeed.cli import named_queries
@@ -25,20 +27,34 @@ def expected(odd_folder):
     return Expected(read_tables(odd_folder))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_folder):
+    """The future columns and rows of each selected query. Queries this small leave cores idle, so four run at once."""
+
+    def result(name):
+        frame = QUERIES[name](spark, odd_folder)
+        return frame.columns, rows_of(frame)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(result, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql(spark, odd_folder, name):
-    result = QUERIES[name](spark, odd_folder)
-    columns, rows = run_sql(odd_folder, SQL[name])
-    assert rows
-    assert result.columns == columns
-    assert_same_rows(rows_of(result), rows)
+def test_query_equals_its_sql(results, odd_folder, name):
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = run_sql(odd_folder, SQL[name])
+    assert expected_rows
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", MODELLED)
-def test_query_equals_its_model(spark, odd_folder, expected, name):
-    rows = list(getattr(expected, name)())
-    assert rows
-    assert_same_rows(rows_of(QUERIES[name](spark, odd_folder)), rows)
+def test_query_equals_its_model(results, expected, name):
+    expected_rows = list(getattr(expected, name)())
+    assert expected_rows
+    assert_same_rows(results[name].result()[1], expected_rows)
 
 
 def test_only_estimates_and_predictions_have_no_exact_result():
