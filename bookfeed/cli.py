@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -78,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--out", required=True, help="the output folder")
         sub.add_argument("--load", help="the run's name; give that of a stopped run to finish it")
         sub.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
+        sub.add_argument("-v", "--verbose", action="store_true", help="log each table as it is written")
         sub.set_defaults(action=action)
         return sub
 
@@ -104,6 +106,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("bookfeed").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or create_session()
     try:
         print(args.action(args, Run.start(spark, args.out, args.load, args.strict)))

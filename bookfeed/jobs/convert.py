@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.layouts import BUILT_IN, Catalog
-from bookfeed.operators.bookings import judge, unusable_input
+from bookfeed.operators.bookings import classify, unusable_input
 from bookfeed.operators.entries import ARRIVAL_ORDER, new_entries
 from bookfeed.sinks.journal_text import write_journal_text
 from bookfeed.sinks.monthly import MonthlyFolder
@@ -16,9 +16,9 @@ from bookfeed.sources.scan import Scan
 
 
 def _convert(scan: Scan, journal: DataFrame, run: Run, order: Sequence[str]) -> DataFrame:
-    judged = judge(scan)
-    with run.quarantining(**unusable_input(judged)):
-        return write_journal_text(new_entries(judged, journal), run, order)
+    classified = classify(scan)
+    with run.quarantining(**unusable_input(classified)):
+        return write_journal_text(new_entries(classified, journal), run, order)
 
 
 def run_convert(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.functions.dates import month_key
-from bookfeed.operators.bookings import bookings, judge, net_amount, unusable_input
+from bookfeed.operators.bookings import bookings, classify, net_amount, unusable_input
 from bookfeed.operators.payments import PAYMENT, merge_payment_states, payment_states
 from bookfeed.sinks.run import Run
 from bookfeed.sinks.tables import KeyedTable
@@ -19,8 +19,8 @@ def run_normalize(exports: Exports, run: Run) -> DataFrame:
 
     Its ``amount`` is the change on the account after the fee. Returns the stored rows.
     """
-    judged = judge(scan_exports(exports))
-    statements = bookings(judged).select(
+    classified = classify(scan_exports(exports))
+    statements = bookings(classified).select(
         "file_id",
         "row_no",
         "book_id",
@@ -37,7 +37,7 @@ def run_normalize(exports: Exports, run: Run) -> DataFrame:
         "csvid",
         month_key("entry_date").alias("month"),
     )
-    with run.quarantining(**unusable_input(judged)):
+    with run.quarantining(**unusable_input(classified)):
         return run.store("statements", statements.hint("rebalance", *_STATEMENT_PARTITIONS), _STATEMENT_PARTITIONS)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookfeed.operators.bookings import bookings, judge, unusable_input
+from bookfeed.operators.bookings import bookings, classify, unusable_input
 from bookfeed.operators.entries import ARRIVAL_ORDER, first_arrivals, new_entries, with_counter_account
 from bookfeed.operators.history import books_of, not_in_journal, payee_lookup
 from bookfeed.sinks.journal_table import JournalTable
@@ -22,10 +22,10 @@ def run_sync(
     is only read, so a booking that two exports of this run hold is written twice; :func:`run_append` is the
     job that books it once.
     """
-    judged = judge(scan_exports(exports.only(layout, account)))
-    order = ["received_at", "file_id", F.asc_nulls_last("event_time"), oldest_first(judged.catalog)]
-    with run.quarantining(**unusable_input(judged)):
-        return write_journal_text(new_entries(judged, journal), run, order)
+    classified = classify(scan_exports(exports.only(layout, account)))
+    order = ["received_at", "file_id", F.asc_nulls_last("event_time"), oldest_first(classified.catalog)]
+    with run.quarantining(**unusable_input(classified)):
+        return write_journal_text(new_entries(classified, journal), run, order)
 
 
 def run_append(exports: Exports, journal: JournalTable, run: Run, history: DataFrame | None = None) -> None:
@@ -37,9 +37,11 @@ def run_append(exports: Exports, journal: JournalTable, run: Run, history: DataF
     postings = journal.postings(before=run.load)
     history = postings if history is None else history
     with scratch_scope(run.spark):
-        judged = judge(scan_exports(exports))
-        with run.quarantining(**unusable_input(judged)):
-            missing = materialize(first_arrivals(not_in_journal(bookings(judged), books_of(postings, judged.files))))
+        classified = classify(scan_exports(exports))
+        with run.quarantining(**unusable_input(classified)):
+            missing = materialize(
+                first_arrivals(not_in_journal(bookings(classified), books_of(postings, classified.files)))
+            )
             if not missing.isEmpty():
                 lookup = payee_lookup(books_of(history, missing), missing)
                 journal.append(with_counter_account(missing, lookup), ARRIVAL_ORDER, run.load)

@@ -68,7 +68,7 @@ def run_account_model(journal: DataFrame, cutoff: date, run: Run) -> DataFrame:
         _hit_rate("predicted", F.lit(1)).alias("accuracy"),
         _hit_rate("counter_account", F.lit(1)).alias("baseline_accuracy"),
     )
-    run.store("report", report)
+    run.report(report)
     return predictions
 
 
@@ -90,6 +90,6 @@ def run_payee_model(journal: DataFrame, entries: DataFrame, run: Run) -> DataFra
     is_held_out = F.crc32("form") < HELD_OUT_SHARE * 2**32
     trial = _predict_payees(train(examples.where(~is_held_out), _payee_cues()), examples.where(is_held_out))
     accuracy = _hit_rate("predicted", F.col("copies")).alias("accuracy")
-    run.store("report", trial.agg(F.sum("copies").alias("held_out_examples"), accuracy))
+    run.report(trial.agg(F.sum("copies").alias("held_out_examples"), accuracy))
 
     return _predict_payees(run.store("model", train(examples, _payee_cues())), materialize(entries))

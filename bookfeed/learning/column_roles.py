@@ -153,8 +153,8 @@ def _proposals(guesses: DataFrame) -> DataFrame:
 def run_layout_inference(files: DataFrame, run: Run) -> DataFrame:
     """Propose a ``role``, ``date_pattern`` and ``number_style`` for each column of the unrecognised files.
 
-    A role is judged by the header's name, which catches misspelt known layouts, and by the look of the cells.
-    ``files`` counts the files with the same column names, whose cells are judged together. Stores the ``model``.
+    A role is told by the header's name, which catches misspelt known layouts, and by the look of the cells.
+    ``files`` counts the files with the same column names, whose cells are counted together. Stores the ``model``.
     """
     columns = materialize(_measure_columns(files))
     known_roles = (F.when(F.col("header").isin(*headers), role) for role, headers in ROLE_HEADERS.items())

@@ -79,6 +79,6 @@ def run_forecast(movements: DataFrame, first_month: date, run: Run) -> DataFrame
         _mean_error(_blend(weight)).alias("error"),
         _mean_error(F.col("last")).alias("baseline_error"),
     )
-    run.store("report", report)
+    run.report(report)
     month = F.add_months(F.lit(first_month), "ahead")
     return real.select(*POCKET, month.alias("month_start"), "actual", _blend(weight).alias("forecast"))

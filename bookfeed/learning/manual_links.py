@@ -130,6 +130,6 @@ def run_link_model(unsynced: DataFrame, journal: DataFrame, run: Run, min_probab
 
     is_real = F.col("shift") == 0
     by_chance = F.count_if(~is_real) / len(DECOY_SHIFTS)
-    run.store("report", likely.agg(F.count_if(is_real).alias("likely_pairs"), by_chance.alias("expected_by_chance")))
+    run.report(likely.agg(F.count_if(is_real).alias("likely_pairs"), by_chance.alias("expected_by_chance")))
     cost = F.struct(F.negative("probability"), *DEGREES)
     return mutual_best(likely.where(is_real), "row_id", "posting_id", cost).drop("shift")

@@ -98,8 +98,8 @@ def unusual_amounts(journal: DataFrame, min_postings: int = 8, spreads: int = 10
     deviation = F.abs(F.col("amount") - F.col("typical")).cast(MONEY)
     deviations = attach(histogram, lower_median(histogram, keys, "amount", "typical"), keys)
     deviations = materialize(deviations.withColumn("deviation", deviation))
-    judged = attach(deviations, lower_median(deviations, keys, "deviation", "spread"), keys)
-    outliers = judged.where(
+    measured = attach(deviations, lower_median(deviations, keys, "deviation", "spread"), keys)
+    outliers = measured.where(
         (F.col("deviation") > F.col("spread") * spreads) & (F.col("deviation") * 2 > F.col("typical"))
     )
     return attach(expenses, outliers, [*keys, "amount"]).select("posting_id", "amount", "typical", "spread")

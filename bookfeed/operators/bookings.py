@@ -28,7 +28,7 @@ _RULE_TYPES = {
     "currency": "string",
     "csvid": "string",
 }
-# Columns of the scan and of the rules that have served their purpose once a record is judged.
+# Columns of the scan and of the rules that have served their purpose once a record is classified.
 _SPENT_SCAN_COLUMNS = ("suffix", "positions", "fields", "lacks_id", "unused")
 _SPENT_RULE_COLUMNS = ("reject", "skip", "value_date", "inverted", "hashed", "has_value_date", "has_balance")
 
@@ -78,14 +78,14 @@ def _outcome() -> dict[str, Column]:
     }
 
 
-def _judge_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    judged = with_fields_of(rows, _rules(catalog)).withColumns(_typed_values()).withColumns(_outcome())
+def _classify_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    classified = with_fields_of(rows, _rules(catalog)).withColumns(_typed_values()).withColumns(_outcome())
     needs_review = F.isnull("row_no") | (F.col("outcome") == REJECTED)
-    slimmed = judged.withColumn("cells", F.when(needs_review, F.col("cells")))
+    slimmed = classified.withColumn("cells", F.when(needs_review, F.col("cells")))
     return slimmed.drop(*_SPENT_SCAN_COLUMNS, *_SPENT_RULE_COLUMNS)
 
 
-def judge(scan: Scan) -> Scan:
+def classify(scan: Scan) -> Scan:
     """Apply each record's layout rule, once, and materialize the result. No bad cell raises.
 
     A record's ``outcome`` is ``booked``, ``skipped`` or ``rejected``, the latter two with a ``reason``. Booked
@@ -93,19 +93,19 @@ def judge(scan: Scan) -> Scan:
     ``balance``, ``currency`` and ``csvid``; ``minus`` remembers which of the three numbers had a minus sign.
     Only rejected records keep their original cells.
     """
-    return scan.transform(_judge_rows).materialized()
+    return scan.transform(_classify_rows).materialized()
 
 
-def bookings(judged: Scan) -> DataFrame:
-    """The judged records that can become journal entries."""
-    booked = judged.records.where(F.col("outcome") == BOOKED)
+def bookings(classified: Scan) -> DataFrame:
+    """The classified records that can become journal entries."""
+    booked = classified.records.where(F.col("outcome") == BOOKED)
     return booked.drop("outcome", "reason", "status", "cells")
 
 
-def unusable_input(judged: Scan) -> dict[str, DataFrame]:
+def unusable_input(classified: Scan) -> dict[str, DataFrame]:
     """What belongs in quarantine: the failed ``files``, and the rejected ``records`` with their reason."""
-    rejected = judged.records.where(F.col("outcome") == REJECTED)
-    return {"files": failed(judged.files), "records": judged.for_review(rejected, "reason")}
+    rejected = classified.records.where(F.col("outcome") == REJECTED)
+    return {"files": failed(classified.files), "records": classified.for_review(rejected, "reason")}
 
 
 def net_amount() -> Column:

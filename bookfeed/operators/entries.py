@@ -51,11 +51,11 @@ def with_counter_account(bookings: DataFrame, lookup: DataFrame) -> DataFrame:
     return found.withColumns({"has_history": F.isnotnull("counter_account"), "counter_account": account})
 
 
-def new_entries(judged: Scan, journal: DataFrame) -> DataFrame:
+def new_entries(classified: Scan, journal: DataFrame) -> DataFrame:
     """The bookings that the journal lacks, with their counter-account and ``entry_text``. Repeats all stay."""
-    journal = books_of(journal, judged.files)
-    missing = not_in_journal(bookings(judged), journal)
-    return with_counter_account(missing, payee_lookup(journal, judged.files)).withColumn("entry_text", entry_text())
+    journal = books_of(journal, classified.files)
+    missing = not_in_journal(bookings(classified), journal)
+    return with_counter_account(missing, payee_lookup(journal, classified.files)).withColumn("entry_text", entry_text())
 
 
 @cache

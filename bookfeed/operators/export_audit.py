@@ -11,10 +11,10 @@ from bookfeed.operators.joins import attach
 from bookfeed.sources.scan import Scan
 
 
-def run_report(judged: Scan, journal: DataFrame) -> DataFrame:
+def run_report(classified: Scan, journal: DataFrame) -> DataFrame:
     """Per file: its status, and how many of its records are skipped, rejected, already synced or emitted."""
     outcome = F.when(F.isnotnull("row_no"), F.col("outcome"))
-    outcomes = judged.rows.select("file_id", "status", *ROW_ID, outcome.alias("outcome"))
+    outcomes = classified.rows.select("file_id", "status", *ROW_ID, outcome.alias("outcome"))
     is_booked, is_synced = F.col("outcome") == BOOKED, F.col("in_journal") > 0
     return (
         with_journal_count(outcomes, journal)
@@ -29,14 +29,14 @@ def run_report(judged: Scan, journal: DataFrame) -> DataFrame:
     )
 
 
-def hidden_twins(judged: Scan, journal: DataFrame) -> DataFrame:
+def hidden_twins(classified: Scan, journal: DataFrame) -> DataFrame:
     """Ids that one file holds several times, and how many of those purchases no sync will ever book.
 
     Equal purchases hash alike, so once one is in the journal the others count as synced too. Copies are
     counted per file, because overlapping files repeat a purchase without it having happened twice.
     """
     twins = (
-        bookings(judged)
+        bookings(classified)
         .groupBy(*ROW_ID, "file_id")
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") >= 2)
@@ -52,13 +52,13 @@ def hidden_twins(judged: Scan, journal: DataFrame) -> DataFrame:
     )
 
 
-def colliding_ids(judged: Scan, journal: DataFrame) -> DataFrame:
+def colliding_ids(classified: Scan, journal: DataFrame) -> DataFrame:
     """Ids under which a book's statements hold different bookings, so that syncing one suppresses the others.
 
     This happens when a bank reuses or omits its references, and when a file is handed in for two accounts.
     ``variants`` counts the distinct combinations of account, date, amount and currency.
     """
-    variants = bookings(judged).groupBy(*ROW_ID, "acct", "entry_date", "amount", "currency")
+    variants = bookings(classified).groupBy(*ROW_ID, "acct", "entry_date", "amount", "currency")
     ids = variants.agg(F.min("file_id").alias("file_id")).groupBy(*ROW_ID)
     ids = ids.agg(
         F.count("*").alias("variants"),
@@ -68,7 +68,7 @@ def colliding_ids(judged: Scan, journal: DataFrame) -> DataFrame:
     return with_journal_count(ids.where(F.col("variants") > 1), journal)
 
 
-def overwritten_bookings(judged: Scan, journal: DataFrame) -> DataFrame:
+def overwritten_bookings(classified: Scan, journal: DataFrame) -> DataFrame:
     """Bookings that are missing from their monthly file because a later export without them replaced it.
 
     ``files`` counts the replaced exports that held the booking. Unless it is ``in_journal`` already, the
@@ -77,7 +77,7 @@ def overwritten_bookings(judged: Scan, journal: DataFrame) -> DataFrame:
     month = [*ACCOUNT, "chunk"]
     booked_id = F.when(F.col("outcome") == BOOKED, F.col("csvid"))
     # Rejected and skipped records stay in, without an id: they are enough for their file to win the month.
-    filed = judged.records.where(F.isnotnull("chunk"))
+    filed = classified.records.where(F.isnotnull("chunk"))
     contents = filed.select(*month, "received_at", "file_id", booked_id.alias("csvid"))
 
     latest = F.max(F.struct("received_at", "file_id"))
@@ -89,7 +89,7 @@ def overwritten_bookings(judged: Scan, journal: DataFrame) -> DataFrame:
     return with_journal_count(lost, journal).select(*month, "csvid", "files", in_journal)
 
 
-def reconcile_with_journal(judged: Scan, accounts: DataFrame, journal: DataFrame) -> DataFrame:
+def reconcile_with_journal(classified: Scan, accounts: DataFrame, journal: DataFrame) -> DataFrame:
     """Compare bookings and postings id by id, on the ``(book_id, acct)`` pairs of ``accounts``.
 
     The ``status`` is ``statement_only``, ``journal_only``, ``matched`` or ``differs``. Amounts are compared
@@ -97,7 +97,7 @@ def reconcile_with_journal(judged: Scan, accounts: DataFrame, journal: DataFrame
     """
     key = [*ACCOUNT, "csvid"]
     first_amount = F.min_by(net_amount(), F.struct(*ARRIVAL_ORDER))
-    stated = bookings(judged).groupBy(*key).agg(first_amount.alias("statement_amount"))
+    stated = bookings(classified).groupBy(*key).agg(first_amount.alias("statement_amount"))
     postings = synced_postings(journal).withColumnRenamed("account", "acct")
     posted = (
         attach(postings, accounts.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")

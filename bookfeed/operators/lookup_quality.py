@@ -42,18 +42,18 @@ def drifted_payees(journal: DataFrame, min_streak: int = 3) -> DataFrame:
     suspects = accounts.groupBy(*ACCOUNT_PAYEE).agg(
         F.min(standing())["account"].alias("counter_account"), F.max_by("account", "last_id").alias("recent_account")
     )
-    verdict = [*ACCOUNT_PAYEE, "counter_account", "recent_account"]
+    finding = [*ACCOUNT_PAYEE, "counter_account", "recent_account"]
     # The streak is whatever follows the last posting on any other account, so nothing has to be sorted.
     breaks = (
         attach(accounts, suspects.where("counter_account <> recent_account"), ACCOUNT_PAYEE)
         .where("account <> recent_account")
-        .groupBy(*verdict)
+        .groupBy(*finding)
         .agg(F.max("last_id").alias("last_other_id"))
     )
     return (
         attach(ballots, breaks, ACCOUNT_PAYEE)
         .where("posting_id > last_other_id")
-        .groupBy(*verdict)
+        .groupBy(*finding)
         .agg(F.count("*").alias("streak"), F.min("posting_id").alias("since_posting_id"))
         .where(F.col("streak") >= min_streak)
     )

@@ -1,7 +1,7 @@
 """Building blocks of the ``*_sql`` modules.
 
 Those state what the queries return in the plainest DuckDB SQL, with whole-group windows and pairwise joins.
-They serve as specification and as test oracle, and are never run on Spark.
+They serve as the specification that the tests compare with, and are never run on Spark.
 """
 
 WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"

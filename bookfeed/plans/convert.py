@@ -7,7 +7,7 @@ from bookfeed.jobs.convert import run_convert, run_convert_months
 from bookfeed.jobs.parse import run_parse
 from bookfeed.layouts import BUILT_IN, Catalog
 from bookfeed.layouts.coop import COOP
-from bookfeed.operators.bookings import judge
+from bookfeed.operators.bookings import classify
 from bookfeed.operators.entries import POSTING_COLUMNS, explode_postings
 from bookfeed.operators.export_audit import run_report
 from bookfeed.sinks.monthly import MonthlyFolder
@@ -52,7 +52,7 @@ def convert_custom_layout(spark: SparkSession, folder: str, out: str | None = No
 
 def convert_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per CSV file, what a convert does with each of its records."""
-    return run_report(judge(scan_csv_files(read_table(spark, folder, "csv_files"))), read_journal(spark, folder))
+    return run_report(classify(scan_csv_files(read_table(spark, folder, "csv_files"))), read_journal(spark, folder))
 
 
 def parse_then_convert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

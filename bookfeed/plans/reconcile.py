@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookfeed.operators import export_audit, feed_audit, matching
 from bookfeed.operators.balance_chains import balance_chains
-from bookfeed.operators.bookings import bookings, judge
+from bookfeed.operators.bookings import bookings, classify
 from bookfeed.operators.feed import movements, movements_with_sync_state
 from bookfeed.sources.exports import Exports, scan_exports
 from bookfeed.sources.tables import read_feed, read_journal
@@ -13,30 +13,32 @@ from bookfeed.sources.tables import read_feed, read_journal
 def statement_journal_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Exports against the journal, in both directions: matched, differing, or on one side only."""
     exports = Exports.read(spark, folder)
-    return export_audit.reconcile_with_journal(judge(scan_exports(exports)), exports.files, read_journal(spark, folder))
+    return export_audit.reconcile_with_journal(
+        classify(scan_exports(exports)), exports.files, read_journal(spark, folder)
+    )
 
 
 def hidden_twin_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat purchases that share one id, so that syncing one of them hides the others."""
-    judged = judge(scan_exports(Exports.read(spark, folder)))
-    return export_audit.hidden_twins(judged, read_journal(spark, folder))
+    classified = classify(scan_exports(Exports.read(spark, folder)))
+    return export_audit.hidden_twins(classified, read_journal(spark, folder))
 
 
 def csvid_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Different bookings that got the same id, across all of a book's exports and accounts."""
-    judged = judge(scan_exports(Exports.read(spark, folder)))
-    return export_audit.colliding_ids(judged, read_journal(spark, folder))
+    classified = classify(scan_exports(Exports.read(spark, folder)))
+    return export_audit.colliding_ids(classified, read_journal(spark, folder))
 
 
 def chunk_overwrite_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings that drop out of the monthly folder when a later, partial export replaces their month."""
-    judged = judge(scan_exports(Exports.read(spark, folder)))
-    return export_audit.overwritten_bookings(judged, read_journal(spark, folder))
+    classified = classify(scan_exports(Exports.read(spark, folder)))
+    return export_audit.overwritten_bookings(classified, read_journal(spark, folder))
 
 
 def balance_chain_order(spark: SparkSession, folder: str, layout: str = "enpara") -> DataFrame:
     """The order in which a date-only layout's rows have to be booked for their balances to hold."""
-    return balance_chains(bookings(judge(scan_exports(Exports.read(spark, folder).only(layout)))))
+    return balance_chains(bookings(classify(scan_exports(Exports.read(spark, folder).only(layout)))))
 
 
 def closing_balance_reconcile(spark: SparkSession, folder: str) -> DataFrame:

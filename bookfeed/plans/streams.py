@@ -6,7 +6,7 @@ Every query returns what its job has stored once the last delivery is worked off
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookfeed.functions.accounts import meta_value
@@ -14,21 +14,28 @@ from bookfeed.functions.dates import since_epoch
 from bookfeed.operators.history import ENTRY
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.monthly import MONTH, MonthlyFolder
-from bookfeed.sinks.tables import StoredTable
 from bookfeed.sources.exports import Exports
-from bookfeed.sources.tables import read_journal
+from bookfeed.sources.tables import read_journal, read_table
 from bookfeed.streaming import feed, files, journal
-from bookfeed.streaming.replay import DROPS, replay_table
+from bookfeed.streaming.replay import DROPS, Starter, replay_table
 
 
-def _by_receipt() -> Column:
-    return since_epoch("received_at")
+def _replay_as_received(
+    spark: SparkSession, folder: str, table: str, start: Starter, out: str | None, drops: int
+) -> str:
+    return replay_table(read_table(spark, folder, table), table, since_epoch("received_at"), start, out, drops)
+
+
+def _replay_postings(spark: SparkSession, folder: str, start: Starter, out: str | None, drops: int) -> str:
+    postings = read_journal(spark, folder).drop("note", "meta")
+    return replay_table(postings, "journal_postings", F.col("posting_id"), start, out, drops)
 
 
 def stream_monthly_chunks(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The monthly folder after exports came in by ``file_id``, which isn't the order of their receipt."""
-    start = partial(files.start_parse, contents=Exports.read(spark, folder))
-    out = replay_table(spark, folder, "export_files", F.col("file_id"), start, out, drops)
+    exports = Exports.read(spark, folder)
+    start = partial(files.start_parse, contents=exports)
+    out = replay_table(exports.files, "export_files", F.col("file_id"), start, out, drops)
     return MonthlyFolder(spark, out).manifest().select(*MONTH, "file_id", "records")
 
 
@@ -36,51 +43,45 @@ def stream_sync_exports(spark: SparkSession, folder: str, out: str | None = None
     """The postings that a continuous sync appended to the journal, each with its entry's csvid."""
     opening = read_journal(spark, folder)
     start = partial(files.start_sync, contents=Exports.read(spark, folder), journal=opening)
-    out = replay_table(spark, folder, "export_files", _by_receipt(), start, out, drops)
+    out = _replay_as_received(spark, folder, "export_files", start, out, drops)
+    appended = JournalTable.open(out, opening).appended()
     # A synced entry has at most three postings.
     entry = Window.partitionBy(*ENTRY)
-    return (
-        JournalTable.open(out, opening)
-        .appended()
-        .select(
-            "book_id",
-            F.max(meta_value("meta")).over(entry).alias("csvid"),
-            (F.col("posting_id") - F.min("posting_id").over(entry)).cast("int").alias("pos"),
-            "file_id",
-            "entry_date",
-            "payee",
-            "account",
-            "amount",
-            F.col("commodity").alias("currency"),
-        )
+    return appended.select(
+        "book_id",
+        F.max(meta_value("meta")).over(entry).alias("csvid"),
+        (F.col("posting_id") - F.min("posting_id").over(entry)).cast("int").alias("pos"),
+        "file_id",
+        "entry_date",
+        "payee",
+        "account",
+        "amount",
+        F.col("commodity").alias("currency"),
     )
 
 
 def stream_convert_csv(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The entries that a continuous convert wrote, one per booking."""
     start = partial(files.start_convert, journal=read_journal(spark, folder))
-    out = replay_table(spark, folder, "csv_files", _by_receipt(), start, out, drops)
-    entries = StoredTable(spark, f"{out}/{files.ENTRIES_TABLE}").read()
-    return entries.select("book_id", "csvid", "file_id", "layout", "entry_text")
+    out = _replay_as_received(spark, folder, "csv_files", start, out, drops)
+    return files.entries_table(spark, out).read().select("book_id", "csvid", "file_id", "layout", "entry_text")
 
 
 def stream_dedupe_rows(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The feed with each bank movement exactly once."""
-    out = replay_table(spark, folder, "statement_rows", _by_receipt(), feed.start_dedupe, out, drops)
+    out = _replay_as_received(spark, folder, "statement_rows", feed.start_dedupe, out, drops)
     return feed.movements_table(spark, out).read()
 
 
-def stream_latest_balances(
-    spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS
-) -> DataFrame:
+def stream_latest_balances(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """Every account's latest bank balance."""
-    out = replay_table(spark, folder, "statement_rows", _by_receipt(), feed.start_latest_balances, out, drops)
+    out = _replay_as_received(spark, folder, "statement_rows", feed.start_latest_balances, out, drops)
     return feed.balances_table(spark, out).current()
 
 
 def stream_monthly_totals(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """Every account's movements per month, without the rows that came too late."""
-    out = replay_table(spark, folder, "statement_rows", _by_receipt(), feed.start_monthly_totals, out, drops)
+    out = _replay_as_received(spark, folder, "statement_rows", feed.start_monthly_totals, out, drops)
     return feed.totals_table(spark, out).current()
 
 
@@ -88,21 +89,17 @@ def stream_pending_settlement(
     spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS
 ) -> DataFrame:
     """How each pending card payment ended, or that it is still open."""
-    out = replay_table(spark, folder, "statement_rows", _by_receipt(), feed.start_pending_settlement, out, drops)
+    out = _replay_as_received(spark, folder, "statement_rows", feed.start_pending_settlement, out, drops)
     return feed.settlements_table(spark, out).current()
 
 
 def stream_payee_lookup(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The payee lookup as maintained while postings were appended."""
-    out = replay_table(spark, folder, "journal_postings", F.col("posting_id"), journal.start_payee_lookup, out, drops)
+    out = _replay_postings(spark, folder, journal.start_payee_lookup, out, drops)
     return journal.lookup_table(spark, out).current()
 
 
-def stream_assertion_alerts(
-    spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS
-) -> DataFrame:
+def stream_assertion_alerts(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The alerts raised while postings were appended, one for each change of an account's drift."""
-    out = replay_table(
-        spark, folder, "journal_postings", F.col("posting_id"), journal.start_assertion_alerts, out, drops
-    )
+    out = _replay_postings(spark, folder, journal.start_assertion_alerts, out, drops)
     return journal.alerts_table(spark, out).read().select("posting_id", "alert", "drift", "previous_drift")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bookfeed.functions.numbers import money_sum
 from bookfeed.jobs.statements import run_normalize
 from bookfeed.jobs.sync import run_append, run_sync
-from bookfeed.operators.bookings import judge, unusable_input
+from bookfeed.operators.bookings import classify, unusable_input
 from bookfeed.operators.entries import POSTING_COLUMNS, explode_postings
 from bookfeed.operators.export_audit import run_report
 from bookfeed.sinks.journal_table import JournalTable
@@ -93,11 +93,11 @@ def normalize_statements(spark: SparkSession, folder: str, out: str | None = Non
 
 def sync_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every export record that can't be converted, and why. They are quarantined with their cells."""
-    judged = judge(scan_exports(Exports.read(spark, folder)))
-    rejects = Run.start(spark, out).quarantine("records", unusable_input(judged)["records"])
+    classified = classify(scan_exports(Exports.read(spark, folder)))
+    rejects = Run.start(spark, out).quarantine("records", unusable_input(classified)["records"])
     return rejects.select("file_id", "row_no", "layout", "reason")
 
 
 def sync_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file, what a sync does with each of its records."""
-    return run_report(judge(scan_exports(Exports.read(spark, folder))), read_journal(spark, folder))
+    return run_report(classify(scan_exports(Exports.read(spark, folder))), read_journal(spark, folder))

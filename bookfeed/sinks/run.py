@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from bookfeed.background import in_background
 from bookfeed.sinks.tables import KeyedTable, StoredTable, check_load_name
 from bookfeed.storage import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 class BadInputError(ValueError):
     """A strict run met a file or record that it would otherwise have quarantined."""
@@ -55,6 +58,10 @@ class Run:
         """Append the rows to a table as this run's load, and return them as stored."""
         return self.table(name).append(rows, self.load, partition_by)
 
+    def report(self, figures: DataFrame) -> None:
+        """Store one row of figures about this run in the table ``report``, and log it."""
+        logger.info("Report of run %s: %s", self.load, self.store("report", figures).first().asDict())
+
     def earlier(self, name: str, like: DataFrame) -> DataFrame:
         """What the runs before this one stored in a table, with the columns of ``like``."""
         return self.table(name).read(like.schema, before=self.load)

@@ -6,6 +6,7 @@ load whose name is already committed is not written again. Nothing is overwritte
 has to be renamed atomically, so this holds on object stores too. A table must have one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -24,6 +25,8 @@ SNAPSHOT_EVERY = 32
 
 _LOAD = "load"
 
+logger = logging.getLogger(__name__)
+
 
 def check_load_name(load: str) -> None:
     """Refuse a name that can't be part of a file name."""
@@ -52,6 +55,9 @@ class StoredTable:
         if folder is None:
             folder = f"{self.path}/{_LOAD}={len(loads):08d}.{load}.{uuid.uuid4().hex[:12]}"
             write_parquet(rows, folder, partition_by)
+            logger.info("Committed load %s of %s", load, self.path)
+        else:
+            logger.info("Load %s of %s was committed before and is kept", load, self.path)
         return self._read([folder], rows.schema).select(*rows.columns)
 
     def read(self, schema: StructType | None = None, before: str | None = None) -> DataFrame:

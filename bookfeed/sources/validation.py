@@ -25,7 +25,7 @@ def _demands(layout: Layout) -> dict[str, object]:
 
 
 @cache
-def _verdict() -> dict[str, Column]:
+def _findings() -> dict[str, Column]:
     suffix = F.when(F.isnull("demands.suffixes"), "").otherwise(F.try_element_at("demands.suffixes", "label"))
     status = (
         F.when(F.isnull("demands"), "unknown_layout")
@@ -50,4 +50,4 @@ def validate(opened: DataFrame, catalog: Catalog) -> DataFrame:
     each possibly null. ``positions`` are those of the layout's export headers, and ``number_positions``
     those of its respelled columns.
     """
-    return opened.withColumn("demands", catalog.setting(_demands, _DEMANDS_TYPE)).withColumns(_verdict())
+    return opened.withColumn("demands", catalog.setting(_demands, _DEMANDS_TYPE)).withColumns(_findings())

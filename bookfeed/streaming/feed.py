@@ -124,8 +124,9 @@ def start_pending_settlement(feed: DataFrame, out: str, days: int = 90, interval
     def settle(batch: DataFrame, run: Run) -> None:
         arrived = run.store("versions", payment_versions(batch))
         recent = run.earlier("versions", arrived).where(_near_batch(arrived, "received_at", timedelta(days=days)))
-        versions = arrived.unionByName(attach(recent, arrived.select(*PAYMENT).distinct(), PAYMENT, "left_semi"))
-        watched = versions.where(is_pending()).select(*PAYMENT).distinct()
+        versions = arrived.withColumn("is_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
+        may_change = F.bool_or("is_new") & F.bool_or(is_pending())
+        watched = versions.groupBy(*PAYMENT).agg(may_change.alias("may_change")).where("may_change")
         outcomes = settlements(attach(versions, watched, PAYMENT, "left_semi"), days)
         settlements_table(run.spark, out).upsert(outcomes, run.load)
 

@@ -28,7 +28,7 @@ class Booking:
         return self.record.file
 
     @property
-    def verdict(self):
+    def outcome(self):
         flaws = {"bad_date": None in self.dates, "bad_amount": None in self.numbers, "no_id": self.csvid is None}
         return self.refusal or next((reason for reason, applies in flaws.items() if applies), "booked")
 
@@ -147,7 +147,7 @@ RULES = {
 }
 
 
-def judged(files, headers=HEADERS):
+def classified(files, headers=HEADERS):
     """A booking, sound or not, for every record, in order of arrival."""
     for file in files:
         for record in file.records:
@@ -158,7 +158,7 @@ def judged(files, headers=HEADERS):
 
 
 def booked(files, headers=HEADERS):
-    return [booking for booking in judged(files, headers) if booking.verdict == "booked"]
+    return [booking for booking in classified(files, headers) if booking.outcome == "booked"]
 
 
 def new_entries(bookings, journal):

@@ -5,7 +5,7 @@ from decimal import Decimal
 from functools import cached_property, partialmethod
 from itertools import combinations
 
-from tests.models.bookings import booked, first_of_each_id, judged, new_entries
+from tests.models.bookings import booked, first_of_each_id, classified, new_entries
 from tests.models.exports import COOP_HEADERS, HEADERS, NEWEST_FIRST, File, Record, open_csv_files, open_exports
 from tests.models.journal import Journal, csvid_of, text_postings
 from tests.models.text import csv_table, eu, fold, respelled, us
@@ -176,17 +176,17 @@ class Expected:
             yield *origin, one.record.event_time, *one.days, one.payee, *numbers, one.currency, one.csvid
 
     def sync_rejects(self):
-        rejects = (one for one in judged(self.exports) if one.verdict not in ("booked", "skipped"))
-        return [(one.file.file_id, one.record.row_no, one.file.layout, one.verdict) for one in rejects]
+        rejects = (one for one in classified(self.exports) if one.outcome not in ("booked", "skipped"))
+        return [(one.file.file_id, one.record.row_no, one.file.layout, one.outcome) for one in rejects]
 
     def _report(self, files):
         def fate(one):
-            if one.verdict == "booked":
+            if one.outcome == "booked":
                 return "synced" if self.journal.has(one.file.book_id, one.csvid) else "emitted"
-            return "skipped" if one.verdict == "skipped" else "rejected"
+            return "skipped" if one.outcome == "skipped" else "rejected"
 
         for file in files:
-            fates = Counter(map(fate, judged([file])))
+            fates = Counter(map(fate, classified([file])))
             counts = (fates[name] for name in ("skipped", "rejected", "synced", "emitted"))
             yield file.file_id, file.status, len(file.records), *counts
 

@@ -1,4 +1,4 @@
-"""The models, judged on data that they weren't trained on."""
+"""The models, scored on data that they weren't trained on."""
 
 from collections import Counter
 from datetime import date, timedelta

@@ -45,15 +45,14 @@ def test_blocked_running_aggregates_equal_a_whole_group_window(skewed):
     assert_same_rows(rows_of(blocked), rows_of(expected))
 
 
-@pytest.mark.parametrize("rows_per_block", [64, 4096])
-def test_numbering_in_any_order_equals_a_whole_group_window(skewed, monkeypatch, rows_per_block):
+@pytest.mark.parametrize(("keys", "rows_per_block"), [(["key"], 64), (["key"], 4096), ([], 64)])
+def test_numbering_in_any_order_equals_a_whole_group_window(spark, skewed, monkeypatch, keys, rows_per_block):
     monkeypatch.setattr(running, "ROWS_PER_BLOCK", rows_per_block)
     order = [F.asc_nulls_last("value"), F.desc("id")]
-    expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    with settings(skewed.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_same_rows(
-            rows_of(with_running_in_any_order(skewed, ["key"], order, place=row_number())), rows_of(expected)
-        )
+    expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_running_in_any_order(skewed, keys, order, place=row_number())
+        assert_same_rows(rows_of(numbered), rows_of(expected))
 
 
 def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark):
