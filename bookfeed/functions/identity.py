@@ -33,9 +33,9 @@ def _unprintable_regex() -> str:
 def _escape(piece: Column) -> Column:
     code = F.ascii(piece)
     template = (
-        F.when(piece == "\t", r"\t")
-        .when(piece == "\n", r"\n")
-        .when(piece == "\r", r"\r")
+        F.when(code == ord("\t"), r"\t")
+        .when(code == ord("\n"), r"\n")
+        .when(code == ord("\r"), r"\r")
         .when(code <= 0xFF, r"\x%02x")
         .when(code <= 0xFFFF, r"\u%04x")
         .otherwise(r"\U%08x")

@@ -1,10 +1,12 @@
 """Proposing expense accounts where the exact-match lookup is silent or out of date."""
 
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookfeed.background import in_background
 from bookfeed.functions.accounts import PLACEHOLDER_ACCOUNT, is_expense
 from bookfeed.functions.text import ascii_lower, fold_payee, trigrams, words
 from bookfeed.learning.backoff import cue, cues, predict, train
@@ -33,6 +35,7 @@ def _with_form(rows: DataFrame) -> DataFrame:
     return rows.withColumn("form", fold_payee("payee"))
 
 
+@cache
 def _posting_cues() -> Column:
     # The amount tells apart what a bank lists under one wording, such as "card payment".
     size = ["commodity", F.floor(F.log1p(F.abs("amount")) * 2)]
@@ -40,6 +43,7 @@ def _posting_cues() -> Column:
     return cues([cue(*in_book, *size), cue(*in_book), cue(*anywhere, *size), cue(*anywhere), words("form"), cue(*size)])
 
 
+@cache
 def _payee_cues() -> Column:
     return cues([cue(ascii_lower("payee")), cue("form"), words("form"), trigrams("form")])
 
@@ -90,6 +94,7 @@ def run_payee_model(journal: DataFrame, entries: DataFrame, run: Run) -> DataFra
     is_held_out = F.crc32("form") < HELD_OUT_SHARE * 2**32
     trial = _predict_payees(train(examples.where(~is_held_out), _payee_cues()), examples.where(is_held_out))
     accuracy = _hit_rate("predicted", F.col("copies")).alias("accuracy")
-    run.report(trial.agg(F.sum("copies").alias("held_out_examples"), accuracy))
+    figures = trial.agg(F.sum("copies").alias("held_out_examples"), accuracy)
 
-    return _predict_payees(run.store("model", train(examples, _payee_cues())), materialize(entries))
+    with in_background(run.spark, [partial(run.report, figures)]):
+        return _predict_payees(run.store("model", train(examples, _payee_cues())), materialize(entries))

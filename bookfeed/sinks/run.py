@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -58,6 +58,10 @@ class Run:
         """Append the rows to a table as this run's load, and return them as stored."""
         return self.table(name).append(rows, self.load, partition_by)
 
+    def storing(self, **tables: DataFrame) -> AbstractContextManager[None]:
+        """Store tables that nothing else waits for while a ``with`` block runs."""
+        return in_background(self.spark, (partial(self.store, name, rows) for name, rows in tables.items()))
+
     def report(self, figures: DataFrame) -> None:
         """Store one row of figures about this run in the table ``report``, and log it."""
         logger.info("Report of run %s: %s", self.load, self.store("report", figures).first().asDict())
@@ -73,11 +77,10 @@ class Run:
             raise BadInputError(f"bad {name}, all listed in {self.out}/quarantine/{name}, such as {example.asDict()}")
         return stored
 
-    @contextmanager
-    def quarantining(self, **tables: DataFrame) -> Iterator[None]:
-        """Quarantine several tables while the block runs. A strict run does so first, and may never get there."""
-        actions = [partial(self.quarantine, name, rows) for name, rows in tables.items()]
-        while self.strict and actions:
-            actions.pop(0)()
-        with in_background(self.spark, actions):
-            yield
+    def quarantining(self, **tables: DataFrame) -> AbstractContextManager[None]:
+        """Quarantine tables while a ``with`` block runs. A strict run does so first, and may never reach the block."""
+        if not self.strict:
+            return in_background(self.spark, (partial(self.quarantine, name, rows) for name, rows in tables.items()))
+        for name, rows in tables.items():
+            self.quarantine(name, rows)
+        return nullcontext()

@@ -1,0 +1,75 @@
+"""Opening workbooks and PDFs. All files here, the damaged ones included, are made up for the tests."""
+
+import io
+from contextlib import nullcontext
+from types import SimpleNamespace
+from zipfile import ZipFile
+
+import pytest
+
+from bookfeed.jobs.parse import run_decode
+from bookfeed.sources import codecs
+from tests.builders import export_file, table
+from tests.helpers import assert_same_rows, rows_of
+
+SHEET = """<worksheet xmlns="urn:sheet"><sheetData><row r="2">
+    <c r="A2" t="s"><v>1</v></c><c r="B2"><v>0.30000000000000004</v></c><c r="C2"><v>1E3</v></c><c r="D2"/>
+    <c r="AB2" t="inlineStr"><is><t>inline</t></is></c>
+</row></sheetData></worksheet>"""
+STRINGS = '<sst xmlns="urn:sheet"><si><t>unused</t></si><si><r><t>Açık</t></r><r><t>lama</t></r></si></sst>'
+
+PDF = """%PDF-1.4
+1 0 obj << /Type /Pages /Kids [2 0 R] >> endobj
+2 0 obj << /Type /Page /Resources << /Font << /F1 3 0 R >> >> /Contents 5 0 R >> endobj
+3 0 obj << /Type /Font /ToUnicode 4 0 R >> endobj
+4 0 obj << >> stream
+2 beginbfchar <0001> <0130> <0002> <015F> endbfchar
+endstream endobj
+5 0 obj << >> stream
+BT /F1 9 Tf 1 0 0 1 20 680 Tm <0002> Tj 1 0 0 1 90 701 Tm <00020001> Tj 1 0 0 1 20 700 Tm <00010002> Tj ET
+endstream endobj
+"""
+
+
+def workbook():
+    buffer = io.BytesIO()
+    with ZipFile(buffer, "w") as archive:
+        archive.writestr("xl/worksheets/sheet1.xml", SHEET)
+        archive.writestr("xl/sharedStrings.xml", STRINGS)
+    return buffer.getvalue()
+
+
+@pytest.fixture
+def without_pdfplumber(monkeypatch):
+    monkeypatch.setattr(codecs, "find_spec", lambda _: None)
+
+
+def test_cells_and_lines_are_decoded_and_damaged_files_set_aside(spark, run, without_pdfplumber):
+    bodies = [("enpara", workbook()), ("enparacc", PDF.encode()), ("enpara", workbook()[:99]), ("paypal", b"Date")]
+    files = [export_file(file_id, body, layout) for file_id, (layout, body) in enumerate(bodies)]
+    decoded = run_decode(table(spark, "export_files", files), run)
+
+    cells = {1: "Açıklama", 2: "0.3", 3: "1000", 28: "inline"}
+    assert_same_rows(rows_of(decoded.sheet_cells), [(0, 2, col_no, cell) for col_no, cell in cells.items()])
+    assert_same_rows(rows_of(decoded.pdf_lines), [(1, 1, 1, "İş şİ"), (1, 2, 1, "ş")])
+    assert rows_of(run.table("quarantine/undecodable_files").read(), "file_id") == [(2,)]
+
+
+@pytest.mark.parametrize("drawn", ["0 -12 Td (text) Tj", "[<0001> 20 <0002>] TJ", "1 0 0 1 0 0 Tm <0009> Tj"])
+def test_a_pdf_that_would_be_read_in_part_is_refused(without_pdfplumber, drawn):
+    with pytest.raises(ValueError, match="pdfplumber may read it"):
+        list(codecs.pdf_text(PDF.replace(" ET", f" {drawn} ET").encode()))
+
+
+def test_optional_libraries_are_adapted_to_the_same_fragments(monkeypatch):
+    # A stand-in for the few calls made to xlrd and pdfplumber, so that the tests need neither.
+    sheet = SimpleNamespace(get_rows=lambda: [[SimpleNamespace(value="Tarih"), SimpleNamespace(value=-2660.0)]])
+    page = SimpleNamespace(page_number=3, extract_words=lambda: [{"top": 10.5, "x0": 4.0, "text": "TL"}])
+    library = SimpleNamespace(
+        open_workbook=lambda file_contents: SimpleNamespace(sheet_by_index=lambda _: sheet),
+        open=lambda _: nullcontext(SimpleNamespace(pages=[page])),
+    )
+    monkeypatch.setattr(codecs, "find_spec", lambda _: True)
+    monkeypatch.setattr(codecs, "import_module", lambda _: library)
+    assert list(codecs.workbook_cells(b"old format")) == [(1, 1, 1, "Tarih"), (1, 1, 2, "-2660")]
+    assert list(codecs.pdf_text(b"any PDF")) == [(3, 10.5, 4.0, "TL")]
