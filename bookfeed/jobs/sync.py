@@ -39,9 +39,8 @@ def run_append(exports: Exports, journal: JournalTable, run: Run, history: DataF
     with scratch_scope(run.spark):
         classified = classify(scan_exports(exports))
         with run.quarantining(**unusable_input(classified)):
-            missing = materialize(
-                first_arrivals(not_in_journal(bookings(classified), books_of(postings, classified.files)))
-            )
+            unsynced = not_in_journal(bookings(classified), books_of(postings, classified.files))
+            missing = materialize(first_arrivals(unsynced))
             if not missing.isEmpty():
                 lookup = payee_lookup(books_of(history, missing), missing)
                 journal.append(with_counter_account(missing, lookup), ARRIVAL_ORDER, run.load)

@@ -100,9 +100,8 @@ def _fit(candidates: DataFrame) -> DataFrame:
     is_real = F.col("shift") == 0
 
     def log_ratio(condition: Column, pseudo_count: int) -> Column:
-        return F.log(
-            (F.count_if(condition & is_real) + pseudo_count) / (F.count_if(condition & ~is_real) + pseudo_count)
-        )
+        real, decoys = F.count_if(condition & is_real), F.count_if(condition & ~is_real)
+        return F.log((real + pseudo_count) / (decoys + pseudo_count))
 
     def weights(difference: str) -> Column:
         degree, degrees = _degree(difference), len(DEGREES[difference]) + 1

@@ -26,8 +26,9 @@ def backtest(journal: DataFrame) -> DataFrame:
     per_entry = materialize(attach(per_entry, turns, ENTRY))
 
     actuals = per_entry.groupBy(*ENTRY, "acct", "turn").agg(F.min_by("account", "first_id").alias("actual"))
-    questions = attach(synced, actuals, [*ENTRY, "acct"]).select(*ACCOUNT_PAYEE, "turn", "posting_id", "actual")
-    answers = leaders_as_of(per_entry.where(F.isnotnull("payee")), questions, ACCOUNT_PAYEE)
+    asked = [*ENTRY, "acct", "payee"]
+    questions = attach(synced.select(*asked).distinct(), actuals, [*ENTRY, "acct"])
+    answers = attach(synced, leaders_as_of(per_entry.where(F.isnotnull("payee")), questions, ACCOUNT_PAYEE), asked)
     predicted = F.coalesce("leader", F.lit(PLACEHOLDER_ACCOUNT))
     correct = predicted == F.col("actual")
     return answers.select("posting_id", predicted.alias("predicted"), "actual", "history", correct.alias("correct"))

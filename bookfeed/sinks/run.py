@@ -28,7 +28,8 @@ class Run:
 
     Attributes:
         out: The job's output folder, which any number of runs may share one after the other.
-        load: The run's name. Repeating a stopped run under its name finishes it and doubles nothing.
+        load: The run's name. Repeating a stopped run under its name finishes it and doubles nothing. For that
+            reason other input, or another job in the same folder, needs a new name.
         strict: Fail on bad input instead of going on without it.
     """
 

@@ -67,6 +67,10 @@ class StoredTable:
         """
         return self._read(self._folders_before(before), schema).drop(_LOAD)
 
+    def latest(self) -> DataFrame:
+        """The newest load alone, for tables such as a model or a repaired journal that each run writes whole."""
+        return self._read(list(self.loads().values())[-1:], None).drop(_LOAD)
+
     def _folders_before(self, load: str | None) -> list[str]:
         loads = self.loads()
         return [loads[name] for name in takewhile(lambda name: name != load, loads)]

@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     if name in _TEXT_TABLES and len(table.inputFiles()) < cores:
-        return table.repartition(cores, table.columns[0])
+        return table.repartition(cores)
     return table
 
 

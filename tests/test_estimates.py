@@ -100,7 +100,7 @@ def test_a_stored_filter_of_many_ids_is_small_and_selective(spark, run):
     run.store("filter", IdFilter.build(journal).as_table())
     assert sum(path.stat().st_size for path in Path(run.out).rglob("*.parquet")) < 4 * 200_000
 
-    screened = IdFilter.from_table(run.table("filter").read()).screen(ids)
+    screened = IdFilter.from_table(run.table("filter").latest()).screen(ids)
     hit_rates = dict(rows_of(screened.groupBy("synced").agg(F.avg(F.col("maybe_synced").cast("int")))))
     assert hit_rates[True] == 1
     assert hit_rates[False] < 0.015

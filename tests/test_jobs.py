@@ -176,7 +176,7 @@ def test_migrated_ids_stop_the_row_from_being_synced_again(spark, run):
     assert pending_entries(feed, journal).count() == 1
 
     assert run_id_migration(feed, journal, run).count() == 1
-    migrated = run.table("postings").read()
+    migrated = run.table("postings").latest()
     assert_same_rows(rows_of(migrated.drop("meta")), rows_of(journal.drop("meta")))
     assert pending_entries(feed, migrated).count() == 0
     assert id_migrations(feed, migrated).count() == 0
@@ -187,7 +187,7 @@ def test_recategorizing_changes_only_placeholder_accounts(spark, run):
     postings += purchase(3, "New", "Expenses:Misc")
     journal = table(spark, "journal_postings", postings)
     run_recategorization(journal, run)
-    repaired = run.table("postings").read()
+    repaired = run.table("postings").latest()
     assert rows_of(repaired.exceptAll(journal), "posting_id", "account") == [(10, "Expenses:Food")]
     assert repaired.count() == journal.count()
     assert recategorizations(repaired).count() == 0
@@ -199,7 +199,7 @@ def test_removed_duplicates_go_to_the_audit_table(spark, run):
         spark, "journal_postings", [p for n in ids for p in purchase(n, "Shop", "Expenses:Food", csvid=ids[n])]
     )
     run_duplicate_removal(journal, run)
-    assert_same_rows(rows_of(run.table("postings").read(), "xact_id"), [(1,), (3,), (4,)] * 2)
+    assert_same_rows(rows_of(run.table("postings").latest(), "xact_id"), [(1,), (3,), (4,)] * 2)
     assert rows_of(run.table("removed_postings").read(), "xact_id", "kept_xact_id") == [(2, 1)] * 2
 
 
