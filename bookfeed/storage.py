@@ -4,12 +4,12 @@ Intermediate results are written as Parquet below ``spark.checkpoint.dir``. Unli
 survive the loss of executors, and they give the optimizer true sizes and column pruning.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bookfeed.background import in_background
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
+_materialized_at: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -46,16 +48,28 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"could not move {path} into {folder}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small new file."""
+    file_system, location = _hadoop_path(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, location = _hadoop_path(spark, path)
+    file_system.delete(location, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a one-machine session may do without."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bookfeed-"))
-    return context.getCheckpointDir()
+    """The folder that the cluster names for checkpoints.
+
+    A session without one gets a folder of its own in its warehouse, which lasts until Spark exits.
+    """
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/") if folder else _session_folder(spark, spark.conf.get(WAREHOUSE_SETTING).rstrip("/"))
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -73,21 +87,35 @@ def materialize(rows: DataFrame, *more_rows: DataFrame, partition_by: Sequence[s
     """Compute the rows once and return them without their lineage.
 
     Further DataFrames of the same schema are computed at the same time and added to the result. The copy
-    lasts until the enclosing :func:`scratch_scope` ends or, outside of one, until Spark exits.
+    lasts until it is released, the enclosing :func:`scratch_scope` ends or, outside of one, Spark exits.
     """
     spark = rows.sparkSession
     path, *more_paths = (_scratch_path(spark) for _ in (rows, *more_rows))
     with in_background(spark, (partial(write_parquet, *job, partition_by) for job in zip(more_rows, more_paths))):
         write_parquet(rows, path, partition_by)
-    return spark.read.schema(rows.schema).parquet(path, *more_paths)
+    copy = spark.read.schema(rows.schema).parquet(path, *more_paths)
+    _materialized_at[copy] = [path, *more_paths]
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the files of DataFrames that :func:`materialize` returned. Any other DataFrame is left alone."""
+    for copy in copies:
+        for path in _materialized_at.pop(copy, ()):
+            _remove(copy.sparkSession, path)
 
 
 def _scratch_path(spark: SparkSession) -> str:
-    return f"{_scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    return f"{_scoped_scratch.get() or session_scratch(spark)}/{uuid.uuid4().hex}"
+
+
+def session_scratch(spark: SparkSession) -> str:
+    """A shared folder that is removed when Spark exits."""
+    return _session_folder(spark, shared_folder(spark))
 
 
 @cache
-def _session_scratch(spark: SparkSession, parent: str) -> str:
+def _session_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent}/bookfeed-scratch-{uuid.uuid4().hex}"
     file_system, location = _hadoop_path(spark, folder)
     file_system.mkdirs(location)
@@ -96,13 +124,16 @@ def _session_scratch(spark: SparkSession, parent: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is materialized inside the block once it ends, so that a long stream leaves no trail."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is materialized inside the block once it ends, so that a job or a stream leaves no trail.
+
+    The block is handed a function that materializes a result outside of the scope, where it outlasts the block.
+    """
+    keep = partial(copy_context().run, materialize)
     folder = new_folder(spark, "scratch")
     token = _scoped_scratch.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scoped_scratch.reset(token)
-        file_system, location = _hadoop_path(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
