@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bookfeed import plans
 from bookfeed.jobs.convert import run_convert
 from bookfeed.jobs.journal import run_text_load
-from bookfeed.jobs.parse import run_decode, run_parse
+from bookfeed.jobs.parse import run_parse
 from bookfeed.jobs.sync import run_sync
-from bookfeed.layouts import BUILT_IN, PdfLines, Sheet
+from bookfeed.layouts import BUILT_IN, DelimitedText, HtmlTable
 from bookfeed.session import create_session
 from bookfeed.sinks.monthly import MonthlyFolder
 from bookfeed.sinks.run import BadInputError, Run
@@ -38,8 +38,6 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def _exports(args: argparse.Namespace, run: Run) -> Exports:
     declared = {"book_id": args.book, "acct": args.account, "layout": args.layout}
     files = read_named_files(run.spark, args.files, "export_files", **declared)
-    if args.layout in BUILT_IN.exported_as(Sheet, PdfLines).names:
-        return run_decode(files, run).only(args.layout)
     return Exports(files, empty_table(run.spark, "sheet_cells"), empty_table(run.spark, "pdf_lines")).only(args.layout)
 
 
@@ -87,7 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     convert = command("convert", _convert, "turn plain CSV files into the journal entries that are still missing")
     sync = command("sync", _sync, "turn bank exports into the journal entries that are still missing")
     for sub in (parse, sync):
-        sub.add_argument("layout", choices=BUILT_IN.exported_as().names)
+        about = "spreadsheets and PDFs are read from tables of their cells and lines, by the query command"
+        sub.add_argument("layout", choices=BUILT_IN.exported_as(DelimitedText, HtmlTable).names, help=about)
     for sub in (parse, convert, sync):
         sub.add_argument("account", help="the journal account that the files are statements of")
         sub.add_argument("files", nargs="+", help="files or glob patterns, oldest first")
