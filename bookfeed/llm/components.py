@@ -29,6 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = shorter
 
 
+def with_component_id(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """Add the ``component_id`` of each row's ``node``, and ``kept``: whether that is the node itself, even null."""
+    labelled = rows.join(components.toDF(node, "component_id"), node, "left")
+    component_id = F.coalesce("component_id", node)
+    return labelled.withColumns({"component_id": component_id, "kept": component_id.eqNullSafe(F.col(node))})
+
+
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     both_ways = edges.union(edges.select("low", "high"))
     smallest = F.min(F.least("high", "low")).alias("smallest")

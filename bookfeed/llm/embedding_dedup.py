@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bookfeed.llm.arrays import matrix_column, padded_matrix
 from bookfeed.llm.binary_codes import QUERY_BITS, Codes, encode, estimate, standard_error, unit_vectors
-from bookfeed.llm.components import connected_components, local_components
+from bookfeed.llm.components import connected_components, local_components, with_component_id
 from bookfeed.llm.runtime import Batches, map_batches, workspace
 from bookfeed.llm.skew import join_summary, summarize
 from bookfeed.llm.tiles import PairTest, by_tile, deal_into_tiles, gathered, plausible_pairs, screen
@@ -64,8 +64,8 @@ def similar_vector_groups(embeddings: DataFrame, search: CosineSearch = CosineSe
     smallest id that it can reach) and ``kept`` (whether that is its own).
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or holds a null or
-    non-finite component. Vectors of different lengths don't link. Repeated rows link with each other, and no rows give
-    no rows.
+    non-finite component. Vectors of different lengths don't link. Repeated rows link with each other, rows that share
+    an id share a component, and no rows give no rows.
     """
     vector = F.col("embedding").cast("array<double>")
     known = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
@@ -80,30 +80,23 @@ def similar_vector_groups(embeddings: DataFrame, search: CosineSearch = CosineSe
     )
     with workspace(rows.sparkSession) as keep:
         shared = (F.any_value(name).alias(name) for name in ("family", "embedding"))
-        counted = (F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        nodes = summarize(rows.where("can_link"), "digest", "vec_id", *counted, *shared)
+        counts = (F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        nodes = summarize(rows.where("can_link"), "digest", "vec_id", *counts, *shared)
         nodes = materialize(nodes.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
 
         vectors = nodes.select("node", "first_id", "copies", "embedding")
         tiles = by_tile(_screened(nodes, search).join(vectors, "node"), "slot")
         schema = "node long, n_links long, first_id long, linked_id long"
         found = materialize(map_batches(tiles, _recompute, schema, threshold=search.threshold))
-        components = connected_components(found.select("first_id", "linked_id")).toDF("first_id", "component")
-
-        outcomes = (
-            nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-            .join(components, "first_id", "left")
-            .select(
-                "digest",
-                "salts",
-                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                F.coalesce("component", "first_id").alias("component_id"),
-            )
-        )
-        linked = join_summary(rows.where("can_link").select("vec_id", "digest"), outcomes, "digest", "vec_id")
-        alone = rows.where("NOT can_link").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-        kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
-        return keep(alone.unionByName(linked.drop("digest")).withColumn("kept", kept))
+
+        totals = nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("to_others")), "node", "left")
+        n_links = (F.coalesce("to_others", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        totals = totals.select("digest", "salts", "first_id", n_links)
+        linked = join_summary(rows.where("can_link"), totals, "digest", "vec_id")
+        linked = materialize(linked.select("vec_id", "first_id", "n_links"))
+        components = connected_components(found.select("first_id", "linked_id").union(linked.drop("n_links")))
+        counted = linked.select("vec_id", "n_links").union(rows.where("NOT can_link").select("vec_id", F.lit(0)))
+        return keep(with_component_id(counted, "vec_id", components))
 
 
 def _screened(nodes: DataFrame, search: CosineSearch) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookfeed.llm.arrays import binary_column, binary_rows, offsets_of, split_words, spread_ranges, text_slices
-from bookfeed.llm.components import connected_components
+from bookfeed.llm.components import connected_components, with_component_id
 from bookfeed.llm.runtime import Batches, map_batches, workspace
 from bookfeed.llm.skew import join_summary, look_up, salts_in_use, summarize
 from bookfeed.llm.tiles import PairTest, by_tile, deal_into_tiles, gathered, plausible_pairs, screen
@@ -136,14 +136,10 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash(), block_si
         members = materialize(_bucket_members(nodes, scheme))
         candidates = materialize(_with_sets(docs, nodes.join(members.select("node").distinct(), "node"), scheme))
         stars = connected_components(_leader_links(members, candidates, scheme))
-        components = connected_components(stars.union(_remaining_links(members, stars, candidates, scheme, block_size)))
-
-        component_id = F.coalesce("component", "node").alias("component_id")
-        labelled = nodes.join(components, "node", "left").select("digest", "salts", component_id)
-        linked = join_summary(signed.where(can_link), labelled, "digest", "doc_id")
-        alone = signed.where(~can_link).withColumn("component_id", F.col("doc_id"))
-        kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-        return keep(linked.unionByName(alone).select("doc_id", "n_shingles", "component_id", kept))
+        copies = join_summary(signed.where(can_link), nodes.select("digest", "salts", "node"), "digest", "doc_id")
+        links = _remaining_links(members, stars, candidates, scheme, block_size)
+        components = connected_components(stars.union(links).union(copies.select("doc_id", "node")))
+        return keep(with_component_id(signed.select("doc_id", "n_shingles"), "doc_id", components))
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:

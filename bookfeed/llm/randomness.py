@@ -5,8 +5,6 @@ encoding, as those of a generated key are. Words, names, paths and placeholders
 """
 
 import math
-from functools import reduce
-from operator import add
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
