@@ -4,6 +4,7 @@ The vocabulary is dealt by hash into *stripes*, and a word is known by its numbe
 cell of its context's stripe and its word's stripe. Facts about words are thus plain vectors, one per stripe, and a cell
 needs just two of them. Nothing is broadcast, and no row is made per token.
 
+Words are numbered in *lanes*, of which a stripe has more the larger the corpus is, so that a lane always fits one task.
 A frequent word is spread over a whole row and column of cells, and pairs are counted before they are shuffled.
 """
 
@@ -11,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +34,13 @@ CELL = ("context_stripe", "word_stripe")
 _END = 0
 _BYTES_PER_TOKEN = 6
 _BLOCK_DOCUMENTS = 1 << 15
+_CELLS_PER_LANE = 4
 _BLOCKS = (
     "documents array<struct<doc_id: long, trains: boolean, n_tokens: long>>, tokens binary, "
-    "vocabulary array<struct<stripe: int, hashes: binary, counts: binary>>"
+    "vocabulary array<struct<lane: int, hashes: binary, counts: binary>>"
 )
-_STRIPES = "stripe int, block long, numbers binary, counts binary, n_tokens long, n_words long"
+_LANES = "lane int, block long, numbers binary, counts binary"
+_STRIPES = "stripe int, counts binary, n_tokens long, n_words long"
 _OCCURRENCES = (
     "context_stripe int, word_stripe int, block long, contexts binary, words binary, counts binary, "
     "repeats binary, documents binary, n_tokens long"
@@ -64,20 +68,24 @@ class BigramGrid:
         """Index rows of ``doc_id``, ``text`` and ``trains``."""
         text_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_TOKEN)).first()[0] or 1
         n_stripes = math.ceil(math.sqrt(text_bytes / _BYTES_PER_TOKEN / block_tokens))
-        blocks = map_to_records(docs, partial(_cut_blocks, n_stripes=n_stripes, block_tokens=block_tokens), _BLOCKS)
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+        lanes = math.ceil(n_stripes / _CELLS_PER_LANE)
+        cut = partial(_cut_blocks, all_lanes=n_stripes * lanes, block_tokens=block_tokens)
+        blocks = materialize(map_to_records(docs, cut, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
         listed = blocks.select("block", F.posexplode("documents").alias("position", "document"))
         documents = materialize(listed.select("block", "position", "document.*"))
 
         spellings = blocks.select("block", F.inline("vocabulary"))
-        stripes = materialize(map_groups(["stripe"], _number_words, _STRIPES, spellings))
-        numbers = stripes.where("block IS NOT NULL").select("block", "stripe", "numbers")
+        numbered = map_groups(["lane"], partial(_number_words, lanes), _LANES, spellings)
+        numbered = materialize(numbered.withColumn("stripe", F.floor(F.col("lane") / lanes).cast("int")))
+        vocabulary = map_groups(["stripe"], partial(_join_lanes, lanes), _STRIPES, numbered.where("block IS NULL"))
+        numbers = numbered.where("block IS NOT NULL").drop("counts")
         texts = blocks.select("block", "tokens", "documents.trains", "documents.n_tokens")
         occurrences = materialize(map_groups(["block"], _list_pairs, _OCCURRENCES, texts, numbers))
         release(blocks)
 
-        pairs = map_groups(CELL, _count_pairs, _PAIRS, occurrences.select(*CELL, "contexts", "words", "counts"))
-        return cls(documents, stripes.where("block IS NULL").drop("block", "numbers"), materialize(pairs), occurrences)
+        counted = occurrences.select(*CELL, "contexts", "words", "counts")
+        pairs = map_groups(CELL, partial(_count_pairs, block_tokens), _PAIRS, counted)
+        return cls(documents, materialize(vocabulary), materialize(pairs), occurrences)
 
 
 def pair_keys(occurrence: Record) -> np.ndarray:
@@ -95,7 +103,7 @@ def context_and_word(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys >> 32, keys & 0xFFFFFFFF
 
 
-def _cut_blocks(batches: Batches, n_stripes: int, block_tokens: int) -> Iterator[Record]:
+def _cut_blocks(batches: Batches, all_lanes: int, block_tokens: int) -> Iterator[Record]:
     documents, tokens = [], []
     for batch in text_slices(batches, block_tokens):
         words = split_words(pc.ascii_lower(batch["text"]))
@@ -105,45 +113,57 @@ def _cut_blocks(batches: Batches, n_stripes: int, block_tokens: int) -> Iterator
         tokens.append(hashes)
         documents.extend(batch.drop_columns("text").append_column("n_tokens", pa.array(words.counts + 1)).to_pylist())
         if sum(map(len, tokens)) >= block_tokens or len(documents) >= _BLOCK_DOCUMENTS:
-            yield _encode_block(documents, tokens, n_stripes)
+            yield _encode_block(documents, tokens, all_lanes)
             documents, tokens = [], []
     if documents:
-        yield _encode_block(documents, tokens, n_stripes)
+        yield _encode_block(documents, tokens, all_lanes)
 
 
-def _encode_block(documents: list[Record], tokens: list[np.ndarray], n_stripes: int) -> Record:
-    """Store tokens as positions in the block's own vocabulary, which is listed stripe by stripe."""
+def _encode_block(documents: list[Record], tokens: list[np.ndarray], all_lanes: int) -> Record:
+    """Store tokens as positions in the block's own vocabulary, which is listed lane by lane."""
     encoded = pc.dictionary_encode(pa.array(np.concatenate(tokens)))
     hashes, indexes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     trains = np.repeat([row["trains"] for row in documents], [row["n_tokens"] for row in documents])
     counts = np.bincount(indexes[trains], minlength=len(hashes)).astype(np.uint32)
-    stripes = (hashes % np.uint64(n_stripes)).astype(np.int32)
-    order = np.argsort(stripes, kind="stable")
+    lanes = (hashes % np.uint64(all_lanes)).astype(np.int32)
+    order = np.argsort(lanes, kind="stable")
     positions = np.empty(len(order), np.uint32)
     positions[order] = np.arange(len(order))
-    parts = (order[start:end] for start, end in runs(stripes[order]))
-    vocabulary = [{"stripe": stripes[p[0]], "hashes": pack(hashes[p]), "counts": pack(counts[p])} for p in parts]
+    parts = (order[start:end] for start, end in runs(lanes[order]))
+    vocabulary = [{"lane": lanes[at[0]], "hashes": pack(hashes[at]), "counts": pack(counts[at])} for at in parts]
     return {"documents": documents, "tokens": pack(positions[indexes]), "vocabulary": vocabulary}
 
 
-def _number_words(spellings: list[Record]) -> Iterator[Record]:
-    """Number a stripe's words, frequent ones first. Gives the stripe's counts, and each block its words' numbers."""
-    hashes = [unpack(row["hashes"]) for row in spellings]
+def _number_words(lanes: int, spellings: Iterator[Record]) -> Iterator[Record]:
+    """Number a lane's words, frequent ones first. Gives the lane's counts, and each block its words' numbers.
+
+    The lanes of a stripe take turns at its numbers, so none has to wait for the size of another.
+    """
+    rows = list(spellings)
+    hashes = [unpack(row["hashes"]) for row in rows]
     encoded = pc.dictionary_encode(pa.array(np.concatenate(hashes)))
     distinct, indexes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    counts = np.bincount(indexes, np.concatenate([unpack(row["counts"]) for row in spellings])).astype(np.int64)
+    counts = np.bincount(indexes, np.concatenate([unpack(row["counts"]) for row in rows])).astype(np.int64)
     order = np.lexsort((distinct, -counts))
     numbers = np.empty(len(order), np.uint32)
-    numbers[order] = np.arange(len(order))
-    yield {"counts": pack(counts[order]), "n_tokens": counts.sum(), "n_words": np.count_nonzero(counts)}
-    for row, part in zip(spellings, np.split(numbers[indexes], np.cumsum([len(part) for part in hashes]))):
+    numbers[order] = np.arange(len(order)) * lanes + rows[0]["lane"] % lanes
+    yield {"counts": pack(counts[order])}
+    for row, part in zip(rows, np.split(numbers[indexes], np.cumsum([len(part) for part in hashes]))):
         yield {"block": row["block"], "numbers": pack(part)}
 
 
-def _list_pairs(texts: list[Record], numbers: list[Record]) -> Iterator[Record]:
+def _join_lanes(lanes: int, counted: Iterator[Record]) -> Iterator[Record]:
+    by_turn = {row["lane"] % lanes: unpack(row["counts"]) for row in counted}
+    counts = np.zeros((max(map(len, by_turn.values())), lanes), np.int64)
+    for turn, some in by_turn.items():
+        counts[: len(some), turn] = some
+    yield {"counts": pack(counts.ravel()), "n_tokens": counts.sum(), "n_words": np.count_nonzero(counts)}
+
+
+def _list_pairs(texts: list[Record], numbers: Iterator[Record]) -> Iterator[Record]:
     """Sort a block's tokens by cell and pair."""
     (text,) = texts
-    parts = sorted((row["stripe"], unpack(row["numbers"])) for row in numbers)
+    parts = [(row["stripe"], unpack(row["numbers"])) for row in sorted(numbers, key=itemgetter("lane"))]
     tokens = unpack(text["tokens"])
     stripes = np.concatenate([np.full(len(part), stripe, np.uint16) for stripe, part in parts])[tokens]
     words = np.concatenate([part for _, part in parts])[tokens]
@@ -169,10 +189,21 @@ def _list_pairs(texts: list[Record], numbers: list[Record]) -> Iterator[Record]:
         }
 
 
-def _count_pairs(occurrences: list[Record]) -> Iterator[Record]:
-    counts = np.concatenate([unpack(row["counts"]) for row in occurrences])
-    keys, counts = np.concatenate([pair_keys(row) for row in occurrences])[counts > 0], counts[counts > 0]
-    order = np.argsort(keys, kind="stable")
+def _count_pairs(block_tokens: int, occurrences: Iterator[Record]) -> Iterator[Record]:
+    """Add up the blocks' counts as they come, so that a cell holds little more than its distinct pairs."""
+    parts, waiting = [], 0
+    for row in occurrences:
+        counts = unpack(row["counts"])
+        parts.append((pair_keys(row)[counts > 0], counts[counts > 0]))
+        waiting += len(counts)
+        if waiting > 2 * block_tokens:
+            parts, waiting = [_added_up(parts)], 0
+    keys, counts = _added_up(parts)
+    yield {"pairs": pack(np.diff(keys, prepend=0)), "pair_counts": pack(counts)}
+
+
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
     firsts = run_starts(keys[order])
-    totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-    yield {"pairs": pack(np.diff(keys[order[firsts]], prepend=0)), "pair_counts": pack(totals)}
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)

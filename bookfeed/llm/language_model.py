@@ -108,7 +108,7 @@ def _sample(
             release(parent)
         by_context = seating.select(F.col("context_stripe").alias("stripe"), "by_context")
         by_word = seating.select(F.col("word_stripe").alias("stripe"), "by_word")
-        by_stripe = grid.vocabulary.select("stripe", "counts"), by_context, by_word
+        by_stripe = grid.vocabulary.select("stripe", "counts"), union_all([by_context, by_word])
         parent = materialize(map_groups(["stripe"], partial(_reseat_parent, model, totals), _PARENT, *by_stripe))
         totals = _add_up(parent, totals, model)
         if sweep > model.burn_in:
@@ -144,7 +144,7 @@ def _parent_probabilities(
 
 
 def _reseat_cell(
-    model: PitmanYor, totals: _Totals, cells: list[Record], context_sides: list[Record], word_sides: list[Record]
+    model: PitmanYor, totals: _Totals, cells: list[Record], context_sides: list[Record], word_sides: Iterator[Record]
 ) -> Iterator[Record]:
     (cell,), (context_side,), (word_side,) = cells, context_sides, word_sides
     context_stripe, word_stripe = (cell[side] for side in CELL)
@@ -164,11 +164,15 @@ def _reseat_cell(
 
 
 def _reseat_parent(
-    model: PitmanYor, totals: _Totals, stripes: list[Record], by_context: list[Record], by_word: list[Record]
+    model: PitmanYor, totals: _Totals, stripes: list[Record], cell_sums: Iterator[Record]
 ) -> Iterator[Record]:
     (vocabulary,) = stripes
-    context_tables = sum(unpack(row["by_context"]) for row in by_context)
-    customers = sum(unpack(row["by_word"]) for row in by_word)
+    context_tables = customers = 0
+    for row in cell_sums:
+        if row["by_word"] is None:
+            context_tables += unpack(row["by_context"])
+        else:
+            customers += unpack(row["by_word"])
     rng = _random(model, totals, "root")
     appetite = draw_appetite(rng, totals.parent_tables, model.parent_discount, model.parent_strength)
     weights = np.full(len(customers), appetite / (totals.n_words + 1))
@@ -210,10 +214,10 @@ def _sum_log_probabilities(
         [*CELL, "share"],
         partial(_score_cell, model, totals, n_tokens),
         "block long, positions binary, sums binary",
-        occurrences.drop("counts", "n_tokens", "n_shares"),
         cells.join(grid.pairs, list(CELL)),
         cells.join(union_all(seatings).select(*CELL, "sweep", "tables"), list(CELL)),
         *_to_cells(cells, stripes, ["sweep", "counts", "context_tables"], ["sweep", "counts", "customers", "tables"]),
+        occurrences.drop("counts", "n_tokens", "n_shares"),
     )
     by_block = map_groups(["block"], _add_block, "block long, sums array<array<double>>", partial_sums)
     listed = by_block.select("block", F.posexplode("sums").alias("position", "sums"))
@@ -224,18 +228,20 @@ def _score_cell(
     model: PitmanYor,
     samples: list[_Totals],
     n_tokens: int,
-    occurrences: list[Record],
     cells: list[Record],
-    *by_sweep: list[Record],
+    seatings: list[Record],
+    context_sides: list[Record],
+    word_sides: list[Record],
+    occurrences: Iterator[Record],
 ) -> Iterator[Record]:
-    seatings, context_sides, word_sides = (sorted(rows, key=itemgetter("sweep")) for rows in by_sweep)
+    by_sweep = (sorted(rows, key=itemgetter("sweep")) for rows in (seatings, context_sides, word_sides))
     known_keys, customers = trained_pairs(cells[0])
     context_counts, word_counts = unpack(context_sides[0]["counts"]), unpack(word_sides[0]["counts"])
     base = np.log10((word_counts + BASE_SMOOTHING) / (n_tokens + BASE_SMOOTHING * (samples[0].n_words + 1)))
 
     # A prediction is the weight of the pair's own tables, plus that of a new table times the parent's prediction.
     own, new_table, parent = np.zeros(len(known_keys) + 1), [], []
-    for totals, seating, context_side, word_side in zip(samples, seatings, context_sides, word_sides):
+    for totals, seating, context_side, word_side in zip(samples, *by_sweep):
         crowd = totals.strength + context_counts
         own[:-1] += (customers - model.discount * unpack(seating["tables"])) / crowd[context_and_word(known_keys)[0]]
         new_table.append((totals.strength + model.discount * unpack(context_side["context_tables"])) / crowd)
@@ -255,7 +261,7 @@ def _score_cell(
         yield {"block": row["block"], "positions": pack(positions), "sums": pack(sums.ravel())}
 
 
-def _add_block(partial_sums: list[Record]) -> Iterator[Record]:
+def _add_block(partial_sums: Iterator[Record]) -> Iterator[Record]:
     # Sorted, so that floating-point sums don't depend on the order in which the rows arrive.
     parts = [(unpack(row["positions"]), unpack(row["sums"])) for row in sorted(partial_sums, key=itemgetter("sums"))]
     sums = np.zeros((max(positions[-1] for positions, _ in parts) + 1, len(_SUMS)))

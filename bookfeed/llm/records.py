@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from typing import Any
 
 import pyarrow as pa
@@ -45,12 +45,13 @@ def _batched(batches: Batches, records_of: Callable[[Batches], Iterator[Record]]
 def map_groups(
     keys: Sequence[str], function: Callable[..., Iterator[Record]], schema: str, *tables: DataFrame
 ) -> DataFrame:
-    """A cogroup of any number of tables: for each key, the function gets one list of rows per table.
+    """A cogroup of any number of tables: for each key, the function gets the rows of each table.
 
-    The key columns are added to the rows that it yields.
+    Those of the last table come as an iterator, so they may be more than fit in memory; the others are lists. The key
+    columns are added to the rows that the function yields.
     """
     together = union_all(table.withColumn("table_no", F.lit(number)) for number, table in enumerate(tables))
-    in_order = together.repartition(*keys).sortWithinPartitions(*keys)
+    in_order = together.repartition(*keys).sortWithinPartitions(*keys, "table_no")
     return map_to_records(in_order, partial(_per_group, keys=keys, function=function, n_tables=len(tables)), schema)
 
 
@@ -59,7 +60,11 @@ def _per_group(
 ) -> Iterator[Record]:
     rows = (row for batch in batches for index in range(len(batch)) for row in batch.slice(index, 1).to_pylist())
     for key, group in groupby(rows, lambda row: {name: row[name] for name in keys}):
-        by_table: list[list[Record]] = [[] for _ in range(n_tables)]
+        listed: list[list[Record]] = [[] for _ in range(n_tables - 1)]
+        streamed: Iterator[Record] = iter(())
         for row in group:
-            by_table[row["table_no"]].append(row)
-        yield from (key | record for record in function(*by_table))
+            if row["table_no"] == len(listed):
+                streamed = chain([row], group)
+                break
+            listed[row["table_no"]].append(row)
+        yield from (key | record for record in function(*listed, streamed))
