@@ -64,7 +64,7 @@ def run_account_model(journal: DataFrame, cutoff: date, run: Run) -> DataFrame:
 
     weight = F.floor(F.pow(0.5, age / HALF_LIFE_DAYS) * _NEWEST_WEIGHT) + 1
     model = run.store("model", train(training.withColumns({"copies": F.lit(1), "weight": weight}), _posting_cues()))
-    predictions = run.store("predictions", predict(model, later, ["posting_id"], _posting_cues(), PLACEHOLDER_ACCOUNT))
+    predictions = run.store("predictions", predict(model, later, _posting_cues(), PLACEHOLDER_ACCOUNT))
 
     lookup = most_frequent_account(training.withColumnRenamed("label", "account"), ["book_id", "payee"])
     report = attach(predictions, lookup, ["book_id", "payee"], "left").agg(
@@ -79,7 +79,7 @@ def run_account_model(journal: DataFrame, cutoff: date, run: Run) -> DataFrame:
 def _predict_payees(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Score each distinct payee once, and give its answer to all its rows."""
     payees = _with_form(rows.select("payee").distinct())
-    return attach(rows, predict(model, payees, ["payee"], _payee_cues(), PLACEHOLDER_ACCOUNT).drop("form"), ["payee"])
+    return attach(rows, predict(model, payees, _payee_cues(), PLACEHOLDER_ACCOUNT).drop("form"), ["payee"])
 
 
 def run_payee_model(journal: DataFrame, entries: DataFrame, run: Run) -> DataFrame:
@@ -92,7 +92,8 @@ def run_payee_model(journal: DataFrame, entries: DataFrame, run: Run) -> DataFra
     examples = materialize(_with_form(spellings).withColumn("weight", F.col("copies")))
 
     is_held_out = F.crc32("form") < HELD_OUT_SHARE * 2**32
-    trial = _predict_payees(train(examples.where(~is_held_out), _payee_cues()), examples.where(is_held_out))
+    trial_model = materialize(train(examples.where(~is_held_out), _payee_cues()))
+    trial = _predict_payees(trial_model, examples.where(is_held_out))
     accuracy = _hit_rate("predicted", F.col("copies")).alias("accuracy")
     figures = trial.agg(F.sum("copies").alias("held_out_examples"), accuracy)
 

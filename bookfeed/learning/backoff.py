@@ -1,8 +1,9 @@
 """A classifier that trusts the most specific evidence it has and backs off to more general evidence.
 
 A row is described by *cues* on several levels, such as its payee within its book, its payee anywhere, and
-the payee's words. Training counts labels per cue. Predicting mixes those distributions level by level, as
-in Witten-Bell smoothing: a cue seen often and with few labels leaves little weight to the levels below it.
+the payee's words. Each cue votes for its commonest label, with that label's share of its examples. The votes
+are mixed level by level, as in Witten-Bell smoothing: a cue seen often and with few labels leaves little weight
+to the levels below it.
 
 The model is a table, trained by aggregation and applied by a join. Neither the number of cues nor the
 number of labels has to fit in one process, which matters when every book names its own accounts.
@@ -18,8 +19,6 @@ from bookfeed.operators.joins import attach
 
 # How many examples' worth of doubt each different label of a cue adds.
 DOUBT_PER_LABEL = 2
-# A cue doesn't speak for a label below this share, unless it is its commonest.
-MIN_SHARE = 0.02
 # Scores are added up as integers, so that they don't depend on the order in which tasks finish.
 _UNIT = 10**9
 
@@ -30,7 +29,7 @@ def cue(*parts: ColumnOrName) -> Column:
 
 
 def cues(levels: Sequence[Column]) -> Column:
-    """A row's cues, from one array per level, most specific first. A last level covers all rows."""
+    """A row's cues, from one array per level, most specific first."""
 
     def of_level(level: int, values: Column) -> Column:
         number = F.lit(level)
@@ -38,61 +37,54 @@ def cues(levels: Sequence[Column]) -> Column:
             values, lambda value: F.struct(number.alias("level"), F.xxhash64(number, value).alias("cue"))
         )
 
-    arrays = [*map(F.array_distinct, levels), cue(F.lit(0))]
-    return F.concat(*(of_level(level, values) for level, values in enumerate(arrays)))
+    return F.concat(*(of_level(level, F.array_distinct(values)) for level, values in enumerate(levels)))
 
 
 def train(examples: DataFrame, row_cues: Column) -> DataFrame:
     """The model table for rows that have a ``label``, a number of ``copies`` and an integer ``weight``.
 
-    Copies decide how far a cue is trusted, and weights how its labels share that trust.
+    It has one row per cue, and one with a null cue for all examples together. Copies decide how far a cue is trusted,
+    and weights which label it votes for.
     """
+    every_cue = F.explode(F.array_append(row_cues["cue"], F.lit(None).cast("bigint"))).alias("cue")
     counts = (
-        examples.select("label", "copies", "weight", F.inline(row_cues))
+        examples.select("label", "copies", "weight", every_cue)
         .groupBy("cue", "label")
         .agg(F.sum("copies").alias("copies"), F.sum("weight").alias("weight"))
     )
-    totals = counts.groupBy("cue").agg(
+    return counts.groupBy("cue").agg(
+        F.max(F.struct("weight", "label"))["label"].alias("label"),
+        (F.max("weight") / F.sum("weight")).alias("share"),
+        F.sum("copies").alias("support"),
         (F.sum("copies") / (F.sum("copies") + F.count("*") * DOUBT_PER_LABEL)).alias("trust"),
-        F.sum("weight").alias("total"),
-        F.max(F.struct("weight", "label"))["label"].alias("commonest"),
-    )
-    shares = attach(counts, totals, ["cue"]).withColumn("share", F.col("weight") / F.col("total"))
-    return (
-        shares.where((F.col("share") >= MIN_SHARE) | (F.col("label") == F.col("commonest")))
-        .groupBy("cue", "trust")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("label", "share"))).alias("shares"),
-            # Among the cues of one level, those that point clearly to one label have the most say.
-            F.sum(F.ceil(F.col("trust") * F.pow("share", 2) * _UNIT)).alias("say"),
-        )
     )
 
 
-def predict(model: DataFrame, rows: DataFrame, keys: Sequence[str], row_cues: Column, default: str) -> DataFrame:
-    """Add ``predicted`` and a ``confidence`` from 0 to 1 to rows that are unique in ``keys``.
+def predict(model: DataFrame, rows: DataFrame, row_cues: Column, default: str) -> DataFrame:
+    """Add ``predicted`` and a ``confidence`` from 0 to 1, scoring each distinct set of cues once.
 
-    A model without examples predicts ``default``.
+    A row without any known cue gets the commonest label of all, or ``default`` if the model has no examples.
     """
-    evidence = attach(rows.select(*keys, F.inline(row_cues)), model, ["cue"])
-    by_level = Window.partitionBy(*keys).orderBy("level")
+    cued = rows.withColumn("cues", row_cues).withColumn("cue_set", F.xxhash64("cues"))
+    evidence = attach(cued.select("cue_set", "cues").distinct().select("cue_set", F.inline("cues")), model, ["cue"])
+    by_level = Window.partitionBy("cue_set").orderBy("level")
     own_level, higher_levels = by_level.rangeBetween(0, 0), by_level.rangeBetween(Window.unboundedPreceding, -1)
+    # Among the cues of one level, those that point clearly to one label have the most say.
+    say = F.ceil(F.col("trust") * F.pow("share", 2) * _UNIT)
     levelled = evidence.withColumns(
         {
             "trust": F.max("trust").over(own_level),
-            "say": F.col("say") / F.sum("say").over(own_level),
+            "say": say / F.sum(say).over(own_level),
             "peers": F.count("*").over(own_level),
         }
     )
     left_over = F.exp(F.zeroifnull(F.sum(F.log1p(F.negative("trust")) / F.col("peers")).over(higher_levels)))
-    weighted = levelled.withColumn("mass", left_over * F.col("trust") * F.col("say") * _UNIT)
-    scores = (
-        weighted.select(*keys, "mass", F.inline("shares"))
-        .groupBy(*keys, "label")
-        .agg(F.sum(F.floor(F.col("mass") * F.col("share"))).alias("score"))
-    )
-    best = scores.groupBy(*keys).agg(
+    votes = levelled.withColumn("vote", F.floor(left_over * F.col("trust") * F.col("say") * F.col("share") * _UNIT))
+    scores = votes.groupBy("cue_set", "label").agg(F.sum("vote").alias("score"))
+    best = scores.groupBy("cue_set").agg(
         F.min_by("label", F.struct(F.negative("score"), "label")).alias("predicted"),
         F.round(F.max("score") / _UNIT, 6).alias("confidence"),
     )
-    return rows.join(best, list(keys), "left").fillna({"predicted": default, "confidence": 0.0})
+    label, share = model.where(F.isnull("cue")).select("label", F.round("share", 6)).first() or (default, 0.0)
+    answered = attach(cued.drop("cues"), best, ["cue_set"], "left").drop("cue_set")
+    return answered.fillna({"predicted": label, "confidence": share})

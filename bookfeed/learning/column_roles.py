@@ -166,5 +166,5 @@ def run_layout_inference(files: DataFrame, run: Run) -> DataFrame:
     unknown = columns.where(F.col("status") != OK)
     sums = (F.sum(name).alias(name) for name in (*_cell_counts(), "paired"))
     pooled = unknown.groupBy(*_POOL).agg(F.count("*").alias("files"), F.avg("col_no").alias("position"), *sums)
-    proposals = _proposals(predict(model, pooled, _POOL, _column_cues(), OTHER))
+    proposals = _proposals(predict(model, pooled, _column_cues(), OTHER))
     return attach(unknown.select("file_id", "col_no", *_POOL), proposals, _POOL).drop("signature")
