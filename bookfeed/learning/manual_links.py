@@ -16,8 +16,9 @@ from bookfeed.operators.bookings import net_amount
 from bookfeed.operators.feed import POCKET
 from bookfeed.operators.joins import attach
 from bookfeed.operators.matching import manual_postings, mutual_best
+from bookfeed.operators.running import Running, with_running_in_any_order
 from bookfeed.sinks.run import Run
-from bookfeed.storage import materialize
+from bookfeed.storage import materialize, scratch_scope
 
 MAX_DAYS = 7
 # The greatest relative difference of two amounts that may still be one payment, as when a tip is forgotten.
@@ -27,64 +28,92 @@ DECOY_SHIFTS = (-45, 45)
 # How a pair differs, and the values above which each difference counts as one degree worse.
 DEGREES = {"days_apart": (1, 3, 5), "amount_gap": (0, 0.01, 0.05), "payee_gap": (0, 0.3, 0.7)}
 
+_BLOCK_DAY = ("block", "day")
+_MEETING = ("block", "stated_day", "typed_day", "shift")
+
 
 def _block_members(rows: DataFrame, id_column: str) -> DataFrame:
-    """Each row once per ``block`` and amount ``band`` under which it can be found, in a struct named ``row``.
+    """Each row once per ``block`` under which it can be found, in a struct named ``row``.
 
-    Rows meet on their exact amount alone, or on their payee or a word's sound together with their exact or
-    rough amount. Rows of one day that a block can't tell apart stand as one there, under the lowest id, and
-    meet their own partners in the finer blocks. So a block yields a bounded number of pairs per day.
+    Within an account and currency, rows meet on their exact amount, on their payee or a word's sound, or on both.
     """
-    wordings = F.concat(F.array("form"), F.transform(words("form"), F.soundex))
-    band = F.floor(F.log(F.abs("amount")) / -math.log(1 - MAX_AMOUNT_GAP))
-
-    def exact(wording: Column) -> Column:
-        return F.struct(F.xxhash64(wording, "amount").alias("block"), band.alias("band"))
-
-    def rough(wording: Column) -> Column:
-        return F.struct(F.xxhash64(wording, F.signum("amount")).alias("block"), band.alias("band"))
-
-    blocks = F.concat(F.array(exact(F.lit(""))), F.transform(wordings, exact), F.transform(wordings, rough))
+    wordings = F.array_distinct(F.concat(F.array("form"), F.transform(words("form"), F.soundex)))
+    blocks = F.concat(
+        F.array(F.xxhash64(*POCKET, "amount")),
+        F.transform(wordings, lambda wording: F.xxhash64(*POCKET, wording, "amount")),
+        F.transform(wordings, lambda wording: F.xxhash64(*POCKET, wording, F.signum("amount"))),
+    )
     formed = rows.withColumn("form", fold_payee(or_empty("payee"))).where(F.col("amount") != 0)
-    members = formed.select("*", F.inline(blocks)).groupBy(*POCKET, "block", "band", "day")
-    return members.agg(F.min(F.struct(id_column, "amount", "form")).alias("row"))
+    row = F.struct(F.col(id_column).alias("id"), "book_id", "amount", "form")
+    return formed.select(F.explode(blocks).alias("block"), "day", row.alias("row"))
 
 
 def _period(days_later: int) -> Column:
     return F.floor((F.unix_date("day") + days_later) / (2 * MAX_DAYS))
 
 
-def _candidates(unsynced: DataFrame, journal: DataFrame) -> DataFrame:
-    """Nearby pairs with their differences: the real ones with ``shift`` 0, and the decoys."""
-    stated = unsynced.withColumns({"amount": net_amount(), "day": F.col("started_at").cast("date")})
-    stated = materialize(stated.select(*POCKET, "row_id", "day", "amount", "payee"))
-    typed_in = attach(manual_postings(journal), stated.select(*POCKET).distinct(), POCKET, "left_semi")
+def _meetings(stated: DataFrame, typed_in: DataFrame) -> DataFrame:
+    """The days on which a block has movements, each with the nearby days on which it has postings, moved or not."""
     probes = (
-        _block_members(typed_in, "posting_id")
-        .withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
+        typed_in.select("block", F.col("day").alias("typed_day"))
+        .distinct()
         .withColumn("shift", F.explode(F.lit([0, *DECOY_SHIFTS])))
-        .withColumn("day", F.date_add("day", "shift"))
+        .withColumn("day", F.date_add("typed_day", "shift"))
         .withColumn("period", F.explode(F.sequence(_period(-MAX_DAYS), _period(MAX_DAYS))))
-        .withColumnsRenamed({"day": "typed_day", "row": "typed"})
     )
-    pairs = (
-        _block_members(stated, "row_id")
-        .withColumn("period", _period(0))
-        .join(probes, [*POCKET, "block", "band", "period"])
-        .select("book_id", "row", "typed", "shift", F.abs(F.datediff("day", "typed_day")).alias("days_apart"))
-        .where(F.col("days_apart") <= MAX_DAYS)
-        .distinct()
+    days = stated.select("block", F.col("day").alias("stated_day"), _period(0).alias("period")).distinct()
+    meetings = days.join(probes, ["block", "period"]).withColumn("days_apart", F.abs(F.datediff("day", "stated_day")))
+    return meetings.where(F.col("days_apart") <= MAX_DAYS).select(*_MEETING, "days_apart")
+
+
+def _pairs(stated: DataFrame, typed_in: DataFrame) -> DataFrame:
+    """Line up both sides of each meeting by amount, and pair every row by its rank and with its nearest amount.
+
+    Ranks keep similar purchases of one day apart, and the nearest amount finds the one of several that was typed in.
+    Every row takes part, and still a meeting has fewer than two pairs per row.
+    """
+    meetings, is_typed = materialize(_meetings(stated, typed_in)), F.col("is_typed")
+    sides = (
+        attach(members, meetings.withColumn("day", F.col(day)), _BLOCK_DAY).withColumn("is_typed", F.lit(typed))
+        for members, day, typed in ((stated, "stated_day", False), (typed_in, "typed_day", True))
     )
+    by_amount = F.struct("row.amount", "row")
+    lined_up = with_running_in_any_order(
+        DataFrame.union(*sides),
+        _MEETING,
+        ["row.amount", "is_typed", "row.id"],
+        typed_rank=Running(F.sum, is_typed.cast("bigint")),
+        stated_rank=Running(F.sum, (~is_typed).cast("bigint")),
+        last_typed=Running(F.max, F.when(is_typed, by_amount)),
+        last_stated=Running(F.max, F.when(~is_typed, by_amount)),
+    )
+    lined_up = materialize(lined_up.withColumn("rank", F.expr("if(is_typed, typed_rank, stated_rank)")))
+    in_rank = lined_up.groupBy(*_MEETING, "days_apart", "rank").agg(
+        F.max(F.when(~is_typed, F.col("row"))).alias("row"), F.max(F.when(is_typed, F.col("row"))).alias("typed")
+    )
+    nearest = lined_up.withColumns({"row": F.col("last_stated.row"), "typed": F.col("last_typed.row")})
+    pair = ["row", "typed", "shift", "days_apart"]
+    pairs = in_rank.select(*pair, F.lit(False).alias("out_of_rank")).union(nearest.select(*pair, F.lit(True)))
+    return pairs.dropna().groupBy(*pair).agg(F.bool_and("out_of_rank").alias("out_of_rank"))
+
+
+def _candidates(unsynced: DataFrame, journal: DataFrame) -> DataFrame:
+    """Nearby pairs with their differences: the real ones with ``shift`` 0, and the decoys."""
+    stated = unsynced.withColumns({"amount": net_amount(), "day": F.col("started_at").cast("date")})
+    stated = materialize(stated.select(*POCKET, "row_id", "day", "amount", "payee"))
+    typed_in = attach(manual_postings(journal), stated.select(*POCKET).distinct(), POCKET, "left_semi")
+    pairs = _pairs(_block_members(stated, "row_id"), materialize(_block_members(typed_in, "posting_id")))
 
     gap = F.abs(F.col("row.amount") - F.col("typed.amount")) / F.greatest(F.abs("row.amount"), F.abs("typed.amount"))
     grams = [trigrams("row.form"), trigrams("typed.form")]
     # People shorten payees, so what counts is how much of the shorter one the longer contains.
     overlap = F.try_divide(F.size(F.array_intersect(*grams)), F.least(*map(F.size, grams)))
     return pairs.where(gap <= MAX_AMOUNT_GAP).select(
-        "row.row_id",
-        "typed.posting_id",
-        "book_id",
+        F.col("row.id").alias("row_id"),
+        F.col("typed.id").alias("posting_id"),
+        "row.book_id",
         "shift",
+        "out_of_rank",
         "days_apart",
         F.round(gap.cast("double"), 6).alias("amount_gap"),
         F.round(1 - F.zeroifnull(overlap), 6).alias("payee_gap"),
@@ -120,7 +149,8 @@ def run_link_model(unsynced: DataFrame, journal: DataFrame, run: Run, min_probab
     Stores the ``model`` and a ``report`` with the number of real candidates that pass and the number that
     would pass by coincidence alone.
     """
-    candidates = materialize(_candidates(unsynced, journal))
+    with scratch_scope(run.spark) as keep:
+        candidates = keep(_candidates(unsynced, journal))
     model = run.store("model", _fit(candidates)).first()
     evidence = sum((F.get(F.lit(model[name]), _degree(name)) for name in DEGREES), F.lit(model.prior))
     # Of the real pairs that look like this one, the share that coincidence doesn't account for.
@@ -130,5 +160,5 @@ def run_link_model(unsynced: DataFrame, journal: DataFrame, run: Run, min_probab
     is_real = F.col("shift") == 0
     by_chance = F.count_if(~is_real) / len(DECOY_SHIFTS)
     run.report(likely.agg(F.count_if(is_real).alias("likely_pairs"), by_chance.alias("expected_by_chance")))
-    cost = F.struct(F.negative("probability"), *DEGREES)
-    return mutual_best(likely.where(is_real), "row_id", "posting_id", cost).drop("shift")
+    cost = F.struct(F.negative("probability"), *DEGREES, "out_of_rank")
+    return mutual_best(likely.where(is_real), "row_id", "posting_id", cost).drop("shift", "out_of_rank")
