@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bookfeed.functions.text import ColumnOrName, as_column
 from bookfeed.operators.joins import attach
-from bookfeed.storage import materialize
+from bookfeed.storage import materialize, release
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def with_component(rows: DataFrame, node: ColumnOrName, links: DataFrame) -> Dat
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(edges.where("high <> low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        outdated, edges = edges, materialize(_small_star(_large_star(edges)).distinct())
+        release(outdated)
     labelled = attach(rows.withColumn("high", as_column(node)), edges, ["high"], "left")
     return labelled.withColumn("component", F.coalesce("low", "high")).drop("high", "low")
 
@@ -53,15 +54,18 @@ def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """The fewest ``hops`` from any of the ``sources`` to each ``node`` that they reach.
 
     ``memberships`` has a ``node`` and a ``clique`` whose members are all one hop apart. The search steps
-    from nodes to cliques and back, so it is linear in the memberships and never lists a clique's pairs.
+    from nodes to cliques and back, and never lists a clique's pairs. A clique is dropped once it has been
+    crossed, so each round reads only what is still unreached, and a finished group costs nothing more.
     """
-    levels = [materialize(sources.select("node"))]
+    levels, uncrossed, outdated = [materialize(sources.select("node"))], memberships.select("node", "clique"), []
     while not levels[-1].isEmpty():
-        cliques = attach(memberships, levels[-1], ["node"], "left_semi").select("clique").distinct()
-        reached = attach(memberships, cliques, ["clique"], "left_semi").select("node")
-        # Links have no direction, so a neighbour that isn't new lies in one of the last two levels.
-        recent = reduce(DataFrame.union, levels[-2:])
-        levels.append(materialize(attach(reached, recent, ["node"], "left_anti").distinct()))
+        entered = attach(uncrossed, levels[-1], ["node"], "left_semi").select("clique", F.lit(True).alias("crossed"))
+        marked = materialize(attach(uncrossed, entered.distinct(), ["clique"], "left"))
+        # A node of an earlier level has no clique left, so only the last level can be met again.
+        reached = marked.where("crossed").select("node").distinct()
+        levels.append(materialize(reached.join(levels[-1], "node", "left_anti")))
+        release(*outdated)
+        outdated, uncrossed = [marked], marked.where("crossed IS NULL").drop("crossed")
     return reduce(DataFrame.union, (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
 
 

@@ -1,6 +1,6 @@
 """Checks of a journal on its own: balance, assertions, and what overlapping syncs booked twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookfeed.functions.accounts import is_own_account
@@ -50,7 +50,7 @@ def assertion_drifts(postings: DataFrame, opening: DataFrame | None = None) -> D
 def duplicate_entries(journal: DataFrame) -> DataFrame:
     """Entries all of whose csvids occur in earlier entries, with the earliest of those as ``kept_xact_id``."""
     entries = journal.groupBy(*ENTRY).agg(F.min("posting_id").alias("start"), F.count("*").alias("postings"))
-    ids = attach(synced_postings(journal).select(*ENTRY, "csvid"), entries, ENTRY)
+    ids = synced_postings(journal).select(*ENTRY, "csvid").join(entries, list(ENTRY))
     repeated = ids.groupBy(*ROW_ID).agg(F.min(F.struct("start", "xact_id")).alias("first_holder"))
     return (
         attach(ids, repeated, ROW_ID)
@@ -70,7 +70,7 @@ def _one_sided_transfers(journal: DataFrame) -> DataFrame:
     on_own_account = is_own_account("account")
     # The cheap counts rule out nearly all entries before any posting's details are aggregated.
     counts = journal.groupBy(*ENTRY).agg(F.count("*").alias("postings"), F.count_if(on_own_account).alias("own"))
-    internal = attach(journal.where(on_own_account), counts.where("postings = 2 AND own = 2"), ENTRY, "left_semi")
+    internal = journal.where(on_own_account).join(counts.where("postings = 2 AND own = 2"), list(ENTRY), "left_semi")
     legs = with_csvid(internal).groupBy(*ENTRY)
     legs = legs.agg(F.min_by(leg, "amount").alias("source"), F.max_by(leg, "amount").alias("target"))
     return legs.where(
@@ -104,19 +104,16 @@ def linked_accounts(journal: DataFrame) -> DataFrame:
     """The groups of bank-fed accounts that entries connect: each one's ``root``, ``members`` and ``hops``."""
     account = ["book_id", "account"]
     fed = materialize(synced_postings(journal).select(*account).distinct())
-    on_fed = attach(journal, fed, account, "left_semi").select(*ENTRY, "account").distinct()
-    spans = on_fed.groupBy(*ENTRY).agg(
-        F.min("account").alias("first"), F.max("account").alias("last"), F.count("*").alias("accounts")
-    )
-    # All transfers between the same two accounts are one clique; only wider entries need their own.
-    clique = F.struct("book_id", "first", "last", F.when(F.col("accounts") > 2, F.col("xact_id")).alias("xact_id"))
-    linking = attach(on_fed, spans.where("accounts > 1"), ENTRY)
-    memberships = materialize(linking.select(F.struct(*account).alias("node"), clique.alias("clique")).distinct())
-
-    first_member = F.struct("clique.book_id", F.col("clique.first").alias("account")).alias("first_member")
-    nodes = with_component(
-        fed.select(F.struct(*account).alias("node")), "node", memberships.select("node", first_member)
-    )
+    # Entries with the same accounts link alike, so the journal is reduced to its distinct sets of accounts first.
+    shapes = journal.groupBy(*ENTRY).agg(F.sort_array(F.collect_set("account")).alias("accounts"))
+    clique = F.unhex(F.sha2(F.to_json(F.struct("book_id", "accounts")), 256)).alias("clique")
+    members = shapes.drop("xact_id").distinct().select(clique, "book_id", F.explode("accounts").alias("account"))
+    on_fed = attach(members, fed, account, "left_semi").select("clique", F.struct(*account).alias("node"))
+    whole_clique = Window.partitionBy("clique")
+    spans = on_fed.withColumns({"first": F.min("node").over(whole_clique), "size": F.count("*").over(whole_clique)})
+    memberships = materialize(spans.where("size > 1").drop("size"))
+
+    nodes = with_component(fed.select(F.struct(*account).alias("node")), "node", memberships.select("node", "first"))
     sizes = nodes.groupBy("component").agg(F.count("*").alias("members"))
     hops = hops_from(sizes.select(F.col("component").alias("node")), memberships)
     placed = attach(nodes, sizes, ["component"]).join(hops, "node")

@@ -1,10 +1,12 @@
 """Finding payees that are spelled alike, without comparing all payees of a book with each other.
 
-Both searches are exact. They work on folded payees (see :func:`~bookfeed.functions.text.fold_payee`), so
+Both searches work on folded payees (see :func:`~bookfeed.functions.text.fold_payee`), so
 spellings that differ only in case, digits or spacing are searched for once.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.functions.text import fold_payee, trigrams
@@ -15,8 +17,12 @@ from bookfeed.storage import materialize
 _FORM = ("book_id", "form")
 # Keeps a bound that is a whole number in exact arithmetic from being rounded to the next one.
 _ROUNDING_SLACK = 1e-9
-# Forms with more trigrams than this are looked up by single trigrams instead of pairs of them.
-_MAX_PAIRED_GRAMS = 96
+
+# A pair right on the threshold shares no band with at most this probability; a more similar one with far less.
+MISS_RATE = 0.01
+MINIMA_PER_BAND = 3
+# A band with more known forms than this is split among as many tasks as it takes.
+FORMS_PER_SALT = 1000
 
 
 def _masked_segments(forms: DataFrame) -> DataFrame:
@@ -81,58 +87,56 @@ def alias_groups(journal: DataFrame, min_length: int = 8) -> DataFrame:
     return attach(grouped, summaries, group).select("book_id", "payee", "canonical", "members")
 
 
-def _rarest_first(forms: DataFrame) -> DataFrame:
-    """Each form's hashed trigrams as ``grams``, ordered by how many forms of its book have them.
+def _with_sketch(forms: DataFrame, threshold: float) -> DataFrame:
+    """Add each form's hashed trigrams as ``grams``, and the keys of its MinHash ``bands``.
 
     ``bitmap`` flips one of 64 bits per trigram, so two forms differ in at least as many trigrams as bits.
     """
-    grams = forms.withColumn("gram", F.explode(trigrams("form"))).withColumn("gram", F.xxhash64("book_id", "gram"))
-    counted = attach(grams, grams.groupBy("gram").count(), ["gram"])
-    return counted.groupBy("is_new", "form_id").agg(
-        F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
-        F.bit_xor(F.expr("shiftleft(1L, int(gram & 63))")).alias("bitmap"),
-    )
 
+    def minimum(seed: Column) -> Column:
+        return F.array_min(F.transform("grams", lambda gram: F.xxhash64(seed, gram)))
 
-def _signatures(forms: DataFrame, threshold: float, side: str) -> DataFrame:
-    """Join keys of which any two similar forms share at least one.
+    def band_key(band: Column) -> Column:
+        return F.xxhash64(*(minimum(band * MINIMA_PER_BAND + row) for row in range(MINIMA_PER_BAND)))
 
-    The rarest two trigrams that similar forms have in common must both stand near the front of each, so all
-    pairs from that front are signatures. Forms too short to need two in common, and those long enough to be
-    similar to one that has too many pairs, also use single trigrams. ``reach`` is the most that a form can
-    share if this signature is where the sharing starts.
-    """
-    size = F.size("grams")
-    misses = size - F.ceil(size * threshold - _ROUNDING_SLACK).cast("int")
-    uses_singles = (size * threshold <= 1) | (size >= _MAX_PAIRED_GRAMS * threshold)
-    first, second = F.col("first"), F.col("second")
-    last_second = F.when(size <= _MAX_PAIRED_GRAMS, F.least(misses + 1, size - 1)).otherwise(first)
-    places = forms.withColumn("first", F.explode(F.sequence(F.lit(0), misses)))
-    places = places.withColumn("second", F.explode(F.sequence(first, last_second))).where(
-        (first < second) | uses_singles
-    )
-    return places.select(
-        F.xxhash64(F.get("grams", first), F.get("grams", second)).alias("signature"),
+    def flip(bitmap: Column, gram: Column) -> Column:
+        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), gram.bitwiseAND(63).cast("int")))
+
+    apart = 1 - threshold**MINIMA_PER_BAND
+    bands = F.sequence(F.lit(1), F.lit(math.ceil(math.log(MISS_RATE, apart)) if apart else 1))
+    hashed = forms.withColumn("grams", F.transform(trigrams("form"), lambda gram: F.xxhash64("book_id", gram)))
+    bitmap = F.aggregate("grams", F.lit(0).cast("bigint"), flip)
+    return hashed.withColumns({"bands": F.transform(bands, band_key), "bitmap": bitmap})
+
+
+def _band_members(forms: DataFrame, side: str) -> DataFrame:
+    return forms.select(
+        F.explode("bands").alias("band"),
         F.col("form_id").alias(f"{side}_id"),
-        size.alias(f"{side}_size"),
+        F.size("grams").alias(f"{side}_size"),
         F.col("bitmap").alias(f"{side}_bitmap"),
-        (size - second + (first < second).cast("int")).alias(f"{side}_reach"),
     )
 
 
 def _similar_forms(new: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """The similar pairs of a new and a known form.
+    """The similar pairs of a new and a known form that share a band. A crowded band is salted, and none is dropped.
 
-    Trigrams are only compared for pairs that pass the prefix and position filters of Xiao et al. (2008) and
-    the bitmap filter of Sandes et al. (2020), none of which loses a pair.
+    Trigrams are only compared for pairs that pass the bitmap filter of Sandes et al. (2020), which loses no pair.
     """
+    probes, members = _band_members(new, "new"), _band_members(known, "known")
+    sides = probes.select("band", F.lit(False).alias("is_known")).union(members.select("band", F.lit(True)))
+    salts = F.ceil(F.count_if("is_known") / FORMS_PER_SALT).alias("salts")
+    bands = sides.groupBy("band").agg(salts, F.bool_and("is_known").alias("all_known"))
+    bands = materialize(bands.where("salts > 0 AND NOT all_known").drop("all_known"))
+    probes = attach(probes, bands, ["band"]).withColumn("salt", F.explode(F.sequence(F.lit(1), "salts")))
+    members = attach(members, bands, ["band"]).withColumn("salt", F.pmod(F.xxhash64("known_id"), "salts") + 1)
+
     sizes = F.col("new_size") + F.col("known_size")
     bitmap_reach = (sizes - F.bit_count(F.col("new_bitmap").bitwiseXOR(F.col("known_bitmap")))) / 2
     needed = sizes * (threshold / (1 + threshold)) - _ROUNDING_SLACK
-    # Signatures far outnumber the forms from which Spark estimates their size, so it must not broadcast them.
-    probes = _signatures(new, threshold, "new").hint("merge")
-    meetings = probes.join(_signatures(known, threshold, "known"), "signature")
-    candidates = meetings.where(F.least("new_reach", "known_reach", bitmap_reach) >= needed)
+    # Band members far outnumber the forms from which Spark estimates their size, so it must not broadcast them.
+    meetings = probes.hint("merge").join(members, ["band", "salt"])
+    candidates = meetings.where(F.least("new_size", "known_size", bitmap_reach) >= needed)
 
     shared = F.size(F.array_intersect("new_grams", "known_grams"))
     return (
@@ -146,9 +150,10 @@ def _similar_forms(new: DataFrame, known: DataFrame, threshold: float) -> DataFr
 
 
 def similar_known_payees(stated: DataFrame, journal: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """For each payee of ``stated`` that its book has never seen, every similar ``known_payee`` of that book.
+    """For each payee of ``stated`` that its book has never seen, the similar ``known_payee`` values of that book.
 
-    ``similarity`` is the Jaccard index of the folded forms' trigrams, and is at least ``threshold``.
+    ``similarity`` is the Jaccard index of the folded forms' trigrams, and is at least ``threshold``. It is exact,
+    but up to :data:`MISS_RATE` of the least similar pairs aren't found.
     """
     known = journal.select("book_id", "payee", F.lit(False).alias("is_new"))
     sightings = known.union(stated.select("book_id", "payee", F.lit(True)))
@@ -158,7 +163,7 @@ def similar_known_payees(stated: DataFrame, journal: DataFrame, threshold: float
 
     books = payees.where("is_new").select("book_id").distinct()
     forms = attach(payees.where(F.length("form") >= 3), books, ["book_id"], "left_semi").drop("payee").distinct()
-    forms = materialize(_rarest_first(forms))
+    forms = materialize(_with_sketch(forms, threshold))
     similar = _similar_forms(forms.where("is_new"), forms.where("NOT is_new"), threshold)
 
     new_payees = payees.where("is_new").selectExpr("book_id", "payee", "form_id AS new_id")
