@@ -1,63 +1,75 @@
-"""A Bloom filter of the journal's csvids, kept as a table.
+"""A Bloom filter of the journal's csvids, kept as a table with one shard per bucket of books.
 
 All bits of an id lie in one 64-bit word (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters",
 2007). Building the filter is therefore a ``bit_or`` per word and probing it a join on the word's number.
-It never has to fit in one process: Spark broadcasts it while it is small and shuffles it when it isn't.
+A probe reads only the shards of its rows' books, so a run for some books can broadcast what it needs of a filter
+that is far too large as a whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookfeed.functions.text import look_up
+from bookfeed.operators.buckets import BUCKET, MIN_BITS, book_bucket, bucket_bits, in_buckets_of
 from bookfeed.operators.history import ROW_ID, synced_postings
 from bookfeed.operators.joins import attach
 
 # Together these give about 1% false positives, at 16 bytes per word and its number: 3.2 bytes per id.
 IDS_PER_WORD = 5
 BITS_PER_ID = 6
-# Keeps the rate low for small journals too, where a few collisions would count for much.
+# Shared among the shards. They keep the rate low for small journals too, where a few collisions would count for much.
 SPARE_WORDS = 1024
 
+_SLOT = (BUCKET, "word_no")
+# In a stored filter, the row with this word number holds the shard's number of words in place of bits.
+_HEADER = -1
 
-def _with_slot(rows: DataFrame, word_count: int) -> DataFrame:
+
+def _with_slot(rows: DataFrame, word_counts: Mapping[str, int]) -> DataFrame:
     # Each bit is chosen by six further bits of a second hash; a shift only looks at the lowest six.
     bits = " | ".join(f"shiftleft(1L, int(shiftright(probe, {6 * i}) & 63))" for i in range(BITS_PER_ID))
-    hashed = rows.withColumns(
-        {"word_no": F.pmod(F.xxhash64(*ROW_ID), F.lit(word_count)), "probe": F.xxhash64(*reversed(ROW_ID))}
-    )
+    sharded = rows.withColumn(BUCKET, book_bucket(max((len(name) - 1 for name in word_counts), default=MIN_BITS)))
+    word_no = F.pmod(F.xxhash64(*ROW_ID), look_up(word_counts, BUCKET, "bigint"))
+    hashed = sharded.withColumns({"word_no": word_no, "probe": F.xxhash64(*reversed(ROW_ID))})
     return hashed.withColumn("mask", F.expr(bits)).drop("probe")
 
 
 @dataclass(frozen=True)
 class IdFilter:
-    """``words`` has a ``word_no`` below ``word_count`` and its ``bits``; words without bits are left out."""
+    """``words`` has a shard's bucket, a ``word_no`` below its word count and the ``bits``, unless those are zero."""
 
     words: DataFrame
-    word_count: int
+    word_counts: Mapping[str, int]
 
     @classmethod
     def build(cls, journal: DataFrame) -> IdFilter:
-        """The filter of all ``(book_id, csvid)`` pairs in the journal."""
+        """The filter of all ``(book_id, csvid)`` pairs in the journal. Each shard is sized for its own ids."""
         ids = synced_postings(journal).select(*ROW_ID)
-        (distinct_ids,) = ids.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*ROW_ID)))).first()
-        word_count = distinct_ids // IDS_PER_WORD + SPARE_WORDS
-        return cls(_with_slot(ids, word_count).groupBy("word_no").agg(F.bit_or("mask").alias("bits")), word_count)
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*ROW_ID)))
+        sizes = ids.groupBy(book_bucket(bucket_bits(journal.sparkSession))).agg(distinct).collect()
+        word_counts = {bucket: size // IDS_PER_WORD + SPARE_WORDS // len(sizes) for bucket, size in sizes}
+        return cls(_with_slot(ids, word_counts).groupBy(*_SLOT).agg(F.bit_or("mask").alias("bits")), word_counts)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> IdFilter:
         """The filter that :meth:`as_table` gave."""
-        any_word = table.select("word_count").first()
-        return cls(table.drop("word_count"), any_word.word_count if any_word else SPARE_WORDS)
+        is_header = F.col("word_no") == _HEADER
+        return cls(table.where(~is_header), dict(table.where(is_header).select(BUCKET, "bits").collect()))
 
     def as_table(self) -> DataFrame:
-        """The filter as rows to store. The constant ``word_count`` takes no room in a columnar file."""
-        return self.words.withColumn("word_count", F.lit(self.word_count).cast("bigint"))
+        """The filter as rows to store, partitioned by bucket."""
+        headers = [(bucket, _HEADER, count) for bucket, count in self.word_counts.items()]
+        return self.words.union(self.words.sparkSession.createDataFrame(headers, self.words.schema)).hint(
+            "rebalance", BUCKET
+        )
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """Add ``maybe_synced``. Where it is false, the row's ``csvid`` is certainly not in its book."""
-        probed = attach(_with_slot(rows, self.word_count), self.words, ["word_no"], "left")
+        probed = attach(_with_slot(rows, self.word_counts), self.words.where(in_buckets_of(rows)), _SLOT, "left")
         hit = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
         return probed.select(*rows.columns, hit.alias("maybe_synced"))

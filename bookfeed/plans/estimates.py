@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookfeed.operators import sketches
+from bookfeed.operators.buckets import BUCKET
 from bookfeed.operators.feed import with_identity
 from bookfeed.operators.id_filter import IdFilter
 from bookfeed.sinks.run import Run
 from bookfeed.sources.tables import read_feed, read_journal
+from bookfeed.storage import materialize
 
 
 def approx_distinct_payees(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -34,6 +36,6 @@ def approx_frequent_payees(spark: SparkSession, folder: str) -> DataFrame:
 
 def synced_id_prefilter(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Screen the feed against a compact filter of the journal's ids, which is stored as ``id_filter``."""
-    stored = Run.start(spark, out).store("id_filter", IdFilter.build(read_journal(spark, folder)).as_table())
+    stored = Run.start(spark, out).store("id_filter", IdFilter.build(read_journal(spark, folder)).as_table(), [BUCKET])
     rows = with_identity(read_feed(spark, folder)).select("row_id", "book_id", F.col("typed_id").alias("csvid"))
-    return IdFilter.from_table(stored).screen(rows.distinct()).drop("book_id")
+    return IdFilter.from_table(stored).screen(materialize(rows.distinct())).drop("book_id")

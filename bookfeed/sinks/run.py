@@ -47,13 +47,13 @@ class Run:
         name = load or datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
         return cls(spark, (out or new_folder(spark, "output")).rstrip("/"), name, strict)
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, by_book: bool = False) -> StoredTable:
         """An append-only table in the output folder."""
-        return StoredTable(self.spark, f"{self.out}/{name}")
+        return StoredTable(self.spark, f"{self.out}/{name}", by_book=by_book)
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], by_book: bool = False) -> KeyedTable:
         """A table in the output folder that has one current row per key."""
-        return KeyedTable(self.spark, f"{self.out}/{name}", keys)
+        return KeyedTable(self.spark, f"{self.out}/{name}", keys, by_book=by_book)
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the rows to a table as this run's load, and return them as stored."""

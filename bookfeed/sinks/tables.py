@@ -4,26 +4,33 @@ Every load is a plain Spark write to a partition of its own, ``load=<number>.<na
 once Spark has put its ``_SUCCESS`` marker there. What a stopped write leaves behind is never read, and a
 load whose name is already committed is not written again. Nothing is overwritten or deleted, and no folder
 has to be renamed atomically, so this holds on object stores too. A table must have one writer at a time.
+
+State that every run reads is kept *by book*: its loads are partitioned by bucket of books, and small loads are merged
+into larger copies from time to time. A run then reads a few files of its own books, however long the table has grown.
 """
 
 import logging
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from bookfeed.operators.buckets import BUCKET, book_bucket, bucket_bits, in_buckets_of
 from bookfeed.operators.joins import attach
 from bookfeed.storage import matching_paths, write_parquet
 
 # Every so many loads a keyed table writes all its rows afresh, which bounds what a read has to merge.
 SNAPSHOT_EVERY = 32
+# An append-only table by book merges so many loads into one copy, so many of those copies into the next, and so on.
+MERGE_EVERY = 16
 
 _LOAD = "load"
+_MERGED = "merged"
 
 logger = logging.getLogger(__name__)
 
@@ -36,16 +43,15 @@ def check_load_name(load: str) -> None:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """An append-only table at ``path``."""
+    """An append-only table at ``path``. One that is kept ``by_book`` must have a ``book_id``."""
 
     spark: SparkSession
     path: str
+    by_book: bool = field(default=False, kw_only=True)
 
     def loads(self) -> dict[str, str]:
         """The folder of each committed load by its name, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/{_LOAD}=*/_SUCCESS")
-        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        return {folder.rsplit(".", 2)[1]: folder for folder in folders}
+        return {folder.rsplit(".", 2)[1]: folder for folder in self._committed("[0-9]*")}
 
     def append(self, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows as ``load`` unless it is committed already, and return that load's stored rows."""
@@ -53,36 +59,80 @@ class StoredTable:
         loads = self.loads()
         folder = loads.get(load)
         if folder is None:
-            folder = f"{self.path}/{_LOAD}={len(loads):08d}.{load}.{uuid.uuid4().hex[:12]}"
-            write_parquet(rows, folder, partition_by)
+            self._merge_newest(list(loads.values()), rows.schema)
+            folder = self._write(rows, f"{len(loads):08d}.{load}", partition_by)
             logger.info("Committed load %s of %s", load, self.path)
         else:
             logger.info("Load %s of %s was committed before and is kept", load, self.path)
         return self._read([folder], rows.schema).select(*rows.columns)
 
-    def read(self, schema: StructType | None = None, before: str | None = None) -> DataFrame:
+    def read(
+        self, schema: StructType | None = None, before: str | None = None, books: DataFrame | None = None
+    ) -> DataFrame:
         """All committed rows, or only those from ``before`` a load, which is what its replay must see.
 
-        ``schema`` saves inferring one, and is needed for a table that may not have any load yet.
+        ``schema`` saves inferring one, and is needed for a table that may not have any load yet. With ``books``, a
+        table that is kept by book skips the buckets in which those rows have no ``book_id``.
         """
-        return self._read(self._folders_before(before), schema).drop(_LOAD)
+        return self._read(self._with_merged_copies(self._folders_before(before)), schema, books).drop(_LOAD)
 
-    def latest(self) -> DataFrame:
+    def latest(self, schema: StructType | None = None) -> DataFrame:
         """The newest load alone, for tables such as a model or a repaired journal that each run writes whole."""
-        return self._read(list(self.loads().values())[-1:], None).drop(_LOAD)
+        return self._read(list(self.loads().values())[-1:], schema).drop(_LOAD)
+
+    def _committed(self, pattern: str) -> list[str]:
+        markers = matching_paths(self.spark, f"{self.path}/{_LOAD}={pattern}/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
     def _folders_before(self, load: str | None) -> list[str]:
         loads = self.loads()
         return [loads[name] for name in takewhile(lambda name: name != load, loads)]
 
-    def _read(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+    def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{self.path}/{_LOAD}={name}.{uuid.uuid4().hex[:12]}"
+        if self.by_book:
+            rows = rows.withColumn(BUCKET, book_bucket(bucket_bits(self.spark))).hint("rebalance", BUCKET)
+            partition_by = [BUCKET]
+        write_parquet(rows, folder, partition_by)
+        if BUCKET in partition_by and not matching_paths(self.spark, f"{folder}/{BUCKET}=*"):
+            # Without rows there is no partition, and so no file that would tell a reader the schema.
+            write_parquet(rows.drop(BUCKET).limit(0), f"{folder}/{BUCKET}=b")
+        return folder
+
+    def _merge_newest(self, folders: list[str], schema: StructType) -> None:
+        span = 1
+        while folders and len(folders) % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        if self.by_book and span > 1:
+            first = len(folders) - span
+            rows = self._read(self._with_merged_copies(folders, first), schema).drop(_LOAD)
+            self._write(rows, f"{_MERGED}.{first:08d}.{len(folders):08d}")
+
+    def _with_merged_copies(self, folders: list[str], first: int = 0) -> list[str]:
+        """Folders that hold the loads from number ``first`` on once each, using the largest merged copies there are."""
+        copies = {}
+        for copy in self._committed(f"{_MERGED}.*") if self.by_book else ():
+            start, end = map(int, copy.rsplit(".", 3)[1:3])
+            if end <= len(folders):
+                copies[start] = copy, end
+        cover = []
+        while first < len(folders):
+            folder, first = copies.get(first, (folders[first], first + 1))
+            cover.append(folder)
+        return cover
+
+    def _read(self, folders: Sequence[str], schema: StructType | None, books: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
-        if schema is None:
-            if not folders:
-                raise FileNotFoundError(f"no committed load in {self.path}")
-            return reader.parquet(*folders)
-        schema = StructType([*schema, StructField(_LOAD, StringType())])
-        return reader.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema).limit(0)
+        if schema is not None:
+            partitions = (StructField(name, StringType()) for name in ([_LOAD, BUCKET] if self.by_book else [_LOAD]))
+            schema = StructType([*schema, *partitions])
+            reader = reader.schema(schema)
+        elif not folders:
+            raise FileNotFoundError(f"no committed load in {self.path}")
+        rows = reader.parquet(*folders) if folders else self.spark.createDataFrame([], schema).limit(0)
+        if not self.by_book:
+            return rows
+        return (rows if books is None or not folders else rows.where(in_buckets_of(books))).drop(BUCKET)
 
 
 @dataclass(frozen=True)
@@ -104,14 +154,18 @@ class KeyedTable(StoredTable):
     ) -> DataFrame:
         """The latest row of each key, with ``schema`` and ``before`` as in :meth:`read`.
 
-        ``matching`` holds some of the key columns, and limits the rows before their versions are merged.
+        ``matching`` holds some of the key columns, and limits the rows before their versions are merged. Of a table
+        that is kept by book, only the buckets of its books are read.
         """
         folders = self._folders_before(before)
         folders = folders[(len(folders) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
-        versions = self._read(folders, schema)
+        versions = self._read(folders, schema, matching)
         if matching is not None:
             versions = attach(versions, matching.distinct(), matching.columns, "left_semi")
         if len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_LOAD)))
             versions = versions.withColumn(_LOAD, age).where(F.col(_LOAD) == 1)
         return versions.drop(_LOAD)
+
+    def _merge_newest(self, folders: list[str], schema: StructType) -> None:
+        """Snapshots do for a keyed table what merged copies do for others."""
