@@ -1,26 +1,25 @@
 """Jobs that keep statements as tables of their own, apart from any journal."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.functions.dates import month_key
 from bookfeed.operators.bookings import bookings, classify, net_amount, unusable_input
-from bookfeed.operators.payments import PAYMENT, merge_payment_states, payment_states
+from bookfeed.operators.joins import attach
+from bookfeed.operators.payments import PAYMENT, payment_states, payment_versions
 from bookfeed.sinks.run import Run
 from bookfeed.sinks.tables import KeyedTable
 from bookfeed.sources.exports import Exports, scan_exports
-from bookfeed.storage import materialize
+from bookfeed.sources.scan import Scan
+from bookfeed.storage import materialize, scratch_scope
 
 _STATEMENT_PARTITIONS = ("layout", "month")
 
 
-def run_normalize(exports: Exports, run: Run) -> DataFrame:
-    """Store the bookings of all layouts as the table ``statements``, partitioned by layout and month.
-
-    Its ``amount`` is the change on the account after the fee. Returns the stored rows.
-    """
-    classified = classify(scan_exports(exports))
-    statements = bookings(classified).select(
+def _statements(classified: Scan) -> DataFrame:
+    return bookings(classified).select(
         "file_id",
         "row_no",
         "book_id",
@@ -37,8 +36,18 @@ def run_normalize(exports: Exports, run: Run) -> DataFrame:
         "csvid",
         month_key("entry_date").alias("month"),
     )
-    with run.quarantining(**unusable_input(classified)):
-        return run.store("statements", statements.hint("rebalance", *_STATEMENT_PARTITIONS), _STATEMENT_PARTITIONS)
+
+
+def run_normalize(exports: Exports, run: Run) -> DataFrame:
+    """Store the bookings of all layouts as the table ``statements``, partitioned by layout and month.
+
+    Its ``amount`` is the change on the account after the fee. Returns the stored rows.
+    """
+    with scratch_scope(run.spark):
+        classified = classify(scan_exports(exports))
+        with run.quarantining(**unusable_input(classified)):
+            statements = _statements(classified).hint("rebalance", *_STATEMENT_PARTITIONS)
+            return run.store("statements", statements, _STATEMENT_PARTITIONS)
 
 
 def payments_table(run: Run) -> KeyedTable:
@@ -46,22 +55,26 @@ def payments_table(run: Run) -> KeyedTable:
     return run.keyed_table("payments", PAYMENT)
 
 
-def merge_payments(table: KeyedTable, states: DataFrame, load: str) -> None:
-    """Merge one load's :func:`~bookfeed.operators.payments.payment_states` into the table.
+def merge_payments(versions: DataFrame, run: Run) -> None:
+    """Merge one load of :func:`~bookfeed.operators.payments.payment_versions` into the payments table.
 
-    Only the payments in the load are read and written. Loads may come in any order, but a feed row must
-    belong to one load only; repeating a load changes nothing.
+    Every version is kept once in ``payment_versions``, and the payments that the load mentions are worked out anew
+    from theirs. Loads may therefore come in any order, overlap or be repeated, and no row counts twice.
     """
-    known = table.current(states.schema, before=load, matching=states.select(*PAYMENT))
-    table.upsert(merge_payment_states(known.unionByName(states)), load)
+    stored = run.table("payment_versions", by_book=True)
+    earlier = stored.read(versions.schema, before=run.load, books=versions)
+    earlier = attach(earlier, versions.select(*PAYMENT).distinct(), PAYMENT, "left_semi")
+    new = stored.append(versions.join(earlier, "row_id", "left_anti"), run.load)
+    payments_table(run).upsert(payment_states(earlier.unionByName(new)), run.load)
 
 
 def run_payment_loads(feed: DataFrame, run: Run) -> DataFrame:
-    """Merge a backlog of feed rows into the payments table, one load per quarter of receipt, and return it."""
-    table = payments_table(run)
+    """Merge feed rows into the payments table, one load per run and quarter of receipt, and return the table."""
     quarter = F.format_string("%04dQ%d", F.year("received_at"), F.quarter("received_at"))
-    states = payment_states(feed.withColumn("quarter", quarter), "quarter")
-    states = materialize(states.hint("rebalance", "quarter"), partition_by=["quarter"])
-    for (name,) in sorted(states.select("quarter").distinct().collect()):
-        merge_payments(table, states.where(F.col("quarter") == name).drop("quarter"), name)
-    return table.current(states.drop("quarter").schema)
+    versions = payment_versions(feed.withColumn("quarter", quarter), "quarter")
+    with scratch_scope(run.spark):
+        quarters = materialize(versions.hint("rebalance", "quarter"), partition_by=["quarter"])
+        for (name,) in sorted(quarters.select("quarter").distinct().collect()):
+            of_quarter = quarters.where(F.col("quarter") == name).drop("quarter")
+            merge_payments(of_quarter, replace(run, load=f"{run.load}-{name}"))
+    return payments_table(run).current(payment_states(versions).schema)

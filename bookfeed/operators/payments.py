@@ -24,25 +24,19 @@ def payment_versions(feed: DataFrame, *extra: str) -> DataFrame:
     return feed.fillna("", list(CELLS)).select(*columns).distinct()
 
 
-def merge_payment_states(states: DataFrame, *per: str) -> DataFrame:
-    """Combine states of the same payment, separately for each value of the ``per`` columns.
+def payment_states(versions: DataFrame) -> DataFrame:
+    """Per payment: its winning version, the number of ``versions``, and whether it ever ``was_pending``.
 
     A settled version beats a pending one even if that came later; among equals the highest ``row_id`` wins.
     """
     winner = F.max(F.struct((~is_pending()).alias("settled"), "row_id", "txn_state", "amount"))
     return (
-        states.groupBy(*PAYMENT, *per)
-        .agg(winner.alias("winner"), F.sum("versions").alias("versions"), F.bool_or("was_pending").alias("was_pending"))
-        .select(*PAYMENT, *per, "winner.row_id", "winner.txn_state", "winner.amount", "versions", "was_pending")
+        versions.groupBy(*PAYMENT)
+        .agg(winner.alias("winner"), F.count("*").alias("versions"), F.bool_or(is_pending()).alias("was_pending"))
+        .select(*PAYMENT, "winner.row_id", "winner.txn_state", "winner.amount", "versions", "was_pending")
     )
 
 
-def payment_states(feed: DataFrame, *per: str) -> DataFrame:
-    """Per payment: its winning version, the number of ``versions``, and whether it ever ``was_pending``."""
-    single = payment_versions(feed, *per).withColumns({"versions": F.lit(1), "was_pending": is_pending()})
-    return merge_payment_states(single, *per)
-
-
 def settlements(versions: DataFrame, days: int) -> DataFrame:
     """For each pending row, the lowest-numbered settled version received up to ``days`` later.
 
