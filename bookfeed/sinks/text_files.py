@@ -8,19 +8,21 @@ each task streams its own files to and from shared storage.
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import groupby
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, partial
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookfeed.functions.text import ColumnOrName
+from bookfeed.functions.text import ColumnOrName, as_column
 from bookfeed.storage import qualified_uri
 
 # Tasks get this module's functions by value, so executors need no copy of the package.
@@ -29,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _FILES_PER_BATCH = 64
+# Each file costs several round trips to the store, so a task has this many under way at a time.
+_OPEN_FILES = 8
 
 
 def book_folder() -> Column:
@@ -63,28 +67,72 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
 
 def _write_partition(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(folder_uri)
-    written = 0
-    for path, pieces in groupby(_pieces(batches), key=itemgetter(0)):
+    ensure_folder = lru_cache(maxsize=_OPEN_FILES)(file_system.create_dir)
+
+    def write(path: str, pieces: Iterable[tuple[str, pa.Buffer]]) -> None:
         parent, name = posixpath.split(posixpath.join(folder, path))
         draft = f"{parent}/.{name}.{uuid.uuid4().hex}"
-        file_system.create_dir(parent)
+        ensure_folder(parent)
         with file_system.open_output_stream(draft, compression=None) as stream:
             for _, piece in pieces:
                 stream.write(piece)
         file_system.move(draft, f"{parent}/{name}")
-        written += 1
+
+    under_way, written = deque(), 0
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for written, (path, pieces) in enumerate(groupby(_pieces(batches), key=itemgetter(0)), start=1):
+            first_pieces = list(islice(pieces, 2))
+            if len(first_pieces) == 1:
+                under_way.append(pool.submit(write, path, first_pieces))
+            else:
+                # A file that spans batches is streamed from here, so that it is never held whole.
+                write(path, chain(first_pieces, pieces))
+            if len(under_way) > _FILES_PER_BATCH:
+                under_way.popleft().result()
+        for write_of_file in under_way:
+            write_of_file.result()
     yield pa.record_batch({"files": [written]})
 
 
-def write_text_files(pieces: DataFrame, folder: str, order: Sequence[ColumnOrName]) -> None:
+def write_text_files(
+    pieces: DataFrame, folder: str, order: Sequence[ColumnOrName], text: ColumnOrName = "text"
+) -> None:
     """Write the ``text`` of all rows with the same relative ``path`` to that file, in ``order``, as UTF-8.
 
     A file is written under a hidden name and then moved into place, so readers see the old or the new one
     whole, and a task that is run twice does no harm.
     """
     write = partial(_write_partition, _arrow_uri(pieces.sparkSession, folder))
-    in_order = pieces.repartition("path").sortWithinPartitions("path", *order).select("path", "text")
-    in_order.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+    in_order = pieces.repartition("path").sortWithinPartitions("path", *order)
+    texts = in_order.select("path", as_column(text).alias("text"))
+    texts.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+
+
+def _list_partition(folder_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = FileSystem.from_uri(folder_uri)
+
+    def row(found: FileInfo) -> dict[str, object]:
+        modified = found.mtime_ns // 1_000_000 if found.is_file else None
+        return {"path": posixpath.relpath(found.path, folder), "size": found.size, "modified_ms": modified}
+
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid())
+        for path in batch.filter(batch["size"].is_null())["path"].to_pylist():
+            below = FileSelector(posixpath.join(folder, path), allow_not_found=True, recursive=recursive)
+            yield pa.RecordBatch.from_pylist([row(found) for found in file_system.get_file_info(below)], batch.schema)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path``, ``size`` and ``modified_ms`` of each visible file below a folder, even an empty one.
+
+    Each subfolder is listed by a task. A folder that doesn't exist has no files.
+    """
+    uri, schema = _arrow_uri(spark, folder), "path string, size bigint, modified_ms bigint"
+    root = spark.sql("SELECT '' AS path, bigint(NULL) AS size, bigint(NULL) AS modified_ms")
+    top = root.mapInArrow(partial(_list_partition, uri, False), schema)
+    spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    found = spread.mapInArrow(partial(_list_partition, uri, True), schema)
+    return found.where(F.isnotnull("size") & ~F.col("path").rlike("(^|/)[._]"))
 
 
 def _read_partition(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,10 +145,11 @@ def _read_partition(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Itera
         except FileNotFoundError:
             return None
 
-    for batch in batches:
-        for start in range(0, len(batch), _FILES_PER_BATCH):
-            files = batch.slice(start, _FILES_PER_BATCH)
-            yield files.append_column("body", pa.array(map(content, files["path"].to_pylist()), pa.binary()))
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                files = batch.slice(start, _FILES_PER_BATCH)
+                yield files.append_column("body", pa.array(pool.map(content, files["path"].to_pylist()), pa.binary()))
 
 
 def read_text_files(files: DataFrame, folder: str) -> DataFrame:
