@@ -5,50 +5,20 @@ remembers which exports had records in which month, so an old export that is han
 """
 
 from dataclasses import dataclass
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookfeed.functions.delimited import cell_at, csv_line, position_of
-from bookfeed.layouts import Catalog
 from bookfeed.operators.joins import attach
 from bookfeed.sinks.tables import StoredTable
 from bookfeed.sinks.text_files import account_folder, read_text_files, write_text_files
 from bookfeed.sources.exports import oldest_first
 from bookfeed.sources.scan import Scan
-from bookfeed.storage import materialize
+from bookfeed.storage import materialize, scratch_scope
 
 MONTH = ("book_id", "acct", "chunk")
 
 
-@cache
-def _output_columns(catalog: Catalog) -> Column:
-    """For a file row: the columns of its monthly files, as their ``name`` and where to find their value.
-
-    That is the index of a required ``field`` or, where this is -1, the ``position`` of a source cell.
-    """
-    fields = catalog.setting(lambda layout: layout.headers, "array<string>")
-    added = catalog.setting(lambda layout: list(layout.export.from_label), "array<string>")
-    left_out = catalog.setting(lambda layout: [*layout.export.dropped, *layout.export.from_label], "array<string>")
-
-    def column(name: Column, field: Column, position: Column) -> Column:
-        return F.struct(name.alias("name"), field.alias("field"), position.alias("position"))
-
-    def source_column(name: Column, position: Column) -> Column:
-        is_first_of_name = position_of(name, "header") == position
-        return column(name, F.when(is_first_of_name, position_of(name, fields)).otherwise(-1), position)
-
-    def is_kept(source: Column) -> Column:
-        is_unused = (source["field"] < 0) & F.coalesce(F.get("unused", source["position"]), F.lit(False))
-        return ~F.array_contains(left_out, source["name"]) & ~is_unused
-
-    return F.concat(
-        F.filter(F.transform("header", source_column), is_kept),
-        F.transform(added, lambda name: column(name, position_of(name, fields), F.lit(-1))),
-    )
-
-
 def _deliveries_of(scan: Scan) -> DataFrame:
     """One row per export and month in which it has records."""
     filed = scan.records.where("chunk IS NOT NULL")
@@ -60,15 +30,9 @@ def _deliveries_of(scan: Scan) -> DataFrame:
 
 def _csv_pieces(scan: Scan, winners: DataFrame) -> DataFrame:
     """The header line and the record lines of each winning delivery, with their ``path`` and ``place``."""
-
-    def value(column: Column) -> Column:
-        return F.coalesce(F.get("fields", column["field"]), cell_at("cells", column["position"]))
-
-    headers = winners.select("path", csv_line(F.col("output.name")).alias("text"))
-    targets = winners.select("file_id", "chunk", "output", "path")
-    records = attach(scan.records, targets, ["file_id", "chunk"]).select(
-        "path", oldest_first(scan.catalog).alias("place"), csv_line(F.transform("output", value)).alias("text")
-    )
+    lines = scan.records.select("file_id", "chunk", oldest_first(scan.catalog).alias("place"), "csv_line")
+    records = attach(lines, winners, ["file_id", "chunk"]).select("path", "place", "csv_line")
+    headers = winners.join(scan.files.select("file_id", "csv_line"), "file_id").select("path", "csv_line")
     return records.unionByName(headers, allowMissingColumns=True)
 
 
@@ -81,24 +45,24 @@ class MonthlyFolder:
 
     @property
     def _deliveries(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.out}/manifest")
+        return StoredTable(self.spark, f"{self.out}/manifest", by_book=True)
 
     def update(self, scan: Scan, load: str) -> None:
         """Write the months for which a scanned export is the latest so far, and leave all others alone.
 
-        The run's load of the manifest is committed last, and marks the files it has ``written``. A run that
-        stops earlier rewrites the same files when it is repeated.
+        The scan must be materialized with its CSV lines. The run's load of the manifest is committed last, and marks
+        the files it has ``written``. A run that stops earlier rewrites the same files when it is repeated.
         """
-        outputs = scan.files.select("file_id", _output_columns(scan.catalog).alias("output"))
-        decided = materialize(self._decide(_deliveries_of(scan)).join(outputs, "file_id"))
-        pieces = _csv_pieces(scan, decided.where("written"))
-        write_text_files(pieces, f"{self.out}/months", [F.asc_nulls_first("place")])
-        self._deliveries.append(decided.drop("output"), load)
+        with scratch_scope(self.spark):
+            decided = materialize(self._decide(_deliveries_of(scan), scan.files))
+            pieces = _csv_pieces(scan, decided.where("written").select("file_id", "chunk", "path"))
+            write_text_files(pieces, f"{self.out}/months", [F.asc_nulls_first("place")], "csv_line")
+            self._deliveries.append(decided, load)
 
-    def _decide(self, delivered: DataFrame) -> DataFrame:
+    def _decide(self, delivered: DataFrame, files: DataFrame) -> DataFrame:
         """Add ``written``: whether the delivery is the latest that its month has had, in this run or before."""
-        touched = delivered.select(*MONTH).distinct()
-        rivals = attach(self._deliveries.read(delivered.schema), touched, MONTH, "left_semi")
+        earlier = self._deliveries.read(delivered.schema, books=files)
+        rivals = attach(earlier, delivered.select(*MONTH).distinct(), MONTH, "left_semi")
         latest = F.max_by("file_id", F.struct("received_at", "file_id")).alias("latest")
         contested = attach(delivered, delivered.unionByName(rivals).groupBy(*MONTH).agg(latest), MONTH)
         return contested.withColumn("written", F.col("file_id") == F.col("latest")).drop("latest")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookfeed.functions.dates import month_key, read_time
-from bookfeed.functions.delimited import cell_at
+from bookfeed.functions.delimited import cell_at, csv_line
 from bookfeed.functions.numbers import respell
 from bookfeed.layouts import BUILT_IN, Catalog, DelimitedText, HtmlTable, Layout, PdfLines, Sheet
 from bookfeed.sources.pdf_exports import scan_pdf_exports
@@ -47,9 +47,14 @@ class Exports:
         return replace(self, files=files, catalog=catalog)
 
     def limited_to(self, files: DataFrame) -> Exports:
-        """A few files in place of all, with the content tables cut down to them before anything is grouped."""
-        ids = files.select("file_id")
-        cells, lines = (table.join(ids, "file_id", "left_semi") for table in (self.sheet_cells, self.pdf_lines))
+        """A few stored files in place of all, with the content tables cut down to them before anything is grouped.
+
+        The range of their ids reaches the Parquet reader, which skips the content of earlier and later deliveries.
+        """
+        ids = files.where(F.col("layout").isin(*self.catalog.exported_as(Sheet, PdfLines).names)).select("file_id")
+        in_range = F.col("file_id").between(*ids.agg(F.min("file_id"), F.max("file_id")).first())
+        tables = self.sheet_cells, self.pdf_lines
+        cells, lines = (table.where(in_range).join(ids, "file_id", "left_semi") for table in tables)
         return replace(self, files=files, sheet_cells=cells, pdf_lines=lines)
 
 
@@ -93,11 +98,36 @@ def _chunk() -> Column:
     return F.when(~F.col("lacks_id"), F.concat(month_key("event_time"), F.lit("-"), "layout", "suffix", F.lit(".csv")))
 
 
-def _plain_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Any reader's rows in the common shape. ``unused`` marks, on a file's own row, the columns it never fills."""
-    unused = F.when(F.isnull("row_no"), F.col("unused")) if "unused" in rows.columns else F.lit(None)
+def _monthly_cells(layout: Layout) -> Column:
+    """A row's cells as its monthly file has them: in plain form, less the dropped columns and plus the derived ones."""
+    export, is_record = layout.export, F.isnotnull("row_no")
+
+    def field(header: str) -> Column:
+        return F.get("fields", layout.headers.index(header))
+
+    def cell(name: Column, position: Column) -> Column:
+        value = cell_at("cells", position)
+        for header in (*export.respelled, *export.rewritten):
+            is_there = position == F.get("positions", layout.export_headers.index(header))
+            value = F.when(is_there & is_record, field(header)).otherwise(value)
+        is_kept = ~name.isin(*export.dropped, *export.from_label)
+        if isinstance(export.container, DelimitedText) and export.container.drop_empty_columns:
+            is_kept &= F.array_contains("positions", position) | ~F.get("unused", position)
+        return F.when(is_kept, value)
+
+    derived = (F.array(F.when(is_record, field(header)).otherwise(header)) for header in export.from_label)
+    return F.concat(F.array_compact(F.transform("header", cell)), *derived)
+
+
+@cache
+def _monthly_line(catalog: Catalog) -> Column:
+    return csv_line(catalog.case(_monthly_cells)).alias("csv_line")
+
+
+def _plain_rows(rows: DataFrame, catalog: Catalog, with_lines: bool) -> DataFrame:
+    """Any reader's rows in the common shape."""
     rows = rows.withColumns(_plain_form(catalog)).withColumn("chunk", _chunk())
-    return rows.select(*_VALIDATED_COLUMNS, *_RECORD_COLUMNS, unused.cast("array<boolean>").alias("unused"))
+    return rows.select(*_VALIDATED_COLUMNS, *_RECORD_COLUMNS, *([_monthly_line(catalog)] if with_lines else []))
 
 
 def _scans_by_container(exports: Exports) -> Iterator[Scan]:
@@ -114,13 +144,14 @@ def _scans_by_container(exports: Exports) -> Iterator[Scan]:
             strays = F.lit(False)
 
 
-def scan_exports(exports: Exports) -> Scan:
+def scan_exports(exports: Exports, with_lines: bool = False) -> Scan:
     """Validate every export and cut the good ones into records.
 
     A file's ``status`` is the first that applies of ``unknown_layout``, ``bad_extension``, ``empty``,
     ``bad_encoding``, ``unknown_subtype`` and ``missing_column``, or else ``ok``. Records also get their
     ``event_time`` and their ``chunk``, the name of the monthly file they belong in; either may be null.
+    ``with_lines`` adds the ``csv_line`` of each record in that file, and to the files' own rows its header line.
     """
-    scans = [scan.transform(_plain_rows) for scan in _scans_by_container(exports)]
+    scans = [scan.transform(partial(_plain_rows, with_lines=with_lines)) for scan in _scans_by_container(exports)]
     files = reduce(DataFrame.union, (scan.files.select(*_VALIDATED_COLUMNS, "header") for scan in scans))
     return Scan(files, {catalog: rows for scan in scans for catalog, rows in scan.parts.items()})
