@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bookfeed.functions.text import ColumnOrName, as_column, or_empty
+from bookfeed.functions.text import ColumnOrName, as_column, or_empty, strip
 
 # Layout of journal text: the indent of postings, the width that account and amount fill, and the dates.
 INDENT = "    "
@@ -37,9 +37,9 @@ def heading_line(
     )
 
 
-def posting_line(account: Column, amount: Column, asserted: Column) -> Column:
-    """An account, its right-aligned amount text and, unless null, the asserted balance text."""
-    padding = F.repeat(F.lit(" "), POSTING_WIDTH - F.length(account) - F.length(amount))
+def posting_line(account: Column, amount: Column, asserted: Column, min_gap: int = 0) -> Column:
+    """An account, at least ``min_gap`` spaces, its right-aligned amount text and any asserted balance text."""
+    padding = F.repeat(F.lit(" "), F.greatest(POSTING_WIDTH - F.length(account) - F.length(amount), F.lit(min_gap)))
     assertion = or_empty(F.concat(F.lit(" = "), asserted))
     return F.concat(F.lit(INDENT), account, padding, amount, assertion, F.lit("\n"))
 
@@ -50,6 +50,11 @@ def meta_line(tag: Column, value: Column) -> Column:
 
 
 def meta_lines(meta: ColumnOrName) -> Column:
-    """The lines of all metadata items that have a value, sorted by tag and value."""
-    items = F.sort_array(F.transform(meta, lambda item: F.array(or_empty(item["tag"]), item["val"])))
-    return or_empty(F.array_join(F.transform(items, lambda item: meta_line(item[0], item[1])), ""))
+    """The lines of all metadata items, with or without a value, sorted by tag and value."""
+    items = F.transform(F.array_compact(meta), lambda item: F.array(or_empty(item["tag"]), or_empty(item["val"])))
+    return or_empty(F.array_join(F.transform(F.sort_array(items), lambda item: meta_line(item[0], item[1])), ""))
+
+
+def as_written_value(value: ColumnOrName) -> Column:
+    """What is read back from the :func:`meta_line` of a value: its first line, stripped."""
+    return strip(F.substring_index(value, "\n", 1))
