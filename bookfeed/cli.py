@@ -16,11 +16,13 @@ from bookfeed.jobs.journal import run_text_load
 from bookfeed.jobs.parse import run_parse
 from bookfeed.jobs.sync import run_sync
 from bookfeed.layouts import BUILT_IN, DelimitedText, HtmlTable
+from bookfeed.operators.consulting import OWN_ACCOUNT, Books
 from bookfeed.session import create_session
 from bookfeed.sinks.monthly import MonthlyFolder
 from bookfeed.sinks.run import BadInputError, Run
 from bookfeed.sources.exports import Exports
 from bookfeed.sources.folders import read_named_files
+from bookfeed.sources.journal_text import written_ids
 from bookfeed.sources.tables import empty_table
 
 
@@ -41,10 +43,11 @@ def _exports(args: argparse.Namespace, run: Run) -> Exports:
     return Exports(files, empty_table(run.spark, "sheet_cells"), empty_table(run.spark, "pdf_lines")).only(args.layout)
 
 
-def _journal(args: argparse.Namespace, run: Run) -> DataFrame:
+def _books(args: argparse.Namespace, run: Run) -> Books:
     if args.postings:
-        return run.spark.read.parquet(args.postings).where(f"book_id = {args.book}")
-    return run_text_load(read_named_files(run.spark, args.journal, "journal_files", book_id=args.book), run)
+        return Books(run.spark.read.parquet(args.postings).where(f"book_id = {args.book}"))
+    files = read_named_files(run.spark, args.journal, "journal_files", book_id=args.book)
+    return Books(run_text_load(files, run), written_ids(files))
 
 
 def _parse(args: argparse.Namespace, run: Run) -> str:
@@ -54,11 +57,13 @@ def _parse(args: argparse.Namespace, run: Run) -> str:
 
 def _convert(args: argparse.Namespace, run: Run) -> str:
     files = read_named_files(run.spark, args.files, "csv_files", book_id=args.book, acct=args.account)
-    return f"{run_convert(files, _journal(args, run), run).count()} new entries in {run.out}/journal_text"
+    entries = run_convert(files, _books(args, run), run, pattern=args.pattern)
+    return f"{entries.count()} new entries in {run.out}/journal_text"
 
 
 def _sync(args: argparse.Namespace, run: Run) -> str:
-    return f"{run_sync(_exports(args, run), _journal(args, run), run).count()} new entries in {run.out}/journal_text"
+    entries = run_sync(_exports(args, run), _books(args, run), run, pattern=args.pattern)
+    return f"{entries.count()} new entries in {run.out}/journal_text"
 
 
 def _query(args: argparse.Namespace, run: Run) -> str:
@@ -95,6 +100,8 @@ def _parser() -> argparse.ArgumentParser:
         journal = sub.add_mutually_exclusive_group(required=True)
         journal.add_argument("--journal", action="append", help="the book as a plain-text journal; may be repeated")
         journal.add_argument("--postings", help="a Parquet postings table that holds the book")
+        about = f"take payee history from all accounts that match this in any case; {OWN_ACCOUNT} is the account itself"
+        sub.add_argument("--pattern", help=about)
 
     query = command("query", _query, "run a ready-made query on a data folder and store its result")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")

@@ -29,6 +29,11 @@ def ancestor(account: ColumnOrName, depth: ColumnOrName) -> Column:
     return F.call_function("substring_index", as_column(account), F.lit(":"), as_column(depth))
 
 
+def lineage(account: ColumnOrName) -> Column:
+    """The account's parents from the top down, and itself: all accounts that it is on."""
+    return F.transform(depths(account), lambda depth: ancestor(account, depth))
+
+
 def leaf(account: ColumnOrName) -> Column:
     """The last segment of the path."""
     return F.substring_index(account, ":", -1)

@@ -1,42 +1,42 @@
 """The convert job: plain CSV files to the journal entries that the books still lack."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookfeed.jobs.sync import write_missing_entries
 from bookfeed.layouts import BUILT_IN, Catalog
-from bookfeed.operators.bookings import classify, unusable_input
-from bookfeed.operators.entries import ARRIVAL_ORDER, new_entries
-from bookfeed.sinks.journal_text import write_journal_text
+from bookfeed.operators.consulting import Books
+from bookfeed.operators.entries import FILE_ORDER
 from bookfeed.sinks.monthly import MonthlyFolder
 from bookfeed.sinks.run import Run
 from bookfeed.sources.csv_files import scan_csv_files
-from bookfeed.sources.scan import Scan
-
-
-def _convert(scan: Scan, journal: DataFrame, run: Run, order: Sequence[str]) -> DataFrame:
-    classified = classify(scan)
-    with run.quarantining(**unusable_input(classified)):
-        return write_journal_text(new_entries(classified, journal), run, order)
 
 
 def run_convert(
-    files: DataFrame, journal: DataFrame, run: Run, catalog: Catalog = BUILT_IN, layout: str | None = None
+    files: DataFrame,
+    journal: DataFrame | Books,
+    run: Run,
+    catalog: Catalog = BUILT_IN,
+    layout: str | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Write the missing entries as journal text in file and record order, and return them.
 
     Each file's layout is detected from its header; ``layout`` limits the run to the files detected as that.
-    Numbers are hashed as written. The journal is only read.
+    Numbers are hashed as written. The journal is only read. ``pattern`` chooses the payee history, as in
+    :meth:`~bookfeed.operators.consulting.Books.lookup`.
     """
-    return _convert(scan_csv_files(files, catalog, layout), journal, run, ARRIVAL_ORDER)
+    scan = scan_csv_files(files, catalog, layout)
+    return write_missing_entries(scan, Books.of(journal), run, FILE_ORDER, ["row_no"], pattern)
 
 
-def run_convert_months(folder: MonthlyFolder, journal: DataFrame, run: Run, catalog: Catalog = BUILT_IN) -> DataFrame:
+def run_convert_months(
+    folder: MonthlyFolder, journal: DataFrame | Books, run: Run, catalog: Catalog = BUILT_IN
+) -> DataFrame:
     """Convert the files that the parse job left in a monthly folder, month by month.
 
     Only the folder is read, so this can be restarted without parsing again. The entries get the same ids as
     in a direct sync, and ``file_name`` is that of their monthly file.
     """
-    files = folder.read_files().withColumn("file_name", F.col("chunk"))
-    return _convert(scan_csv_files(files, catalog), journal, run, ["file_name", "row_no"])
+    scan = scan_csv_files(folder.read_files().withColumn("file_name", F.col("chunk")), catalog)
+    return write_missing_entries(scan, Books.of(journal), run, ["file_name"], ["row_no"])

@@ -1,46 +1,70 @@
 """The sync job: raw bank exports straight to the journal entries that the books still lack."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookfeed.functions.text import ColumnOrName
 from bookfeed.operators.bookings import bookings, classify, unusable_input
-from bookfeed.operators.entries import ARRIVAL_ORDER, first_arrivals, new_entries, with_counter_account
-from bookfeed.operators.history import books_of, not_in_journal, payee_lookup
+from bookfeed.operators.consulting import Books
+from bookfeed.operators.entries import ARRIVAL_ORDER, FILE_ORDER, entry_text, first_arrivals, with_counter_account
+from bookfeed.sinks.fixed_books import StoredLookup
 from bookfeed.sinks.journal_table import JournalTable
-from bookfeed.sinks.journal_text import write_journal_text
+from bookfeed.sinks.journal_text import in_file_order, write_journal_text
 from bookfeed.sinks.run import Run
 from bookfeed.sources.exports import Exports, oldest_first, scan_exports
+from bookfeed.sources.scan import Scan
 from bookfeed.storage import materialize, scratch_scope
 
 
+def write_missing_entries(
+    scan: Scan, books: Books, run: Run, files: Sequence[str], within: Sequence[ColumnOrName], pattern: str | None = None
+) -> DataFrame:
+    """Write the scanned bookings that the books lack as journal text, and return them. Repeats all stay.
+
+    ``files`` and ``within`` give the order, as in :func:`~bookfeed.sinks.journal_text.in_file_order`. Entries are
+    numbered, looked up and routed as typed rows, and only become text where they are written.
+    """
+    with scratch_scope(run.spark) as keep:
+        classified = classify(scan)
+        with run.quarantining(**unusable_input(classified)):
+            missing = materialize(books.missing(bookings(classified)))
+            entries = keep(with_counter_account(in_file_order(missing, files, within), books.lookup(missing, pattern)))
+            write_journal_text(entries, run, entry_text())
+    return entries.withColumn("entry_text", entry_text())
+
+
 def run_sync(
-    exports: Exports, journal: DataFrame, run: Run, layout: str | None = None, account: str | None = None
+    exports: Exports,
+    journal: DataFrame | Books,
+    run: Run,
+    layout: str | None = None,
+    account: str | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Write the missing entries as journal text, optionally for one layout or account, and return them.
 
     Each account's text runs file by file in order of receipt, and within a file by event time. The journal
     is only read, so a booking that two exports of this run hold is written twice; :func:`run_append` is the
-    job that books it once.
+    job that books it once. ``pattern`` chooses the payee history, as in :meth:`Books.lookup`.
     """
-    classified = classify(scan_exports(exports.only(layout, account)))
-    order = ["received_at", "file_id", F.asc_nulls_last("event_time"), oldest_first(classified.catalog)]
-    with run.quarantining(**unusable_input(classified)):
-        return write_journal_text(new_entries(classified, journal), run, order)
+    scan = scan_exports(exports.only(layout, account))
+    by_time = [F.asc_nulls_last("event_time"), oldest_first(scan.catalog)]
+    return write_missing_entries(scan, Books.of(journal), run, FILE_ORDER, by_time, pattern)
 
 
-def run_append(exports: Exports, journal: JournalTable, run: Run, history: DataFrame | None = None) -> None:
+def run_append(exports: Exports, journal: JournalTable, run: Run, history: StoredLookup | None = None) -> None:
     """Append every booking that the stored journal lacks, once, as its first delivery has it.
 
-    Repeating the run adds nothing, under the same name or another. Counter-accounts are looked up in
-    ``history``, by default the stored journal itself.
+    Repeating the run adds nothing, under the same name or another. Only the journal's buckets with the exports' books
+    are read. Counter-accounts are looked up in ``history``, by default the stored journal itself.
     """
-    postings = journal.postings(before=run.load)
-    history = postings if history is None else history
     with scratch_scope(run.spark):
         classified = classify(scan_exports(exports))
         with run.quarantining(**unusable_input(classified)):
-            unsynced = not_in_journal(bookings(classified), books_of(postings, classified.files))
-            missing = materialize(first_arrivals(unsynced))
+            books = Books(journal.postings(before=run.load, books=classified.files))
+            missing = materialize(first_arrivals(books.missing(bookings(classified))))
             if not missing.isEmpty():
-                lookup = payee_lookup(books_of(history, missing), missing)
-                journal.append(with_counter_account(missing, lookup), ARRIVAL_ORDER, run.load)
+                entries = materialize(with_counter_account(missing, (history or books).lookup(missing)))
+                journal.append(entries, ARRIVAL_ORDER, run.load)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from bookfeed.functions.accounts import FEE_ACCOUNT_PREFIX, ID_TAG, PLACEHOLDER_ACCOUNT
 from bookfeed.functions.render import amount_text, heading_line, meta_line, posting_line
 from bookfeed.functions.text import ColumnOrName, or_empty
-from bookfeed.operators.bookings import bookings, net_amount
-from bookfeed.operators.history import ACCOUNT_PAYEE, ROW_ID, books_of, not_in_journal, payee_lookup
+from bookfeed.operators.bookings import net_amount
+from bookfeed.operators.history import ACCOUNT_PAYEE, ROW_ID
 from bookfeed.operators.joins import attach
 from bookfeed.operators.running import row_number, with_running_in_any_order
-from bookfeed.sources.scan import Scan
 
-ARRIVAL_ORDER = ("received_at", "file_id", "row_no")
+FILE_ORDER = ("received_at", "file_id")
+ARRIVAL_ORDER = (*FILE_ORDER, "row_no")
 POSTING_COLUMNS = (
     "pos",
     "entry_date",
@@ -45,17 +45,9 @@ def first_arrivals(bookings: DataFrame, keys: Sequence[str] = ROW_ID) -> DataFra
 
 
 def with_counter_account(bookings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add the payee's usual ``counter_account`` or else the placeholder, and ``has_history`` to tell which."""
-    found = attach(bookings, lookup.select(*ACCOUNT_PAYEE, "counter_account"), ACCOUNT_PAYEE, "left")
-    account = F.coalesce("counter_account", F.lit(PLACEHOLDER_ACCOUNT))
-    return found.withColumns({"has_history": F.isnotnull("counter_account"), "counter_account": account})
-
-
-def new_entries(classified: Scan, journal: DataFrame) -> DataFrame:
-    """The bookings that the journal lacks, with their counter-account and ``entry_text``. Repeats all stay."""
-    journal = books_of(journal, classified.files)
-    missing = not_in_journal(bookings(classified), journal)
-    return with_counter_account(missing, payee_lookup(journal, classified.files)).withColumn("entry_text", entry_text())
+    """Add the payee's usual ``counter_account`` with its ``votes`` and their ``total``, or the placeholder with 0."""
+    found = attach(bookings, lookup, ACCOUNT_PAYEE, "left")
+    return found.fillna({"counter_account": PLACEHOLDER_ACCOUNT, "votes": 0, "total": 0})
 
 
 @cache
@@ -103,21 +95,21 @@ def entry_text() -> Column:
 
 
 def as_journal_postings(
-    entries: DataFrame, journal: DataFrame, order: Sequence[ColumnOrName], keep: Sequence[str] = ()
+    entries: DataFrame, last_ids: tuple[int, int], order: Sequence[ColumnOrName], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The entries as rows to append to ``journal``, with unused ids that rise in ``order`` within each book.
+    """The entries as postings, with ids above a journal's last posting and entry id that rise in ``order`` by book.
 
     The entries' ``keep`` columns are added to those of the postings table.
     """
-    last_posting, last_entry = journal.agg(F.max("posting_id"), F.max("xact_id")).first()
+    last_posting, last_entry = last_ids
     numbered = with_running_in_any_order(entries, [], ["book_id", *order], entry_no=row_number())
     posting_no = (F.col("entry_no") - 1) * MAX_POSTINGS + F.col("pos") + 1
     id_item = F.struct(F.lit(ID_TAG).alias("tag"), F.col("csvid").alias("val"))
     no_text = F.lit(None).cast("string")
     return explode_postings(numbered).select(
-        (posting_no + (last_posting or 0)).alias("posting_id"),
+        (posting_no + last_posting).alias("posting_id"),
         "book_id",
-        (F.col("entry_no") + (last_entry or 0)).alias("xact_id"),
+        (F.col("entry_no") + last_entry).alias("xact_id"),
         "entry_date",
         "aux_date",
         "cleared",

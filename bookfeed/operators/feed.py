@@ -18,7 +18,6 @@ from bookfeed.operators.bookings import BOOKED
 from bookfeed.operators.columns import with_fields_of
 from bookfeed.operators.entries import with_counter_account
 from bookfeed.operators.history import not_in_journal, payee_lookup, with_journal_count
-from bookfeed.operators.joins import attach
 
 CELLS = ("product", "started", "completed", "description", "amount", "fee", "currency", "txn_state", "balance")
 NUMBERS = ("amount", "fee", "balance")
@@ -56,7 +55,7 @@ def with_identity(feed: DataFrame) -> DataFrame:
     whole_files = feed.groupBy("file_id").agg(*flags).where(F.greatest(*(f"whole_{name}" for name in NUMBERS)))
     columns = _identity_columns()
     return (
-        attach(feed, whole_files, ["file_id"], "left")
+        feed.join(whole_files, "file_id", "left")
         .withColumn("payee", feed_payee())
         .withColumns({name: columns[name] for name in ("raw_cells", "typed_cells")})
         .select(*feed.columns, "payee", *(columns[name].alias(name) for name in ("raw_id", "typed_id")))
@@ -141,4 +140,5 @@ def unsynced_bookings(feed: DataFrame, journal: DataFrame) -> DataFrame:
 
 def pending_entries(feed: DataFrame, journal: DataFrame) -> DataFrame:
     """The entries that a sync of the feed would add, with their counter-account from journal history."""
-    return with_counter_account(unsynced_bookings(feed, journal), payee_lookup(journal, feed))
+    lookup = payee_lookup(journal, lambda acct: revolut.account_fault(acct).isNull())
+    return with_counter_account(unsynced_bookings(feed, journal), lookup)

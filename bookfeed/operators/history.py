@@ -1,31 +1,30 @@
 """What a sync needs to know of the journal: the ids it holds and where each payee is usually booked."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookfeed.functions.accounts import ID_TAG, ancestor, depths, is_on, is_own_account, meta_value
-from bookfeed.operators.joins import attach
+from bookfeed.functions.accounts import ID_TAG, is_own_account, lineage, meta_value
+from bookfeed.operators.joins import attach, attach_salted
 from bookfeed.operators.votes import most_frequent_account
 
 ENTRY = ("book_id", "xact_id")
 ACCOUNT = ("book_id", "acct")
-POSTED_ACCOUNT = ("book_id", "account")
 ACCOUNT_PAYEE = ("book_id", "acct", "payee")
 ROW_ID = ("book_id", "csvid")
 
-MAX_LISTED_BOOKS = 2000
+# Tells from an account's name alone whether anybody could ask about it.
+AccountTest = Callable[[Column], Column]
 
 
 def books_of(journal: DataFrame, rows: DataFrame) -> DataFrame:
-    """The journal, cut down to the books that ``rows`` mention if those are few, and otherwise whole.
+    """The journal, cut down to the books that ``rows`` mention.
 
-    A daily run or a micro-batch concerns few books. As a list of literals they reach the Parquet reader, so
-    the other books' postings are skipped instead of being shuffled only to match nothing.
+    If ``rows`` are stored, Spark knows their size. For a small run it then drops the other books' postings as it
+    reads them, instead of shuffling them only to match nothing.
     """
-    books = rows.select("book_id").distinct().take(MAX_LISTED_BOOKS + 1)
-    if len(books) > MAX_LISTED_BOOKS:
-        return journal
-    return journal.where(f"book_id IN ({', '.join(str(book_id) for (book_id,) in books) or 'NULL'})")
+    return journal.join(rows.select("book_id").distinct(), "book_id", "left_semi").select(*journal.columns)
 
 
 def with_csvid(journal: DataFrame) -> DataFrame:
@@ -64,39 +63,54 @@ def own_accounts(journal: DataFrame) -> DataFrame:
     return journal.where(is_own_account("account")).select("book_id", F.col("account").alias("acct")).distinct()
 
 
-def account_parents(journal: DataFrame) -> DataFrame:
-    """Each book's distinct ``account`` values, once for every ``acct`` they are on: themselves and all parents."""
-    levels = journal.select(*POSTED_ACCOUNT).distinct().withColumn("depth", F.explode(depths("account")))
-    return levels.select(*POSTED_ACCOUNT, ancestor("account", "depth").alias("acct"))
+def in_entry(value: Column | str) -> Column:
+    """The distinct non-null values among the postings of a row's entry."""
+    return F.collect_set(value).over(Window.partitionBy(*ENTRY))
 
 
-def related_postings(journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """For each ``(book_id, acct)`` of ``accounts``, the other postings of the entries it takes part in.
+def entry_partners(journal: DataFrame, may_be_asked: AccountTest | None = None) -> DataFrame:
+    """Each posting once for every ``acct`` that another posting of its entry is on while it isn't.
 
-    Sub-accounts count as the account itself. A posting is listed once per ``acct``, however many postings
-    of its entry are on it.
+    A posting is on its account and on all parents of that, which the row itself tells. So the journal is read once
+    and shuffled by entry alone, however many postings a book or an account has.
     """
-    wanted = attach(account_parents(journal), accounts.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
-    entries = attach(journal, wanted, POSTED_ACCOUNT).select(*ENTRY, "acct").distinct()
-    return attach(journal, entries, ENTRY).where(~is_on("account", "acct"))
+    accounts = lineage("account")
+    on = journal.withColumn("is_on", F.filter(accounts, lambda acct: may_be_asked(acct)) if may_be_asked else accounts)
+    others = on.withColumn("others", F.array_except(F.flatten(in_entry("is_on")), "is_on"))
+    return others.select(*journal.columns, F.explode("others").alias("acct"))
 
 
-def lookup_ballots(journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The related postings that vote in the payee lookup: those with a payee."""
-    return related_postings(journal, accounts).where(F.isnotnull("payee"))
+def related_postings(journal: DataFrame) -> DataFrame:
+    """For each asset and liability account that has postings, as ``acct``, the other postings of its entries.
 
+    Sub-accounts count as the account itself. Only a row whose ``acct`` is such a parent has to be checked against
+    the book's accounts, and only against the few that have both postings and sub-accounts.
+    """
+    partners = entry_partners(journal.withColumn("posted", in_entry("account")), is_own_account)
+    is_posted = F.array_contains("posted", F.col("acct"))
+    levels = own_accounts(journal).select("book_id", F.posexplode(F.reverse(lineage("acct"))).alias("height", "acct"))
+    both = (F.min("height") == 0) & (F.max("height") > 0)
+    posted_parents = levels.groupBy(*ACCOUNT).agg(both.alias("both")).where("both").drop("both")
+    through_parents = attach_salted(partners.where(~is_posted), posted_parents, ACCOUNT, "xact_id")
+    return partners.where(is_posted).unionByName(through_parents).drop("posted")
 
-def payee_lookup(journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The usual ``counter_account`` per book, ``acct`` and payee, with its ``votes`` and their ``total``."""
-    return most_frequent_account(lookup_ballots(journal, accounts), ACCOUNT_PAYEE)
 
+def lookup_ballots(journal: DataFrame, may_be_asked: AccountTest | None = None) -> DataFrame:
+    """The :func:`entry_partners` that vote in the payee lookup: those with a payee."""
+    return entry_partners(journal, may_be_asked).where(F.isnotnull("payee"))
 
-def payee_lookup_by_pattern(journal: DataFrame, pattern: str) -> DataFrame:
-    """The usual counter-account per book and payee for a whole family of accounts.
 
-    The family is every account in which the regular expression is found, ignoring the case of A to Z.
-    """
-    in_family = F.col("account").rlike(f"(?i){pattern}")
-    entries = journal.where(in_family).select(*ENTRY).distinct()
-    related = attach(journal.where(~in_family & F.isnotnull("payee")), entries, ENTRY, "left_semi")
-    return most_frequent_account(related, ["book_id", "payee"])
+def ballots_for(journal: DataFrame, rows: DataFrame) -> DataFrame:
+    """The :func:`lookup_ballots` of just the books, accounts and payees that ``rows`` have."""
+    asked = rows.select(*ACCOUNT_PAYEE).distinct()
+    return attach(lookup_ballots(books_of(journal, rows)), asked, ACCOUNT_PAYEE, "left_semi")
+
+
+def payee_lookup(journal: DataFrame, may_be_asked: AccountTest | None = None) -> DataFrame:
+    """The usual ``counter_account`` per book, ``acct`` and payee, with its ``votes`` and their ``total``."""
+    return most_frequent_account(lookup_ballots(journal, may_be_asked), ACCOUNT_PAYEE)
+
+
+def own_payee_lookup(journal: DataFrame) -> DataFrame:
+    """The :func:`payee_lookup` of the asset and liability accounts that have postings."""
+    return attach(payee_lookup(journal, is_own_account), own_accounts(journal), ACCOUNT)

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 64
+
 
 def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``details``, which has few rows per key, to ``rows``, where one key may hold a large share.
 
-    Null keys match each other, as they do in a ``groupBy``.
+    Null keys match each other, as they do in a ``groupBy``. Keys that are never null and never hot, such as an
+    entry's, are better served by a plain join, which keeps their partitioning.
 
     Nothing is broadcast by hint: Spark broadcasts a side that it finds small, and otherwise splits hot
     partitions of ``rows``. It can only split a join whose two sides come straight from a shuffle, and a
@@ -20,3 +23,10 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     aliases = {key: f"_attached_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(details.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def attach_salted(rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join that spreads each key's rows over :data:`SALTS` tasks, at the price of repeating ``details``."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookfeed.functions.accounts import PLACEHOLDER_ACCOUNT, is_chosen_expense
+from bookfeed.functions.accounts import PLACEHOLDER_ACCOUNT, is_chosen_expense, is_own_account
 from bookfeed.functions.text import fold_payee
 from bookfeed.operators.history import (
+    ACCOUNT,
     ACCOUNT_PAYEE,
     ENTRY,
+    entry_partners,
     lookup_ballots,
     own_accounts,
-    related_postings,
     synced_postings,
 )
 from bookfeed.operators.joins import attach
@@ -21,13 +22,13 @@ from bookfeed.storage import materialize
 def backtest(journal: DataFrame) -> DataFrame:
     """For each synced posting, what the lookup would have ``predicted`` from earlier entries, and the ``actual``."""
     synced = synced_postings(journal).where(F.isnotnull("payee")).withColumnRenamed("account", "acct")
-    turns = journal.groupBy(*ENTRY).agg(F.min("posting_id").alias("turn"))
-    per_entry = tally(related_postings(journal, synced), [*ENTRY, "acct", "payee"])
-    per_entry = materialize(attach(per_entry, turns, ENTRY))
+    partners = entry_partners(journal.withColumn("turn", F.min("posting_id").over(Window.partitionBy(*ENTRY))))
+    per_entry = tally(partners, [*ENTRY, "turn", "acct", "payee"])
+    per_entry = materialize(attach(per_entry, synced.select(*ACCOUNT).distinct(), ACCOUNT))
 
     actuals = per_entry.groupBy(*ENTRY, "acct", "turn").agg(F.min_by("account", "first_id").alias("actual"))
     asked = [*ENTRY, "acct", "payee"]
-    questions = attach(synced.select(*asked).distinct(), actuals, [*ENTRY, "acct"])
+    questions = synced.select(*asked).distinct().join(actuals, [*ENTRY, "acct"])
     answers = attach(synced, leaders_as_of(per_entry.where(F.isnotnull("payee")), questions, ACCOUNT_PAYEE), asked)
     predicted = F.coalesce("leader", F.lit(PLACEHOLDER_ACCOUNT))
     correct = predicted == F.col("actual")
@@ -36,28 +37,26 @@ def backtest(journal: DataFrame) -> DataFrame:
 
 def drifted_payees(journal: DataFrame, min_streak: int = 3) -> DataFrame:
     """Payees whose last ``min_streak`` or more postings went to another account than the lookup's answer."""
-    ballots = lookup_ballots(journal, own_accounts(journal)).select(*ACCOUNT_PAYEE, "account", "posting_id")
+    ballots = materialize(lookup_ballots(journal, is_own_account).select(*ACCOUNT_PAYEE, "account", "posting_id"))
     accounts = ballots.groupBy(*ACCOUNT_PAYEE, "account").agg(
         F.count("*").alias("votes"), F.min("posting_id").alias("first_id"), F.max("posting_id").alias("last_id")
     )
-    suspects = accounts.groupBy(*ACCOUNT_PAYEE).agg(
-        F.min(standing())["account"].alias("counter_account"), F.max_by("account", "last_id").alias("recent_account")
+    # A payee has one tally per account. The streak is whatever follows the last posting on the second latest of them.
+    latest_first = Window.partitionBy(*ACCOUNT_PAYEE).orderBy(F.desc("last_id"))
+    payees = accounts.select(
+        *ACCOUNT_PAYEE,
+        F.min(standing()).over(Window.partitionBy(*ACCOUNT_PAYEE))["account"].alias("counter_account"),
+        F.col("account").alias("recent_account"),
+        F.lead("last_id").over(latest_first).alias("last_other_id"),
+        F.row_number().over(latest_first).alias("age"),
     )
-    finding = [*ACCOUNT_PAYEE, "counter_account", "recent_account"]
-    # The streak is whatever follows the last posting on any other account, so nothing has to be sorted.
-    breaks = (
-        attach(accounts, suspects.where("counter_account <> recent_account"), ACCOUNT_PAYEE)
-        .where("account <> recent_account")
-        .groupBy(*finding)
-        .agg(F.max("last_id").alias("last_other_id"))
-    )
-    return (
-        attach(ballots, breaks, ACCOUNT_PAYEE)
+    streaks = (
+        attach(ballots, payees.where("age = 1 AND counter_account <> recent_account"), ACCOUNT_PAYEE)
         .where("posting_id > last_other_id")
-        .groupBy(*finding)
+        .groupBy(*ACCOUNT_PAYEE, "counter_account", "recent_account")
         .agg(F.count("*").alias("streak"), F.min("posting_id").alias("since_posting_id"))
-        .where(F.col("streak") >= min_streak)
     )
+    return attach(streaks.where(F.col("streak") >= min_streak), own_accounts(journal), ACCOUNT)
 
 
 def shared_suggestions(journal: DataFrame, min_books: int = 3) -> DataFrame:

@@ -1,13 +1,23 @@
 """Corrections to a journal. Each function lists the postings to change; applying the list twice changes nothing."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.functions.accounts import PLACEHOLDER_ACCOUNT, is_chosen_expense
+from bookfeed.functions.identity import digest
+from bookfeed.layouts import Catalog, Layout, Record
+from bookfeed.operators.bookings import bookings, classify
 from bookfeed.operators.feed import with_identity
-from bookfeed.operators.history import ROW_ID, synced_postings
+from bookfeed.operators.history import ROW_ID, synced_postings, with_journal_count
 from bookfeed.operators.joins import attach
 from bookfeed.operators.votes import most_frequent_account
+from bookfeed.sources.exports import Exports, as_written, scan_exports
+
+# Earlier runs hashed numbers as written, or took an empty cell for this text. The current id comes first.
+ID_KINDS = ("current", "raw", "nan")
+MISSING_CELL = "nan"
 
 
 def id_migrations(feed: DataFrame, journal: DataFrame) -> DataFrame:
@@ -25,6 +35,42 @@ def id_migrations(feed: DataFrame, journal: DataFrame) -> DataFrame:
     return changed.select("posting_id", "book_id", F.col("csvid").alias("old_id"), "new_id")
 
 
+def _hashed_cells(layout: Layout) -> list[Column] | None:
+    return layout.rule(Record(layout.headers)).hashed
+
+
+def _with_old_ids(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Apply each layout's own rule to the cells as earlier runs saw them."""
+    raw = catalog.case(lambda layout: F.array(*(as_written(layout, header) for header in layout.headers)))
+    nan = F.transform("plain_fields", lambda cell: F.when(cell != "", cell).otherwise(MISSING_CELL))
+    hashed = catalog.case(lambda layout: F.array(*_hashed_cells(layout)))
+    rows = rows.withColumnRenamed("fields", "plain_fields")
+    for name, fields in {"raw_id": raw, "nan_id": nan}.items():
+        rows = rows.withColumn("fields", fields).withColumn(name, hashed).withColumn(name, digest(F.col(name)))
+    return rows.drop("fields").withColumnRenamed("plain_fields", "fields")
+
+
+def export_id_migrations(exports: Exports, journal: DataFrame) -> DataFrame:
+    """Every ``old_id`` that an exported booking may have, with its ``kind``, ``new_id`` and number of ``postings``.
+
+    An id that is also some booking's current one is left alone, or that booking would be synced again.
+    """
+    hashing = Catalog(tuple(layout for layout in exports.catalog.exported_as() if _hashed_cells(layout)))
+    exports = replace(exports, files=exports.files.where(F.col("layout").isin(*hashing.names)), catalog=hashing)
+    booked = bookings(classify(scan_exports(exports).transform(_with_old_ids))).withColumnRenamed("csvid", "new_id")
+    ids = booked.select("*", F.posexplode(F.array("new_id", "raw_id", "nan_id")).alias("kind", "csvid"))
+    meanings = ids.groupBy(*ROW_ID).agg(
+        F.min("kind").alias("newest_kind"), F.min(F.struct("file_id", "row_no", "kind", "new_id")).alias("first")
+    )
+    return with_journal_count(meanings.where("newest_kind > 0"), journal).select(
+        "book_id",
+        F.col("csvid").alias("old_id"),
+        "first.new_id",
+        F.get(F.lit(list(ID_KINDS)), F.col("first.kind")).alias("kind"),
+        F.col("in_journal").alias("postings"),
+    )
+
+
 def recategorizations(journal: DataFrame) -> DataFrame:
     """Postings on the placeholder account whose payee is usually booked to a ``new_account`` in their book."""
     keys = ["book_id", "payee"]

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bookfeed.functions.text import ColumnOrName, as_column
-from bookfeed.operators.joins import attach
 from bookfeed.storage import materialize
 
 ROWS_PER_BLOCK = 2**16
@@ -82,26 +81,9 @@ def with_running(
 def with_running_in_any_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Running
 ) -> DataFrame:
-    """:func:`with_running` for an order that has no natural blocks. The rows are materialized and measured.
+    """:func:`with_running` for an order that has no natural blocks.
 
-    Groups of at most one block get a plain window. Larger ones are range-partitioned into blocks of even
-    size and materialized again, so that the sampled boundaries stay fixed.
+    The rows are range-partitioned into blocks of even size, and materialized so that the sampled boundaries stay fixed.
     """
-
-    def in_one_window(groups: DataFrame) -> DataFrame:
-        whole_group = Window.partitionBy(*keys).orderBy(*order)
-        return _with_values(groups, aggregates).withColumns(_over(whole_group, aggregates))
-
-    def in_blocks(groups: DataFrame) -> DataFrame:
-        ranged = materialize(groups.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
-        return with_running(ranged, keys, order, F.col(_BLOCK), **aggregates)
-
-    rows = materialize(rows)
-    large = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_BLOCK)
-    if large.isEmpty():
-        return in_one_window(rows)
-    if not keys:
-        return in_blocks(rows)
-    large = materialize(large)
-    small_groups, large_groups = (attach(rows, large, keys, how) for how in ("left_anti", "left_semi"))
-    return in_one_window(small_groups).unionByName(in_blocks(large_groups))
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
+    return with_running(ranged, keys, order, F.col(_BLOCK), **aggregates)

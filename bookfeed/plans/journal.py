@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from bookfeed.jobs.journal import (
     run_duplicate_removal,
+    run_export_id_migration,
     run_id_migration,
     run_recategorization,
     run_render,
+    run_reprint,
     run_text_load,
 )
 from bookfeed.operators import journal_audit
 from bookfeed.operators.history import with_csvid
 from bookfeed.operators.rendering import round_trip_losses
 from bookfeed.sinks.run import Run
+from bookfeed.sources.exports import Exports
+from bookfeed.sources.journal_text import read_tags
 from bookfeed.sources.tables import read_feed, read_journal, read_table
 
 
@@ -24,6 +28,16 @@ def journal_text_load(spark: SparkSession, folder: str, out: str | None = None)
     return postings.select("file_id", "line_no", "pos", *heading, "account", "commodity", "amount", "asserted", "csvid")
 
 
+def journal_text_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tag of the plain-text journals with its entry and posting, also where dates or amounts are unreadable."""
+    return read_tags(read_table(spark, folder, "journal_files"))
+
+
+def reprint_text_journals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Reprint hand-kept journals as one uniform text per book, with omitted amounts filled in and all tags kept."""
+    return run_reprint(read_table(spark, folder, "journal_files"), Run.start(spark, out))
+
+
 def render_journal(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the postings table out as one plain-text journal per book, and return each entry's text."""
     return run_render(read_journal(spark, folder), Run.start(spark, out)).select("book_id", "xact_id", "entry_text")
@@ -73,3 +87,8 @@ def recategorize_misc(spark: SparkSession, folder: str, out: str | None = None)
 def csvid_migration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the journal with its csvids in the form that a sync looks for, and list the changed postings."""
     return run_id_migration(read_feed(spark, folder), read_journal(spark, folder), Run.start(spark, out))
+
+
+def export_csvid_migration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the journal with ids that were hashed from raw numbers or "nan" cells made current, and map those ids."""
+    return run_export_id_migration(Exports.read(spark, folder), read_journal(spark, folder), Run.start(spark, out))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookfeed.functions.accounts import ID_TAG
 from bookfeed.operators import history, lookup_quality, spellings
 from bookfeed.operators.feed import booked_rows, pending_entries
+from bookfeed.operators.pattern_lookup import lookup_by_pattern
 from bookfeed.operators.votes import most_frequent_account
 from bookfeed.sinks.run import Run
 from bookfeed.sources.related_report import report_postings, unsound_lines
@@ -18,20 +19,18 @@ def synced_ids(spark: SparkSession, folder: str, tag: str = ID_TAG) -> DataFrame
 
 def related_postings(spark: SparkSession, folder: str) -> DataFrame:
     """For every asset and liability account, the other postings of its entries."""
-    journal = read_journal(spark, folder)
-    related = history.related_postings(journal, history.own_accounts(journal))
+    related = history.related_postings(read_journal(spark, folder))
     return related.select("acct", "posting_id", "book_id", "payee", "account", "amount")
 
 
 def payee_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """For every asset and liability account, where each payee is usually booked."""
-    journal = read_journal(spark, folder)
-    return history.payee_lookup(journal, history.own_accounts(journal))
+    return history.own_payee_lookup(read_journal(spark, folder))
 
 
 def payee_lookup_by_pattern(spark: SparkSession, folder: str, pattern: str = "checking|savings") -> DataFrame:
     """Where each payee is usually booked, over all accounts that a case-insensitive pattern finds."""
-    return history.payee_lookup_by_pattern(read_journal(spark, folder), pattern)
+    return lookup_by_pattern(read_journal(spark, folder), pattern)
 
 
 def related_report_lookup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

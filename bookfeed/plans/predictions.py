@@ -25,7 +25,7 @@ def learn_counter_account(
 def learn_unseen_payee_account(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Expense accounts proposed for new spending whose payee has no history on its account."""
     journal = read_journal(spark, folder)
-    unseen = pending_entries(read_feed(spark, folder), journal).where("amount < 0 AND NOT has_history")
+    unseen = pending_entries(read_feed(spark, folder), journal).where("amount < 0 AND total = 0")
     return run_payee_model(journal, unseen.select("row_id", "payee"), Run.start(spark, out))
 
 

@@ -33,16 +33,15 @@ def _replay_postings(spark: SparkSession, folder: str, start: Starter, out: str
 
 def stream_monthly_chunks(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The monthly folder after exports came in by ``file_id``, which isn't the order of their receipt."""
-    exports = Exports.read(spark, folder)
-    start = partial(files.start_parse, contents=exports)
-    out = replay_table(exports.files, "export_files", F.col("file_id"), start, out, drops)
+    start = partial(files.start_parse, contents=partial(Exports.read, folder=folder))
+    out = replay_table(read_table(spark, folder, "export_files"), "export_files", F.col("file_id"), start, out, drops)
     return MonthlyFolder(spark, out).manifest().select(*MONTH, "file_id", "records")
 
 
 def stream_sync_exports(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The postings that a continuous sync appended to the journal, each with its entry's csvid."""
     opening = read_journal(spark, folder)
-    start = partial(files.start_sync, contents=Exports.read(spark, folder), journal=opening)
+    start = partial(files.start_sync, contents=partial(Exports.read, folder=folder), journal=opening)
     out = _replay_as_received(spark, folder, "export_files", start, out, drops)
     appended = JournalTable.open(out, opening).appended()
     # A synced entry has at most three postings.

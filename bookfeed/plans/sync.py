@@ -3,19 +3,25 @@
 The per-bank queries run the sync job for one layout and return the postings of the entries it wrote.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookfeed.functions.numbers import money_sum
+from bookfeed.jobs.convert import run_convert
+from bookfeed.jobs.journal import run_render
 from bookfeed.jobs.statements import run_normalize
 from bookfeed.jobs.sync import run_append, run_sync
+from bookfeed.jobs.text_sync import run_text_sync
 from bookfeed.operators.bookings import classify, unusable_input
+from bookfeed.operators.consulting import OWN_ACCOUNT
 from bookfeed.operators.entries import POSTING_COLUMNS, explode_postings
 from bookfeed.operators.export_audit import run_report
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.run import Run
 from bookfeed.sources.exports import Exports, scan_exports
-from bookfeed.sources.tables import read_journal
+from bookfeed.sources.tables import read_journal, read_table
 
 
 def _sync(spark: SparkSession, folder: str, out: str | None, layout: str) -> DataFrame:
@@ -86,6 +92,31 @@ def sync_append_journal(spark: SparkSession, folder: str, out: str | None = None
     )
 
 
+def sync_text_journal(spark: SparkSession, folder: str, out: str | None = None, runs: int = 2) -> DataFrame:
+    """Render the journals as text, append what exports and CSV files add to that text, and list the new entries.
+
+    The loop is run ``runs`` times. Every run after the first reads the grown text and adds nothing.
+    """
+    rendering = Run.start(spark, out, load="opening")
+    run_render(read_journal(spark, folder), rendering)
+    exports, csv_files = Exports.read(spark, folder), read_table(spark, folder, "csv_files")
+    for _ in range(runs):
+        run_text_sync(exports, csv_files, f"{rendering.out}/journal_text", Run.start(spark, rendering.out))
+    return rendering.table("appended").read().select("source", "file_id", "row_no", "book_id", "csvid", "entry_text")
+
+
+def sync_with_account_pattern(
+    spark: SparkSession, folder: str, out: str | None = None, pattern: str = OWN_ACCOUNT
+) -> DataFrame:
+    """Sync and convert with payee history from all accounts that match a pattern, by default the file's own name."""
+    run, journal = Run.start(spark, out), read_journal(spark, folder)
+    syncing, converting = (replace(run, load=f"{run.load}-{source}") for source in ("export", "csv"))
+    synced = run_sync(Exports.read(spark, folder), journal, syncing, pattern=pattern)
+    converted = run_convert(read_table(spark, folder, "csv_files"), journal, converting, pattern=pattern)
+    columns = ["file_id", "row_no", "csvid", "counter_account", "votes", "total", "entry_text"]
+    return synced.select(F.lit("export").alias("source"), *columns).union(converted.select(F.lit("csv"), *columns))
+
+
 def normalize_statements(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The bookings of all banks in one typed table, whether synced or not."""
     return run_normalize(Exports.read(spark, folder), Run.start(spark, out)).drop("month")

@@ -1,34 +1,61 @@
-"""Plain-text journals."""
+"""Plain-text journals.
+
+A long journal is cut into numbered files that different tasks write. Read in the order of their names they give the
+whole, with an empty line after each entry.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.functions.text import ColumnOrName
 from bookfeed.operators.history import ACCOUNT
-from bookfeed.operators.running import row_number, with_running_in_any_order
+from bookfeed.operators.running import id_block, row_number, with_running
 from bookfeed.sinks.run import Run
 from bookfeed.sinks.text_files import account_folder, book_folder, write_text_files
 
 ENTRIES_PER_FILE = 50_000
 
 
+def in_file_order(
+    entries: DataFrame, files: Sequence[str], within: Sequence[ColumnOrName], keys: Sequence[str] = ACCOUNT
+) -> DataFrame:
+    """Add ``seq``, each entry's place from 1 in the journal of its ``keys``.
+
+    The ``files`` columns identify and order the source files, and ``within`` orders a file's entries. Each source
+    file is numbered apart, so a journal is never sorted in one task.
+    """
+    return with_running(entries, keys, within, F.struct(*files), seq=row_number())
+
+
+def file_number(entries_per_file: int = ENTRIES_PER_FILE) -> Column:
+    """Which of its journal's new files an entry belongs in by its ``seq``, from 0."""
+    return F.floor((F.col("seq") - 1) / entries_per_file)
+
+
+def write_entries(entries: DataFrame, folder: str, path: Column, place: str, text: ColumnOrName) -> None:
+    """Write each entry's ``text`` to its ``path`` in the order of ``place``. The text is made after the shuffle."""
+    write_text_files(entries.withColumn("path", path), folder, [place], F.concat(text, F.lit("\n")))
+
+
 def write_journal_text(
-    entries: DataFrame,
+    numbered: DataFrame,
     run: Run,
-    order: Sequence[ColumnOrName],
+    text: ColumnOrName = "entry_text",
     per_account: bool = True,
     entries_per_file: int = ENTRIES_PER_FILE,
-) -> DataFrame:
-    """Write each ``entry_text`` and an empty line below ``journal_text``, in a folder per account or book.
+) -> None:
+    """Write entries that have a ``seq`` below ``journal_text``, in a folder per account or book."""
+    folder = account_folder() if per_account else book_folder()
+    path = F.format_string(f"%s/{run.load}-%07d.journal", folder, file_number(entries_per_file))
+    write_entries(numbered, f"{run.out}/journal_text", path, "seq", text)
 
-    A long journal is cut into numbered files that different tasks write; read in the order of their names
-    they give the whole. Returns the entries with ``seq``, their place in their folder's journal from 1.
-    """
-    keys, folder = (ACCOUNT, account_folder()) if per_account else (["book_id"], book_folder())
-    numbered = with_running_in_any_order(entries, keys, order, seq=row_number())
-    path = F.format_string(f"%s/{run.load}-%07d.journal", folder, F.floor((F.col("seq") - 1) / entries_per_file))
-    pieces = numbered.select(path.alias("path"), "seq", F.concat("entry_text", F.lit("\n")).alias("text"))
-    write_text_files(pieces, f"{run.out}/journal_text", ["seq"])
-    return numbered
+
+def write_books(entries: DataFrame, run: Run) -> None:
+    """Write rendered entries below ``journal_text``, in a folder per book and a file per block of posting ids."""
+    block = id_block("first_posting_id")
+    # A negative block is written as its complement, so that names sort as the ids do.
+    number = F.when(block < 0, F.format_string("-%015d", block + 10**15)).otherwise(F.format_string("%015d", block))
+    path = F.format_string(f"%s/{run.load}-%s.journal", book_folder(), number)
+    write_entries(entries, f"{run.out}/journal_text", path, "first_posting_id", "entry_text")

@@ -27,9 +27,6 @@ SCHEMAS = {
     "related_lines": "line_id bigint, book_id bigint, acct string, line_text string",
 }
 
-# Tables of unparsed text, where the work per stored byte is high.
-_TEXT_TABLES = {"export_files", "csv_files", "statement_rows", "journal_files"}
-
 
 def table_schema(name: str) -> StructType:
     """The parsed schema of an input table."""
@@ -37,16 +34,8 @@ def table_schema(name: str) -> StructType:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table.
-
-    A text table that is stored in fewer files than there are cores is dealt out to all of them before it
-    is parsed. A large table has more files than that and is never shuffled for this purpose.
-    """
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in _TEXT_TABLES and len(table.inputFiles()) < cores:
-        return table.repartition(cores)
-    return table
+    """Read one input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_journal(spark: SparkSession, folder: str) -> DataFrame:

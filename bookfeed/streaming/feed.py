@@ -21,7 +21,7 @@ _POCKET_MONTH = (*POCKET, "month_start")
 
 def movements_table(spark: SparkSession, out: str) -> StoredTable:
     """Every movement seen so far, once."""
-    return StoredTable(spark, f"{out}/movements")
+    return StoredTable(spark, f"{out}/movements", by_book=True)
 
 
 def balances_table(spark: SparkSession, out: str) -> KeyedTable:
@@ -31,7 +31,7 @@ def balances_table(spark: SparkSession, out: str) -> KeyedTable:
 
 def totals_table(spark: SparkSession, out: str) -> KeyedTable:
     """The totals of every account, currency and month."""
-    return KeyedTable(spark, f"{out}/totals", _POCKET_MONTH)
+    return KeyedTable(spark, f"{out}/totals", _POCKET_MONTH, by_book=True)
 
 
 def settlements_table(spark: SparkSession, out: str) -> KeyedTable:
@@ -39,21 +39,30 @@ def settlements_table(spark: SparkSession, out: str) -> KeyedTable:
     return KeyedTable(spark, f"{out}/settlements", ["row_id"])
 
 
+def _near_batch(batch: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
+    """A filter on ``time`` that spans the batch. Its bounds are literals, so Parquet skips the other files."""
+    first, last = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return F.col(time).between(F.lit(first).cast("timestamp_ntz") - margin, F.lit(last).cast("timestamp_ntz") + margin)
+
+
+def _append_new_movements(rows: DataFrame, run: Run) -> DataFrame:
+    """Store and return the movements of these rows that no earlier batch has stored."""
+    arrived, table = rows.select(*MOVEMENT), movements_table(run.spark, run.out)
+    known = table.read(arrived.schema, before=run.load, books=arrived).where(_near_batch(arrived, "completed_at"))
+    return table.append(attach(arrived.distinct(), known, MOVEMENT, "left_anti"), run.load)
+
+
 def start_dedupe(feed: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
     """Append each movement to :func:`movements_table` when it is first seen, however late its copies come.
 
-    This is a streaming aggregation because ``dropDuplicates`` has no map-side step and would send all copies
-    of a movement to one task. A movement is new if the first batch that held it is also the last.
+    The table itself tells what is new. ``dropDuplicates`` would hold the same rows again as stream state, and having
+    no map-side step it would send all copies of a movement to one task.
     """
-    stamped = booked_rows(feed).select(*MOVEMENT, F.current_timestamp().alias("batch_time"))
-    seen = stamped.groupBy(*MOVEMENT).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
-    def append_new(changed: DataFrame, run: Run) -> None:
-        # Spark commits state as the batch is consumed, so that must happen even if its load is there already.
-        new = materialize(changed.where("is_new").drop("is_new"))
-        movements_table(run.spark, out).append(new, run.load)
+    def append_new(batch: DataFrame, run: Run) -> None:
+        _append_new_movements(materialize(batch), run)
 
-    return start_runs(seen, out, append_new, interval, output_mode="update")
+    return start_runs(booked_rows(feed).select(*MOVEMENT), out, append_new, interval)
 
 
 def start_latest_balances(feed: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
@@ -63,17 +72,12 @@ def start_latest_balances(feed: DataFrame, out: str, interval: str | None = None
     balances = balances.select(*POCKET, "latest.row_id", "latest.as_of", "latest.balance", "first_seen")
 
     def upsert(changed: DataFrame, run: Run) -> None:
+        # Spark commits state as the batch is consumed, so that must happen even if its load is there already.
         balances_table(run.spark, out).upsert(materialize(changed), run.load)
 
     return start_runs(balances, out, upsert, interval, output_mode="update")
 
 
-def _near_batch(batch: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
-    """A filter on ``time`` that spans the batch. Its bounds are literals, so Parquet skips the other files."""
-    first, last = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    return F.col(time).between(F.lit(first).cast("timestamp_ntz") - margin, F.lit(last).cast("timestamp_ntz") + margin)
-
-
 def _add_up(totals: DataFrame) -> DataFrame:
     sums = (money_sum(name).alias(name) for name in ("inflow", "outflow", "fees"))
     return totals.groupBy(*_POCKET_MONTH).agg(F.sum("movements").alias("movements"), *sums)
@@ -92,11 +96,7 @@ def start_monthly_totals(
         is_late = F.col("received_at") > F.col("completed_at") + max_delay
         rows = materialize(batch)
         run.store("late_rows", rows.where(is_late))
-
-        on_time, table = rows.where(~is_late).select(*MOVEMENT), movements_table(run.spark, out)
-        known = table.read(on_time.schema, before=run.load).where(_near_batch(on_time, "completed_at"))
-        new = table.append(attach(on_time.distinct(), known, MOVEMENT, "left_anti"), run.load)
-
+        new = _append_new_movements(rows.where(~is_late), run)
         added = _add_up(
             new.select(
                 *POCKET,

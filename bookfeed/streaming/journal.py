@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bookfeed.functions.accounts import is_on, is_own_account
+from bookfeed.functions.accounts import is_own_account, lineage
 from bookfeed.functions.numbers import MONEY_TOTAL, money_sum
-from bookfeed.operators.history import ACCOUNT, ACCOUNT_PAYEE, ENTRY, POSTED_ACCOUNT, account_parents, own_accounts
+from bookfeed.operators.history import ACCOUNT, ACCOUNT_PAYEE, ENTRY, in_entry, own_accounts
 from bookfeed.operators.joins import attach
 from bookfeed.operators.journal_audit import HOLDING, assertion_drifts
 from bookfeed.operators.votes import elect, merge_tallies, tally
@@ -33,7 +33,7 @@ def lookup_table(spark: SparkSession, out: str) -> KeyedTable:
 def _raise_alerts(postings: DataFrame, run: Run) -> None:
     no_drift = F.lit(0).cast(MONEY_TOTAL).alias("opening_drift")
     moved = postings.groupBy(*HOLDING).agg(money_sum("amount").alias("opening_balance"), no_drift)
-    holdings = run.keyed_table("holdings", HOLDING)
+    holdings = run.keyed_table("holdings", HOLDING, by_book=True)
     opening = materialize(holdings.current(moved.schema, before=run.load, matching=postings.select(*HOLDING)))
 
     alert = F.when(F.col("previous_drift") == 0, "broken").when(F.col("drift") == 0, "repaired").otherwise("shifted")
@@ -60,30 +60,36 @@ def _new_votes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     A posting votes for an ``acct`` once both have been seen in its entry, so a vote is new if either is.
     Votes are counted for all parents of own accounts, since a parent may get its first posting much later.
     """
-    begun = attach(earlier, arrived.select(*ENTRY).distinct(), ENTRY, "left_semi")
-    postings = arrived.withColumn("is_new", F.lit(True)).union(materialize(begun).withColumn("is_new", F.lit(False)))
-    touched = attach(postings, account_parents(postings).where(is_own_account("acct")), POSTED_ACCOUNT)
-    touched = touched.groupBy(*ENTRY, "acct").agg(F.bool_and("is_new").alias("is_new_acct"))
-    ballots = attach(postings.where(F.isnotnull("payee")), touched, ENTRY).where(~is_on("account", "acct"))
-    return tally(ballots.where("is_new OR is_new_acct"), ACCOUNT_PAYEE)
+    begun = earlier.join(arrived.select(*ENTRY), list(ENTRY), "left_semi")
+    postings = arrived.withColumn("is_new", F.lit(True)).unionByName(begun.withColumn("is_new", F.lit(False)))
+    postings = postings.withColumn("is_on", F.filter(lineage("account"), lambda acct: is_own_account(acct)))
+    touched = postings.withColumns(
+        {"touched": F.flatten(in_entry("is_on")), "before": F.flatten(in_entry(F.expr("if(is_new, NULL, is_on)")))}
+    )
+    ballots = touched.where(F.isnotnull("payee")).withColumn("acct", F.explode(F.array_except("touched", "is_on")))
+    return tally(ballots.where("is_new OR NOT array_contains(before, acct)"), ACCOUNT_PAYEE)
 
 
 def _update_lookup(batch: DataFrame, run: Run) -> None:
+    """Tallies are kept merged, so a batch reads only those of its own payees and of the accounts that it opens."""
     arrived = run.store("postings", batch)
     first_entry, last_entry = arrived.agg(F.min("xact_id"), F.max("xact_id")).first()
     earlier = run.earlier("postings", arrived).where(F.col("xact_id").between(first_entry, last_entry))
-    votes = run.store("votes", _new_votes(arrived, earlier))
+    votes = materialize(_new_votes(arrived, earlier))
+
+    tallies = run.keyed_table("tallies", [*ACCOUNT_PAYEE, "account"], by_book=True)
+    so_far = tallies.current(votes.schema, before=run.load, matching=votes.select(*ACCOUNT_PAYEE))
+    merged = materialize(merge_tallies(votes.unionByName(so_far), ACCOUNT_PAYEE))
+    tallies.upsert(merged, run.load)
 
-    seen = own_accounts(arrived)
-    known_accounts = run.earlier("accounts", seen)
-    new_accounts = run.store("accounts", attach(seen, known_accounts, ACCOUNT, "left_anti"))
+    seen, accounts = own_accounts(arrived), run.table("accounts", by_book=True)
+    known_accounts = accounts.read(seen.schema, before=run.load, books=arrived)
+    new_accounts = accounts.append(attach(seen, known_accounts, ACCOUNT, "left_anti"), run.load)
 
     # Rows change for payees that got votes on a known account, and appear for all payees of a new one.
-    all_votes = votes.unionByName(run.earlier("votes", votes))
-    voted = attach(votes, known_accounts, ACCOUNT, "left_semi").select(*ACCOUNT_PAYEE).distinct()
-    affected = attach(all_votes, voted, ACCOUNT_PAYEE, "left_semi")
-    affected = affected.union(attach(all_votes, new_accounts, ACCOUNT, "left_semi"))
-    lookup_table(run.spark, run.out).upsert(elect(merge_tallies(affected, ACCOUNT_PAYEE), ACCOUNT_PAYEE), run.load)
+    affected = attach(merged, known_accounts, ACCOUNT, "left_semi")
+    affected = affected.unionByName(tallies.current(votes.schema, matching=new_accounts))
+    lookup_table(run.spark, run.out).upsert(elect(affected, ACCOUNT_PAYEE), run.load)
 
 
 def start_payee_lookup(postings: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
