@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from bookfeed import storage
 from bookfeed.sinks import tables
 from bookfeed.sources.tables import SCHEMAS, table_schema
 
@@ -73,6 +74,19 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def watched_writes():
+    """List the DataFrames that are materialized while the block runs."""
+    written, write = [], storage.write_parquet
+
+    def note(rows, *where):
+        written.append(rows)
+        write(rows, *where)
+
+    with patch.object(storage, "write_parquet", note):
+        yield written
+
+
 @contextmanager
 def failing_write(table):
     """Make loads of a table stop after their data is written but before they are committed."""

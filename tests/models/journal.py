@@ -34,13 +34,18 @@ class Journal:
     def has(self, book_id, csvid):
         return self.id_counts[book_id, csvid] > 0
 
-    def counter_account(self, book_id, acct, payee):
+    def election(self, book_id, payee, matches):
+        """The winning account, its votes and all votes, among the entries with an account that ``matches``."""
         taken = [
             account
             for account, entry in self._by_payee[book_id, payee]
-            if not is_on(account, acct) and any(is_on(posting["account"], acct) for posting in entry)
+            if not matches(account) and any(matches(posting["account"]) for posting in entry)
         ]
-        return max(dict.fromkeys(taken), key=taken.count, default="Expenses:Misc")
+        winner = max(dict.fromkeys(taken), key=taken.count, default="Expenses:Misc")
+        return winner, taken.count(winner), len(taken)
+
+    def counter_account(self, book_id, acct, payee):
+        return self.election(book_id, payee, lambda account: is_on(account, acct))[0]
 
     def rendered(self):
         for book_id, entries in self.entries.items():
@@ -48,7 +53,7 @@ class Journal:
                 postings = [
                     (
                         *(posting[name] for name in ("account", "amount", "commodity", "asserted")),
-                        [(item["tag"] or "", item["val"]) for item in posting["meta"] or [] if item["val"] is not None],
+                        [(item["tag"] or "", item["val"] or "") for item in posting["meta"] or [] if item],
                     )
                     for posting in entry
                 ]
@@ -61,11 +66,11 @@ def _text_entries(body):
     for line_no, line in enumerate([*lines_of((body or "").removeprefix("\N{BYTE ORDER MARK}")), ""], start=1):
         if line[:1] in (" ", "\t") and line.strip():
             if entry:
-                entry[2].append(line.strip())
+                entry[2].append(line)
             continue
         if entry:
             yield entry
-        entry = (line_no, line.strip(), []) if re.match("[0-9]", line) else None
+        entry = (line_no, line, []) if re.match("[0-9]", line) else None
 
 
 def _amount(text):
@@ -76,11 +81,11 @@ def _amount(text):
 
 
 def _read_entry(heading, lines):
-    dates, _, rest = heading.partition(" ")
+    dates, _, rest = heading.strip().partition(" ")
     days = [when(text, "%Y/%m/%d") for text in dates.split("=", 1)]
     mark, payee = re.fullmatch(r"(?s) *(?:([*!])(?: +|$))?(?:\([^)]*\)(?: +|$))?(.*)", rest).groups()
     postings = []
-    for line in lines:
+    for line in map(str.strip, lines):
         if not line.startswith(";"):
             posting, _, asserted = line.partition(" = ")
             account, *amount = re.split(r"\t|  ", posting.strip(), maxsplit=1)
@@ -108,3 +113,55 @@ def text_postings(files):
             except ValueError:
                 continue
             yield from ((file["file_id"], line_no, *posting) for posting in postings)
+
+
+def _tags(lines):
+    """Each tag's distance from the heading, posting, name and value."""
+    pos = None
+    for distance, line in enumerate(map(str.strip, lines), start=1):
+        tag, colon, value = line[1:].strip().partition(":")
+        if not line.startswith(";"):
+            pos = 0 if pos is None else pos + 1
+        elif colon and tag.split() == [tag]:
+            yield distance, pos, tag, value.strip()
+
+
+def text_tags(files):
+    for file in files:
+        for line_no, _, lines in _text_entries(file["body"]):
+            for distance, pos, tag, value in _tags(lines):
+                yield file["file_id"], line_no + distance, file["book_id"], line_no, pos, tag, value or None
+
+
+def reprinted(files):
+    for file in files:
+        for line_no, heading, lines in _text_entries(file["body"]):
+            place, meta = (file["file_id"], line_no, file["book_id"]), defaultdict(list)
+            for _, pos, *item in _tags(lines):
+                meta[pos].append(item)
+            try:
+                rows = _read_entry(heading, lines)
+            except ValueError:
+                yield *place, False, "".join(line + "\n" for line in [heading, *lines])
+                continue
+            postings = [(row[5], +row[7], row[6], None if row[8] is None else +row[8], meta[row[0]]) for row in rows]
+            yield *place, True, entry_text(*rows[0][1:5], postings, meta[None], min_gap=2)
+
+
+def read_back(journal):
+    """What a journal's rendered text gives when it is read again: a journal, and each book's ids."""
+    texts = defaultdict(list)
+    for book_id, _, text in journal.rendered():
+        texts[book_id].append(text + "\n")
+    files = [{"file_id": book_id, "body": "".join(entries)} for book_id, entries in texts.items()]
+    postings = [
+        {"posting_id": number, "book_id": row[0], "xact_id": row[1], "payee": row[6], "account": row[7], "meta": None}
+        for number, row in enumerate(text_postings(files))
+    ]
+    ids = {
+        (file["file_id"], value)
+        for file in files
+        for *_, tag, value in _tags(line for line in lines_of(file["body"]) if line[:1] in (" ", "\t"))
+        if tag == "csvid"
+    }
+    return Journal(postings), ids

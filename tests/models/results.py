@@ -1,13 +1,14 @@
 """The rows that each query without SQL must return, one method per query."""
 
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from functools import cached_property, partialmethod
 from itertools import combinations
 
-from tests.models.bookings import booked, first_of_each_id, classified, new_entries
+from tests.models.bookings import RULES, booked, classified, first_of_each_id, new_entries
 from tests.models.exports import COOP_HEADERS, HEADERS, NEWEST_FIRST, File, Record, open_csv_files, open_exports
-from tests.models.journal import Journal, csvid_of, text_postings
+from tests.models.journal import Journal, csvid_of, read_back, reprinted, text_postings, text_tags
 from tests.models.text import csv_table, eu, fold, respelled, us
 
 FEED_CELLS = "product started completed description amount fee currency txn_state balance".split()
@@ -45,6 +46,12 @@ def one_edit_apart(one, other):
     return long[at + 1 :] == short[at + (len(short) == len(long)) :]
 
 
+def sync_order(entry):
+    file, time = entry.file, entry.record.event_time
+    place = -entry.record.row_no if file.layout in NEWEST_FIRST else entry.record.row_no
+    return file.received_at, file.file_id, time is None, time, place
+
+
 class Expected:
     """``tables`` maps each table's name to its rows as dicts."""
 
@@ -146,13 +153,8 @@ class Expected:
     sync_enparacc = partialmethod(_synced_postings, "enparacc")
 
     def sync_all_exports(self):
-        def order(entry):
-            file, time = entry.file, entry.record.event_time
-            place = -entry.record.row_no if file.layout in NEWEST_FIRST else entry.record.row_no
-            return file.received_at, file.file_id, time is None, time, place
-
         for account, entries in grouped(self.synced, lambda entry: (entry.file.book_id, entry.file.acct)).items():
-            for seq, entry in enumerate(sorted(entries, key=order), start=1):
+            for seq, entry in enumerate(sorted(entries, key=sync_order), start=1):
                 yield entry.file.file_id, entry.record.row_no, *account, seq, entry.csvid, entry.text()
 
     def stream_sync_exports(self):
@@ -169,6 +171,40 @@ class Expected:
         for holding, rows in grouped(old + new, lambda row: row[:3]).items():
             yield *holding, len(rows), sum(row[3] for row in rows), sum(row[4] for row in rows)
 
+    def sync_text_journal(self):
+        journal, known = read_back(self.journal)
+        sources = {"export": booked(self.exports), "csv": booked(self.csv_files)}
+        found = [((one.file.received_at, name, one.file.file_id), one) for name in sources for one in sources[name]]
+        by_id = grouped(found, lambda pair: (pair[1].file.book_id, pair[1].csvid.partition("\n")[0].strip()))
+        for holders in (by_id[key] for key in by_id.keys() - known):
+            first = min(arrival for arrival, _ in holders)
+            for one in new_entries([one for arrival, one in holders if arrival == first], journal):
+                yield *first[1:], one.record.row_no, one.file.book_id, one.csvid, one.text()
+
+    def sync_with_account_pattern(self):
+        for source, files in (("export", self.exports), ("csv", self.csv_files)):
+            for one in new_entries(booked(files), self.journal):
+                contains_acct = re.compile(re.escape(one.file.acct), re.ASCII | re.IGNORECASE).search
+                election = self.journal.election(one.file.book_id, one.payee, contains_acct)
+                one.counter_account = election[0]
+                yield source, one.file.file_id, one.record.row_no, one.csvid, *election, one.text()
+
+    def export_csvid_migration(self):
+        meanings = dict.fromkeys((one.file.book_id, one.csvid) for one in self.statements)
+        for one in sorted(self.statements, key=lambda one: (one.file.file_id, one.record.row_no)):
+            if one.file.layout in ("revolut", "vwbank", "amazonvisa", "enpara", "enparacc"):
+                nan = {name: cell or "nan" for name, cell in (one.record.cells | one.record.typed).items()}
+                for kind, cells in (("raw", one.record.cells), ("nan", nan)):
+                    old = RULES[one.file.layout](one.record, *map(cells.get, HEADERS[one.file.layout].split("|")))
+                    meanings.setdefault((one.file.book_id, old.csvid), (one.csvid, kind))
+        return [(*key, *meaning, self.journal.id_counts[key]) for key, meaning in meanings.items() if meaning]
+
+    def journal_text_tags(self):
+        return text_tags(self.tables["journal_files"])
+
+    def reprint_text_journals(self):
+        return reprinted(self.tables["journal_files"])
+
     def normalize_statements(self):
         for one in self.statements:
             origin = one.file.file_id, one.record.row_no, one.file.book_id, one.file.acct, one.file.layout

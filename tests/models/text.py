@@ -59,7 +59,7 @@ def fold(payee):
     return " ".join(payee.translate(table).split())
 
 
-def entry_text(entry_date, aux_date, cleared, payee, postings):
+def entry_text(entry_date, aux_date, cleared, payee, postings, own_meta=(), min_gap=0):
     """``postings`` are tuples of account, amount, commodity, asserted amount and metadata pairs."""
 
     def money(value, commodity):
@@ -67,8 +67,9 @@ def entry_text(entry_date, aux_date, cleared, payee, postings):
 
     dates = "=".join(day.isoformat().replace("-", "/") for day in (entry_date, aux_date) if day)
     lines = [dates + (" * " if cleared else " ") + (payee or "")]
+    lines += [f"    ; {tag}: {value}" for tag, value in sorted(own_meta)]
     for account, amount, commodity, asserted, meta in postings:
         amounts = [money(value, commodity or "") for value in (amount, asserted) if value is not None]
-        lines.append("    " + account + " " * (57 - len(account + amounts[0])) + " = ".join(amounts))
+        lines.append("    " + account + " " * max(57 - len(account + amounts[0]), min_gap) + " = ".join(amounts))
         lines += [f"    ; {tag}: {value}" for tag, value in sorted(meta)]
     return "".join(line + "\n" for line in lines)

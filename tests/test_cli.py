@@ -1,11 +1,14 @@
 """The commands, from files on disk to files on disk. The statement and the journal are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from bookfeed.cli import main
+from bookfeed.sources.exports import scan_exports
 from bookfeed.sources.folders import read_landing_zone
-from tests.builders import APP_HEADER, CHECKING, SAVINGS, app_line
-from tests.helpers import files_below, rows_of
+from tests.builders import APP_HEADER, CHECKING, SAVINGS, app_line, exports
+from tests.helpers import assert_same_rows, files_below, rows_of
 from tests.models.text import digest
 
 STATEMENT = f"""{APP_HEADER}
@@ -79,6 +82,18 @@ def test_synced_text_appended_to_the_journal_leaves_nothing_to_sync(folder, caps
     assert capsys.readouterr().out.splitlines()[-1].startswith("0 new entries")
 
 
+def test_entries_that_cannot_be_loaded_still_count_as_booked(folder, capsys):
+    rows = ["Date,Payee,Amount,Currency,Balance", "20240105,Tea,-5,$,", "20240106,Soup,-7,,", "20240107,Bus,-2,,"]
+    (folder / "wallet.csv").write_text("\n".join(rows))
+    convert = ("convert", "Assets:Cash", "wallet.csv", "--journal", "book.journal")
+    command(folder, *convert)
+    (text,) = files_below(folder / "out/journal_text").values()
+    assert "$ + -5.00" in text
+    (folder / "book.journal").write_text(JOURNAL + text.replace("-7.00 EUR", "-7.00 EUR ; lunch"))
+    command(folder, *convert, out="again")
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["3", "0"]
+
+
 def test_convert_detects_the_layout_and_hashes_numbers_as_written(folder):
     command(folder, "convert", SAVINGS, "export (1).csv", "--journal", "book.journal")
     time = "2024-03-09 01:00:00"
@@ -115,3 +130,15 @@ def test_a_landing_zone_gives_its_folder_names_as_columns(spark, tmp_path):
     (account / "may.csv").write_bytes(b"abc")
     files = read_landing_zone(spark, str(tmp_path), "export_files")
     assert rows_of(files.drop("file_id", "received_at")) == [(7, "Assets:Bank", "paypal", "may.csv", b"abc")]
+
+
+@pytest.mark.parametrize("bodies", [{"a.csv": ""}, {"a.csv": "", "b.csv": STATEMENT, "_SUCCESS": ""}])
+def test_a_file_without_bytes_in_a_landing_zone_is_reported_empty(spark, tmp_path, bodies):
+    account = tmp_path / "book_id=7/acct=Assets%3AA+B/layout=revolut"
+    account.mkdir(parents=True)
+    for name, body in bodies.items():
+        (account / name).write_text(body)
+    landed = replace(exports(spark, []), files=read_landing_zone(spark, str(tmp_path), "export_files"))
+    statuses = rows_of(scan_exports(landed.only("revolut")).files, "book_id", "acct", "file_name", "status")
+    expected = {"a.csv": "empty", "b.csv": "ok"}
+    assert_same_rows(statuses, [(7, "Assets:A+B", name, expected[name]) for name in expected.keys() & bodies])

@@ -2,32 +2,37 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from bookfeed.jobs.convert import run_convert_months
+from bookfeed.jobs.convert import run_convert, run_convert_months
 from bookfeed.jobs.journal import (
     run_backfill,
     run_duplicate_removal,
+    run_export_id_migration,
     run_id_migration,
     run_recategorization,
     run_render,
     run_text_load,
 )
 from bookfeed.jobs.parse import run_parse
-from bookfeed.jobs.statements import merge_payments, payments_table, run_normalize
+from bookfeed.jobs.statements import run_normalize, run_payment_loads
 from bookfeed.jobs.sync import run_append, run_sync
+from bookfeed.jobs.text_sync import run_text_sync
+from bookfeed.layouts import BUILT_IN, Catalog
+from bookfeed.operators.consulting import OWN_ACCOUNT
 from bookfeed.operators.feed import pending_entries, with_identity
 from bookfeed.operators.history import tag_values
-from bookfeed.operators.payments import payment_states
 from bookfeed.operators.repairs import id_migrations, recategorizations
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.monthly import MonthlyFolder
 from bookfeed.sinks.run import BadInputError
 from tests.builders import CHECKING, SAVINGS, app_line, entry, export_file, exports, feed_row, purchase, table
 from tests.helpers import assert_same_rows, failing_write, files_below, rows_of
+from tests.models.text import digest
 
 
 def app_exports(spark, *files):
@@ -166,7 +171,7 @@ def test_rendered_text_loads_back_to_the_same_postings(spark, run):
     columns = ["entry_date", "cleared", "payee", "account", "commodity", "amount"]
     assert rows_of(loaded.orderBy("posting_id"), *columns) == rows_of(journal.orderBy("posting_id"), *columns)
     assert rows_of(tag_values(loaded), "csvid") == [("b",)]
-    assert rows_of(run.table("quarantine/entries").read(), "file_id", "line_no", "fault") == [(1, 10, "bad_date")]
+    assert rows_of(run.table("quarantine/entries").read(), "file_id", "line_no", "fault") == [(1, 11, "bad_date")]
 
 
 def test_migrated_ids_stop_the_row_from_being_synced_again(spark, run):
@@ -203,13 +208,76 @@ def test_removed_duplicates_go_to_the_audit_table(spark, run):
     assert rows_of(run.table("removed_postings").read(), "xact_id", "kept_xact_id") == [(2, 1)] * 2
 
 
-def test_payment_loads_may_come_in_any_order_and_twice(spark, run):
-    settled = feed_row(1, 1, "Hotel", "-90.00")
-    pending = feed_row(2, 2, "Hotel", "-80.00", txn_state="PENDING", received_at=datetime(2024, 6, 1))
-    payments = payments_table(run)
-    for load, row in [("late", pending), ("early", settled), ("late", pending)]:
-        merge_payments(payments, payment_states(table(spark, "statement_rows", [row, row])), load)
-    assert rows_of(payments.current(), "row_id", "amount", "versions", "was_pending") == [(1, "-90.00", 2, True)]
+def test_payment_loads_may_come_in_any_order_overlap_and_share_a_quarter(spark, run):
+    settled, other = feed_row(1, 1, "Hotel", "-90.00"), feed_row(3, 1, "Taxi", "-9.00")
+    pending = feed_row(2, 2, "Hotel", "-80.00", txn_state="PENDING", received_at=datetime(2024, 3, 9))
+    for load, rows in [("monday", [pending] * 2), ("tuesday", [settled, other, pending]), ("monday", [pending])]:
+        payments = run_payment_loads(table(spark, "statement_rows", rows), replace(run, load=load))
+    found = rows_of(payments, "row_id", "amount", "versions", "was_pending")
+    assert_same_rows(found, [(1, "-90.00", 2, True), (3, "-9.00", 1, False)])
+
+
+@pytest.mark.parametrize(("amount", "printed"), [("-0", ["-0.00", "0.00"]), ("-0.0", ["0.00", "-0.00"])])
+def test_a_zero_has_the_sign_of_its_canonical_spelling(spark, run, amount, printed):
+    delivered = app_exports(spark, export_file(1, [app_line("2024-01-05", "Shop", amount)]))
+    ((text,),) = rows_of(run_sync(delivered, table(spark, "journal_postings", []), run), "entry_text")
+    assert [line.split()[1] for line in text.splitlines()[1:3]] == printed
+
+
+def wallet(spark, *payees):
+    body = "Date,Payee,Amount,Currency,Balance\n" + "".join(f"20240105,{payee},-1,$,\n" for payee in payees)
+    return table(spark, "csv_files", [{**export_file(1, None, acct="Assets:Cash"), "body": body}])
+
+
+@pytest.mark.parametrize(("pattern", "account"), [(None, "Misc"), (OWN_ACCOUNT, "Old"), ("savings|CHECKING", "Food")])
+def test_a_pattern_chooses_whose_history_counts(spark, run, pattern, account):
+    postings = purchase(1, "Tea", "Expenses:Food") + entry(2, "Tea", ("Expenses:Old", "1"), ("my:assets:CashOld", "-1"))
+    entries = run_convert(wallet(spark, "Tea"), table(spark, "journal_postings", postings), run, pattern=pattern)
+    assert rows_of(entries, "counter_account") == [(f"Expenses:{account}",)]
+
+
+def test_a_stopped_text_sync_is_finished_by_the_next_and_doubles_nothing(spark, run, tmp_path):
+    book, opening = tmp_path / "books/book-1", "2024/01/01 Tea\n  Expenses:Food  1 EUR\n  Assets:Cash\n"
+    book.mkdir(parents=True)
+    (book / "main.journal").write_text(opening)
+    no_exports = replace(exports(spark, []), catalog=Catalog((BUILT_IN["revolut"], BUILT_IN["wallet"])))
+    sync = partial(run_text_sync, no_exports, folder=str(book.parent))
+
+    with failing_write("written_loads"), pytest.raises(OSError):
+        sync(wallet(spark, "Tea", "Tea"), run=run)
+    (written,) = book.glob("zz-*")
+    written.write_text("")
+    assert sync(wallet(spark, "Tea", "Cake"), run=replace(run, load="another")).count() == 1
+
+    first, *added = files_below(book).values()
+    lines = "".join(added).splitlines()
+    assert first == opening and [line.split()[-1] for line in lines[::5]] == ["Tea", "Tea", "Cake"]
+    assert [line.split()[0] for line in lines[1::5]] == ["Expenses:Food", "Expenses:Food", "Expenses:Misc"]
+
+
+def test_raw_and_nan_ids_of_exports_are_migrated_once(spark, run):
+    delivered = app_exports(spark, export_file(1, [app_line("2024-01-05", "", "-5.50")]))
+    start = ["Current", *["2024-01-05 10:00:00"] * 2]
+    old_ids = {
+        1: digest(*start, "", "-5.50", "0.00", "EUR", "COMPLETED", "100.00"),
+        2: digest(*start, "nan", "-5.5", "0.0", "EUR", "COMPLETED", "100.0"),
+        3: "unrelated",
+    }
+    postings = [p for n, csvid in old_ids.items() for p in purchase(n, "Shop", "Expenses:Food", csvid=csvid)]
+    journal = table(spark, "journal_postings", postings)
+    id_map = run_export_id_migration(delivered, journal, run)
+    assert_same_rows(rows_of(id_map, "old_id", "kind", "postings"), [(old_ids[1], "raw", 1), (old_ids[2], "nan", 1)])
+
+    migrated = run.table("postings").latest()
+    assert_same_rows(rows_of(migrated.drop("meta")), rows_of(journal.drop("meta")))
+    assert_same_rows(rows_of(tag_values(migrated), "csvid", "postings"), [(id_map.first().new_id, 2), ("unrelated", 1)])
+    assert rows_of(run_export_id_migration(delivered, migrated, replace(run, load="again")), "postings") == [(0,)] * 2
+
+
+def test_tags_of_an_entry_survive_loading_and_rendering(spark, run):
+    file = {"file_id": 1, "book_id": 1, "body": "2024/1/2 Shop\n ;trip: Rome\n ; checked:\n A  1 EUR\n ; own: x\n B\n"}
+    ((text,),) = rows_of(run_render(run_text_load(table(spark, "journal_files", [file]), run), run), "entry_text")
+    assert [line[:16].strip() for line in text.splitlines()[1:]] == ["; checked:", "; trip: Rome", "A", "; own: x", "B"]
 
 
 def test_a_backfill_lets_transfers_change_the_lead_for_later_runs(spark, run):

@@ -1,30 +1,51 @@
 """The models, scored on data that they weren't trained on."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from operator import itemgetter
 from random import Random
 from statistics import mean
 
 import pytest
 
 from bookfeed.learning.accounts import run_account_model, run_payee_model
+from bookfeed.learning.backoff import cue, cues, train
 from bookfeed.learning.forecast import run_forecast
 from bookfeed.learning.manual_links import run_link_model
 from bookfeed.operators.feed import movements
 from bookfeed.plans import predictions
+from bookfeed.plans.feed_sql import DISTINCT_MOVEMENTS, PENDING_POSTINGS
 from tests.builders import CHECKING, entry, feed_row, purchase, table
-from tests.helpers import assert_same_rows, rows_of, settings
+from tests.helpers import assert_same_rows, read_tables, rows_of, run_sql, settings
+from tests.models.journal import Journal, is_on
+from tests.models.results import grouped
 
 CUTOFF = date(2024, 7, 1)
 
 
+def examples_of(journal):
+    firsts = (entry[0] for entries in journal.entries.values() for entry in entries.values())
+    chosen = (one for one in firsts if one["account"].startswith("Expenses:") and one["account"] != "Expenses:Misc")
+    return [one for one in chosen if one["payee"] is not None]
+
+
+def commonest_label(examples):
+    return Counter(one["account"] for one in examples).most_common(1)[0]
+
+
 def test_account_model_beats_the_lookup_and_repeats_itself(spark, odd_folder, run):
+    journal = Journal(read_tables(odd_folder)["journal_postings"])
+    examples = grouped(examples_of(journal), lambda one: one["entry_date"] < CUTOFF)
+    history = grouped(examples[True], itemgetter("book_id", "payee"))
+    guesses = {key: commonest_label(earlier)[0] for key, earlier in history.items()}
+    baseline = mean(guesses.get((one["book_id"], one["payee"])) == one["account"] for one in examples[False])
+
     result = rows_of(predictions.learn_counter_account(spark, odd_folder, run.out))
-    report = run.table("report").read().first()
-    assert report.examples == len(result)
-    assert report.accuracy == pytest.approx(mean(actual == predicted for _, actual, predicted, _ in result))
-    assert report.accuracy > report.baseline_accuracy + 0.1
+    assert_same_rows([row[:2] for row in result], map(itemgetter("posting_id", "account"), examples[False]))
+    accuracy = mean(actual == predicted for _, actual, predicted, _ in result)
+    assert accuracy > baseline + 0.1
+    assert rows_of(run.table("report").read()) == [pytest.approx((len(result), accuracy, baseline))]
     assert all(0 <= confidence <= 1 for *_, confidence in result)
 
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
@@ -67,17 +88,44 @@ def test_payee_model_generalises_from_words_and_ignores_case(spark, run):
     assert answers[""][1] < answers["Pine Bakery"][1]
 
 
-def test_payee_model_is_right_for_most_held_out_payees(spark, sample_folder, run):
+def test_payee_model_answers_all_unseen_spending_and_follows_clear_majorities(spark, sample_folder, run):
+    tables = read_tables(sample_folder)
+    journal, feed = Journal(tables["journal_postings"]), {row["row_id"]: row for row in tables["statement_rows"]}
+    _, spending = run_sql(sample_folder, f"SELECT row_id, payee FROM ({PENDING_POSTINGS}) WHERE pos = 0 AND amount > 0")
+
+    def has_history(row_id, payee):
+        return journal.election(feed[row_id]["book_id"], payee, lambda name: is_on(name, feed[row_id]["acct"]))[2]
+
     result = rows_of(predictions.learn_unseen_payee_account(spark, sample_folder, run.out))
-    assert len({row_id for row_id, *_ in result}) == len(result) > 0
+    assert_same_rows([row[:2] for row in result], [row for row in spending if not has_history(*row)])
+    examples = grouped(examples_of(journal), itemgetter("payee"))
+    majorities = ((payee, *commonest_label(some), len(some)) for payee, some in examples.items() if len(some) >= 5)
+    clear = {payee: label for payee, label, votes, total in majorities if 2 * votes > total}
+    assert mean(predicted == clear[payee] for _, payee, predicted, _ in result if payee in clear) >= 0.8
     assert run.table("report").read().first().accuracy > 0.5
 
 
+def test_a_cue_with_very_many_labels_counts_them_all(spark):
+    labels = [f"Expenses:{n}" for n in range(300)] + ["Expenses:7"]
+    examples = spark.createDataFrame([("Shop", name, 1, 1) for name in labels], ["payee", "label", "copies", "weight"])
+    model = train(examples, cues([cue("payee")]))
+    assert rows_of(model, "label", "share", "support") == [("Expenses:7", 2 / 301, 301)] * 2
+
+
 def test_forecast_beats_repeating_the_last_month(spark, sample_folder, run):
     result = rows_of(predictions.forecast_monthly_outflow(spark, sample_folder, run.out))
     assert set(Counter(row[:3] for row in result).values()) == {3}
-    report = run.table("report").read().first()
-    assert report.error < report.baseline_error
+    outflows = defaultdict(Counter)
+    spent = f"SELECT book_id, acct, currency, completed_at::DATE, -amount FROM ({DISTINCT_MOVEMENTS}) WHERE amount < 0"
+    for *series, day, amount in run_sql(sample_folder, f"{spent} AND completed_at < '2024-10-01'")[1]:
+        outflows[tuple(series)][day.replace(day=1)] += float(amount)
+
+    def error(forecast_of):
+        return mean(abs(forecast_of(row) - float(row[4])) / mean(outflows[row[:3]].values()) for row in result)
+
+    errors = error(itemgetter(5)), error(lambda row: outflows[row[:3]][date(2024, 9, 1)])
+    assert errors[0] < errors[1]
+    assert rows_of(run.table("report").read(), "error", "baseline_error") == [pytest.approx(errors, abs=1e-5)]
 
 
 def test_forecast_ignores_a_one_off_the_future_and_dormant_accounts(spark, run):
@@ -119,6 +167,17 @@ def test_sloppy_manual_entries_are_linked_to_their_movements(spark, run):
     assert right >= 0.95 * 250 and right >= 0.95 * len(pairs)
 
 
+def test_similar_purchases_of_one_day_each_find_their_own_entry(spark, run):
+    # Made-up purchases as the bank has them and as they were typed in. Of the three books only the last was.
+    typed_as = [("Cafe", "-10.40", "-10"), ("Cafe", "-11.20", "-11"), *[("Bus", "-2.90", "-2.90")] * 2]
+    typed_as += [("Books", "-34", None), ("Books", "-32", None), ("Books", "-30.10", "-30")]
+    rows = [feed_row(n, 1, payee, amount) for n, (payee, amount, _) in enumerate(typed_as)]
+    postings = [entry(n, payee, (CHECKING, typed))[0] for n, (payee, _, typed) in enumerate(typed_as) if typed]
+    stated, journal = movements(table(spark, "statement_rows", rows)), table(spark, "journal_postings", postings)
+    links = rows_of(run_link_model(stated, journal, run), "row_id", "posting_id")
+    assert_same_rows(links, [(n, 10 * n) for n in (0, 1, 2, 3, 6)])
+
+
 def test_the_undeclared_bank_gets_a_usable_draft_layout(spark, sample_folder):
     proposals = predictions.infer_unknown_layout(spark, sample_folder)
     commonest = {}

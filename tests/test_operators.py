@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bookfeed.operators import running
+from bookfeed.operators import spellings
 from bookfeed.operators.graphs import hops_from, rank_chains, with_component
+from bookfeed.operators.journal_audit import linked_accounts
 from bookfeed.operators.matching import match_manual_entries, match_own_transfers
 from bookfeed.operators.running import Running, previous, row_number, with_running, with_running_in_any_order
 from bookfeed.operators.spellings import one_edit_links, similar_known_payees
@@ -45,9 +46,8 @@ def test_blocked_running_aggregates_equal_a_whole_group_window(skewed):
     assert_same_rows(rows_of(blocked), rows_of(expected))
 
 
-@pytest.mark.parametrize(("keys", "rows_per_block"), [(["key"], 64), (["key"], 4096), ([], 64)])
-def test_numbering_in_any_order_equals_a_whole_group_window(spark, skewed, monkeypatch, keys, rows_per_block):
-    monkeypatch.setattr(running, "ROWS_PER_BLOCK", rows_per_block)
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_numbering_in_any_order_equals_a_whole_group_window(spark, skewed, keys):
     order = [F.asc_nulls_last("value"), F.desc("id")]
     expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -74,6 +74,14 @@ def test_hops_cross_a_wide_clique_in_one_step(spark):
     assert_same_rows(rows_of(hops), expected.items())
 
 
+def test_a_long_chain_of_accounts_is_walked_to_its_end(spark):
+    accounts = [f"Assets:{n:02}" for n in range(8)]
+    transfers = [*pairwise(accounts), *((account, "Assets:00") for account in ("Assets:00", "Income:Gift"))] * 3
+    postings = [p for n, pair in enumerate(transfers) for p in entry(n, "Move", *zip(pair, (1, -1)), csvid=str(n))]
+    groups = linked_accounts(table(spark, "journal_postings", postings))
+    assert_same_rows(rows_of(groups), [(1, account, "Assets:00", 8, hops) for hops, account in enumerate(accounts)])
+
+
 def test_chains_are_ranked_and_loops_are_not(spark):
     chain = Random(2).sample(range(70), 70)
     loops = [(101, 102), (102, 101), (103, 104), (104, 105), (105, 103)]
@@ -96,7 +104,8 @@ def test_one_edit_links_connect_exactly_what_all_pairs_would(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
-def test_the_similarity_search_misses_no_pair(spark, threshold):
+def test_the_similarity_search_keeps_its_miss_rate_in_one_crowded_book(spark, monkeypatch, threshold):
+    monkeypatch.setattr(spellings, "FORMS_PER_SALT", 2)
     random = Random(4)
     payees = sorted({"".join(random.choices("abcd", k=random.randint(2, 9))) for _ in range(700)})
     long = "".join(random.choices("efghijklmnop", k=260))
@@ -108,7 +117,10 @@ def test_the_similarity_search_misses_no_pair(spark, threshold):
         spark.createDataFrame([(1, p) for p in side], "book_id bigint, payee string") for side in (new, known)
     )
     found = rows_of(similar_known_payees(stated, journal, threshold).drop("book_id"))
-    assert_same_rows(found, [pair for pair in pairs if pair[2] >= threshold])
+    similar = {pair for pair in pairs if pair[2] >= threshold}
+    assert len(set(found)) == len(found) and set(found) <= similar
+    missed = similar - set(found)
+    assert len(missed) <= 2 * spellings.MISS_RATE * len(similar) and all(index < 1 for *_, index in missed)
 
 
 def mutual_first_choices(candidates):

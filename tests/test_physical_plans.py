@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookfeed.operators.entries import first_arrivals
-from bookfeed.operators.history import MAX_LISTED_BOOKS, books_of
+from bookfeed.operators.history import books_of
 from bookfeed.operators.joins import attach
 from bookfeed.plans import feed, journal, payees, reconcile, reports
 from bookfeed.sources.exports import Exports, scan_exports
 from bookfeed.sources.tables import read_journal
-from tests.helpers import final_plan, settings
+from tests.helpers import final_plan, settings, watched_writes
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -76,11 +76,33 @@ def test_account_filters_reach_the_parquet_reader(spark, sample_folder):
     assert "StringStartsWith(account,Expenses:Finance:)" in planned(reports.bank_fee_summary(spark, sample_folder))
 
 
-def test_a_run_for_few_books_reads_only_their_postings(spark, sample_folder):
-    postings = read_journal(spark, sample_folder)
-    few, many = (spark.range(1, count + 1).toDF("book_id") for count in (2, MAX_LISTED_BOOKS + 1))
-    assert re.search(r"PushedFilters: \[In\(book_id, \[(1,2|2,1)\]\)", planned(books_of(postings, few)))
-    assert books_of(postings, many) is postings
+@pytest.mark.parametrize(
+    ("query", "journal_scans", "exchanges"),
+    [
+        (payees.payee_lookup, 2, 6),
+        (payees.related_postings, 3, 6),
+        (feed.pending_postings, 2, 11),
+        (payees.lookup_drift, 2, 9),
+    ],
+)
+def test_the_lookup_reads_and_shuffles_the_journal_sparingly(spark, sample_folder, query, journal_scans, exchanges):
+    with settings(spark, NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "1000"}), watched_writes() as written:
+        result = query(spark, sample_folder)
+        plan = "".join(map(planned, [*written, result]))
+    assert plan.count("journal_postings.parquet") <= journal_scans and plan.count("Exchange ") <= exchanges
+
+
+def test_postings_are_shuffled_by_entry_and_only_tallies_by_account(spark, sample_folder):
+    with settings(spark, NO_BROADCASTS):
+        steps = planned(payees.payee_lookup(spark, sample_folder)).split("Exchange ")[1:]
+    from_scans = [step.partition("FileScan")[0] for step in steps if "FileScan" in step]
+    assert from_scans and all("xact_id" in step.splitlines()[0] or "Aggregate" in step for step in from_scans)
+
+
+def test_a_run_for_few_books_does_not_shuffle_the_other_postings(spark, sample_folder):
+    few = books_of(read_journal(spark, sample_folder), spark.range(1, 3).toDF("book_id"))
+    assert re.search("BroadcastHashJoin .*LeftSemi", planned(few)) and "hashpartitioning" not in planned(few)
+    assert sorted(few.select("book_id").distinct().collect()) == [(1,), (2,)]
 
 
 def test_raw_bytes_of_all_layouts_are_read_once_and_stay_in_the_jvm(spark, sample_folder):

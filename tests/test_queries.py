@@ -1,11 +1,14 @@
-"""Every query with an exact result, against its SQL or its row-by-row model.
+"""Every query's columns and key, and every exact result against its SQL or its row-by-row model.
 
 The input is the sample tables together with made-up awkward rows.
 """
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from bookfeed.cli import named_queries
 from bookfeed.plans import feed_sql, journal_sql, payees_sql, reconcile_sql, reports_sql, streams_sql
@@ -20,6 +23,7 @@ SQL = {
     if hasattr(module, name.upper())
 }
 MODELLED = [name for name in QUERIES if hasattr(Expected, name)]
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
 
 
 @pytest.fixture(scope="module")
@@ -29,11 +33,11 @@ def expected(odd_folder):
 
 @pytest.fixture(scope="module")
 def results(request, spark, odd_folder):
-    """The future columns and rows of each selected query. Queries this small leave cores idle, so four run at once."""
+    """The future schema and rows of each selected query. Queries this small leave cores idle, so four run at once."""
 
     def result(name):
         frame = QUERIES[name](spark, odd_folder)
-        return frame.columns, rows_of(frame)
+        return frame.schema, rows_of(frame)
 
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -41,12 +45,20 @@ def results(request, spark, odd_folder):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_columns_and_key(results, name):
+    schema, rows = results[name].result()
+    assert schema.simpleString() == StructType.fromDDL(SHAPES[name]["columns"]).simpleString()
+    key = [schema.names.index(column) for column in SHAPES[name]["key"]]
+    assert not key or len({tuple(row[index] for index in key) for row in rows}) == len(rows)
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_query_equals_its_sql(results, odd_folder, name):
-    columns, rows = results[name].result()
+    schema, rows = results[name].result()
     expected_columns, expected_rows = run_sql(odd_folder, SQL[name])
     assert expected_rows
-    assert columns == expected_columns
+    assert schema.names == expected_columns
     assert_same_rows(rows, expected_rows)
 
 
