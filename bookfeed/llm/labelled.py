@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled ids, chosen by their hash.
 
-    ``labels`` has ``doc_id`` and ``label``. Null ids and labels are ignored, and an id with several labels takes the
-    greatest. The ids are chosen first, so that only they are broadcast and no text is shuffled.
+    ``labels`` has ``doc_id`` and ``label``. Null ids and labels are ignored, and an id with several labels or texts
+    takes the greatest. The ids are chosen first, so that only they are broadcast and no other text is shuffled.
     """
     known = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.max("label").alias("label"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
