@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bookfeed.llm.arrays import binary_column, spread_ranges, text_slices
 from bookfeed.llm.packing_plan import MAX_DEPTH, Pattern, plan_sequences
-from bookfeed.llm.runtime import Batches, map_batches, workspace
+from bookfeed.llm.runtime import Batches, map_batches
 from bookfeed.llm.token_ids import encoder_for
 from bookfeed.storage import materialize
 
@@ -64,22 +64,22 @@ def place_pieces(pieces: DataFrame, window: int, max_depth: int = MAX_DEPTH) ->
 
     Sequences are numbered from 0, hold at most ``window`` tokens, and have no gaps between their pieces. Pieces of
     equal length take their places in an order that follows from id and start. No pieces give no rows.
+
+    The pieces are stored once, so that nothing is tokenised twice, and then shuffled once with all their columns.
     """
-    spark = pieces.sparkSession
-    with workspace(spark) as keep:
-        lot = F.xxhash64("doc_id", "start").alias("lot")
-        rows = materialize(pieces.select("length", lot, F.struct("*").alias("piece")))
-        histogram = np.zeros(window + 1, np.int64)
-        for length, count in rows.groupBy("length").count().collect():
-            histogram[length] = count
-
-        places = spark.createDataFrame(pa.Table.from_pylist([*_places(plan_sequences(histogram, max_depth))], _PLACES))
-        index, times = F.col("rank") - F.col("first_rank"), F.col("times")
-        ranked = _rank_by_length(rows, max(MIN_LANES, int(histogram.max()) // LANE_PIECES))
-        placed = ranked.join(F.broadcast(places), "length").where((index >= 0) & (index < F.col("n")))
-        piece = F.col("piece").withField("sequence_id", F.col("first_sequence") + F.call_function("div", index, times))
-        piece = piece.withField("offset", F.col("first_offset") + index % times * F.col("length"))
-        return keep(placed.select(piece.alias("piece")).select("piece.*"))
+    lot = F.xxhash64("doc_id", "start").alias("lot")
+    rows = materialize(pieces.select("length", lot, F.struct("*").alias("piece")))
+    histogram = np.zeros(window + 1, np.int64)
+    for length, count in rows.groupBy("length").count().collect():
+        histogram[length] = count
+
+    places = pa.Table.from_pylist(list(_places(plan_sequences(histogram, max_depth))), _PLACES)
+    ranked = _rank_by_length(rows, max(MIN_LANES, int(histogram.max()) // LANE_PIECES))
+    offered = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(places)), "length")
+    index, times = F.col("rank") - F.col("first_rank"), F.col("times")
+    piece = F.col("piece").withField("sequence_id", F.col("first_sequence") + F.call_function("div", index, times))
+    piece = piece.withField("offset", F.col("first_offset") + index % times * F.col("length"))
+    return offered.where((index >= 0) & (index < F.col("n"))).select(piece.alias("piece")).select("piece.*")
 
 
 def _places(patterns: list[Pattern]) -> Iterator[dict[str, int]]:

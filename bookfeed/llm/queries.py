@@ -120,14 +120,13 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces for sequences of 2048 tokens, each with a checksum of its ``ids``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = cut_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(checked, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The :func:`packing_manifest` of all documents."""
-    return packing_manifest(read_documents(spark, sf_dir))
+    """Where each piece of each document lies in the packed sequences."""
+    return place_pieces(checked_pieces(read_documents(spark, sf_dir)).drop("ids"), SEQUENCE_TOKENS)

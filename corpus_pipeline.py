@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from bookfeed.llm.minhash import MinHash, drop_near_duplicates
 from bookfeed.llm.mixing import Mixture, mix
-from bookfeed.llm.queries import DOMAIN_WEIGHTS, labelled_domains, packing_manifest
+from bookfeed.llm.packing import place_pieces
+from bookfeed.llm.queries import DOMAIN_WEIGHTS, SEQUENCE_TOKENS, checked_pieces, labelled_domains
 from bookfeed.llm.runtime import workspace
 from bookfeed.llm.secret_scan import redact_secrets
 from bookfeed.llm.tables import read_documents, read_labels
@@ -41,8 +42,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence."""
-    return packing_manifest(docs)
+    """Every piece of every document, with its token ids and its place in a sequence."""
+    return place_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
