@@ -10,7 +10,7 @@ RECOMMENDED_SETTINGS = {
     # Hot books and accounts are split by adaptive execution, also where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stream state holds every movement ever seen, which is more than fits on the heap.
+    # Stream state has a row for every account ever seen, which may be more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for each column expression is most of the time spent building plans.
