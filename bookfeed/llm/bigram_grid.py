@@ -2,7 +2,7 @@
 
 The vocabulary is dealt by hash into *stripes*, and a word is known by its number within its stripe. A pair lies in the
 cell of its context's stripe and its word's stripe. Facts about words are thus plain vectors, one per stripe, and a cell
-needs just two of them. Nothing is broadcast, and no row is made per token.
+needs just two of them. Nothing is broadcast, and tokens travel in one packed row per block of texts and cell.
 
 Words are numbered in *lanes*, of which a stripe has more the larger the corpus is, so that a lane always fits one task.
 A frequent word is spread over a whole row and column of cells, and pairs are counted before they are shuffled.
