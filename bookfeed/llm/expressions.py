@@ -1,4 +1,4 @@
-"""Column expressions for work on the arrays inside one row."""
+"""Column expressions for work within one row."""
 
 from collections.abc import Callable
 
@@ -11,6 +11,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def uniform_draw(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever the values are."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of numbers, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

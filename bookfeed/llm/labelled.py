@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookfeed.llm.expressions import uniform_draw
+from bookfeed.storage import materialize
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled ids, chosen by their hash.
@@ -11,7 +14,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     takes the greatest. The ids are chosen first, so that only they are broadcast and no other text is shuffled.
     """
     known = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present, draw = materialize(known.join(docs.select("doc_id").distinct(), "doc_id")), uniform_draw("doc_id")
+    # A limit gathers the first rows of every partition, so the ids are thinned out to about twice as many before it.
+    thinned = present.where(draw < (2 * max_examples + 100) / max(present.count(), 1))
+    chosen = thinned.orderBy(draw, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.llm.domains import MAX_EXAMPLES, DomainClassifier
+from bookfeed.llm.expressions import uniform_draw
 from bookfeed.llm.runtime import workspace
 from bookfeed.storage import materialize, release
 
@@ -101,7 +102,7 @@ def plan_mixture(docs: DataFrame, labels: DataFrame, mixture: Mixture, max_examp
     with workspace(docs.sparkSession) as keep:
         classifier = DomainClassifier.fit(docs, labels, list(mixture.weights), max_examples)
         rated = fit_rates(classifier.posteriors(docs), mixture)
-        draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(mixture.seed)), 11) / float(1 << 53)
+        draw = uniform_draw("doc_id", "text_hash", F.lit(mixture.seed))
         return keep(rated.withColumn("copies", F.floor(F.col("rate") + draw)))
 
 
