@@ -91,7 +91,7 @@ UNKNOWN_PAYEE_BACKLOG = f"""
           FROM ({PENDING_ENTRIES}) WHERE counter_account = 'Expenses:Misc' GROUP BY ALL)
     QUALIFY place <= 10"""
 
-SIMILAR_PAYEE_LOOKUP = f"""
+ALL_SIMILAR_PAYEES = f"""
     WITH known AS (
         SELECT DISTINCT book_id, payee FROM journal_postings WHERE payee IS NOT NULL
     ), unseen AS (

@@ -69,6 +69,13 @@ def test_query_equals_its_model(results, expected, name):
     assert_same_rows(results[name].result()[1], expected_rows)
 
 
-def test_only_estimates_and_predictions_have_no_exact_result():
-    others = {QUERIES[name].__module__ for name in QUERIES.keys() - SQL.keys() - set(MODELLED)}
-    assert others == {"bookfeed.plans.estimates", "bookfeed.plans.predictions"}
+@pytest.mark.parametrize("name", ["similar_payee_lookup"])
+def test_the_similarity_search_gives_only_true_pairs_and_nearly_all(results, odd_folder, name):
+    found, true_pairs = set(results[name].result()[1]), set(run_sql(odd_folder, payees_sql.ALL_SIMILAR_PAYEES)[1])
+    assert found <= true_pairs and len(found) >= 0.98 * len(true_pairs) > 0
+    assert all(similarity < 1 for *_, similarity in true_pairs - found)
+
+
+def test_only_estimates_predictions_and_the_similarity_search_have_no_exact_result():
+    inexact = QUERIES.keys() - SQL.keys() - {*MODELLED, "similar_payee_lookup"}
+    assert {QUERIES[name].__module__ for name in inexact} == {"bookfeed.plans.estimates", "bookfeed.plans.predictions"}
