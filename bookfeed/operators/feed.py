@@ -6,7 +6,7 @@ row ids; a *movement* is that payment counted once.
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookfeed.functions.dates import read_time
@@ -34,8 +34,7 @@ def feed_payee() -> Column:
 @cache
 def _identity_columns() -> dict[str, Column]:
     written = {**{name: or_empty(name) for name in CELLS}, "description": F.col("payee")}
-    whole = {name: F.col(f"whole_{name}").eqNullSafe(True) for name in NUMBERS}
-    respelled = {**written, **{name: respell(written[name], whole[name]) for name in NUMBERS}}
+    respelled = {**written, **{name: respell(written[name], F.col(f"whole_{name}")) for name in NUMBERS}}
     return {
         "raw_cells": F.array(*written.values()),
         "typed_cells": F.array(*respelled.values()),
@@ -50,12 +49,11 @@ def with_identity(feed: DataFrame) -> DataFrame:
     ``raw_id`` hashes the numbers as written, as converting a CSV file does. ``typed_id`` hashes their
     canonical spelling, as a sync does; that depends on whether a column is all whole numbers in its file.
     """
-    flags = [F.bool_and(is_whole_number(or_empty(name))).alias(f"whole_{name}") for name in NUMBERS]
-    # Few files have such a column, and only those need to be joined.
-    whole_files = feed.groupBy("file_id").agg(*flags).where(F.greatest(*(f"whole_{name}" for name in NUMBERS)))
+    in_file = Window.partitionBy("file_id")
+    flags = {f"whole_{name}": F.bool_and(is_whole_number(or_empty(name))).over(in_file) for name in NUMBERS}
     columns = _identity_columns()
     return (
-        feed.join(whole_files, "file_id", "left")
+        feed.withColumns(flags)
         .withColumn("payee", feed_payee())
         .withColumns({name: columns[name] for name in ("raw_cells", "typed_cells")})
         .select(*feed.columns, "payee", *(columns[name].alias(name) for name in ("raw_id", "typed_id")))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookfeed.functions.accounts import ID_TAG, is_own_account, lineage, meta_value
+from bookfeed.functions.accounts import ID_TAG, is_on, is_own_account, lineage, meta_value
 from bookfeed.operators.joins import attach, attach_salted
 from bookfeed.operators.votes import most_frequent_account
 
@@ -74,10 +74,14 @@ def entry_partners(journal: DataFrame, may_be_asked: AccountTest | None = None)
     A posting is on its account and on all parents of that, which the row itself tells. So the journal is read once
     and shuffled by entry alone, however many postings a book or an account has.
     """
-    accounts = lineage("account")
-    on = journal.withColumn("is_on", F.filter(accounts, lambda acct: may_be_asked(acct)) if may_be_asked else accounts)
-    others = on.withColumn("others", F.array_except(F.flatten(in_entry("is_on")), "is_on"))
-    return others.select(*journal.columns, F.explode("others").alias("acct"))
+
+    def accounts_of(account: Column) -> Column:
+        return F.filter(lineage(account), lambda acct: may_be_asked(acct)) if may_be_asked else lineage(account)
+
+    gathered = journal.withColumn("in_entry", in_entry("account"))
+    of_others = F.flatten(F.transform(F.array_remove("in_entry", F.col("account")), accounts_of))
+    others = gathered.select(*journal.columns, F.explode(F.array_distinct(of_others)).alias("acct"))
+    return others.where(~is_on("account", "acct"))
 
 
 def related_postings(journal: DataFrame) -> DataFrame:

@@ -10,9 +10,15 @@ RECOMMENDED_SETTINGS = {
     # Hot books and accounts are split by adaptive execution, also where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Statement text takes much work per byte, so even small shuffles are worth reading with several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Stream state has a row for every account ever seen, which may be more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job compiles more classes than Spark keeps by default, and each micro-batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The layouts make plans long, and their full description would be rebuilt at every adaptive step.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for each column expression is most of the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -72,6 +72,15 @@ def failed(files: DataFrame) -> DataFrame:
     return files.where(F.col("status") != OK).select(*FILE_COLUMNS, "status")
 
 
+def evenly_dealt(files: DataFrame) -> DataFrame:
+    """Deal files out by their id before they are parsed, at any size.
+
+    Parsing a byte costs some hundred times as much as moving it, so tasks are sized by the text that they get and not
+    by how well, or in how few pieces, it happened to be stored.
+    """
+    return files.repartition("file_id")
+
+
 def explode_table(files: DataFrame, table: Column) -> DataFrame:
     """Scan rows for validated files that each hold a ``table``: an array of cell arrays, header first."""
     readable = F.when(F.col("status") == OK, table).otherwise(F.array("header"))

@@ -14,7 +14,7 @@ from bookfeed.functions.html import cell_texts, row_markups, table_markup
 from bookfeed.functions.numbers import is_whole_number
 from bookfeed.functions.text import LINE_END, without_bom
 from bookfeed.layouts import Catalog, DelimitedText, HtmlTable, Layout
-from bookfeed.sources.scan import Scan, explode_table
+from bookfeed.sources.scan import Scan, evenly_dealt, explode_table
 from bookfeed.sources.validation import validate
 
 
@@ -101,7 +101,7 @@ def scan_text_exports(files: DataFrame, catalog: Catalog) -> Scan:
     def add(rows: DataFrame, *names: str) -> DataFrame:
         return rows.withColumns({name: _columns(catalog)[name] for name in names})
 
-    decoded = add(add(files, "text"), "fault", "label", "content")
+    decoded = add(add(evenly_dealt(files), "text"), "fault", "label", "content")
     validated = validate(add(decoded, "header", "records"), catalog)
     rows = explode_table(add(validated, "whole", "unused"), F.concat(F.array("header"), "records"))
     return Scan(validated, {catalog: rows})

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time shows up any place where a zone-less time is given a zone.
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -81,7 +81,7 @@ def test_account_filters_reach_the_parquet_reader(spark, sample_folder):
     [
         (payees.payee_lookup, 2, 6),
         (payees.related_postings, 3, 6),
-        (feed.pending_postings, 2, 11),
+        (feed.pending_postings, 2, 10),
         (payees.lookup_drift, 2, 9),
     ],
 )
