@@ -24,7 +24,17 @@ ALPHABETS = {
     "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
     "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
 }
-TESTS = ("uniformity", "class_balance", "runs", "serial_correlation")
+TESTS = ("uniformity", "class_balance", "runs", "serial_correlation", "word_shape")
+
+# Small vowels, small consonants, capitals and the rest. A row of the table says roughly how often each kind follows
+# that row's kind in names that are joined from words.
+SYMBOL_KINDS = ("aeiou", "bcdfghjklmnpqrstvwxyz", ascii_uppercase, digits + "+/-_")
+WORD_TRANSITIONS = [
+    [0.08, 0.72, 0.15, 0.05],
+    [0.42, 0.33, 0.19, 0.06],
+    [0.45, 0.30, 0.22, 0.03],
+    [0.10, 0.25, 0.30, 0.35],
+]
 
 # Abramowitz and Stegun's approximation 7.1.26 of the complementary error function.
 _ERFC_SCALE = 0.3275911
@@ -85,8 +95,27 @@ def _neighbour_test(standardized: Column) -> Column:
     return 2 * normal_tail(F.abs(let(standardized, z_score)))
 
 
+def _word_shape(token: Column, alphabet: Column) -> Column:
+    """A serial test on the kinds of symbols, for names such as ``readRowsFromFile`` that are too short for the others.
+
+    It is the token's likelihood if random over its likelihood as a name. By Markov's inequality that is a valid p-value
+    at every length, however rough the table of transitions is.
+    """
+    numbers = "".join(str(number) * len(symbols) for number, symbols in enumerate(SYMBOL_KINDS))
+    numbered = F.split(F.translate(token, "".join(SYMBOL_KINDS), numbers), "").cast("array<int>")
+    of_alphabet = (1 - F.length(F.translate(alphabet, symbols, "")) / F.length(alphabet) for symbols in SYMBOL_KINDS)
+
+    def p_value(kinds: Column, shares: Column) -> Column:
+        def log_ratio(kind: Column, before: Column) -> Column:
+            return F.log(shares[kind] / F.lit(WORD_TRANSITIONS)[kinds[before]][kind])
+
+        return F.exp(F.least(array_sum(F.transform(F.slice(kinds, 2, F.size(kinds)), log_ratio)), F.lit(0.0)))
+
+    return let(F.array(*of_alphabet), lambda shares: let(numbered, lambda kinds: p_value(kinds, shares)))
+
+
 def battery(token: Column, encoding: Column) -> Column:
-    """A struct of the token's p-values in the four :data:`TESTS`.
+    """A struct of the token's p-values in the :data:`TESTS`.
 
     Runs are those of symbols from the lower and the upper half of the alphabet. The products of neighbouring signs
     add up to the token's length, plus one, less twice the number of runs.
@@ -95,7 +124,8 @@ def battery(token: Column, encoding: Column) -> Column:
 
     def tests(alphabet: Column, ranks: Column) -> Column:
         signs = F.transform(ranks, lambda rank: F.signum(rank))
-        p_values = _uniformity(token, alphabet), _class_balance(token, alphabet), *map(_neighbour_test, (signs, ranks))
+        of_counts = _uniformity(token, alphabet), _class_balance(token, alphabet)
+        p_values = *of_counts, _neighbour_test(signs), _neighbour_test(ranks), _word_shape(token, alphabet)
         return F.struct(*(p_value.alias(name) for name, p_value in zip(TESTS, p_values)))
 
     def standardized_ranks(alphabet: Column) -> Column:

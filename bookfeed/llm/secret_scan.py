@@ -6,6 +6,9 @@ be random. What counts as shown is decided over the whole corpus by the procedur
 apart for each encoding and octave of length, because the tests' power grows with length. Of the tokens dismissed, the
 expected share that were random after all is at most the false discovery rate.
 
+A prefix or a path can hide a key, as in ``live_<key>`` or ``hooks/incoming/<key>``. So the long parts between a token's
+separators are tested too, and are reported if the whole is dismissed.
+
 Texts are never shuffled: only a hash and a p-value of each distinct token are.
 """
 
@@ -24,6 +27,8 @@ MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_STRING = "[0-9a-f]{16,}"
 LONG_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+# Matched against a token: a long run of letters and digits that isn't all of it.
+LONG_PART = "(?<![A-Za-z0-9])(?!^[A-Za-z0-9]++$)[A-Za-z0-9]{20,}+"
 # A key has a digit, or changes from small letters to capitals at least three times; anything else is just words.
 KEY_LIKE = "[0-9]|^(?>.*?[a-z][A-Z]){3}"
 
@@ -40,16 +45,18 @@ _MATCHES = "array<struct<start: int, rank: int, end: int, found: string>>"
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
-def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """The leftmost non-overlapping matches, with their positions in code points."""
+def _matches(text: Column, kind: str, pattern: str, offset: Column | int = 0) -> Column:
+    """The leftmost non-overlapping matches, with their positions in code points, counted from ``offset``."""
+
+    def span(match: Column, end: Column) -> Column:
+        return F.struct(offset + end - F.length(match), F.lit(KINDS.index(kind)), offset + end, match)
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         ends = running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), add)
-        spans = F.zip_with(found, ends, lambda match, end: F.struct(end - F.length(match), rank, end, match))
+        spans = F.zip_with(found, ends, span)
         return F.when(F.size(found) > 0, spans.cast(_MATCHES)).otherwise(F.array().cast(_MATCHES))
 
-    rank = F.lit(KINDS.index(kind))
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
@@ -72,7 +79,7 @@ class SecretScanner:
 
     @classmethod
     def calibrate(cls, docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> "SecretScanner":
-        """Count every distinct token of the corpus once, and find each stratum's Benjamini-Hochberg threshold.
+        """Count every distinct token and part once, and find each stratum's Benjamini-Hochberg threshold.
 
         What is sorted is a histogram of a few hundred levels per stratum, and there are a few hundred strata at most.
         """
@@ -80,7 +87,9 @@ class SecretScanner:
         def as_row(stratum: Column, level: Column) -> Column:
             return F.array(F.struct(stratum.alias("stratum"), level.alias("level")))
 
-        tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)).alias("token"))
+        wholes = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)).alias("whole"))
+        with_parts = F.concat(F.array("whole"), F.regexp_extract_all("whole", F.lit(LONG_PART), 0))
+        tokens = wholes.select(F.explode(with_parts).alias("token"))
         tested = tokens.select(F.xxhash64("token"), F.inline(_assess(F.col("token"), as_row))).distinct()
         stratum = Window.partitionBy("stratum")
         share = F.sum("count").over(stratum.orderBy(F.desc("level"))) / F.sum("count").over(stratum)
@@ -99,10 +108,16 @@ class SecretScanner:
             F.filter(_matches(text, "assign", ASSIGNMENT), lambda span: _assigns_enough(span["found"])),
             _matches(text, "access", ACCESS_KEY),
             _matches(text, "hex", HEX_STRING),
-            F.filter(_matches(text, "random", LONG_TOKEN), lambda span: _assess(span["found"], self._passes)),
+            F.flatten(F.transform(_matches(text, "random", LONG_TOKEN), self._random_spans)),
         )
         return F.transform(F.sort_array(found), _named_span)
 
+    def _random_spans(self, token: Column) -> Column:
+        """The whole token if it passes as random, and otherwise those of its parts that do."""
+        candidates = F.concat(F.array(token), _matches(token["found"], "random", LONG_PART, token["start"]))
+        passing = F.filter(candidates, lambda span: _assess(span["found"], self._passes))
+        return let(passing, lambda spans: F.when(F.get(spans, 0) == token, F.array(token)).otherwise(spans))
+
     def _passes(self, stratum: Column, level: Column) -> Column:
         entries = (F.lit(value) for entry in self.dismissed_from.items() for value in entry)
         thresholds = F.create_map(*entries).cast("map<string, long>")
