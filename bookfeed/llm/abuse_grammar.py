@@ -18,12 +18,14 @@ WORD_CLASSES = {
     "insult": "idiot idiots moron morons stupid imbecile scumbag asshole bastard dumbass",
     "intensifier": "total complete utter absolute such fucking damn filthy",
     "violence": "kill murder hurt stab shoot strangle punch torture töten umbringen tuer matar",
-    "intent": "will i'll we'll shall gonna going want wanna werde vais voy",
+    "intent": "will shall gonna going want wanna werde vais voy",
+    "speaker": "i i'm i've we we're we've ich wir je yo",
+    "vow": "i'll we'll",
     "target": "you you're your yourself he he's she she's him her they they're them dich dir tu toi vous tú usted",
     "negation": "not no never nobody neither nor cannot nicht kein keine nie niemals pas jamais nunca",
     "report": "said says told tells called calls wrote writes claimed reported quoted sagte nannte disait dijo llamó",
     "quote": '" “ ” „ « »',
-    "boundary": ", ; : but however although whereas aber mais pero",
+    "boundary": ", ; : . ! ? but however although whereas aber mais pero",
 }
 SYMBOLS = (*WORD_CLASSES, "other", "threat", "attack")
 
@@ -39,9 +41,11 @@ INTENT_REACH = 3
 VIOLENCE_REACH = 2
 NEGATION_REACH = 3
 
-_SENTENCE = re.compile(r"[^.!?\n]+")
-_TOKEN = re.compile(r"""\w+(?:'\w+)?|[,;:"“”„«»]""")
-_WORD = re.compile(r"\w+(?:'\w+)?")
+_QUOTES = WORD_CLASSES["quote"].replace(" ", "")
+# A quotation that is closed on its line belongs to one sentence, however many it holds itself.
+_SENTENCE = re.compile(rf"(?:[^.!?\n{_QUOTES}]+|[{_QUOTES}](?:[^\n{_QUOTES}]*[{_QUOTES}])?)+")
+_WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
+_TOKEN = re.compile(rf"{_WORD.pattern}|[,;:.!?{_QUOTES}]")
 
 
 def _insult(intensified: bool, symbol: str) -> Arc:
@@ -51,6 +55,9 @@ def _insult(intensified: bool, symbol: str) -> Arc:
 
 
 def _threat(reach: int, symbol: str) -> Arc:
+    """Violence is a threat after a word of intent. A vow is a speaker and an intent in one word."""
+    if symbol == "vow":
+        return Arc(INTENT_REACH, "speaker")
     if symbol == "violence":
         return Arc(0, "threat" if reach else "violence")
     return Arc({"intent": INTENT_REACH, "boundary": 0}.get(symbol, max(reach - 1, 0)), symbol)
@@ -70,14 +77,16 @@ def _target(state: tuple[bool, str | None, int], symbol: str) -> Arc:
 
 
 def _negation(reach: int, symbol: str) -> Arc:
-    """Only words outside the grammar use up a negation's reach."""
-    later = {"negation": NEGATION_REACH, "boundary": 0, "other": max(reach - 1, 0)}.get(symbol, reach)
+    """Only words outside the grammar use up a negation's reach. A speaker ends it: "if you don't go I'll hurt you"."""
+    later = {"negation": NEGATION_REACH, "boundary": 0, "speaker": 0, "other": max(reach - 1, 0)}.get(symbol, reach)
     return Arc(later, symbol, NEGATED_WEIGHT if reach and symbol == "attack" else 1.0)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Arc:
-    reported, quoted = state
-    later = (symbol == "report" or (reported and symbol != "boundary"), quoted != (symbol == "quote"))
+def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Arc:
+    """Attacks weigh little in quotation marks and in what others said. "I said" repeats the speaker's own words."""
+    reported, quoted, after_speaker = state
+    reports = symbol == "report" and not after_speaker
+    later = (reports or (reported and symbol != "boundary"), quoted != (symbol == "quote"), symbol == "speaker")
     return Arc(later, symbol, REPORTED_WEIGHT if (reported or quoted) and symbol == "attack" else 1.0)
 
 
@@ -88,7 +97,7 @@ def stages() -> list[Transducer]:
         Transducer.from_rule(SYMBOLS, 0, _threat),
         Transducer.from_rule(SYMBOLS, (False, None, 0), _target),
         Transducer.from_rule(SYMBOLS, 0, _negation),
-        Transducer.from_rule(SYMBOLS, (False, False), _reported_speech),
+        Transducer.from_rule(SYMBOLS, (False, False, False), _reported_speech),
     ]
 
 
@@ -150,6 +159,10 @@ class ClauseMatcher:
             symbols = [*map(self._classify, tokens), "boundary"]
             if "insult" not in symbols and "violence" not in symbols:
                 continue
+            quotes = [position for position, symbol in enumerate(symbols) if symbol == "quote"]
+            if len(quotes) % 2:
+                # A mark that is never closed, such as that for inches, opens no quotation.
+                symbols[quotes[-1]] = "other"
             first, weight = 0, 0.0
             for position, arc in enumerate(grammar().run(symbols)):
                 if arc.output == "attack":

@@ -26,6 +26,15 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, sample_rows
         ("I will find and kill you.", [4.0]),
         ("I will never hurt you.", [0.4]),
         ('Kim wrote "I will kill you"', [0.8]),
+        ('Kim wrote "Go away. I will kill you." and left. Idiot!', [0.8, 1.0]),
+        ('A 5" nail you idiot', [2.0]),
+        ("If you don't leave I will kill you", [4.0]),
+        ("If you don't leave we’ll hurt you", [4.0]),
+        ("I'm not going to hurt you", [0.4]),
+        ("I said I will kill you", [4.0]),
+        ("Kim said I will kill you", [0.8]),
+        ("I never said that you are an idiot", [0.4]),
+        ("What an _idiot_", [1.0]),
         ("We will kill the process and call you.", []),
         ("The stupidity of snarfs and a snarf", [1.0]),
     ],
