@@ -5,6 +5,7 @@ The rates are fitted by projected gradient descent on the squared difference bet
 step is one aggregation over a narrow table of all documents, whose result is a number per domain.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -22,10 +23,14 @@ from bookfeed.storage import materialize, release
 MAX_STEPS = 60
 # Descent ends when a step moves no domain's total by this share of the budget.
 TOLERANCE = 1e-5
+# A target that is missed by this share of the budget is logged as a warning.
+NOTABLE_MISS = 1e-3
 
 _STEPS_PER_WRITE = 10
 _RIDGE = 0.01
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -53,7 +58,7 @@ def fit_rates(members: DataFrame, mixture: Mixture) -> DataFrame:
 
     Descent starts from equal rates, so of the many solutions it finds one close to plain sampling. Errors are weighed
     by the inverse of the posteriors' Gram matrix, which makes small and overlapping domains converge as fast as large
-    ones. Targets that can't be met are approached as closely as the bounds allow.
+    ones. Targets that can't be met are approached as closely as the bounds allow, and named in a warning.
     """
     tokens = F.col("n_tokens") * F.col("n_rows")
     shares = [F.col("posterior")[index] for index in range(len(mixture.weights))]
@@ -77,6 +82,9 @@ def fit_rates(members: DataFrame, mixture: Mixture) -> DataFrame:
         if np.abs(totals - before).max() <= TOLERANCE * mixture.budget:
             break
         steps.append((whitening @ (totals - mixture.targets())).round(12).tolist())
+    for domain, total, target in zip(mixture.weights, totals, mixture.targets()):
+        if abs(total - target) > NOTABLE_MISS * mixture.budget:
+            logger.warning("Domain %s gets %.3f of the corpus's tokens instead of %.3f", domain, total, target)
     return rated
 
 

@@ -32,9 +32,10 @@ def test_overlapping_domains_reach_targets_that_push_rates_to_their_bounds(spark
     assert (min(rate for _, rate, _ in rows), max(rate for _, rate, _ in rows)) == (0, 5)
 
 
-def test_unreachable_targets_do_not_spoil_the_others(spark):
+def test_unreachable_targets_are_named_and_do_not_spoil_the_others(spark, caplog):
     rated = fit_rates(members(spark, [[1.0, 0.0, 0.0]] * 900 + [[0.0, 1.0, 0.0]] * 100), Mixture(dict(a=1, b=2, c=1)))
     assert expected_shares(rows_of(rated, "n_tokens", "rate", "posterior")) == pytest.approx([0.25, 0.4, 0], abs=1e-4)
+    assert [record.args[0] for record in caplog.records if record.name == fit_rates.__module__] == ["b", "c"]
 
 
 def test_the_sample_meets_its_targets_and_languages_are_told_apart(spark, sample_folder):
