@@ -20,12 +20,16 @@ from bookfeed.storage import materialize
 # What a row takes in a shard besides the UTF-8 bytes of its text.
 ROW_OVERHEAD = 16
 
+# A task writes shards of about this many bytes in all, however large the corpus is.
+TASK_BYTES = 64 << 20
+
 HASH_BITS = 62
 # A level of up to 2**20 slots is broadcast, and a larger one is joined by a shuffle.
 BROADCAST_BITS = 20
 
 # A level has this many more bits than evenly spread bytes would need, so that most corpora need only one level.
 _SPARE_BITS = 2
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def row_bytes() -> Column:
@@ -49,6 +53,7 @@ class Directory:
 
     levels: list[tuple[int, DataFrame]]
     max_bytes: int
+    total_bytes: int
     overflows: bool
 
     @classmethod
@@ -57,7 +62,7 @@ class Directory:
         with workspace(docs.sparkSession) as keep:
             waiting = materialize(docs.select(row_hash().alias("hash"), row_bytes().alias("bytes")))
             levels, bits, overflows = [], 0, False
-            fullest = waiting.agg(F.sum("bytes")).first()[0]
+            fullest = total_bytes = waiting.agg(F.sum("bytes")).first()[0] or 0
             while fullest:
                 needed = max(0, math.ceil(math.log2(fullest / max_bytes)))
                 shallowest, bits = bits, min(HASH_BITS, bits + needed + _SPARE_BITS)
@@ -68,7 +73,7 @@ class Directory:
                 fullest, largest = slots.agg(left_over, F.max("bucket.bytes")).first()
                 overflows |= (largest or 0) > max_bytes
                 waiting = waiting.join(level, _leading("hash", HASH_BITS, bits) == F.col("slot"), "left_anti")
-        return cls(levels, max_bytes, overflows)
+        return cls(levels, max_bytes, total_bytes, overflows)
 
     def assign(self, docs: DataFrame) -> DataFrame:
         """A row per document: its ``shard``, the shard's local ``depth``, ``n_bytes``, and the whole ``document``.
@@ -116,9 +121,22 @@ def _split(rows: DataFrame, shallowest: int, bits: int, max_bytes: int) -> DataF
     return around.join(final, ["depth", "prefix"], "left").groupBy("slot", "bytes").agg(F.min("bucket").alias("bucket"))
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int) -> DataFrame:
-    """Write each shard of :meth:`Directory.assign` as one Parquet file below a new ``path``, and read them back."""
-    with workspace(docs.sparkSession):
-        assigned = Directory.build(docs, max_bytes).assign(docs)
-        assigned.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
-    return docs.sparkSession.read.schema(assigned.schema).parquet(path)
+def write_shards(docs: DataFrame, path: str, max_bytes: int, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Write each shard of :meth:`Directory.assign` as one Parquet file below a new ``path``, and read them back.
+
+    There is a writing task per ``task_bytes`` of the corpus, or per shuffle partition if that gives more.
+    """
+    spark = docs.sparkSession
+    with workspace(spark):
+        directory = Directory.build(docs, max_bytes)
+        n_tasks = max(math.ceil(directory.total_bytes / task_bytes), int(spark.conf.get(_PARTITIONS_SETTING)))
+        assigned = directory.assign(docs).repartitionById(n_tasks, _writing_task(n_tasks))
+        assigned.write.partitionBy("shard").parquet(path, compression="zstd")
+    return spark.read.schema(assigned.schema).parquet(path)
+
+
+def _writing_task(n_tasks: int) -> Column:
+    """Tasks take equal ranges of hashes, which hold about equal bytes. Overflow shards are scattered over all."""
+    prefix = F.conv(F.replace("shard", F.lit("s"), F.lit("0")), 2, 10).cast("long")
+    scattered = F.when(F.col("shard").contains("-"), F.pmod(F.xxhash64("shard"), F.lit(n_tasks)))
+    return scattered.otherwise(F.floor(prefix / F.pow(2.0, "depth") * n_tasks)).cast("int")
