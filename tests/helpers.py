@@ -35,8 +35,8 @@ def read_tables(folder):
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'").fetchall()
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'").fetchall()
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
