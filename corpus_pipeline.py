@@ -4,18 +4,21 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 columns of the documents. Each result is written to shared storage, so a lost executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookfeed.llm.minhash import MinHash, drop_near_duplicates
 from bookfeed.llm.mixing import Mixture, mix
-from bookfeed.llm.packing import place_pieces
+from bookfeed.llm.packing import assemble_sequences, place_pieces
 from bookfeed.llm.queries import DOMAIN_WEIGHTS, SEQUENCE_TOKENS, checked_pieces, labelled_domains
 from bookfeed.llm.runtime import workspace
 from bookfeed.llm.secret_scan import redact_secrets
 from bookfeed.llm.tables import read_documents, read_labels
 from bookfeed.llm.toxicity import ToxicityModel, drop_toxic
-from bookfeed.storage import release
+from bookfeed.session import create_session
+from bookfeed.storage import matching_paths, release
 
 # Duplicates have just been removed, so the mixture is reached by leaving documents out and never by repeating them.
 MIXTURE = Mixture(DOMAIN_WEIGHTS, budget=0.7, max_rate=1.0)
@@ -64,3 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row of padded token ids per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    spark = create_session()
+    if matching_paths(spark, arguments.out):
+        parser.error(f"{arguments.out} exists already")
+    assemble_sequences(run(spark, arguments.folder), SEQUENCE_TOKENS).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
