@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,17 @@ from bookfeed.llm.runtime import Batches
 # Splitting text into words takes some twenty times its size in memory.
 SLICE_BYTES = 2 << 20
 
+WORD_ENDS = ".,;:!?"
+# Unicode's white space, within ASCII and beyond it.
+_ASCII_SPACES = b"\t\n\v\f\r "
+_WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+
+# Both tables are indexed by two bytes in a row.
+_ENDS_A_SPACE, _MAY_BREAK = np.zeros((2, 256, 256), bool)
+_ENDS_A_SPACE[:, list(_ASCII_SPACES)] = _MAY_BREAK[:, list(_ASCII_SPACES)] = True
+_ENDS_A_SPACE[tuple(zip(*(chr(space).encode()[-2:] for space in _WIDE_SPACES)))] = True
+_MAY_BREAK[np.ix_(list(ascii_letters.encode()), list(WORD_ENDS.encode()))] = True
+
 
 def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
     """Cut batches between rows, so that each holds about ``slice_bytes`` of ``text``."""
@@ -48,6 +60,35 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
 
+def split_before_breaks(texts: pa.Array) -> Words:
+    """Cut where ASCII white space follows anything but white space, and where :data:`WORD_ENDS` follow A to Z.
+
+    No byte is lost, and a null text has no words.
+    """
+    utf8, bounds = utf8_of(texts.fill_null(""))
+    places = np.flatnonzero(utf8[2:] < ord("A")) + 2
+    here, before = utf8[places], utf8[places - 1]
+    is_start = np.zeros(len(utf8) + 1, bool)
+    is_start[places] = _MAY_BREAK[before, here] & ~_ENDS_A_SPACE[utf8[places - 2], before]
+    is_start[bounds] = True
+    starts = np.flatnonzero(is_start[:-1])
+    encoded = pc.dictionary_encode(cut_at(utf8, starts))
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.diff(np.searchsorted(starts, bounds)))
+
+
+def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text starts and the last one ends. Nothing is copied."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+    bounds = bounds[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_at(utf8: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The texts that run from each start to the next, and from the last to the end. Nothing is copied."""
+    bounds = np.append(starts, len(utf8)).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(utf8)])
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, and where the last one ends."""
     return np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths, dtype=np.int64)])

@@ -6,7 +6,8 @@ plan has for one. :func:`assemble_sequences` joins the pieces' ids.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int) -
     little-endian unsigned 32-bit numbers. The tokenizer file must be at the same path on all executors.
 
     A null or empty text is one piece that holds the end id. Repeated rows and null ids all get their own pieces.
+    Other columns are left out, whatever their names, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -63,7 +65,14 @@ def place_pieces(pieces: DataFrame, window: int, max_depth: int = MAX_DEPTH) ->
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``start`` and a ``length`` from 1 to ``window``.
 
     Sequences are numbered from 0, hold at most ``window`` tokens, and have no gaps between their pieces. Pieces of
-    equal length take their places in an order that follows from id and start. No pieces give no rows.
+    equal length take their places in an order that follows from id and start. Other columns are kept, but for those
+    that have the two new names. No pieces give no rows.
+    """
+    return place_by_plan(pieces, window, partial(plan_sequences, max_depth=max_depth))
+
+
+def place_by_plan(pieces: DataFrame, window: int, planner: Callable[[np.ndarray], list[Pattern]]) -> DataFrame:
+    """Place the pieces in the patterns that ``planner`` makes of the histogram of their lengths.
 
     The pieces are stored once, so that nothing is tokenised twice, and then shuffled once with all their columns.
     """
@@ -73,7 +82,7 @@ def place_pieces(pieces: DataFrame, window: int, max_depth: int = MAX_DEPTH) ->
     for length, count in rows.groupBy("length").count().collect():
         histogram[length] = count
 
-    places = pa.Table.from_pylist(list(_places(plan_sequences(histogram, max_depth))), _PLACES)
+    places = pa.Table.from_pylist(list(_places(planner(histogram))), _PLACES)
     ranked = _rank_by_length(rows, max(MIN_LANES, int(histogram.max()) // LANE_PIECES))
     offered = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(places)), "length")
     index, times = F.col("rank") - F.col("first_rank"), F.col("times")

@@ -1,33 +1,61 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary file."""
 
+import json
+import re
+from collections.abc import Callable
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from bookfeed.llm.arrays import offsets_of, split_words, spread_ranges
+from bookfeed.llm.arrays import WORD_ENDS, Words, offsets_of, split_before_breaks, split_words, spread_ranges
 
 # A worker remembers the ids of this many words, in some 40 bytes each, and then starts afresh.
 REMEMBERED_WORDS = 2_000_000
 
 _WORDS_PER_CALL = 256
-_PROBE = "It's  a\ttest,\n\nof 12 Spaces. "
+
+# Steps of a tokenizer's configuration that are known not to look from one word to the next.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_DROPS_SPACES = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_KEEPS_SPACES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
+
+def word_splitter(tokenizer: Tokenizer) -> Callable[[pa.Array], Words] | None:
+    """How to cut texts into words whose ids, in a row, are those of the text; None if that isn't known to be so."""
+    settings = json.loads(tokenizer.to_str())
+    normalizer, splitter = settings["normalizer"] or {"normalizers": []}, settings["pre_tokenizer"] or {}
+    normalizers, first_split = normalizer.get("normalizers", [normalizer]), splitter.get("pretokenizers", [splitter])[0]
+    span_words = (one["rstrip"] or re.search(rf"[\s{WORD_ENDS}]", one["content"]) for one in settings["added_tokens"])
+    if settings["model"].get("dropout") or any(span_words):
+        return None
+    if first_split == _DROPS_SPACES and all(step in _WORDWISE_NORMALIZERS for step in normalizers):
+        return split_words
+    return split_before_breaks if _KEEPS_SPACES.items() <= splitter.items() and not normalizers else None
 
 
 class Encoder:
     """Encodes batches of texts, without special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Each word is then encoded only the
-    first time that it is met, which is many times faster. Any other tokenizer gets whole texts.
+    If the tokenizer has a :func:`word_splitter`, each word is encoded only the first time that it is met, which is many
+    times faster. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_file: str, remembered_words: int = REMEMBERED_WORDS):
         self._tokenizer, self._remembered_words = Tokenizer.from_file(tokenizer_file), remembered_words
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = self._ids(_PROBE) == [*chain.from_iterable(map(self._ids, _PROBE.split()))]
+        self._split = word_splitter(self._tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -39,10 +67,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and how many each text has. A null text has none."""
-        if not self._by_words:
+        if self._split is None:
             ids = [np.array(self._ids(text or ""), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(ids), np.array([len(some) for some in ids])
-        words = split_words(texts)
+        words = self._split(texts)
         entries = self._look_up(words.distinct, words.hashes())
         starts = self._offsets[entries]
         starts, lengths = starts[words.indexes], (self._offsets[entries + 1] - starts)[words.indexes]
