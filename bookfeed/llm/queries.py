@@ -5,7 +5,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookfeed.llm.embedding_dedup import CosineSearch, similar_vector_groups
+from bookfeed.llm.best_fit import cut_long_documents, pack_tightly
+from bookfeed.llm.embedding_dedup import CosineSearch, all_finite, similar_vector_groups
+from bookfeed.llm.fill_in_middle import rearrange, restore
 from bookfeed.llm.language_model import score_documents
 from bookfeed.llm.license_scan import scan_licenses
 from bookfeed.llm.minhash import MinHash, near_duplicate_groups
@@ -16,6 +18,7 @@ from bookfeed.llm.sharding import write_shards
 from bookfeed.llm.tables import read_documents, read_embeddings, read_labels
 from bookfeed.llm.top_k import MetricIndex, quantize
 from bookfeed.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
+from bookfeed.llm.whitening import Whitening
 from bookfeed.storage import new_folder
 
 SHARD_BYTES = 16 << 20
@@ -28,6 +31,15 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+SHORT_SEQUENCE_TOKENS = 1024
+BYTE_END_ID = 2
+
+# Embeddings are whitened in fixed point: so many steps per unit, counted from this origin.
+FIXED_POINT_SCALE = 1024
+FIXED_POINT_ORIGIN = 100_000
+REPORTED_COMPONENTS = 8
+
 # The licence notices that the report also counts on their own.
 CORE_NOTICES = ("mit license", "apache license", "general public license")
 
@@ -120,13 +132,73 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces for sequences of 2048 tokens, each with a checksum of its ``ids``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = cut_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
+    pieces = cut_pieces(docs, _tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
     return place_pieces(checked_pieces(read_documents(spark, sf_dir)).drop("ids"), SEQUENCE_TOKENS)
+
+
+def tightly_packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document, or each piece of a long one, lies in as few sequences of 1024 tokens as can be found."""
+    docs, tokenizer_file = read_documents(spark, sf_dir), _tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    pieces = cut_long_documents(docs, tokenizer_file, SHORT_SEQUENCE_TOKENS, BYTE_END_ID)
+    return pack_tightly(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SHORT_SEQUENCE_TOKENS)
+
+
+def infilling_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut for filling in its middle, with digests of that text and of what it is restored to."""
+    return rearrange(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        F.col("n_chars").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def _fixed_point_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    def fixed(entry: Column) -> Column:
+        return F.least(F.floor(entry * FIXED_POINT_SCALE), F.lit(2**63 - 1 - FIXED_POINT_ORIGIN)) + FIXED_POINT_ORIGIN
+
+    embedding = F.col("embedding").cast("array<double>")
+    finite = read_embeddings(spark, sf_dir).where(all_finite(embedding))
+    return finite.select("vec_id", F.transform(embedding, fixed).alias("embedding"))
+
+
+def _exact_deviation(vectors: DataFrame, count: int) -> Column:
+    """The squared distance from the mean, times the count squared so that it is whole; null if no long holds it."""
+    entries = vectors.select(F.posexplode(F.col("embedding").cast("array<decimal(28,0)>")))
+    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.sum("col").try_cast("long")).collect())]
+
+    def gap(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.coalesce(entry, F.lit(0)), F.lit(count)), total)
+
+    gaps = F.zip_with("embedding", F.lit(sums).cast("array<long>"), gap)
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+
+
+def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's eight leading whitened components, with their shares of the variance and a check of the whole."""
+    vectors = _fixed_point_vectors(spark, sf_dir)
+    whitening = Whitening.fit(vectors, REPORTED_COMPONENTS)
+    whitened = whitening.apply(vectors.withColumn("deviation", _exact_deviation(vectors, whitening.moments.count)))
+    return whitened.select("*", F.posexplode("embedding").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(whitening.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), F.col("index")).alias("explained"),
+        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+    )

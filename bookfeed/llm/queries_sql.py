@@ -1,4 +1,4 @@
-"""DuckDB SQL that specifies the exact searches of :mod:`bookfeed.llm.queries` by brute force, for small tables."""
+"""DuckDB SQL that specifies some of :mod:`bookfeed.llm.queries`; the searches by brute force, for small tables."""
 
 _FINITE_VECTORS = """
 finite AS (
@@ -76,3 +76,41 @@ SELECT
     coalesce(smallest, doc_id) = doc_id AS kept
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN components ON components.node = doc_id
 """
+
+INFILLING_DIGESTS = """
+WITH drawn AS (
+    SELECT
+        doc_id,
+        coalesce(text, '') AS text,
+        length(coalesce(text, '')) AS n,
+        list_transform([1, 9, 17, 25], lambda place: ('0x' || substr(sha256('1:' || doc_id), place, 8))::BIGINT) AS h
+    FROM documents
+),
+cut AS (
+    SELECT
+        *,
+        least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE
+            WHEN n = 0 OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm'
+            ELSE 'psm'
+        END AS form
+    FROM drawn
+),
+marked AS (
+    SELECT *, '<P>' || text[:low] AS prefix, '<M>' || text[low + 1:high] AS middle, '<S>' || text[high + 1:] AS suffix
+    FROM cut
+)
+SELECT
+    doc_id,
+    n,
+    form,
+    if(form = 'plain', NULL, low) AS prefix_chars,
+    if(form = 'plain', NULL, high - low) AS middle_chars,
+    sha256(
+        CASE form WHEN 'psm' THEN prefix || suffix || middle WHEN 'spm' THEN suffix || prefix || middle ELSE text END
+    ) AS output_sha256,
+    sha256(text) AS restored_sha256
+FROM marked
+"""
