@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from bookfeed.functions.accounts import PLACEHOLDER_ACCOUNT
 from bookfeed.operators.entries import explode_postings, with_counter_account
 from bookfeed.operators.feed import unsynced_bookings
-from bookfeed.operators.history import ACCOUNT_PAYEE, ROW_ID, ballots_for
+from bookfeed.operators.history import ACCOUNT_PAYEE, ROW_ID, tallies_for
 from bookfeed.operators.joins import attach
 from bookfeed.operators.running import id_block, row_number, with_running
-from bookfeed.operators.votes import elect, leaders_as_of, tally
+from bookfeed.operators.votes import elect, leaders_as_of
 from bookfeed.storage import materialize
 
 APPEND_ORDER = ("run_no", "row_id")
@@ -40,7 +40,7 @@ def _first_mistakes(entries: DataFrame, history: DataFrame) -> DataFrame:
         F.col("run_no").alias("turn"),
         F.array(*APPEND_ORDER, F.col("pos").cast("bigint")).alias("place"),
     )
-    added = tally(ballots_for(postings, entries), [*ACCOUNT_PAYEE, "turn"], order="place")
+    added = tallies_for(postings, entries, "turn", order="place")
     run_zero = F.lit(0).cast("bigint")
     existing = attach(history, entries.select(*ACCOUNT_PAYEE).distinct(), ACCOUNT_PAYEE, "left_semi")
     existing = existing.withColumns({"turn": run_zero, "first_id": F.array(run_zero, "first_id")})
@@ -76,5 +76,5 @@ def replayed_entries(feed: DataFrame, journal: DataFrame) -> DataFrame:
     missing = materialize(attach(unsynced_bookings(feed, journal), _numbered_runs(feed), ["book_id", "file_id"]))
     first_runs = missing.groupBy(*ROW_ID).agg(F.min("run_no").alias("run_no"))
     booked = attach(missing, first_runs, [*ROW_ID, "run_no"], "left_semi")
-    history = materialize(tally(ballots_for(journal, missing), ACCOUNT_PAYEE))
+    history = materialize(tallies_for(journal, missing))
     return _settle_lookups(materialize(with_counter_account(booked, elect(history, ACCOUNT_PAYEE))), history)

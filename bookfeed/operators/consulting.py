@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from bookfeed.functions.render import as_written_value
-from bookfeed.operators.history import ACCOUNT_PAYEE, ballots_for, books_of, not_in_journal
+from bookfeed.operators.history import ACCOUNT_PAYEE, in_books_of, not_in_journal, tallies_for
 from bookfeed.operators.joins import attach
 from bookfeed.operators.pattern_lookup import BOOK_PAYEE, lookup_by_own_name, lookup_by_pattern
-from bookfeed.operators.votes import most_frequent_account
+from bookfeed.operators.votes import elect
 
 # As an account pattern, this stands for each file's own account, taken literally.
 OWN_ACCOUNT = "{account}"
@@ -20,7 +20,7 @@ WRITTEN_ID = ("book_id", "written_id")
 
 @dataclass(frozen=True)
 class Books:
-    """The journals that a sync consults.
+    """The journals that a sync consults. The rows that they are asked about are read more than once, so store them.
 
     Attributes:
         postings: A postings table.
@@ -39,8 +39,8 @@ class Books:
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``csvid`` their book doesn't hold. Repeats all stay."""
         if self.written_ids is None:
-            return not_in_journal(rows, books_of(self.postings, rows))
-        known = books_of(self.written_ids, rows).distinct()
+            return not_in_journal(rows, self.postings.where(in_books_of(rows)))
+        known = self.written_ids.where(in_books_of(rows)).distinct()
         return attach(rows.withColumn("written_id", as_written_value("csvid")), known, WRITTEN_ID, "left_anti")
 
     def lookup(self, rows: DataFrame, pattern: str | None = None) -> DataFrame:
@@ -50,8 +50,8 @@ class Books:
         of all accounts in which that regular expression, or :data:`OWN_ACCOUNT`, is found in any case.
         """
         if pattern is None:
-            return most_frequent_account(ballots_for(self.postings, rows), ACCOUNT_PAYEE)
-        postings = books_of(self.postings, rows)
+            return elect(tallies_for(self.postings, rows), ACCOUNT_PAYEE)
+        postings = self.postings.where(in_books_of(rows))
         if pattern == OWN_ACCOUNT:
             return lookup_by_own_name(postings, rows)
         return attach(rows.select(*ACCOUNT_PAYEE).distinct(), lookup_by_pattern(postings, pattern), BOOK_PAYEE)

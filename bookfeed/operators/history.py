@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bookfeed.functions.accounts import ID_TAG, is_on, is_own_account, lineage, meta_value
 from bookfeed.operators.joins import attach, attach_salted
-from bookfeed.operators.votes import most_frequent_account
+from bookfeed.operators.key_filter import may_be_among
+from bookfeed.operators.votes import most_frequent_account, tally
 
 ENTRY = ("book_id", "xact_id")
 ACCOUNT = ("book_id", "acct")
@@ -18,13 +19,13 @@ ROW_ID = ("book_id", "csvid")
 AccountTest = Callable[[Column], Column]
 
 
-def books_of(journal: DataFrame, rows: DataFrame) -> DataFrame:
-    """The journal, cut down to the books that ``rows`` mention.
+def in_books_of(rows: DataFrame) -> Column:
+    """A filter for the books that ``rows`` mention, and a few others.
 
-    If ``rows`` are stored, Spark knows their size. For a small run it then drops the other books' postings as it
-    reads them, instead of shuffling them only to match nothing.
+    It drops the other books' postings as they are read, whatever the size of the run. A join would shuffle the postings
+    by book once the run is too large to broadcast, and so put a whole book into one task.
     """
-    return journal.join(rows.select("book_id").distinct(), "book_id", "left_semi").select(*journal.columns)
+    return may_be_among(rows, ["book_id"])
 
 
 def with_csvid(journal: DataFrame) -> DataFrame:
@@ -104,10 +105,15 @@ def lookup_ballots(journal: DataFrame, may_be_asked: AccountTest | None = None)
     return entry_partners(journal, may_be_asked).where(F.isnotnull("payee"))
 
 
-def ballots_for(journal: DataFrame, rows: DataFrame) -> DataFrame:
-    """The :func:`lookup_ballots` of just the books, accounts and payees that ``rows`` have."""
-    asked = rows.select(*ACCOUNT_PAYEE).distinct()
-    return attach(lookup_ballots(books_of(journal, rows)), asked, ACCOUNT_PAYEE, "left_semi")
+def tallies_for(journal: DataFrame, rows: DataFrame, *apart_by: str, order: str = "posting_id") -> DataFrame:
+    """The tallied :func:`lookup_ballots` of just the books, accounts and payees that ``rows`` have.
+
+    Postings are shuffled once, by entry. Most ballots that nobody asks for are dropped where they are made, and the
+    others are tallied before the exact join, so that a payee with a long history meets it as a few rows.
+    """
+    ballots = lookup_ballots(journal.where(in_books_of(rows))).where(may_be_among(rows, ACCOUNT_PAYEE))
+    tallies = tally(ballots, [*ACCOUNT_PAYEE, *apart_by], order)
+    return attach(tallies, rows.select(*ACCOUNT_PAYEE).distinct(), ACCOUNT_PAYEE, "left_semi")
 
 
 def payee_lookup(journal: DataFrame, may_be_asked: AccountTest | None = None) -> DataFrame:

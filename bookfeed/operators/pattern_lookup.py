@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bookfeed.functions.text import ascii_lower
 from bookfeed.operators.history import ACCOUNT, ACCOUNT_PAYEE, ENTRY, in_entry
-from bookfeed.operators.joins import attach
+from bookfeed.operators.joins import attach, attach_salted
+from bookfeed.operators.key_filter import may_be_among
 from bookfeed.operators.votes import elect, merge_tallies, most_frequent_account, tally
 
 BOOK_PAYEE = ("book_id", "payee")
@@ -24,9 +25,10 @@ def lookup_by_own_name(journal: DataFrame, rows: DataFrame) -> DataFrame:
     Postings are first tallied by the set of accounts in their entry, so that names are matched on few rows.
     """
     ballots = journal.withColumn("posted", F.sort_array(in_entry(ascii_lower("account"))))
-    ballots = attach(ballots.where("payee IS NOT NULL"), rows.select(*BOOK_PAYEE).distinct(), BOOK_PAYEE, "left_semi")
-    tallies = tally(ballots, [*BOOK_PAYEE, "posted"]).withColumn("name", F.explode("posted"))
-    matched = attach(tallies, _names_containing(journal, rows), ["book_id", "name"]).drop("name").distinct()
+    tallies = tally(ballots.where(F.isnotnull("payee") & may_be_among(rows, BOOK_PAYEE)), [*BOOK_PAYEE, "posted"])
+    asked = attach(tallies, rows.select(*BOOK_PAYEE).distinct(), BOOK_PAYEE, "left_semi")
+    named = asked.withColumn("name", F.explode("posted"))
+    matched = attach(named, _names_containing(journal, rows), ["book_id", "name"]).drop("name").distinct()
     related = matched.where(~F.contains(ascii_lower("account"), ascii_lower("acct")))
     return elect(merge_tallies(related, ACCOUNT_PAYEE), ACCOUNT_PAYEE)
 
@@ -38,7 +40,8 @@ def _names_containing(journal: DataFrame, rows: DataFrame) -> DataFrame:
     """
     wanted = rows.select(*ACCOUNT).distinct().withColumn("piece", ascii_lower("acct"))
     lengths = wanted.select("book_id", F.length("piece").alias("length")).distinct()
-    names = attach(journal.select("book_id", ascii_lower("account").alias("name")).distinct(), lengths, ["book_id"])
+    accounts = journal.select("book_id", ascii_lower("account").alias("name")).distinct()
+    names = attach_salted(accounts, lengths, ["book_id"], spread_by="name")
     starts = F.sequence(F.lit(1), F.greatest(F.length("name") - F.col("length") + 1, F.lit(1)))
     pieces = names.withColumn("start", F.explode(starts)).withColumn("piece", F.substr("name", "start", "length"))
     return attach(pieces, wanted, ["book_id", "piece"]).select("name", *ACCOUNT).distinct()

@@ -14,6 +14,8 @@ from bookfeed import storage
 from bookfeed.sinks import tables
 from bookfeed.sources.tables import SCHEMAS, table_schema
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def rows_of(frame, *columns):
     """A DataFrame's rows, or some of their columns, as plain tuples."""
@@ -61,6 +63,28 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def planned(frame):
+    """The physical plan that Spark starts out with for a DataFrame."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned(frame, below=""):
+    """How many files and rows Spark's scans read to compute a DataFrame, of the tables whose path holds ``below``."""
+    frame.collect()
+    files, rows, waiting = 0, 0, [frame._jdf.queryExecution().executedPlan()]
+    for node in waiting:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        waiting += [children.apply(index) for index in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "FileSourceScanExec" and below in node.relation().location().rootPaths().toString():
+            files += node.metrics().apply("numFiles").value()
+            rows += node.metrics().apply("numOutputRows").value()
+    return files, rows
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
@@ -93,10 +117,9 @@ def failing_write(table):
     write = tables.write_parquet
 
     def stop_short(rows, path, partition_by=()):
-        if f"/{table}/load=" not in path:
-            return write(rows, path, partition_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-        raise OSError(f"stopped while writing {table}")
+        write(rows, path, partition_by)
+        if f"/{table}/load=" in path:
+            raise OSError(f"stopped while writing {table}")
 
     with patch.object(tables, "write_parquet", stop_short):
         yield

@@ -6,18 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookfeed.operators.entries import first_arrivals
-from bookfeed.operators.history import books_of
+from bookfeed.operators.history import in_books_of
 from bookfeed.operators.joins import attach
 from bookfeed.plans import feed, journal, payees, reconcile, reports
 from bookfeed.sources.exports import Exports, scan_exports
 from bookfeed.sources.tables import read_journal
-from tests.helpers import final_plan, settings, watched_writes
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def planned(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.helpers import NO_BROADCASTS, final_plan, planned, settings, watched_writes
 
 
 @pytest.mark.parametrize(
@@ -100,8 +94,9 @@ def test_postings_are_shuffled_by_entry_and_only_tallies_by_account(spark, sampl
 
 
 def test_a_run_for_few_books_does_not_shuffle_the_other_postings(spark, sample_folder):
-    few = books_of(read_journal(spark, sample_folder), spark.range(1, 3).toDF("book_id"))
-    assert re.search("BroadcastHashJoin .*LeftSemi", planned(few)) and "hashpartitioning" not in planned(few)
+    with settings(spark, NO_BROADCASTS):
+        few = read_journal(spark, sample_folder).where(in_books_of(spark.range(1, 3).toDF("book_id")))
+        assert not re.search("Join|Exchange", planned(few)) and "LessThanOrEqual(book_id,2)" in planned(few)
     assert sorted(few.select("book_id").distinct().collect()) == [(1,), (2,)]
 
 
