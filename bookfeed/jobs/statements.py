@@ -9,8 +9,8 @@ from bookfeed.functions.dates import month_key
 from bookfeed.operators.bookings import bookings, classify, net_amount, unusable_input
 from bookfeed.operators.joins import attach
 from bookfeed.operators.payments import PAYMENT, payment_states, payment_versions
+from bookfeed.sinks.periods import KeyedTable
 from bookfeed.sinks.run import Run
-from bookfeed.sinks.tables import KeyedTable
 from bookfeed.sources.exports import Exports, scan_exports
 from bookfeed.sources.scan import Scan
 from bookfeed.storage import materialize, scratch_scope

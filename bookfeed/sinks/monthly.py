@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookfeed.functions.dates import month_start
 from bookfeed.operators.joins import attach
-from bookfeed.sinks.tables import StoredTable
+from bookfeed.sinks.periods import Clock, PeriodTable
 from bookfeed.sinks.text_files import account_folder, read_text_files, write_text_files
 from bookfeed.sources.exports import oldest_first
 from bookfeed.sources.scan import Scan
@@ -44,8 +45,8 @@ class MonthlyFolder:
     out: str
 
     @property
-    def _deliveries(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.out}/manifest", by_book=True)
+    def _deliveries(self) -> PeriodTable:
+        return PeriodTable(self.spark, f"{self.out}/manifest", Clock.of_time(month_start(F.col("first_time"))))
 
     def update(self, scan: Scan, load: str) -> None:
         """Write the months for which a scanned export is the latest so far, and leave all others alone.
@@ -54,14 +55,14 @@ class MonthlyFolder:
         the files it has ``written``. A run that stops earlier rewrites the same files when it is repeated.
         """
         with scratch_scope(self.spark):
-            decided = materialize(self._decide(_deliveries_of(scan), scan.files))
+            decided = materialize(self._decide(_deliveries_of(scan)))
             pieces = _csv_pieces(scan, decided.where("written").select("file_id", "chunk", "path"))
             write_text_files(pieces, f"{self.out}/months", [F.asc_nulls_first("place")], "csv_line")
             self._deliveries.append(decided, load)
 
-    def _decide(self, delivered: DataFrame, files: DataFrame) -> DataFrame:
+    def _decide(self, delivered: DataFrame) -> DataFrame:
         """Add ``written``: whether the delivery is the latest that its month has had, in this run or before."""
-        earlier = self._deliveries.read(delivered.schema, books=files)
+        earlier = self._deliveries.near(delivered, delivered.schema)
         rivals = attach(earlier, delivered.select(*MONTH).distinct(), MONTH, "left_semi")
         latest = F.max_by("file_id", F.struct("received_at", "file_id")).alias("latest")
         contested = attach(delivered, delivered.unionByName(rivals).groupBy(*MONTH).agg(latest), MONTH)

@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bookfeed.background import in_background
-from bookfeed.sinks.tables import KeyedTable, StoredTable, check_load_name
+from bookfeed.sinks.periods import Clock, KeyedTable, PeriodTable
+from bookfeed.sinks.tables import StoredTable, check_load_name
 from bookfeed.storage import new_folder
 
 logger = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ class Run:
     """One run of a job.
 
     Attributes:
-        out: The job's output folder, which any number of runs may share one after the other.
+        out: The job's output folder, which any number of runs may share.
         load: The run's name. Repeating a stopped run under its name finishes it and doubles nothing. For that
             reason other input, or another job in the same folder, needs a new name.
         strict: Fail on bad input instead of going on without it.
@@ -51,9 +52,13 @@ class Run:
         """An append-only table in the output folder."""
         return StoredTable(self.spark, f"{self.out}/{name}", by_book=by_book)
 
-    def keyed_table(self, name: str, keys: Sequence[str], by_book: bool = False) -> KeyedTable:
-        """A table in the output folder that has one current row per key."""
-        return KeyedTable(self.spark, f"{self.out}/{name}", keys, by_book=by_book)
+    def period_table(self, name: str, clock: Clock) -> PeriodTable:
+        """An append-only table in the output folder that is partitioned by event time or a counter."""
+        return PeriodTable(self.spark, f"{self.out}/{name}", clock)
+
+    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """A table in the output folder that has one current row per key, of which ``book_id`` is a part."""
+        return KeyedTable(self.spark, f"{self.out}/{name}", Clock.of_books(), keys)
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the rows to a table as this run's load, and return them as stored."""

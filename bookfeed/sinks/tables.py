@@ -1,36 +1,33 @@
 """Parquet tables that grow by named, all-or-nothing loads.
 
-Every load is a plain Spark write to a partition of its own, ``load=<number>.<name>.<attempt>``, and counts
-once Spark has put its ``_SUCCESS`` marker there. What a stopped write leaves behind is never read, and a
-load whose name is already committed is not written again. Nothing is overwritten or deleted, and no folder
-has to be renamed atomically, so this holds on object stores too. A table must have one writer at a time.
+Every load is a plain Spark write to a partition of its own, ``load=<number>.<name>.<attempt>``, and counts once it is in
+the table's :class:`~bookfeed.sinks.commits.CommitLog`. What a stopped write leaves behind is never read, and a load whose
+name is already committed is not written again. Nothing that was committed is ever overwritten or deleted.
 
 State that every run reads is kept *by book*: its loads are partitioned by bucket of books, and small loads are merged
 into larger copies from time to time. A run then reads a few files of its own books, however long the table has grown.
 """
 
+import json
 import logging
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import takewhile
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bookfeed.operators.buckets import BUCKET, book_bucket, bucket_bits, in_buckets_of
-from bookfeed.operators.joins import attach
-from bookfeed.storage import matching_paths, write_parquet
+from bookfeed.sinks.commits import Commit, CommitLog, ConcurrentLoadError
+from bookfeed.storage import remove_own, write_parquet
 
-# Every so many loads a keyed table writes all its rows afresh, which bounds what a read has to merge.
-SNAPSHOT_EVERY = 32
-# An append-only table by book merges so many loads into one copy, so many of those copies into the next, and so on.
+# A table by book merges so many loads into one copy, so many of those copies into the next, and so on.
 MERGE_EVERY = 16
 
-_LOAD = "load"
-_MERGED = "merged"
+LOAD = "load"
 
 logger = logging.getLogger(__name__)
 
@@ -41,131 +38,129 @@ def check_load_name(load: str) -> None:
         raise ValueError(f"a load name takes letters, digits, '-' and '_' only: {load!r}")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StoredTable:
-    """An append-only table at ``path``. One that is kept ``by_book`` must have a ``book_id``."""
+    """An append-only table at ``path``, to which any number of runs may write at once.
+
+    Attributes:
+        by_book: Whether it is kept by book, for which it must have a ``book_id``.
+        as_of: For a :meth:`pinned` table, how many of the loads it sees.
+    """
 
     spark: SparkSession
     path: str
     by_book: bool = field(default=False, kw_only=True)
+    as_of: int | None = field(default=None, kw_only=True)
+
+    def commits(self, before: str | None = None) -> list[Commit]:
+        """The commits of all loads, or of those ``before`` one, oldest first."""
+        visible = CommitLog(self.spark, self.path).commits()[: self.as_of]
+        return list(takewhile(lambda commit: commit.load != before, visible))
 
     def loads(self) -> dict[str, str]:
         """The folder of each committed load by its name, oldest first."""
-        return {folder.rsplit(".", 2)[1]: folder for folder in self._committed("[0-9]*")}
+        return {commit.load: f"{self.path}/{commit.folder}" for commit in self.commits()}
+
+    def pinned(self) -> Self:
+        """The table as it is now, for computing a load from it. Appending to it fails if it has grown since."""
+        return replace(self, as_of=len(self.commits()))
 
-    def append(self, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store the rows as ``load`` unless it is committed already, and return that load's stored rows."""
+    def append(self, rows: DataFrame, load: str, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
+        """Store the rows as ``load`` unless it is committed already, and return that load's stored rows.
+
+        A pinned table that another load got into first raises :class:`~bookfeed.sinks.commits.ConcurrentLoadError`.
+        """
         check_load_name(load)
-        loads = self.loads()
-        folder = loads.get(load)
-        if folder is None:
-            self._merge_newest(list(loads.values()), rows.schema)
-            folder = self._write(rows, f"{len(loads):08d}.{load}", partition_by)
-            logger.info("Committed load %s of %s", load, self.path)
+        commits = self.commits()
+        commit = next((commit for commit in commits if commit.load == load), None)
+        if commit is None:
+            notes |= self._merge_newest(commits, rows.schema)
+            folder = self._write(rows, f"{len(commits):08d}.{load}", partition_by)
+            attempt = Commit(load, folder, rows.schema.json(), notes | self._describe(folder, rows.schema))
+            commit = self._commit(attempt, len(commits))
         else:
             logger.info("Load %s of %s was committed before and is kept", load, self.path)
-        return self._read([folder], rows.schema).select(*rows.columns)
+        return self._read([commit.folder], rows.schema).select(*rows.columns)
 
     def read(
         self, schema: StructType | None = None, before: str | None = None, books: DataFrame | None = None
     ) -> DataFrame:
         """All committed rows, or only those from ``before`` a load, which is what its replay must see.
 
-        ``schema`` saves inferring one, and is needed for a table that may not have any load yet. With ``books``, a
-        table that is kept by book skips the buckets in which those rows have no ``book_id``.
+        ``schema`` is needed for a table that may not have any load yet. With ``books``, a table that is kept by book
+        skips the buckets in which those rows have no ``book_id``.
         """
-        return self._read(self._with_merged_copies(self._folders_before(before)), schema, books).drop(_LOAD)
+        folders = self._cover(self.commits(before))
+        wanted = in_buckets_of(books) if self.by_book and books is not None and folders else None
+        return self._read(folders, schema, wanted).drop(LOAD)
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows of one committed load."""
+        return self._read([commit.folder for commit in self.commits() if commit.load == load], None).drop(LOAD)
 
     def latest(self, schema: StructType | None = None) -> DataFrame:
         """The newest load alone, for tables such as a model or a repaired journal that each run writes whole."""
-        return self._read(list(self.loads().values())[-1:], schema).drop(_LOAD)
+        return self._read([commit.folder for commit in self.commits()[-1:]], schema).drop(LOAD)
 
-    def _committed(self, pattern: str) -> list[str]:
-        markers = matching_paths(self.spark, f"{self.path}/{_LOAD}={pattern}/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+    def _partitions(self) -> dict[str, Column]:
+        """The columns by which every load is partitioned, and which readers never see."""
+        return {BUCKET: book_bucket(bucket_bits(self.spark))} if self.by_book else {}
 
-    def _folders_before(self, load: str | None) -> list[str]:
-        loads = self.loads()
-        return [loads[name] for name in takewhile(lambda name: name != load, loads)]
+    def _describe(self, folder: str, schema: StructType) -> dict[str, Any]:
+        """What to note about a load that has been written."""
+        return {}
 
     def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{self.path}/{_LOAD}={name}.{uuid.uuid4().hex[:12]}"
-        if self.by_book:
-            rows = rows.withColumn(BUCKET, book_bucket(bucket_bits(self.spark))).hint("rebalance", BUCKET)
-            partition_by = [BUCKET]
-        write_parquet(rows, folder, partition_by)
-        if BUCKET in partition_by and not matching_paths(self.spark, f"{folder}/{BUCKET}=*"):
-            # Without rows there is no partition, and so no file that would tell a reader the schema.
-            write_parquet(rows.drop(BUCKET).limit(0), f"{folder}/{BUCKET}=b")
+        folder = f"{LOAD}={name}.{uuid.uuid4().hex[:12]}"
+        if partitions := self._partitions():
+            rows, partition_by = rows.withColumns(partitions).hint("rebalance", *partitions), list(partitions)
+        write_parquet(rows, f"{self.path}/{folder}", partition_by)
         return folder
 
-    def _merge_newest(self, folders: list[str], schema: StructType) -> None:
+    def _commit(self, attempt: Commit, number: int) -> Commit:
+        try:
+            commit = CommitLog(self.spark, self.path).add(attempt, number, or_later=self.as_of is None)
+        except ConcurrentLoadError:
+            self._discard(attempt.folder)
+            raise
+        if commit.folder != attempt.folder:
+            self._discard(attempt.folder)
+        logger.info("Committed load %s of %s", commit.load, self.path)
+        return commit
+
+    def _discard(self, folder: str) -> None:
+        remove_own(self.spark, f"{self.path}/{folder}")
+
+    def _merge_newest(self, commits: list[Commit], schema: StructType) -> dict[str, Any]:
         span = 1
-        while folders and len(folders) % (span * MERGE_EVERY) == 0:
+        while commits and len(commits) % (span * MERGE_EVERY) == 0:
             span *= MERGE_EVERY
-        if self.by_book and span > 1:
-            first = len(folders) - span
-            rows = self._read(self._with_merged_copies(folders, first), schema).drop(_LOAD)
-            self._write(rows, f"{_MERGED}.{first:08d}.{len(folders):08d}")
-
-    def _with_merged_copies(self, folders: list[str], first: int = 0) -> list[str]:
+        if not self.by_book or span == 1:
+            return {}
+        first, end = len(commits) - span, len(commits)
+        rows = self._read(self._cover(commits, first), schema).drop(LOAD)
+        return {"merged": [first, end, self._write(rows, f"merged.{first:08d}.{end:08d}")]}
+
+    @staticmethod
+    def _cover(commits: list[Commit], first: int = 0) -> list[str]:
         """Folders that hold the loads from number ``first`` on once each, using the largest merged copies there are."""
-        copies = {}
-        for copy in self._committed(f"{_MERGED}.*") if self.by_book else ():
-            start, end = map(int, copy.rsplit(".", 3)[1:3])
-            if end <= len(folders):
-                copies[start] = copy, end
+        merged = sorted(commit.notes["merged"] for commit in commits if "merged" in commit.notes)
+        copies = {start: (folder, end) for start, end, folder in merged}
         cover = []
-        while first < len(folders):
-            folder, first = copies.get(first, (folders[first], first + 1))
+        while first < len(commits):
+            folder, first = copies.get(first, (commits[first].folder, first + 1))
             cover.append(folder)
         return cover
 
-    def _read(self, folders: Sequence[str], schema: StructType | None, books: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        if schema is not None:
-            partitions = (StructField(name, StringType()) for name in ([_LOAD, BUCKET] if self.by_book else [_LOAD]))
-            schema = StructType([*schema, *partitions])
-            reader = reader.schema(schema)
-        elif not folders:
-            raise FileNotFoundError(f"no committed load in {self.path}")
-        rows = reader.parquet(*folders) if folders else self.spark.createDataFrame([], schema).limit(0)
-        if not self.by_book:
-            return rows
-        return (rows if books is None or not folders else rows.where(in_buckets_of(books))).drop(BUCKET)
-
-
-@dataclass(frozen=True)
-class KeyedTable(StoredTable):
-    """A table with one current row per key. A load holds the changed rows, and the latest version wins."""
-
-    keys: Sequence[str]
-
-    def upsert(self, rows: DataFrame, load: str) -> None:
-        """Insert or replace one row per key, unless ``load`` is committed already."""
-        load_no = len(self._folders_before(load))
-        if load_no > 0 and load_no % SNAPSHOT_EVERY == 0:
-            untouched = attach(self.current(rows.schema, before=load), rows.select(*self.keys), self.keys, "left_anti")
-            rows = rows.unionByName(untouched)
-        self.append(rows, load)
-
-    def current(
-        self, schema: StructType | None = None, before: str | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """The latest row of each key, with ``schema`` and ``before`` as in :meth:`read`.
-
-        ``matching`` holds some of the key columns, and limits the rows before their versions are merged. Of a table
-        that is kept by book, only the buckets of its books are read.
-        """
-        folders = self._folders_before(before)
-        folders = folders[(len(folders) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
-        versions = self._read(folders, schema, matching)
-        if matching is not None:
-            versions = attach(versions, matching.distinct(), matching.columns, "left_semi")
-        if len(folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_LOAD)))
-            versions = versions.withColumn(_LOAD, age).where(F.col(_LOAD) == 1)
-        return versions.drop(_LOAD)
-
-    def _merge_newest(self, folders: list[str], schema: StructType) -> None:
-        """Snapshots do for a keyed table what merged copies do for others."""
+    def _read(self, folders: Sequence[str], schema: StructType | None, wanted: Column | None = None) -> DataFrame:
+        """The rows of some folders with their ``load``, or only those of the ``wanted`` partitions."""
+        if schema is None:
+            if not (commits := self.commits()):
+                raise FileNotFoundError(f"no committed load in {self.path}")
+            schema = StructType.fromJson(json.loads(commits[-1].schema))
+        partitions = list(self._partitions())
+        schema = StructType([*schema, *(StructField(name, StringType()) for name in [LOAD, *partitions])])
+        reader = self.spark.read.option("basePath", self.path).schema(schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = reader.parquet(*paths) if paths else self.spark.createDataFrame([], schema).limit(0)
+        return (rows if wanted is None else rows.where(wanted)).drop(*partitions)

@@ -4,14 +4,17 @@ Intermediate results are written as Parquet below ``spark.checkpoint.dir``. Unli
 survive the loss of executors, and they give the optimizer true sizes and column pruning.
 """
 
+import logging
+import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from bookfeed.background import in_background
@@ -22,12 +25,20 @@ WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _materialized_at: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 
+logger = logging.getLogger(__name__)
+
 
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with the file system on which Spark would look for it, as Spark spells it."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as a URI of the file system on which Spark would look for it."""
     file_system, location = _hadoop_path(spark, path)
@@ -58,7 +69,40 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def create_if_absent(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Make a small file appear whole unless there is one already, and tell whether this call made it.
+
+    Of several calls at once exactly one succeeds on mounted folders, and on stores such as HDFS whose rename is atomic.
+    """
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, content)
+    (file_system, source), (_, target) = _hadoop_path(spark, draft), _hadoop_path(spark, path)
+    try:
+        if file_system.getUri().getScheme() == "file":
+            # Here a rename would replace the target, while a link is refused.
+            os.link(*(file_system.makeQualified(end).toUri().getPath() for end in (source, target)))
+        elif not file_system.rename(source, target):
+            raise OSError(f"could not create {path}")
+    except (OSError, Py4JJavaError):
+        if not file_system.exists(target):
+            raise
+        return False
+    finally:
+        remove_own(spark, draft)
+    return True
+
+
+def read_if_present(spark: SparkSession, path: str) -> bytes | None:
+    """The content of one small file; None if there is no such file."""
+    file_system, location = _hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has just made, under a random name of its own."""
     file_system, location = _hadoop_path(spark, path)
     file_system.delete(location, True)
 
@@ -78,9 +122,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder, with a ``_SUCCESS`` marker even where the cluster turns those off."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(path)
+    """Write a new Parquet folder."""
+    rows.write.partitionBy(*partition_by).parquet(path)
 
 
 def materialize(rows: DataFrame, *more_rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -102,7 +145,7 @@ def release(*copies: DataFrame) -> None:
     """Free the files of DataFrames that :func:`materialize` returned. Any other DataFrame is left alone."""
     for copy in copies:
         for path in _materialized_at.pop(copy, ()):
-            _remove(copy.sparkSession, path)
+            remove_own(copy.sparkSession, path)
 
 
 def _scratch_path(spark: SparkSession) -> str:
@@ -118,6 +161,8 @@ def session_scratch(spark: SparkSession) -> str:
 def _session_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent}/bookfeed-scratch-{uuid.uuid4().hex}"
     file_system, location = _hadoop_path(spark, folder)
+    if file_system.getUri().getScheme() == "file" and not spark.sparkContext.master.startswith("local"):
+        logger.warning("%s must be mounted on all executors; else set %s", parent, SHARED_FOLDER_SETTING)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
@@ -136,4 +181,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         yield keep
     finally:
         _scoped_scratch.reset(token)
-        _remove(spark, folder)
+        remove_own(spark, folder)

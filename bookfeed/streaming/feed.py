@@ -1,8 +1,9 @@
 """Streaming jobs on the at-least-once row feed."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,44 +12,38 @@ from bookfeed.functions.numbers import money_sum
 from bookfeed.operators.feed import MOVEMENT, POCKET, booked_rows
 from bookfeed.operators.joins import attach
 from bookfeed.operators.payments import PAYMENT, is_pending, payment_versions, settlements
+from bookfeed.sinks.periods import Clock, KeyedTable, PeriodTable
 from bookfeed.sinks.run import Run
-from bookfeed.sinks.tables import KeyedTable, StoredTable
 from bookfeed.storage import materialize
 from bookfeed.streaming.batches import start_runs
 
 _POCKET_MONTH = (*POCKET, "month_start")
 
 
-def movements_table(spark: SparkSession, out: str) -> StoredTable:
+def movements_table(spark: SparkSession, out: str) -> PeriodTable:
     """Every movement seen so far, once."""
-    return StoredTable(spark, f"{out}/movements", by_book=True)
+    return PeriodTable(spark, f"{out}/movements", Clock.of_time("completed_at"))
 
 
 def balances_table(spark: SparkSession, out: str) -> KeyedTable:
     """The latest bank balance of every account and currency."""
-    return KeyedTable(spark, f"{out}/balances", POCKET)
+    return KeyedTable(spark, f"{out}/balances", Clock.of_books(), POCKET)
 
 
 def totals_table(spark: SparkSession, out: str) -> KeyedTable:
     """The totals of every account, currency and month."""
-    return KeyedTable(spark, f"{out}/totals", _POCKET_MONTH, by_book=True)
+    return KeyedTable(spark, f"{out}/totals", Clock.of_time("month_start"), _POCKET_MONTH)
 
 
 def settlements_table(spark: SparkSession, out: str) -> KeyedTable:
     """What has become of every pending row."""
-    return KeyedTable(spark, f"{out}/settlements", ["row_id"])
-
-
-def _near_batch(batch: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
-    """A filter on ``time`` that spans the batch. Its bounds are literals, so Parquet skips the other files."""
-    first, last = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    return F.col(time).between(F.lit(first).cast("timestamp_ntz") - margin, F.lit(last).cast("timestamp_ntz") + margin)
+    return KeyedTable(spark, f"{out}/settlements", Clock.of_counter("row_id"), ["row_id"])
 
 
 def _append_new_movements(rows: DataFrame, run: Run) -> DataFrame:
     """Store and return the movements of these rows that no earlier batch has stored."""
     arrived, table = rows.select(*MOVEMENT), movements_table(run.spark, run.out)
-    known = table.read(arrived.schema, before=run.load, books=arrived).where(_near_batch(arrived, "completed_at"))
+    known = table.near(arrived, arrived.schema, before=run.load)
     return table.append(attach(arrived.distinct(), known, MOVEMENT, "left_anti"), run.load)
 
 
@@ -122,8 +117,9 @@ def start_pending_settlement(feed: DataFrame, out: str, days: int = 90, interval
     """
 
     def settle(batch: DataFrame, run: Run) -> None:
-        arrived = run.store("versions", payment_versions(batch))
-        recent = run.earlier("versions", arrived).where(_near_batch(arrived, "received_at", timedelta(days=days)))
+        stored = run.period_table("versions", Clock.of_time("received_at"))
+        arrived = stored.append(payment_versions(batch), run.load)
+        recent = stored.near(arrived, before=run.load, look_back=math.ceil(timedelta(days=days).total_seconds()))
         versions = arrived.withColumn("is_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
         may_change = F.bool_or("is_new") & F.bool_or(is_pending())
         watched = versions.groupBy(*PAYMENT).agg(may_change.alias("may_change")).where("may_change")

@@ -14,8 +14,9 @@ from bookfeed.operators.history import ACCOUNT, ACCOUNT_PAYEE, ENTRY, in_entry,
 from bookfeed.operators.joins import attach
 from bookfeed.operators.journal_audit import HOLDING, assertion_drifts
 from bookfeed.operators.votes import elect, merge_tallies, tally
+from bookfeed.sinks.periods import Clock, KeyedTable
 from bookfeed.sinks.run import Run
-from bookfeed.sinks.tables import KeyedTable, StoredTable
+from bookfeed.sinks.tables import StoredTable
 from bookfeed.storage import materialize
 from bookfeed.streaming.batches import start_runs
 
@@ -27,13 +28,13 @@ def alerts_table(spark: SparkSession, out: str) -> StoredTable:
 
 def lookup_table(spark: SparkSession, out: str) -> KeyedTable:
     """The payee lookup over all postings so far."""
-    return KeyedTable(spark, f"{out}/lookup", ACCOUNT_PAYEE)
+    return KeyedTable(spark, f"{out}/lookup", Clock.of_books(), ACCOUNT_PAYEE)
 
 
 def _raise_alerts(postings: DataFrame, run: Run) -> None:
     no_drift = F.lit(0).cast(MONEY_TOTAL).alias("opening_drift")
     moved = postings.groupBy(*HOLDING).agg(money_sum("amount").alias("opening_balance"), no_drift)
-    holdings = run.keyed_table("holdings", HOLDING, by_book=True)
+    holdings = run.keyed_table("holdings", HOLDING)
     opening = materialize(holdings.current(moved.schema, before=run.load, matching=postings.select(*HOLDING)))
 
     alert = F.when(F.col("previous_drift") == 0, "broken").when(F.col("drift") == 0, "repaired").otherwise("shifted")
@@ -72,19 +73,19 @@ def _new_votes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _update_lookup(batch: DataFrame, run: Run) -> None:
     """Tallies are kept merged, so a batch reads only those of its own payees and of the accounts that it opens."""
-    arrived = run.store("postings", batch)
-    first_entry, last_entry = arrived.agg(F.min("xact_id"), F.max("xact_id")).first()
-    earlier = run.earlier("postings", arrived).where(F.col("xact_id").between(first_entry, last_entry))
-    votes = materialize(_new_votes(arrived, earlier))
+    postings = run.period_table("postings", Clock.of_counter("xact_id"))
+    arrived = postings.append(batch, run.load)
+    votes = materialize(_new_votes(arrived, postings.near(arrived, before=run.load)))
 
-    tallies = run.keyed_table("tallies", [*ACCOUNT_PAYEE, "account"], by_book=True)
+    tallies = run.keyed_table("tallies", [*ACCOUNT_PAYEE, "account"])
     so_far = tallies.current(votes.schema, before=run.load, matching=votes.select(*ACCOUNT_PAYEE))
     merged = materialize(merge_tallies(votes.unionByName(so_far), ACCOUNT_PAYEE))
     tallies.upsert(merged, run.load)
 
-    seen, accounts = own_accounts(arrived), run.table("accounts", by_book=True)
-    known_accounts = accounts.read(seen.schema, before=run.load, books=arrived)
-    new_accounts = accounts.append(attach(seen, known_accounts, ACCOUNT, "left_anti"), run.load)
+    seen, accounts = own_accounts(arrived), run.keyed_table("accounts", ACCOUNT)
+    known_accounts = accounts.near(arrived, seen.schema, before=run.load)
+    new_accounts = materialize(attach(seen, known_accounts, ACCOUNT, "left_anti"))
+    accounts.upsert(new_accounts, run.load)
 
     # Rows change for payees that got votes on a known account, and appear for all payees of a new one.
     affected = attach(merged, known_accounts, ACCOUNT, "left_semi")
