@@ -1,4 +1,4 @@
-"""Buckets of books, by which stored state is partitioned so that a run reads only the part that concerns it.
+"""Buckets of books and of files, by which tables are partitioned so that a run reads only the part that concerns it.
 
 A bucket is named by the leading bits of its books' hashes, such as ``b011``. Data written with any number of bits can
 therefore be read together, and a larger cluster may cut new loads more finely.
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 BUCKET = "book_bucket"
 MIN_BITS, MAX_BITS = 3, 10
 
+FILE_BUCKET = "file_bucket"
+MAX_FILE_BITS = 14
+
 
 def bucket_bits(spark: SparkSession) -> int:
     """The bits that give about one bucket per core."""
@@ -27,3 +30,14 @@ def in_buckets_of(rows: DataFrame) -> Column:
     finest = [name for (name,) in rows.select(book_bucket(MAX_BITS)).distinct().collect()]
     names = {name[: bits + 1] for name in finest for bits in range(MIN_BITS, MAX_BITS + 1)}
     return F.expr(f"{BUCKET} IN ({', '.join(map(repr, sorted(names))) or 'NULL'})")
+
+
+def file_bucket(bits: Column) -> Column:
+    """The bucket of a row's ``file_id``, as a number: a one, followed by so many leading bits of its hash."""
+    finest = F.shiftrightunsigned(F.xxhash64(F.col("file_id").cast("bigint")), 64 - MAX_FILE_BITS) + 2**MAX_FILE_BITS
+    return F.call_function("shiftright", finest.cast("int"), MAX_FILE_BITS - bits)
+
+
+def possible_file_buckets() -> Column:
+    """All buckets that may hold a row's ``file_id``: one for each number of bits."""
+    return F.transform(F.sequence(F.lit(0), F.lit(MAX_FILE_BITS)), file_bucket)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from bookfeed.functions.accounts import meta_value
 from bookfeed.functions.dates import since_epoch
 from bookfeed.operators.history import ENTRY
+from bookfeed.sinks.contents import ContentStore
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.monthly import MONTH, MonthlyFolder
+from bookfeed.sinks.run import Run
 from bookfeed.sources.exports import Exports
 from bookfeed.sources.tables import read_journal, read_table
 from bookfeed.streaming import feed, files, journal
@@ -31,18 +33,25 @@ def _replay_postings(spark: SparkSession, folder: str, start: Starter, out: str
     return replay_table(postings, "journal_postings", F.col("posting_id"), start, out, drops)
 
 
+def _stored_contents(spark: SparkSession, folder: str, out: str) -> ContentStore:
+    exports, store = Exports.read(spark, folder), ContentStore(f"{out}/contents")
+    store.add(exports.sheet_cells, exports.pdf_lines, "opening")
+    return store
+
+
 def stream_monthly_chunks(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The monthly folder after exports came in by ``file_id``, which isn't the order of their receipt."""
-    start = partial(files.start_parse, contents=partial(Exports.read, folder=folder))
-    out = replay_table(read_table(spark, folder, "export_files"), "export_files", F.col("file_id"), start, out, drops)
+    out = Run.start(spark, out).out
+    start = partial(files.start_parse, contents=_stored_contents(spark, folder, out))
+    replay_table(read_table(spark, folder, "export_files"), "export_files", F.col("file_id"), start, out, drops)
     return MonthlyFolder(spark, out).manifest().select(*MONTH, "file_id", "records")
 
 
 def stream_sync_exports(spark: SparkSession, folder: str, out: str | None = None, drops: int = DROPS) -> DataFrame:
     """The postings that a continuous sync appended to the journal, each with its entry's csvid."""
-    opening = read_journal(spark, folder)
-    start = partial(files.start_sync, contents=partial(Exports.read, folder=folder), journal=opening)
-    out = _replay_as_received(spark, folder, "export_files", start, out, drops)
+    out, opening = Run.start(spark, out).out, read_journal(spark, folder)
+    start = partial(files.start_sync, contents=_stored_contents(spark, folder, out), journal=opening)
+    _replay_as_received(spark, folder, "export_files", start, out, drops)
     appended = JournalTable.open(out, opening).appended()
     # A synced entry has at most three postings.
     entry = Window.partitionBy(*ENTRY)

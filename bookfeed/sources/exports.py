@@ -13,11 +13,13 @@ from bookfeed.functions.dates import month_key, read_time
 from bookfeed.functions.delimited import cell_at, csv_line
 from bookfeed.functions.numbers import respell
 from bookfeed.layouts import BUILT_IN, Catalog, DelimitedText, HtmlTable, Layout, PdfLines, Sheet
+from bookfeed.operators.buckets import FILE_BUCKET, possible_file_buckets
 from bookfeed.sources.pdf_exports import scan_pdf_exports
 from bookfeed.sources.scan import FILE_COLUMNS, Scan
 from bookfeed.sources.sheet_exports import scan_sheet_exports
 from bookfeed.sources.tables import read_table
 from bookfeed.sources.text_exports import scan_text_exports
+from bookfeed.storage import materialize
 
 _VALIDATED_COLUMNS = (*FILE_COLUMNS, "status", "suffix")
 _RECORD_COLUMNS = ("row_no", "cells", "positions", "fields", "event_time", "lacks_id", "chunk")
@@ -49,13 +51,19 @@ class Exports:
     def limited_to(self, files: DataFrame) -> Exports:
         """A few stored files in place of all, with the content tables cut down to them before anything is grouped.
 
-        The range of their ids reaches the Parquet reader, which skips the content of earlier and later deliveries.
+        Of tables that are partitioned by ``file_bucket``, as a :class:`~bookfeed.sinks.contents.ContentStore` keeps
+        them, only those files' buckets are read, by dynamic partition pruning. Other tables are scanned whole.
         """
-        ids = files.where(F.col("layout").isin(*self.catalog.exported_as(Sheet, PdfLines).names)).select("file_id")
-        in_range = F.col("file_id").between(*ids.agg(F.min("file_id"), F.max("file_id")).first())
-        tables = self.sheet_cells, self.pdf_lines
-        cells, lines = (table.where(in_range).join(ids, "file_id", "left_semi") for table in tables)
-        return replace(self, files=files, sheet_cells=cells, pdf_lines=lines)
+        # Spark prunes by a side that it broadcasts, and can only tell that the ids are small once they are stored apart.
+        listed = materialize(files.select("file_id", "layout"))
+        ids = listed.where(F.col("layout").isin(*self.catalog.exported_as(Sheet, PdfLines).names)).select("file_id")
+        with_buckets = ids.withColumn(FILE_BUCKET, F.explode(possible_file_buckets()))
+
+        def content_of(table: DataFrame) -> DataFrame:
+            wanted = with_buckets if FILE_BUCKET in table.columns else ids
+            return table.join(wanted, wanted.columns, "left_semi").drop(FILE_BUCKET)
+
+        return Exports(files, content_of(self.sheet_cells), content_of(self.pdf_lines), self.catalog)
 
 
 def as_written(layout: Layout, header: str) -> Column:
