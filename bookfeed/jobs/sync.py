@@ -1,5 +1,6 @@
 """The sync job: raw bank exports straight to the journal entries that the books still lack."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from bookfeed.functions.text import ColumnOrName
 from bookfeed.operators.bookings import bookings, classify, unusable_input
 from bookfeed.operators.consulting import Books
 from bookfeed.operators.entries import ARRIVAL_ORDER, FILE_ORDER, entry_text, first_arrivals, with_counter_account
+from bookfeed.sinks.commits import ConcurrentLoadError
 from bookfeed.sinks.fixed_books import StoredLookup
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.journal_text import in_file_order, write_journal_text
@@ -17,6 +19,10 @@ from bookfeed.sources.exports import Exports, oldest_first, scan_exports
 from bookfeed.sources.scan import Scan
 from bookfeed.storage import materialize, scratch_scope
 
+MAX_ATTEMPTS = 10
+
+logger = logging.getLogger(__name__)
+
 
 def write_missing_entries(
     scan: Scan, books: Books, run: Run, files: Sequence[str], within: Sequence[ColumnOrName], pattern: str | None = None
@@ -57,14 +63,40 @@ def run_sync(
 def run_append(exports: Exports, journal: JournalTable, run: Run, history: StoredLookup | None = None) -> None:
     """Append every booking that the stored journal lacks, once, as its first delivery has it.
 
-    Repeating the run adds nothing, under the same name or another. Only the journal's buckets with the exports' books
-    are read. Counter-accounts are looked up in ``history``, by default the stored journal itself.
+    Repeating the run adds nothing, under the same name or another, and runs may overlap; see :func:`append_bookings`.
     """
     with scratch_scope(run.spark):
         classified = classify(scan_exports(exports))
         with run.quarantining(**unusable_input(classified)):
-            books = Books(journal.postings(before=run.load, books=classified.files))
-            missing = materialize(first_arrivals(books.missing(bookings(classified))))
-            if not missing.isEmpty():
-                entries = materialize(with_counter_account(missing, (history or books).lookup(missing)))
-                journal.append(entries, ARRIVAL_ORDER, run.load)
+            append_bookings(bookings(classified), journal, run.load, history)
+
+
+def append_bookings(
+    candidates: DataFrame,
+    journal: JournalTable,
+    load: str,
+    history: StoredLookup | None = None,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    attempts: int = MAX_ATTEMPTS,
+) -> None:
+    """Append the first booking in ``order`` of every id that isn't in the journal's register.
+
+    Counter-accounts are looked up in ``history``, by default in the journal's buckets with the missing rows' books.
+
+    If another run commits meanwhile, this one's load is refused and worked out again from the grown journal, without
+    parsing anything again. The outcome is that of running them one after the other. A run that is refused ``attempts``
+    times raises :class:`~bookfeed.sinks.commits.ConcurrentLoadError` and has added nothing.
+    """
+    missing = materialize(first_arrivals(candidates, order=order))
+    for attempt in range(1, attempts + 1):
+        seen = journal.pinned()
+        if load in seen.loads() or (missing := materialize(seen.register().missing(missing))).isEmpty():
+            return
+        lookup = (history or Books(seen.postings(books=missing))).lookup(missing)
+        try:
+            seen.book(materialize(with_counter_account(missing, lookup)), order, load)
+            return
+        except ConcurrentLoadError as refusal:
+            if attempt == attempts:
+                raise
+            logger.info("Trying again, because %s", refusal)

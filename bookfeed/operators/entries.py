@@ -20,6 +20,8 @@ from bookfeed.operators.running import row_number, with_running_in_any_order
 
 FILE_ORDER = ("received_at", "file_id")
 ARRIVAL_ORDER = (*FILE_ORDER, "row_no")
+# Exports and plain CSV files are numbered apart, so where they come together their source breaks a tie first.
+MIXED_FILE_ORDER = ("received_at", "source", "file_id")
 POSTING_COLUMNS = (
     "pos",
     "entry_date",
@@ -35,12 +37,14 @@ POSTING_COLUMNS = (
 MAX_POSTINGS = 3
 
 
-def first_arrivals(bookings: DataFrame, keys: Sequence[str] = ROW_ID) -> DataFrame:
+def first_arrivals(
+    bookings: DataFrame, keys: Sequence[str] = ROW_ID, order: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
     """Of the bookings that share ``keys``, the one that arrived first.
 
     Spark applies a rank limit before the shuffle as well, so a row with many copies moves once per task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ARRIVAL_ORDER))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return bookings.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
@@ -95,7 +99,7 @@ def entry_text() -> Column:
 
 
 def as_journal_postings(
-    entries: DataFrame, last_ids: tuple[int, int], order: Sequence[ColumnOrName], keep: Sequence[str] = ()
+    entries: DataFrame, last_ids: Sequence[int], order: Sequence[ColumnOrName], keep: Sequence[str] = ()
 ) -> DataFrame:
     """The entries as postings, with ids above a journal's last posting and entry id that rise in ``order`` by book.
 
