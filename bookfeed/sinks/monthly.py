@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bookfeed.functions.dates import month_start
 from bookfeed.operators.joins import attach
 from bookfeed.sinks.periods import Clock, PeriodTable
-from bookfeed.sinks.text_files import account_folder, read_text_files, write_text_files
+from bookfeed.sinks.text_files import account_folder, publishing, read_text_files
 from bookfeed.sources.exports import oldest_first
 from bookfeed.sources.scan import Scan
 from bookfeed.storage import materialize, scratch_scope
@@ -51,22 +51,35 @@ class MonthlyFolder:
     def update(self, scan: Scan, load: str) -> None:
         """Write the months for which a scanned export is the latest so far, and leave all others alone.
 
-        The scan must be materialized with its CSV lines. The run's load of the manifest is committed last, and marks
-        the files it has ``written``. A run that stops earlier rewrites the same files when it is repeated.
+        The scan must be materialized with its CSV lines. The files stay only if the run's load of the manifest is
+        committed after them, so a run that fails publishes no month and lists none. One that is killed outright is
+        finished by repeating it.
         """
+        if load in self._deliveries.loads():
+            return
         with scratch_scope(self.spark):
-            decided = materialize(self._decide(_deliveries_of(scan)))
+            decided = materialize(self._decide(materialize(_deliveries_of(scan))))
             pieces = _csv_pieces(scan, decided.where("written").select("file_id", "chunk", "path"))
-            write_text_files(pieces, f"{self.out}/months", [F.asc_nulls_first("place")], "csv_line")
-            self._deliveries.append(decided, load)
+            with publishing(pieces, f"{self.out}/months", [F.asc_nulls_first("place")], "csv_line"):
+                self._record(decided, load)
 
     def _decide(self, delivered: DataFrame) -> DataFrame:
-        """Add ``written``: whether the delivery is the latest that its month has had, in this run or before."""
+        """Add ``written``, if the delivery is the latest that its month has had, and the ``previous`` file's origin."""
         earlier = self._deliveries.near(delivered, delivered.schema)
-        rivals = attach(earlier, delivered.select(*MONTH).distinct(), MONTH, "left_semi")
-        latest = F.max_by("file_id", F.struct("received_at", "file_id")).alias("latest")
-        contested = attach(delivered, delivered.unionByName(rivals).groupBy(*MONTH).agg(latest), MONTH)
-        return contested.withColumn("written", F.col("file_id") == F.col("latest")).drop("latest")
+        rivals = attach(earlier, delivered.select(*MONTH).distinct(), MONTH, "left_semi").withColumn("old", F.lit(True))
+        delivery = F.struct("received_at", "file_id", "records")
+        standings = F.max(delivery).alias("latest"), F.max(F.when(F.col("old"), delivery)).alias("previous")
+        months = delivered.unionByName(rivals, allowMissingColumns=True).groupBy(*MONTH).agg(*standings)
+        contested = attach(delivered, months, MONTH)
+        return contested.withColumn("written", F.col("file_id") == F.col("latest.file_id")).drop("latest")
+
+    def _record(self, decided: DataFrame, load: str) -> None:
+        self._deliveries.append(decided, load)
+
+    def written_by(self, load: str) -> DataFrame:
+        """The files that one run wrote, even if they were replaced since, and what stood in their place before."""
+        previous = (F.col("previous")[name].alias(f"previous_{name}") for name in ("file_id", "records"))
+        return self._deliveries.read_load(load).where("written").select(*MONTH, "path", "file_id", "records", *previous)
 
     def manifest(self) -> DataFrame:
         """One row per monthly file: its ``path``, the export it came from, and how many others it ``replaced``."""

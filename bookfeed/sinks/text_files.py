@@ -8,21 +8,19 @@ each task streams its own files to and from shared storage.
 import posixpath
 import sys
 import uuid
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache, partial
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookfeed.functions.text import ColumnOrName, as_column
+from bookfeed.sinks.drafts import DRAFTS_PREFIX, OPEN_FILES, Drafts, NamedFiles
 from bookfeed.storage import qualified_uri
 
 # Tasks get this module's functions by value, so executors need no copy of the package.
@@ -31,8 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _FILES_PER_BATCH = 64
-# Each file costs several round trips to the store, so a task has this many under way at a time.
-_OPEN_FILES = 8
+_IS_REGISTERED = "bookfeed.namedFiles.registered"
 
 
 def book_folder() -> Column:
@@ -56,56 +53,49 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each batch's text, joined per path."""
-    for batch in batches:
-        paths, text = pc.run_end_encode(batch["path"]), batch["text"]
-        per_path = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], text)
-        for path, joined in zip(paths.values, pc.binary_join(per_path, pa.scalar("", text.type))):
-            yield path.as_py(), joined.as_buffer()
+def _register_format(spark: SparkSession) -> None:
+    # Spark looks a Python data source up in the thread's active session, which a new thread doesn't have yet.
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
+    if not spark.conf.get(_IS_REGISTERED, None):
+        spark.dataSource.register(NamedFiles)
+        spark.conf.set(_IS_REGISTERED, "true")
 
 
-def _write_partition(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(folder_uri)
-    ensure_folder = lru_cache(maxsize=_OPEN_FILES)(file_system.create_dir)
-
-    def write(path: str, pieces: Iterable[tuple[str, pa.Buffer]]) -> None:
-        parent, name = posixpath.split(posixpath.join(folder, path))
-        draft = f"{parent}/.{name}.{uuid.uuid4().hex}"
-        ensure_folder(parent)
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            for _, piece in pieces:
-                stream.write(piece)
-        file_system.move(draft, f"{parent}/{name}")
-
-    under_way, written = deque(), 0
-    with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        for written, (path, pieces) in enumerate(groupby(_pieces(batches), key=itemgetter(0)), start=1):
-            first_pieces = list(islice(pieces, 2))
-            if len(first_pieces) == 1:
-                under_way.append(pool.submit(write, path, first_pieces))
-            else:
-                # A file that spans batches is streamed from here, so that it is never held whole.
-                write(path, chain(first_pieces, pieces))
-            if len(under_way) > _FILES_PER_BATCH:
-                under_way.popleft().result()
-        for write_of_file in under_way:
-            write_of_file.result()
-    yield pa.record_batch({"files": [written]})
+@contextmanager
+def publishing(
+    pieces: DataFrame, folder: str, order: Sequence[ColumnOrName], text: ColumnOrName = "text"
+) -> Iterator[None]:
+    """Write the ``text`` of all rows with the same relative ``path`` to that file, in ``order``, and run the block.
+
+    Text is written as UTF-8, and bytes as they are. No file appears before all have been written, and each replaces an
+    older one at once. If the writing or the block fails, all files are as they were before and no draft is left.
+    """
+    spark = pieces.sparkSession
+    options = {"folder": _arrow_uri(spark, folder), "job": uuid.uuid4().hex}
+    in_order = pieces.repartition("path").sortWithinPartitions("path", *order)
+    contents = in_order.select("path", as_column(text).alias("content"))
+    shares = spark.sparkContext.defaultParallelism
+    publishers = spark.range(shares, numPartitions=shares).selectExpr("id AS share", f"{shares} AS shares")
+
+    _register_format(spark)
+    drafts = Drafts(*options.values())
+    drafts.create()
+    try:
+        for step, rows in {"draft": contents, "publish": publishers}.items():
+            rows.write.save(format=NamedFiles.name(), mode="append", step=step, **options)
+        yield
+    except BaseException:
+        drafts.withdraw()
+        raise
+    drafts.remove()
 
 
 def write_text_files(
     pieces: DataFrame, folder: str, order: Sequence[ColumnOrName], text: ColumnOrName = "text"
 ) -> None:
-    """Write the ``text`` of all rows with the same relative ``path`` to that file, in ``order``, as UTF-8.
-
-    A file is written under a hidden name and then moved into place, so readers see the old or the new one
-    whole, and a task that is run twice does no harm.
-    """
-    write = partial(_write_partition, _arrow_uri(pieces.sparkSession, folder))
-    in_order = pieces.repartition("path").sortWithinPartitions("path", *order)
-    texts = in_order.select("path", as_column(text).alias("text"))
-    texts.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+    """Write files all or none, as :func:`publishing` does."""
+    with publishing(pieces, folder, order, text):
+        pass
 
 
 def _list_partition(folder_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,41 +112,51 @@ def _list_partition(folder_uri: str, recursive: bool, batches: Iterator[pa.Recor
             yield pa.RecordBatch.from_pylist([row(found) for found in file_system.get_file_info(below)], batch.schema)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path``, ``size`` and ``modified_ms`` of each visible file below a folder, even an empty one.
+def list_files(spark: SparkSession, folder: str, hidden: bool = False) -> DataFrame:
+    """The relative ``path``, ``size`` and ``modified_ms`` of each file below a folder, even an empty one.
 
-    Each subfolder is listed by a task. A folder that doesn't exist has no files.
+    Names that start with ``.`` or ``_`` only count with ``hidden``, and drafts never do. Each subfolder is listed by a
+    task. A folder that doesn't exist has no files.
     """
     uri, schema = _arrow_uri(spark, folder), "path string, size bigint, modified_ms bigint"
     root = spark.sql("SELECT '' AS path, bigint(NULL) AS size, bigint(NULL) AS modified_ms")
     top = root.mapInArrow(partial(_list_partition, uri, False), schema)
     spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
     found = spread.mapInArrow(partial(_list_partition, uri, True), schema)
-    return found.where(F.isnotnull("size") & ~F.col("path").rlike("(^|/)[._]"))
+    return found.where(F.isnotnull("size") & ~F.col("path").rlike(f"(^|/){DRAFTS_PREFIX if hidden else '[._]'}"))
 
 
 def _read_partition(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(folder_uri)
 
-    def content(path: str) -> bytes | None:
+    def content(path: str | None) -> bytes | None:
+        if path is None:
+            return None
         try:
             with file_system.open_input_stream(posixpath.join(folder, path), compression=None) as stream:
                 return stream.readall()
-        except FileNotFoundError:
+        except (FileNotFoundError, PermissionError):
             return None
 
-    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+    with ThreadPoolExecutor(OPEN_FILES) as pool:
         for batch in batches:
             for start in range(0, len(batch), _FILES_PER_BATCH):
                 files = batch.slice(start, _FILES_PER_BATCH)
-                yield files.append_column("body", pa.array(pool.map(content, files["path"].to_pylist()), pa.binary()))
+                contents = pa.array(pool.map(content, files["wanted"].to_pylist()), pa.binary())
+                yield files.drop_columns("wanted").append_column("content", contents)
 
 
-def read_text_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add the ``body`` of the file at each row's relative ``path``; null if there is no such file."""
+def read_files(files: DataFrame, folder: str, only: Column | bool = True) -> DataFrame:
+    """Add the bytes at each row's relative ``path`` as ``content``; null if they can't be had, or ``only`` is false."""
     spark = files.sparkSession
     read = partial(_read_partition, _arrow_uri(spark, folder))
-    schema = files.withColumn("body", F.lit(None).cast("binary")).schema
+    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
     # The list is tiny next to the files it names, and would otherwise be left to very few tasks.
-    with_bytes = files.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(read, schema)
-    return with_bytes.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread.withColumn("wanted", F.when(F.lit(only), F.col("path"))).mapInArrow(read, schema)
+
+
+def read_text_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add the text of the file at each row's relative ``path`` as ``body``; null if there is no such file."""
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    return read_files(files, folder).withColumn("body", body).drop("content")
