@@ -7,6 +7,7 @@ from bookfeed.jobs.sync import write_missing_entries
 from bookfeed.layouts import BUILT_IN, Catalog
 from bookfeed.operators.consulting import Books
 from bookfeed.operators.entries import FILE_ORDER
+from bookfeed.sinks.journal_text import file_by_file
 from bookfeed.sinks.monthly import MonthlyFolder
 from bookfeed.sinks.run import Run
 from bookfeed.sources.csv_files import scan_csv_files
@@ -27,7 +28,7 @@ def run_convert(
     :meth:`~bookfeed.operators.consulting.Books.lookup`.
     """
     scan = scan_csv_files(files, catalog, layout)
-    return write_missing_entries(scan, Books.of(journal), run, FILE_ORDER, ["row_no"], pattern)
+    return write_missing_entries(scan, Books.of(journal), run, file_by_file(FILE_ORDER, "row_no"), pattern)
 
 
 def run_convert_months(
@@ -39,4 +40,4 @@ def run_convert_months(
     in a direct sync, and ``file_name`` is that of their monthly file.
     """
     scan = scan_csv_files(folder.read_files().withColumn("file_name", F.col("chunk")), catalog)
-    return write_missing_entries(scan, Books.of(journal), run, ["file_name"], ["row_no"])
+    return write_missing_entries(scan, Books.of(journal), run, file_by_file(["file_name"], "row_no"))

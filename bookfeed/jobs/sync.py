@@ -1,20 +1,21 @@
 """The sync job: raw bank exports straight to the journal entries that the books still lack."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookfeed.functions.text import ColumnOrName
+from bookfeed.layouts import Catalog
 from bookfeed.operators.bookings import bookings, classify, unusable_input
 from bookfeed.operators.consulting import Books
 from bookfeed.operators.entries import ARRIVAL_ORDER, FILE_ORDER, entry_text, first_arrivals, with_counter_account
 from bookfeed.sinks.commits import ConcurrentLoadError
 from bookfeed.sinks.fixed_books import StoredLookup
 from bookfeed.sinks.journal_table import JournalTable
-from bookfeed.sinks.journal_text import in_file_order, write_journal_text
+from bookfeed.sinks.journal_text import Numbering, file_by_file, write_journal_text
 from bookfeed.sinks.run import Run
+from bookfeed.sources.csv_files import scan_csv_files
 from bookfeed.sources.exports import Exports, oldest_first, scan_exports
 from bookfeed.sources.scan import Scan
 from bookfeed.storage import materialize, scratch_scope
@@ -24,21 +25,52 @@ MAX_ATTEMPTS = 10
 logger = logging.getLogger(__name__)
 
 
-def write_missing_entries(
-    scan: Scan, books: Books, run: Run, files: Sequence[str], within: Sequence[ColumnOrName], pattern: str | None = None
+def by_event_time(catalog: Catalog) -> Numbering:
+    """The order of synced entries: file by file as they were received, and within a file by event time."""
+    return file_by_file(FILE_ORDER, F.asc_nulls_last("event_time"), oldest_first(catalog))
+
+
+def write_new_entries(
+    new: DataFrame,
+    books: Books,
+    run: Run,
+    numbering: Numbering,
+    pattern: str | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """Write the scanned bookings that the books lack as journal text, and return them. Repeats all stay.
+    """Write stored bookings as journal text, and return their entries as ``store`` has kept them.
 
-    ``files`` and ``within`` give the order, as in :func:`~bookfeed.sinks.journal_text.in_file_order`. Entries are
-    numbered, looked up and routed as typed rows, and only become text where they are written.
+    Entries are numbered, looked up and routed as typed rows, and only become text where they are written.
     """
+    entries = store(with_counter_account(numbering(new), books.lookup(new, pattern)))
+    write_journal_text(entries, run, entry_text())
+    return entries.withColumn("entry_text", entry_text())
+
+
+def write_missing_entries(
+    scan: Scan, books: Books, run: Run, numbering: Numbering, pattern: str | None = None
+) -> DataFrame:
+    """Write the scanned bookings that the books lack as journal text, and return them. Repeats all stay."""
     with scratch_scope(run.spark) as keep:
         classified = classify(scan)
         with run.quarantining(**unusable_input(classified)):
             missing = materialize(books.missing(bookings(classified)))
-            entries = keep(with_counter_account(in_file_order(missing, files, within), books.lookup(missing, pattern)))
-            write_journal_text(entries, run, entry_text())
-    return entries.withColumn("entry_text", entry_text())
+            return write_new_entries(missing, books, run, numbering, pattern, keep)
+
+
+def classify_mixed(exports: Exports, csv_files: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The bookings of exports and of plain CSV files together, and what belongs in quarantine of either.
+
+    A booking's ``source`` is ``export`` or ``csv``, and ``place_in_file`` orders those of a file from the oldest.
+    """
+    scans = {"export": classify(scan_exports(exports)), "csv": classify(scan_csv_files(csv_files, exports.catalog))}
+    places = {"export": oldest_first(scans["export"].catalog), "csv": F.col("row_no")}
+    exported, plain = (
+        bookings(scans[source]).withColumns({"source": F.lit(source), "place_in_file": place})
+        for source, place in places.items()
+    )
+    unusable = {f"{source}_{name}": rows for source in scans for name, rows in unusable_input(scans[source]).items()}
+    return exported.unionByName(plain, allowMissingColumns=True), unusable
 
 
 def run_sync(
@@ -56,8 +88,7 @@ def run_sync(
     job that books it once. ``pattern`` chooses the payee history, as in :meth:`Books.lookup`.
     """
     scan = scan_exports(exports.only(layout, account))
-    by_time = [F.asc_nulls_last("event_time"), oldest_first(scan.catalog)]
-    return write_missing_entries(scan, Books.of(journal), run, FILE_ORDER, by_time, pattern)
+    return write_missing_entries(scan, Books.of(journal), run, by_event_time(scan.catalog), pattern)
 
 
 def run_append(exports: Exports, journal: JournalTable, run: Run, history: StoredLookup | None = None) -> None:

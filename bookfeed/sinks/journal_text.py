@@ -4,19 +4,23 @@ A long journal is cut into numbered files that different tasks write. Read in th
 whole, with an empty line after each entry.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookfeed.functions.text import ColumnOrName
 from bookfeed.operators.history import ACCOUNT
-from bookfeed.operators.running import id_block, row_number, with_running
+from bookfeed.operators.running import id_block, row_number, with_running, with_running_in_any_order
 from bookfeed.sinks.run import Run
 from bookfeed.sinks.text_files import account_folder, book_folder, write_text_files
 
 ENTRIES_PER_FILE = 50_000
 
+# Adds ``seq`` to entries: each one's place from 1 in the journal of its account.
+Numbering = Callable[[DataFrame], DataFrame]
+
 
 def in_file_order(
     entries: DataFrame, files: Sequence[str], within: Sequence[ColumnOrName], keys: Sequence[str] = ACCOUNT
@@ -29,6 +33,16 @@ def in_file_order(
     return with_running(entries, keys, within, F.struct(*files), seq=row_number())
 
 
+def file_by_file(files: Sequence[str], *within: ColumnOrName) -> Numbering:
+    """The numbering of :func:`in_file_order`."""
+    return partial(in_file_order, files=files, within=within)
+
+
+def in_any_order(*order: ColumnOrName) -> Numbering:
+    """A numbering that takes another pass, for entries whose source file is too large for one task."""
+    return partial(with_running_in_any_order, keys=ACCOUNT, order=order, seq=row_number())
+
+
 def file_number(entries_per_file: int = ENTRIES_PER_FILE) -> Column:
     """Which of its journal's new files an entry belongs in by its ``seq``, from 0."""
     return F.floor((F.col("seq") - 1) / entries_per_file)

@@ -1,5 +1,6 @@
 """A journal in dictionaries, and the reading of journal text line by line."""
 
+import posixpath
 import re
 from collections import defaultdict
 
@@ -165,3 +166,21 @@ def read_back(journal):
         if tag == "csvid"
     }
     return Journal(postings), ids
+
+
+def audited_lines(bodies):
+    """The path, number, kind, value and coverage of the noteworthy lines of one book's files, given by their paths."""
+    for path, body in bodies.items():
+        entries = {line_no: len(lines) for line_no, _, lines in _text_entries(body)}
+        in_entries = {line_no + below for line_no, length in entries.items() for below in range(length + 1)}
+        sound = {line_no for _, line_no, *_ in text_postings([{"file_id": path, "body": body}])}
+        for line_no, line in enumerate(lines_of((body or "").removeprefix("\N{BYTE ORDER MARK}")), start=1):
+            if line[:1] in (" ", "\t") and line.strip().startswith("; csvid:"):
+                yield path, line_no, "csvid", line.strip()[8:].strip(), None
+            elif re.match(r"include\s", line):
+                target = posixpath.normpath(posixpath.join(posixpath.dirname(path), line[7:].strip()))
+                yield path, line_no, "include", line[7:].strip(), target in bodies
+            elif line_no in entries and line_no not in sound:
+                yield path, line_no, "unsound", line, None
+            elif line_no not in in_entries and line.strip()[:1] not in ("", ";"):
+                yield path, line_no, "ignored", line, None

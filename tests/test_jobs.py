@@ -30,7 +30,7 @@ from bookfeed.operators.repairs import id_migrations, recategorizations
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.monthly import MonthlyFolder
 from bookfeed.sinks.run import BadInputError
-from tests.builders import CHECKING, SAVINGS, app_line, entry, export_file, exports, feed_row, purchase, table
+from tests.builders import CHECKING, SAVINGS, app_line, entry, export_file, exports, feed_row, purchase, table, wallet
 from tests.helpers import assert_same_rows, failing_write, files_below, rows_of
 from tests.models.text import digest
 
@@ -224,11 +224,6 @@ def test_a_zero_has_the_sign_of_its_canonical_spelling(spark, run, amount, print
     assert [line.split()[1] for line in text.splitlines()[1:3]] == printed
 
 
-def wallet(spark, *payees):
-    body = "Date,Payee,Amount,Currency,Balance\n" + "".join(f"20240105,{payee},-1,$,\n" for payee in payees)
-    return table(spark, "csv_files", [{**export_file(1, None, acct="Assets:Cash"), "body": body}])
-
-
 @pytest.mark.parametrize(("pattern", "account"), [(None, "Misc"), (OWN_ACCOUNT, "Old"), ("savings|CHECKING", "Food")])
 def test_a_pattern_chooses_whose_history_counts(spark, run, pattern, account):
     postings = purchase(1, "Tea", "Expenses:Food") + entry(2, "Tea", ("Expenses:Old", "1"), ("my:assets:CashOld", "-1"))
