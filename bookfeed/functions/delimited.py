@@ -46,6 +46,12 @@ def csv_header(text: ColumnOrName, separator: str = ",") -> Column:
     return F.when(record != "", _split_record(record, separator))
 
 
+def ends_in_quotes(line: Column, separator: str = ",") -> Column:
+    """Whether a line that begins a record leaves a quoted cell open. A quote only opens one at the start of a cell."""
+    quoted, between = r'"(?:[^"]++|"")*+', re.escape(separator)
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{quoted}"|(?!"))[^{between}]*+{between})*+{quoted}\z')
+
+
 def csv_line(cells: Column) -> Column:
     """An array of cells as one comma CSV record with its line end, quoted only where needed."""
 

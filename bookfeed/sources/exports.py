@@ -132,7 +132,7 @@ def _monthly_line(catalog: Catalog) -> Column:
     return csv_line(catalog.case(_monthly_cells)).alias("csv_line")
 
 
-def _plain_rows(rows: DataFrame, catalog: Catalog, with_lines: bool) -> DataFrame:
+def plain_rows(rows: DataFrame, catalog: Catalog, with_lines: bool) -> DataFrame:
     """Any reader's rows in the common shape."""
     rows = rows.withColumns(_plain_form(catalog)).withColumn("chunk", _chunk())
     return rows.select(*_VALIDATED_COLUMNS, *_RECORD_COLUMNS, *([_monthly_line(catalog)] if with_lines else []))
@@ -160,6 +160,6 @@ def scan_exports(exports: Exports, with_lines: bool = False) -> Scan:
     ``event_time`` and their ``chunk``, the name of the monthly file they belong in; either may be null.
     ``with_lines`` adds the ``csv_line`` of each record in that file, and to the files' own rows its header line.
     """
-    scans = [scan.transform(partial(_plain_rows, with_lines=with_lines)) for scan in _scans_by_container(exports)]
+    scans = [scan.transform(partial(plain_rows, with_lines=with_lines)) for scan in _scans_by_container(exports)]
     files = reduce(DataFrame.union, (scan.files.select(*_VALIDATED_COLUMNS, "header") for scan in scans))
     return Scan(files, {catalog: rows for scan in scans for catalog, rows in scan.parts.items()})
