@@ -45,6 +45,14 @@ def without_bom(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"\A\x{FEFF}", "")
 
 
+def utf16_text(content: ColumnOrName) -> Column:
+    """The text of bytes that are valid UTF-16 behind a byte-order mark, less all leading marks; else null."""
+    little_endian = r"\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
+    big_endian = r"\xFE\xFF(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+"
+    is_valid = F.decode(content, "ISO-8859-1").rlike(rf"(?s)\A(?:{little_endian}|{big_endian})\z")
+    return F.regexp_replace(F.decode(F.when(is_valid, as_column(content)), "UTF-16"), r"\A\x{FEFF}++", "")
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z lower-cased and every other letter left alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

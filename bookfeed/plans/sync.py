@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bookfeed.functions.numbers import money_sum
 from bookfeed.jobs.convert import run_convert
 from bookfeed.jobs.journal import run_render
+from bookfeed.jobs.recovery import run_recovery
 from bookfeed.jobs.statements import run_normalize
 from bookfeed.jobs.sync import run_append, run_sync
 from bookfeed.jobs.text_sync import run_text_sync
@@ -118,6 +119,11 @@ def sync_with_account_pattern(
     return synced.select(F.lit("export").alias("source"), *columns).union(converted.select(F.lit("csv"), *columns))
 
 
+def recover_quarantined_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Recognise refused exports by their content, sync what nothing else delivered, and report on each."""
+    return run_recovery(Exports.read(spark, folder), read_journal(spark, folder), Run.start(spark, out))
+
+
 def normalize_statements(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The bookings of all banks in one typed table, whether synced or not."""
     return run_normalize(Exports.read(spark, folder), Run.start(spark, out)).drop("month")

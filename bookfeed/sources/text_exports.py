@@ -17,6 +17,9 @@ from bookfeed.layouts import Catalog, DelimitedText, HtmlTable, Layout
 from bookfeed.sources.scan import Scan, evenly_dealt, explode_table
 from bookfeed.sources.validation import validate
 
+# A column that files may have for their text, where somebody has decoded the body already.
+DECODED = "decoded_text"
+
 
 def _decoded(layout: Layout) -> Column:
     """The body as text; null if it isn't valid UTF-8 where it should be."""
@@ -101,7 +104,9 @@ def scan_text_exports(files: DataFrame, catalog: Catalog) -> Scan:
     def add(rows: DataFrame, *names: str) -> DataFrame:
         return rows.withColumns({name: _columns(catalog)[name] for name in names})
 
-    decoded = add(add(evenly_dealt(files), "text"), "fault", "label", "content")
-    validated = validate(add(decoded, "header", "records"), catalog)
+    decoded = add(evenly_dealt(files), "text")
+    if DECODED in files.columns:
+        decoded = decoded.withColumn("text", F.coalesce(DECODED, "text"))
+    validated = validate(add(add(decoded, "fault", "label", "content"), "header", "records"), catalog)
     rows = explode_table(add(validated, "whole", "unused"), F.concat(F.array("header"), "records"))
     return Scan(validated, {catalog: rows})

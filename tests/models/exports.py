@@ -69,11 +69,11 @@ def _numbered(table):
 
 def _open_text(layout, body):
     """The label, header and numbered rows of a CSV or HTML export."""
+    text = body if isinstance(body, str) else body.decode("latin-1" if layout == "comdirect" else "utf-8-sig")
     if layout == "comdirect":
-        lines = lines_of(body.decode("latin-1"))
+        lines = lines_of(text)
         label = re.search(r'Umsätze\s+([^"]*)', "".join(lines[1:2]))
         return label and label[1], *_numbered(csv_table("\n".join(lines[4:-3]), ";"))
-    text = body.decode("utf-8-sig")
     if layout == "vwbank":
         return None, *_numbered(csv_table("\n".join(list(filter(None, lines_of(text)))[6:]), ";"))
     if layout != "cepteteb":

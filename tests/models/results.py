@@ -2,12 +2,22 @@
 
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
 from decimal import Decimal
 from functools import cached_property, partialmethod
 from itertools import combinations
 
 from tests.models.bookings import RULES, booked, classified, first_of_each_id, new_entries
-from tests.models.exports import COOP_HEADERS, HEADERS, NEWEST_FIRST, File, Record, open_csv_files, open_exports
+from tests.models.exports import (
+    COOP_HEADERS,
+    EXPORTS,
+    HEADERS,
+    NEWEST_FIRST,
+    File,
+    Record,
+    open_csv_files,
+    open_exports,
+)
 from tests.models.journal import Journal, csvid_of, read_back, reprinted, text_postings, text_tags
 from tests.models.text import csv_table, eu, fold, respelled, us
 
@@ -189,6 +199,24 @@ class Expected:
                 one.counter_account = election[0]
                 yield source, one.file.file_id, one.record.row_no, one.csvid, *election, one.text()
 
+    def recover_quarantined_exports(self):
+        statuses = {file.file_id: file.status for file in self.exports if file.status != "ok"}
+        trials = []
+        for row in (dict(row) for row in self.tables["export_files"] if row["file_id"] in statuses):
+            if (row["body"] or b"")[:2] in (b"\xff\xfe", b"\xfe\xff"):
+                with suppress(UnicodeDecodeError):
+                    row["body"] = row["body"].decode("utf-16").lstrip("\N{BYTE ORDER MARK}")
+            trials += (row | {"layout": layout, "file_name": f"a.{EXPORTS[layout][0]}"} for layout in EXPORTS)
+        passed = (file for file in open_exports(self.tables | {"export_files": trials}) if file.status == "ok")
+        fits = grouped(passed, lambda file: file.file_id)
+        known = {(one.file.book_id, one.csvid) for one in self.statements}
+        for file_id, status in statuses.items():
+            fitting = fits[file_id] if len(fits[file_id]) == 1 else []
+            ids = [(one.file.book_id, one.csvid) for one in booked(fitting)]
+            new = {key for key in ids if key not in known and not self.journal.has(*key)}
+            known |= new
+            yield file_id, status, fitting[0].layout if fitting else None, len(ids), len(new)
+
     def export_csvid_migration(self):
         meanings = dict.fromkeys((one.file.book_id, one.csvid) for one in self.statements)
         for one in sorted(self.statements, key=lambda one: (one.file.file_id, one.record.row_no)):
