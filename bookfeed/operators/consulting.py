@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from bookfeed.functions.render import as_written_value
-from bookfeed.operators.history import ACCOUNT_PAYEE, in_books_of, not_in_journal, tallies_for
+from bookfeed.operators.history import ACCOUNT_PAYEE, ROW_ID, in_books_of, not_in_journal, tallies_for
 from bookfeed.operators.joins import attach
 from bookfeed.operators.pattern_lookup import BOOK_PAYEE, lookup_by_own_name, lookup_by_pattern
 from bookfeed.operators.votes import elect
@@ -26,10 +26,12 @@ class Books:
         postings: A postings table.
         written_ids: For journals kept as text, the ``book_id`` and ``written_id`` of all their id lines. They count
             in place of the postings' ids, because an entry that can't be loaded was booked all the same.
+        archived_ids: The ``book_id`` and ``csvid`` of postings that have been closed, and that count as booked too.
     """
 
     postings: DataFrame
     written_ids: DataFrame | None = None
+    archived_ids: DataFrame | None = None
 
     @classmethod
     def of(cls, journal: DataFrame | Books) -> Books:
@@ -38,9 +40,12 @@ class Books:
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``csvid`` their book doesn't hold. Repeats all stay."""
+        in_books = in_books_of(rows)
+        if self.archived_ids is not None:
+            rows = attach(rows, self.archived_ids.where(in_books).select(*ROW_ID), ROW_ID, "left_anti")
         if self.written_ids is None:
-            return not_in_journal(rows, self.postings.where(in_books_of(rows)))
-        known = self.written_ids.where(in_books_of(rows)).distinct()
+            return not_in_journal(rows, self.postings.where(in_books))
+        known = self.written_ids.where(in_books).distinct()
         return attach(rows.withColumn("written_id", as_written_value("csvid")), known, WRITTEN_ID, "left_anti")
 
     def lookup(self, rows: DataFrame, pattern: str | None = None) -> DataFrame:

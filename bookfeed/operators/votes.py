@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from bookfeed.operators.running import Running, id_block, with_running
 
+# A column that ballots may have, for one that takes the place of so many equal ones.
+STANDS_FOR = "stands_for"
+
 
 def standing() -> Column:
     """A tally row as a struct that sorts the winning ``account`` first."""
@@ -18,7 +21,8 @@ def standing() -> Column:
 
 def tally(ballots: DataFrame, keys: Sequence[str], order: str = "posting_id") -> DataFrame:
     """Per group and ``account``: its ``votes`` and the least order value among them, ``first_id``."""
-    return ballots.groupBy(*keys, "account").agg(F.count("*").alias("votes"), F.min(order).alias("first_id"))
+    votes = F.sum(F.coalesce(STANDS_FOR, F.lit(1))) if STANDS_FOR in ballots.columns else F.count("*")
+    return ballots.groupBy(*keys, "account").agg(votes.alias("votes"), F.min(order).alias("first_id"))
 
 
 def merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

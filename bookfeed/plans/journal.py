@@ -1,8 +1,11 @@
 """Reading, printing, checking and repairing journals."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookfeed.jobs.closing import run_closing
 from bookfeed.jobs.journal import (
     run_duplicate_removal,
     run_export_id_migration,
@@ -92,3 +95,10 @@ def csvid_migration(spark: SparkSession, folder: str, out: str | None = None) ->
 def export_csvid_migration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the journal with ids that were hashed from raw numbers or "nan" cells made current, and map those ids."""
     return run_export_id_migration(Exports.read(spark, folder), read_journal(spark, folder), Run.start(spark, out))
+
+
+def close_journal_year(
+    spark: SparkSession, folder: str, out: str | None = None, cutoff: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Archive the entries before the cut-off behind opening balances, and sum up each account of the result."""
+    return run_closing(read_journal(spark, folder), cutoff, Run.start(spark, out)).summary()

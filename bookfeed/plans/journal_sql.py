@@ -59,3 +59,11 @@ CSVID_MIGRATION = f"""
     FROM ({POSTINGS_WITH_CSVID}) p JOIN ids ON ids.book_id = p.book_id AND raw_id = csvid
     WHERE NOT EXISTS (FROM ids typed WHERE typed.book_id = p.book_id AND typed.typed_id = csvid)
     GROUP BY ALL"""
+
+CLOSE_JOURNAL_YEAR = f"""
+    SELECT book_id, account, commodity, count(*) FILTER (closed) AS archived, count(*) FILTER (NOT closed) AS kept,
+           coalesce(sum(amount) FILTER (closed), 0)::DECIMAL(28, 4) AS opening,
+           count(DISTINCT csvid) FILTER (closed) AS carried_ids, sum(amount)::DECIMAL(28, 4) AS closing
+    FROM (SELECT *, max(entry_date) OVER (PARTITION BY book_id, xact_id) < DATE '2024-01-01' AS closed
+          FROM ({POSTINGS_WITH_CSVID}))
+    GROUP BY book_id, account, commodity"""
