@@ -1,22 +1,23 @@
 """Buckets of books and of files, by which tables are partitioned so that a run reads only the part that concerns it.
 
 A bucket is named by the leading bits of its books' hashes, such as ``b011``. Data written with any number of bits can
-therefore be read together, and a larger cluster may cut new loads more finely.
+therefore be read together, and each load is cut as finely as its own size asks for.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET = "book_bucket"
-MIN_BITS, MAX_BITS = 3, 10
+MIN_BITS, MAX_BITS = 3, 12
+ROWS_PER_BUCKET = 2_000_000
 
 FILE_BUCKET = "file_bucket"
 MAX_FILE_BITS = 14
 
 
-def bucket_bits(spark: SparkSession) -> int:
-    """The bits that give about one bucket per core."""
-    return min(max((spark.sparkContext.defaultParallelism - 1).bit_length(), MIN_BITS), MAX_BITS)
+def bucket_bits(n_rows: int) -> int:
+    """The bits that cut so many rows into buckets of at most :data:`ROWS_PER_BUCKET` on average."""
+    return min(max((n_rows // ROWS_PER_BUCKET).bit_length(), MIN_BITS), MAX_BITS)
 
 
 def book_bucket(bits: int) -> Column:

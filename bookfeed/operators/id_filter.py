@@ -51,8 +51,8 @@ class IdFilter:
         """The filter of all ``(book_id, csvid)`` pairs in the journal. Each shard is sized for its own ids."""
         ids = synced_postings(journal).select(*ROW_ID)
         distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*ROW_ID)))
-        sizes = ids.groupBy(book_bucket(bucket_bits(journal.sparkSession))).agg(distinct).collect()
-        word_counts = {bucket: size // IDS_PER_WORD + SPARE_WORDS // len(sizes) for bucket, size in sizes}
+        sizes = ids.groupBy(book_bucket(bucket_bits(journal.count()))).agg(distinct).collect()
+        word_counts = {bucket: size // IDS_PER_WORD + max(SPARE_WORDS // len(sizes), 1) for bucket, size in sizes}
         return cls(_with_slot(ids, word_counts).groupBy(*_SLOT).agg(F.bit_or("mask").alias("bits")), word_counts)
 
     @classmethod

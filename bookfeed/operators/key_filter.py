@@ -6,8 +6,11 @@ to be. It lets some other keys through, so an exact step has to follow.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 # 256 KiB. That lets about 1 in 300 other keys through beside 100,000 wanted ones, and 1 in 7 beside 500,000.
 MAX_WORDS = 1 << 15
 BITS_PER_KEY = 4
+MAX_RANGES = 32
 # A filter of few keys is folded onto itself until its words have about this many bits set, which keeps plans short.
 _SET_BITS_PER_WORD = 12
 
@@ -22,8 +26,9 @@ _SET_BITS_PER_WORD = 12
 def may_be_among(rows: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> Column:
     """A condition that holds for all ``keys`` of ``rows``, and for few others. The rows are read at once.
 
-    The first key must be a whole number that is never null. Its range is part of the condition and reaches the Parquet
-    reader. With more keys than ``max_words`` can tell apart, the condition holds for nearly all in that range.
+    The first key must be a whole number that is never null. Its ranges are part of the condition and reach the Parquet
+    reader, which skips the other pages of a table that is sorted by it. With more keys than ``max_words`` can tell
+    apart, the condition holds for nearly all in those ranges.
     """
     leading = F.col(keys[0]).cast("bigint")
     hashed = F.xxhash64(leading, *keys[1:])
@@ -38,7 +43,21 @@ def may_be_among(rows: DataFrame, keys: Sequence[str], max_words: int = MAX_WORD
     numbers, bits, lowest, highest = zip(*filled)
     words = _folded(dict(zip(numbers, bits)), max_words)
     word = F.get(F.from_json(F.lit(json.dumps(words)), "array<bigint>"), word_no % len(words))
-    return F.col(keys[0]).between(min(lowest), max(highest)) & (F.bitwise_not(word).bitwiseAND(mask) == 0)
+    in_ranges = reduce(or_, (F.col(keys[0]).between(*ends) for ends in _covering_ranges(zip(lowest, highest))))
+    return in_ranges & (F.bitwise_not(word).bitwiseAND(mask) == 0)
+
+
+def _covering_ranges(extents: Iterable[tuple[int, int]]) -> Iterable[tuple[int, int]]:
+    """At most :data:`MAX_RANGES` ranges that hold all extents and leave out the widest gaps between them."""
+    (lowest, reached), *others = sorted(extents)
+    gaps = []
+    for first, last in others:
+        if first > reached + 1:
+            gaps.append((reached, first))
+        reached = max(reached, last)
+    widest = nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = [lowest, *chain.from_iterable(sorted(widest)), reached]
+    return zip(ends[::2], ends[1::2])
 
 
 def _folded(filled: dict[int, int], n_words: int) -> list[int]:

@@ -80,12 +80,18 @@ class PeriodTable(StoredTable):
     def _reading(self) -> Column:
         return F.zeroifnull(self.clock.reading).cast("bigint")
 
-    def _partitions(self) -> dict[str, Column]:
-        return {PERIOD: F.pmod(F.call_function("div", self._reading(), F.lit(self.clock.span)), F.lit(MAX_PERIODS))}
+    def _period(self) -> Column:
+        return F.pmod(F.call_function("div", self._reading(), F.lit(self.clock.span)), F.lit(MAX_PERIODS))
+
+    def _partitions(self) -> list[str]:
+        return [PERIOD]
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PERIOD, self._period()).hint("rebalance", PERIOD)
 
     def _stretches(self, rows: DataFrame) -> dict[int, _Stretch]:
         extents = F.min(self._reading()), F.max(self._reading()), F.count("*")
-        found = rows.groupBy(self._partitions()[PERIOD]).agg(*extents).collect()
+        found = rows.groupBy(self._period()).agg(*extents).collect()
         return {period: _Stretch(*extent) for period, *extent in found}
 
     def _describe(self, folder: str, schema: StructType) -> dict[str, Any]:

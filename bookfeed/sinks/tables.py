@@ -4,8 +4,9 @@ Every load is a plain Spark write to a partition of its own, ``load=<number>.<na
 the table's :class:`~bookfeed.sinks.commits.CommitLog`. What a stopped write leaves behind is never read, and a load whose
 name is already committed is not written again. Nothing that was committed is ever overwritten or deleted.
 
-State that every run reads is kept *by book*: its loads are partitioned by bucket of books, and small loads are merged
-into larger copies from time to time. A run then reads a few files of its own books, however long the table has grown.
+State that every run reads is kept *by book*: its loads are partitioned by bucket of books and sorted by book, and small
+loads are merged into larger copies from time to time. A run then reads a few files of its own books, however long the
+table has grown.
 """
 
 import json
@@ -102,9 +103,16 @@ class StoredTable:
         """The newest load alone, for tables such as a model or a repaired journal that each run writes whole."""
         return self._read([commit.folder for commit in self.commits()[-1:]], schema).drop(LOAD)
 
-    def _partitions(self) -> dict[str, Column]:
+    def _partitions(self) -> list[str]:
         """The columns by which every load is partitioned, and which readers never see."""
-        return {BUCKET: book_bucket(bucket_bits(self.spark))} if self.by_book else {}
+        return [BUCKET] if self.by_book else []
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        """The rows with those columns, dealt to tasks so that a partition has few files and a large one several."""
+        if not self.by_book:
+            return rows
+        bucketed = rows.withColumn(BUCKET, book_bucket(bucket_bits(rows.count())))
+        return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "book_id")
 
     def _describe(self, folder: str, schema: StructType) -> dict[str, Any]:
         """What to note about a load that has been written."""
@@ -112,9 +120,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         folder = f"{LOAD}={name}.{uuid.uuid4().hex[:12]}"
-        if partitions := self._partitions():
-            rows, partition_by = rows.withColumns(partitions).hint("rebalance", *partitions), list(partitions)
-        write_parquet(rows, f"{self.path}/{folder}", partition_by)
+        write_parquet(self._partitioned(rows), f"{self.path}/{folder}", self._partitions() or partition_by)
         return folder
 
     def _commit(self, attempt: Commit, number: int) -> Commit:
@@ -158,7 +164,7 @@ class StoredTable:
             if not (commits := self.commits()):
                 raise FileNotFoundError(f"no committed load in {self.path}")
             schema = StructType.fromJson(json.loads(commits[-1].schema))
-        partitions = list(self._partitions())
+        partitions = self._partitions()
         schema = StructType([*schema, *(StructField(name, StringType()) for name in [LOAD, *partitions])])
         reader = self.spark.read.option("basePath", self.path).schema(schema)
         paths = [f"{self.path}/{folder}" for folder in folders]

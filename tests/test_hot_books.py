@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from bookfeed.operators import buckets
 from bookfeed.operators.consulting import OWN_ACCOUNT, Books
 from bookfeed.operators.history import ACCOUNT_PAYEE, in_books_of, lookup_ballots, payee_lookup
-from bookfeed.operators.key_filter import may_be_among
+from bookfeed.operators.key_filter import MAX_RANGES, may_be_among
+from bookfeed.sinks.id_register import IDS_PER_PAGE, IdRegister
 from bookfeed.storage import materialize
 from tests.builders import CHECKING
-from tests.helpers import NO_BROADCASTS, assert_same_rows, planned, rows_of, settings
+from tests.helpers import NO_BROADCASTS, assert_same_rows, planned, rows_of, scanned, settings
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -54,6 +56,31 @@ def test_an_overfull_key_filter_keeps_its_size_and_loses_nothing(spark):
     assert wanted.where(condition).count() == 50_000 and len(str(condition)) < 2000
 
 
+def test_the_ranges_of_a_key_filter_hold_scattered_and_extreme_keys(spark):
+    ids = [-(2**63), 2**63 - 1, *(n**3 for n in range(-MAX_RANGES, MAX_RANGES))]
+    wanted = spark.createDataFrame([(n,) for n in ids], "book_id bigint").coalesce(1)
+    assert wanted.where(in_books_of(wanted)).count() == len(ids)
+
+
+def test_a_run_for_far_apart_books_reads_only_their_pages_of_the_register(spark, tmp_path):
+    columns = "id div 100 AS book_id", "array(named_struct('tag', 'csvid', 'val', string(id))) meta", "'' booked_by"
+    register = IdRegister(spark, str(tmp_path), buckets=2, folders=["load=first"])
+    register.write(spark.range(200_000).selectExpr(*columns), "load=first")
+    asked = [(3, "300"), (3, "400"), (1000, "100099"), (1990, "199000")]
+    missing = register.missing(spark.createDataFrame(asked, "book_id bigint, csvid string").coalesce(1))
+    assert 0 < scanned(missing)[1] <= 3 * register.buckets * 2 * IDS_PER_PAGE
+    assert rows_of(missing) == [(3, "400")]
+
+
+def test_a_load_gets_as_many_buckets_as_its_rows_need(spark, run, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
+    stored, one_book = run.table("numbers", by_book=True), spark.range(7, 8).toDF("book_id")
+    loads = [stored.append(spark.range(size).toDF("book_id"), f"of{size}") for size in (200, 3000)]
+    assert [len(load.inputFiles()) for load in loads] == [8, 32]
+    n_files, n_rows = scanned(stored.read(books=one_book))
+    assert n_files == 2 and n_rows < 200 and stored.read(books=one_book).where("book_id = 7").count() == 2
+
+
 @pytest.mark.parametrize("pattern", [None, OWN_ACCOUNT, "checking"])
 def test_nothing_is_shuffled_by_book_alone_and_ballots_are_tallied_before_any_join(journal, rows, pattern):
     books = Books(journal)
