@@ -1,7 +1,8 @@
 """The sync job: raw bank exports straight to the journal entries that the books still lack."""
 
-import logging
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from bookfeed.layouts import Catalog
 from bookfeed.operators.bookings import bookings, classify, unusable_input
 from bookfeed.operators.consulting import Books
 from bookfeed.operators.entries import ARRIVAL_ORDER, FILE_ORDER, entry_text, first_arrivals, with_counter_account
-from bookfeed.sinks.commits import ConcurrentLoadError
+from bookfeed.sinks.commits import MAX_ATTEMPTS, retrying
 from bookfeed.sinks.fixed_books import StoredLookup
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.journal_text import Numbering, file_by_file, write_journal_text
@@ -20,9 +21,7 @@ from bookfeed.sources.exports import Exports, oldest_first, scan_exports
 from bookfeed.sources.scan import Scan
 from bookfeed.storage import materialize, scratch_scope
 
-MAX_ATTEMPTS = 10
-
-logger = logging.getLogger(__name__)
+EXPORT, PLAIN_CSV = "export", "csv"
 
 
 def by_event_time(catalog: Catalog) -> Numbering:
@@ -58,19 +57,26 @@ def write_missing_entries(
             return write_new_entries(missing, books, run, numbering, pattern, keep)
 
 
-def classify_mixed(exports: Exports, csv_files: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+def classify_mixed(
+    exports: Exports, csv_files: DataFrame, more_scans: Iterable[tuple[str, Scan]] = ()
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The bookings of exports and of plain CSV files together, and what belongs in quarantine of either.
 
-    A booking's ``source`` is ``export`` or ``csv``, and ``place_in_file`` orders those of a file from the oldest.
+    A booking's ``source`` is ``export`` or ``csv``, and ``place_in_file`` orders those of a file from the oldest. Files
+    that have been read in another way come in ``more_scans``, each with its source.
     """
-    scans = {"export": classify(scan_exports(exports)), "csv": classify(scan_csv_files(csv_files, exports.catalog))}
-    places = {"export": oldest_first(scans["export"].catalog), "csv": F.col("row_no")}
-    exported, plain = (
-        bookings(scans[source]).withColumns({"source": F.lit(source), "place_in_file": place})
-        for source, place in places.items()
-    )
-    unusable = {f"{source}_{name}": rows for source in scans for name, rows in unusable_input(scans[source]).items()}
-    return exported.unionByName(plain, allowMissingColumns=True), unusable
+    scans = [(EXPORT, scan_exports(exports)), (PLAIN_CSV, scan_csv_files(csv_files, exports.catalog)), *more_scans]
+    found, unusable = [], defaultdict(list)
+    for source, scan in scans:
+        classified = classify(scan)
+        place = oldest_first(classified.catalog) if source == EXPORT else F.col("row_no")
+        found.append(bookings(classified).withColumns({"source": F.lit(source), "place_in_file": place}))
+        for name, rows in unusable_input(classified).items():
+            # A quarantine table has one schema, whether or not a load holds the long numbers of a very large file.
+            wide = {"row_no": F.col("row_no").cast("bigint")} if "row_no" in rows.columns else {}
+            unusable[f"{source}_{name}"].append(rows.withColumns(wide))
+    together = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
+    return together(found), {name: together(parts) for name, parts in unusable.items()}
 
 
 def run_sync(
@@ -118,16 +124,13 @@ def append_bookings(
     parsing anything again. The outcome is that of running them one after the other. A run that is refused ``attempts``
     times raises :class:`~bookfeed.sinks.commits.ConcurrentLoadError` and has added nothing.
     """
-    missing = materialize(first_arrivals(candidates, order=order))
-    for attempt in range(1, attempts + 1):
+    distinct = materialize(first_arrivals(candidates, order=order))
+
+    def attempt() -> None:
         seen = journal.pinned()
-        if load in seen.loads() or (missing := materialize(seen.register().missing(missing))).isEmpty():
+        if load in seen.loads() or (missing := materialize(seen.register().missing(distinct))).isEmpty():
             return
         lookup = (history or Books(seen.postings(books=missing))).lookup(missing)
-        try:
-            seen.book(materialize(with_counter_account(missing, lookup)), order, load)
-            return
-        except ConcurrentLoadError as refusal:
-            if attempt == attempts:
-                raise
-            logger.info("Trying again, because %s", refusal)
+        seen.book(materialize(with_counter_account(missing, lookup)), order, load)
+
+    retrying(attempt, attempts)

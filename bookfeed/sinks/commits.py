@@ -1,22 +1,44 @@
 """Which loads of a table count, and in which order.
 
 Load number ``n`` is whichever one first creates the file ``_commits/<n>``. That file appears whole or not at all, so two
-writers can't both get a number, and one that stops holds nothing that a later one would have to wait for.
+writers can't both get a number, and one that stops holds nothing that a later one would have to wait for. Only work
+with effects outside its table, which a refusal would come too late for, takes turns instead.
 """
 
 import json
+import logging
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 from threading import Lock
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import SparkSession
 
-from bookfeed.storage import create_if_absent, read_if_present
+from bookfeed.storage import create_if_absent, read_if_present, remove_own
+
+MAX_ATTEMPTS = 10
+
+_POLL_SECONDS = 0.5
+_Result = TypeVar("_Result")
+
+logger = logging.getLogger(__name__)
 
 
 class ConcurrentLoadError(RuntimeError):
-    """Another load was committed after the state from which this one was computed."""
+    """Another load was committed after the state from which this one was computed, or still has the turn."""
+
+
+def retrying(attempt: Callable[[], _Result], attempts: int = MAX_ATTEMPTS) -> _Result:
+    """Work out and commit a load, and do so again whenever another one got in first, up to so many times in all."""
+    for _ in range(attempts - 1):
+        try:
+            return attempt()
+        except ConcurrentLoadError as refusal:
+            logger.info("Trying again, because %s", refusal)
+    return attempt()
 
 
 class Commit(NamedTuple):
@@ -65,6 +87,30 @@ class CommitLog:
             number += 1
         return commit
 
+    @contextmanager
+    def turn(self, load: str, patience: float) -> Iterator[None]:
+        """Claim the next number for ``load`` while the block runs, waiting up to ``patience`` seconds for it.
+
+        A process that is killed leaves its claim behind, and so keeps others from building on its half-done work. Its
+        own load may always go on.
+        """
+        deadline = time.monotonic() + patience
+        while True:
+            number = len(self.commits())
+            claim = f"{self._file(number)}-claim"
+            is_new = create_if_absent(self.spark, claim, load.encode())
+            try:
+                holder = (read_if_present(self.spark, claim) or b"").decode()
+                if holder == load and number == len(self.commits()):
+                    yield
+                    return
+            finally:
+                if is_new:
+                    remove_own(self.spark, claim)
+            if holder not in ("", load) and time.monotonic() >= deadline:
+                raise ConcurrentLoadError(f"load {holder} has the turn at {self.path}; repeat it if it has stopped")
+            time.sleep(_POLL_SECONDS)
+
     def _file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:08d}"
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bookfeed.functions.dates import month_start
 from bookfeed.operators.joins import attach
+from bookfeed.sinks.commits import CommitLog
 from bookfeed.sinks.periods import Clock, PeriodTable
 from bookfeed.sinks.text_files import account_folder, publishing, read_text_files
 from bookfeed.sources.exports import oldest_first
@@ -18,6 +19,7 @@ from bookfeed.sources.scan import Scan
 from bookfeed.storage import materialize, scratch_scope
 
 MONTH = ("book_id", "acct", "chunk")
+PATIENCE_SECONDS = 1800.0
 
 
 def _deliveries_of(scan: Scan) -> DataFrame:
@@ -48,16 +50,19 @@ class MonthlyFolder:
     def _deliveries(self) -> PeriodTable:
         return PeriodTable(self.spark, f"{self.out}/manifest", Clock.of_time(month_start(F.col("first_time"))))
 
-    def update(self, scan: Scan, load: str) -> None:
+    def update(self, scan: Scan, load: str, patience: float = PATIENCE_SECONDS) -> None:
         """Write the months for which a scanned export is the latest so far, and leave all others alone.
 
         The scan must be materialized with its CSV lines. The files stay only if the run's load of the manifest is
         committed after them, so a run that fails publishes no month and lists none. One that is killed outright is
         finished by repeating it.
+
+        Overlapping runs publish in turn, so an older export never ends up over a newer one. A run that has waited
+        ``patience`` seconds raises :class:`~bookfeed.sinks.commits.ConcurrentLoadError`, and has changed nothing.
         """
-        if load in self._deliveries.loads():
-            return
-        with scratch_scope(self.spark):
+        with CommitLog(self.spark, self._deliveries.path).turn(load, patience), scratch_scope(self.spark):
+            if load in self._deliveries.loads():
+                return
             decided = materialize(self._decide(materialize(_deliveries_of(scan))))
             pieces = _csv_pieces(scan, decided.where("written").select("file_id", "chunk", "path"))
             with publishing(pieces, f"{self.out}/months", [F.asc_nulls_first("place")], "csv_line"):

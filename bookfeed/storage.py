@@ -93,12 +93,17 @@ def create_if_absent(spark: SparkSession, path: str, content: bytes) -> bool:
 
 
 def read_if_present(spark: SparkSession, path: str) -> bytes | None:
-    """The content of one small file; None if there is no such file."""
+    """The content of one small file; None if there is no such file, or it is removed just then."""
     file_system, location = _hadoop_path(spark, path)
     if not file_system.exists(location):
         return None
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes())
+    try:
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() not in ("FileNotFoundException", "NoSuchFileException"):
+            raise
+        return None
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
