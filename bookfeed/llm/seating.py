@@ -10,30 +10,14 @@ customers (Teh, 2006). Given an auxiliary draw from ``Gamma(θ/d + T)``, the dis
 dish are then reseated in one step, and the dishes of one restaurant can be on different machines.
 """
 
-import math
-from functools import cache
+from collections.abc import Callable
 
 import numpy as np
 
-from bookfeed.llm.arrays import runs
+from bookfeed.llm.stirling import log_gamma, log_stirling
 
-# Up to this many customers of a dish, table counts are drawn from tabulated Stirling numbers.
-TABULATED_CUSTOMERS = 1024
-
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
-
-
-@cache
-def log_stirling(discount: float, most: int = TABULATED_CUSTOMERS) -> np.ndarray:
-    """``log S_d(customers, tables)``, by the rule that a new customer opens a table or joins one."""
-    table = np.full((most + 1, most + 1), -np.inf)
-    table[0, 0] = table[1, 1] = 0
-    for seated in range(1, most):
-        before = table[seated, 1 : seated + 1]
-        table[seated + 1, 2 : seated + 2] = before
-        joining = before + np.log(seated - discount * np.arange(1, seated + 1))
-        table[seated + 1, 1 : seated + 1] = np.logaddexp(table[seated + 1, 1 : seated + 1], joining)
-    return table
+# The logarithm of the factor by which the envelope of the rejection sampler falls from step to step.
+_FALL = 1.5
 
 
 def draw_appetite(rng: np.random.Generator, tables: np.ndarray | int, discount: float, strength: float) -> np.ndarray:
@@ -42,36 +26,51 @@ def draw_appetite(rng: np.random.Generator, tables: np.ndarray | int, discount:
 
 
 def reseat(rng: np.random.Generator, customers: np.ndarray, weights: np.ndarray, discount: float) -> np.ndarray:
-    """Draw each dish's number of tables. Its weight is its restaurant's appetite times its parent probability."""
-    tables = np.minimum(customers, 1)
-    weights = np.maximum(weights, np.finfo(np.float64).tiny, dtype=np.float64)
-    shared = np.flatnonzero((customers > 1) & (customers <= TABULATED_CUSTOMERS))
-    shared = shared[np.argsort(customers[shared].astype(np.int16), kind="stable")]
-    for start, end in runs(customers[shared]):
-        dishes, seated = shared[start:end], customers[shared[start]]
-        logits = np.arange(1, seated + 1)[:, None] * np.log(weights[dishes])
-        logits += log_stirling(discount)[seated, 1 : seated + 1, None]
-        cumulative = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
-        tables[dishes] = 1 + (cumulative < rng.random(len(dishes)) * cumulative[-1]).sum(axis=0)
-    crowded = customers > TABULATED_CUSTOMERS
-    tables[crowded] = reseat_crowds(rng, customers[crowded], weights[crowded], discount)
+    """Draw each dish's number of tables, from its exact distribution however many customers it has.
+
+    A dish's weight is its restaurant's appetite times its parent probability.
+    """
+    tables, shared = np.minimum(customers, 1), customers > 1
+    seated = customers[shared].astype(np.int64)
+    log_weights = np.log(np.maximum(weights[shared], np.finfo(np.float64).tiny, dtype=np.float64))
+
+    def log_chances(dishes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return log_stirling(seated[dishes], counts, discount) + counts * log_weights[dishes]
+
+    tables[shared] = _draw_log_concave(rng, log_chances, seated)
     return tables
 
 
-def reseat_crowds(rng: np.random.Generator, customers: np.ndarray, weights: np.ndarray, discount: float) -> np.ndarray:
-    """Draw from a binomial with the saddle-point mean and variance of the table count, for any number of customers.
+def _draw_log_concave(rng: np.random.Generator, log_chances: Callable[..., np.ndarray], most: np.ndarray) -> np.ndarray:
+    """Draw a count from 1 to ``most`` for each of many distributions whose ``log_chances(which, counts)`` are concave.
 
-    The Stirling numbers' generating function is ``exp(weight * (1 - (1 - z)^d) / d)``; ``gap`` is ``1 - z``.
+    If the chances have fallen by some factor at a distance from the mode, they fall by at least as much over every
+    further such distance. That staircase is the envelope for sampling by rejection.
     """
-    low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
-    for _ in range(60):
-        log_gap = (low + high) / 2
-        too_many = np.log(weights) + np.log(-np.expm1(log_gap)) + (discount - 1) * log_gap > np.log(customers)
-        low, high = np.where(too_many, log_gap, low), np.where(too_many, high, log_gap)
-    gap, mean = np.exp(low), weights / discount * -np.expm1(discount * low)
-    chance = np.clip(customers * gap / ((1 - discount + discount * gap) * mean), 1e-4, 1)
-    trials = np.ceil(mean / chance)
-    return np.minimum(1 + rng.binomial(trials.astype(np.int64), mean / trials), customers)
+
+    def at_both(which: np.ndarray, *counts: np.ndarray) -> np.ndarray:
+        return log_chances(np.tile(which, 2), np.concatenate(counts)).reshape(2, -1)
+
+    undecided = wide = waiting = np.arange(len(most))
+    mode, highest = np.ones_like(most), most.copy()
+    while len(undecided := undecided[mode[undecided] < highest[undecided]]):
+        middle = (mode[undecided] + highest[undecided]) // 2
+        rises = np.less(*at_both(undecided, middle, middle + 1))
+        mode[undecided[rises]], highest[undecided[~rises]] = middle[rises] + 1, middle[~rises]
+
+    peak, tread = log_chances(waiting, mode), np.ones_like(most)
+    while len(wide):
+        wide = wide[np.maximum(*at_both(wide, mode[wide] - tread[wide], mode[wide] + tread[wide])) > peak[wide] - _FALL]
+        tread[wide] *= 2
+
+    drawn = mode.copy()
+    while n_waiting := len(waiting):
+        step = rng.standard_exponential(n_waiting) // _FALL
+        distance = ((step + rng.random(n_waiting)) * tread[waiting]).astype(np.int64)
+        drawn[waiting] = proposed = mode[waiting] + np.where(rng.random(n_waiting) < 0.5, distance, -1 - distance)
+        below_envelope = peak[waiting] - _FALL * step - log_chances(waiting, proposed)
+        waiting = waiting[below_envelope > rng.standard_exponential(n_waiting)]
+    return drawn
 
 
 def strength_evidence(customers: np.ndarray, tables: np.ndarray, discount: float, strengths: np.ndarray) -> np.ndarray:
@@ -79,6 +78,6 @@ def strength_evidence(customers: np.ndarray, tables: np.ndarray, discount: float
 
     def log_rising_factorials(starts: np.ndarray, steps: np.ndarray) -> np.ndarray:
         values, repeats = np.unique(steps, return_counts=True)
-        return (_log_gamma(starts[:, None] + values) - _log_gamma(starts)[:, None]) @ repeats
+        return (log_gamma(starts[:, None] + values) - log_gamma(starts)[:, None]) @ repeats
 
     return log_rising_factorials(strengths / discount, tables) - log_rising_factorials(strengths, customers)

@@ -9,9 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bookfeed.llm import language_model
+from bookfeed.llm.arrays import unpack
+from bookfeed.llm.bigram_grid import CELL, context_and_word, trained_pairs
 from bookfeed.llm.language_model import PitmanYor, score_documents
 from bookfeed.llm.queries import language_model_scores
-from bookfeed.llm.seating import draw_appetite, log_stirling, reseat, reseat_crowds, strength_evidence
+from bookfeed.llm.seating import draw_appetite, reseat, strength_evidence
+from bookfeed.llm.stirling import by_integral, by_recurrence
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, words_of
 
 BRIEF = PitmanYor(burn_in=1, samples=2)
@@ -44,16 +48,28 @@ def test_the_sampler_visits_table_counts_as_often_as_the_restaurant_process():
     assert max(abs(visits[state] / visits.total() - exact[state] / exact.total()) for state in exact) < 0.03
 
 
-@pytest.mark.parametrize("weight", [0.01, 3.0, 100.0, 2000.0, 1e5])
-def test_crowded_dishes_get_the_mean_and_spread_of_the_exact_table_count(weight):
-    counts = np.arange(1, 1001)
-    logits = log_stirling(0.8)[1000, counts] + counts * math.log(weight)
-    chances = np.exp(logits - np.logaddexp.reduce(logits))
-    mean = chances @ counts
-    spread = math.sqrt(chances @ (counts - mean) ** 2)
-    drawn = reseat_crowds(np.random.default_rng(1), np.full(4000, 1000), np.full(4000, weight), 0.8)
-    assert abs(drawn.mean() - mean) < 0.1 + 0.01 * mean
-    assert drawn.std() == pytest.approx(spread, rel=0.25)
+@pytest.mark.parametrize("customers", [2, 50, 5000])
+@pytest.mark.parametrize("weight", [0.01, 3.0, 100.0, 2000.0, 1e7])
+def test_table_counts_follow_their_exact_distribution_at_any_size(customers, weight):
+    counts = np.arange(customers + 1)
+    logits = by_recurrence(0.8, 5000)[customers, counts] + counts * math.log(weight)
+    drawn = reseat(np.random.default_rng(1), np.full(1500, customers), np.full(1500, weight), 0.8)
+    gaps = np.bincount(drawn, minlength=len(counts)) / len(drawn) - np.exp(logits - np.logaddexp.reduce(logits))
+    # Kolmogorov's statistic exceeds this once in a thousand times.
+    assert np.abs(gaps.cumsum()).max() < 1.95 / math.sqrt(len(drawn))
+
+
+@pytest.mark.parametrize("discount", [0.1, 0.6, 0.8, 0.95])
+def test_the_integral_gives_the_numbers_of_the_recurrence(discount):
+    def integral(customers, tables):
+        return by_integral(np.full(len(tables), customers), tables, discount)
+
+    assert integral(1024, np.arange(1, 1025)) == pytest.approx(by_recurrence(discount)[1024, 1:], abs=1e-7)
+
+    n, tables = 10**9, np.array([2, 300, 10**5, 10**7, 10**8, 10**9 - 9999, 10**9 - 3, 10**9])
+    grown, opening, joining = integral(n + 1, tables), integral(n, tables - 1), integral(n, tables)
+    either = np.logaddexp(opening, joining + np.log(n - discount * tables))
+    assert grown + math.log(n + 1) - either == pytest.approx(0, abs=1e-4)
 
 
 def test_the_evidence_finds_the_strength_that_seated_the_customers():
@@ -109,6 +125,45 @@ def test_the_probabilities_of_all_possible_texts_add_up_to_one(spark):
     assert chance[""] + paths / (leave_a * leave_unknown - chance["a ? a"] / chance["a"]) == pytest.approx(1)
 
 
+def test_scores_are_those_of_the_two_level_formula_on_the_sampled_seatings(spark, monkeypatch):
+    random = Random(5)
+    rows = [(n, " ".join(random.choices("abcd", [9, 5, 2, 0.4], k=n % 12))) for n in range(60)] + [(-1, "d d new a")]
+    pairs = {n: list(zip([None, *text.split()], [*text.split(), None])) for n, text in rows}
+    customers = Counter(pair for n in range(60) for pair in pairs[n])
+    counts = Counter(word for _, word in customers.elements())
+    by_count = {count: word for word, count in counts.items()}
+    assert len(by_count) == len(counts)
+    samples, add_up = [], language_model._sum_log_probabilities
+
+    def noting_seatings(grid, model, sampled, *sizes):
+        """Words are numbered by their hashes, so they are recognised by their counts."""
+        names = {row.stripe: [by_count.get(n, "new") for n in unpack(row.counts)] for row in grid.vocabulary.collect()}
+        for seating, parent, totals in sampled:
+            tables, upper = Counter(), Counter()
+            for cell in grid.pairs.join(seating, list(CELL)).collect():
+                for context, word, n in zip(*context_and_word(trained_pairs(cell)[0]), unpack(cell.tables).tolist()):
+                    tables[names[cell.context_stripe][context], names[cell.word_stripe][word]] = n
+            for stripe in parent.collect():
+                upper.update(dict(zip(names[stripe.stripe], unpack(stripe.tables).tolist())))
+            samples.append((tables, upper, totals.strength))
+        return add_up(grid, model, sampled, *sizes)
+
+    def predict(word, seated, tables, discount, strength, fallback):
+        own = seated[word] - discount * tables[word]
+        return (own + (strength + discount * tables.total()) * fallback) / (strength + seated.total())
+
+    def chance(context, word, tables, upper, strength):
+        sent_up = Counter(served for _, served in tables.elements())
+        parent = predict(word, sent_up, upper, BRIEF.parent_discount, BRIEF.parent_strength, 1 / (len(counts) + 1))
+        own = (Counter(served for before, served in of.elements() if before == context) for of in (customers, tables))
+        return predict(word, *own, BRIEF.discount, strength, parent)
+
+    monkeypatch.setattr(language_model, "_sum_log_probabilities", noting_seatings)
+    for row in score_documents(documents(spark, rows), F.col("doc_id") >= 0, BRIEF).collect():
+        chances = [np.mean([chance(*pair, *sample) for sample in samples]) for pair in pairs[row.doc_id]]
+        assert row.score == pytest.approx(np.log10(chances).sum())
+
+
 def test_without_training_rows_everything_is_unknown_and_no_rows_give_none(spark):
     rows = [(1, "some words"), (2, None)]
     scored = score_documents(documents(spark, rows), F.lit(False), PitmanYor(burn_in=0, samples=1)).collect()
