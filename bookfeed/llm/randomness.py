@@ -5,8 +5,10 @@ encoding, as those of a generated key are. Words, names, paths and placeholders
 """
 
 import math
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase, digits
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,14 +19,17 @@ ALPHABETS = {
     "decimal": digits,
     "base16": digits + "abcdef",
     "base16_upper": digits + "ABCDEF",
+    "base26": ascii_lowercase,
+    "base26_upper": ascii_uppercase,
     "base32": "234567" + ascii_uppercase,
     "base36": digits + ascii_lowercase,
     "base36_upper": digits + ascii_uppercase,
+    "base52": ascii_uppercase + ascii_lowercase,
     "base62": digits + ascii_uppercase + ascii_lowercase,
     "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
     "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
 }
-TESTS = ("uniformity", "class_balance", "runs", "serial_correlation", "word_shape")
+TESTS = ("uniformity", "class_balance", "runs", "serial_correlation", "word_shape", "spelling")
 
 # Small vowels, small consonants, capitals and the rest. A row of the table says roughly how often each kind follows
 # that row's kind in names that are joined from words.
@@ -36,6 +41,19 @@ WORD_TRANSITIONS = [
     [0.10, 0.25, 0.30, 0.35],
 ]
 
+# How many of a thousand letters are a, b, c and so on, roughly averaged over English, German, French and Spanish.
+LETTER_RATES = (86, 14, 32, 45, 145, 14, 19, 30, 70, 4, 6, 45, 28, 76, 62, 19, 6, 66, 74, 68, 43, 12, 11, 2, 8, 5)
+VOWELS = "aeiouy"
+# The commonest pairs of letters in those languages, and the other consonants that often stand together.
+COMMON_PAIRS = "al an ar at be ch co de ei en er es ge he ic in it le ma me nd ng nt on or ou qu re st te th ti un ve"
+CLUSTERS = (
+    "bl br ck cl cr ct dr ff fl fr ft gh gl gr hl hr ht lb ld ll ls lt mb mm mp nc nf nk nn ns nz "
+    "pf ph pl pp pr pt rb rc rd rg rk rl rm rn rr rs rt sc sh sp ss tr ts tt tz wh"
+)
+# How much more or less frequent than by their letters' rates pairs are, unless they are a vowel and a consonant or such
+# a cluster.
+COMMON_PAIR_ODDS, VOWEL_PAIR_ODDS, CONSONANT_PAIR_ODDS = 2.0, 0.35, 0.2
+
 # Abramowitz and Stegun's approximation 7.1.26 of the complementary error function.
 _ERFC_SCALE = 0.3275911
 _ERFC_COEFFICIENTS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
@@ -114,6 +132,67 @@ def _word_shape(token: Column, alphabet: Column) -> Column:
     return let(F.array(*of_alphabet), lambda shares: let(numbered, lambda kinds: p_value(kinds, shares)))
 
 
+def pair_scores() -> np.ndarray:
+    """For each letter and the next, the log of how much likelier that one is in a word than by chance.
+
+    Letters are numbered from 1. Row and column 0 stand for all other symbols, which say nothing.
+    """
+
+    def odds(before: str, letter: str) -> float:
+        if before + letter in COMMON_PAIRS:
+            return COMMON_PAIR_ODDS
+        if (before in VOWELS) != (letter in VOWELS) or before + letter in CLUSTERS:
+            return 1.0
+        return VOWEL_PAIR_ODDS if letter in VOWELS else CONSONANT_PAIR_ODDS
+
+    rates = np.multiply([[odds(one, other) for other in ascii_lowercase] for one in ascii_lowercase], LETTER_RATES)
+    return np.pad(np.log(rates / rates.mean(axis=1, keepdims=True)), (1, 0)).round(3)
+
+
+def _cumulants(scores: np.ndarray) -> np.ndarray:
+    """What each further symbol adds to the first three cumulants of a random token's summed pair scores.
+
+    Neighbouring pairs share a symbol, so their generating function is the log of the largest eigenvalue of this matrix.
+    """
+    tilts = np.linspace(-0.02, 0.02, 5)
+    generated = [np.log(np.linalg.eigvals(np.exp(tilt * scores) / len(scores)).real.max()) for tilt in tilts]
+    return (np.polynomial.polynomial.polyfit(tilts, generated, 4)[1:4] * [1, 2, 6]).round(5)
+
+
+@cache
+def _spelling_constants() -> tuple[str, str]:
+    """The pair scores and each encoding's cumulants, as SQL."""
+
+    def array(values: np.ndarray) -> str:
+        return f"array({', '.join(f'{value}D' for value in values.ravel())})"
+
+    scores, entries = pair_scores(), []
+    for name, alphabet in ALPHABETS.items():
+        numbers = [ascii_lowercase.find(symbol) + 1 for symbol in alphabet.lower()]
+        entries.append(f"'{name}', {array(_cumulants(scores[np.ix_(numbers, numbers)]))}")
+    return array(scores), f"map({', '.join(entries)})"
+
+
+def _spelling(token: Column, encoding: Column) -> Column:
+    """A one-sided serial test on pairs of letters in any case, which tells long words from keys of letters alone.
+
+    The sum of the pairs' scores is skewed, which Cornish and Fisher's expansion corrects in the upper tail.
+    """
+    scores, cumulants = map(F.expr, _spelling_constants())
+    numbered = F.transform(F.split(F.lower(token), ""), lambda symbol: F.instr(F.lit(ascii_lowercase), symbol))
+    n_pairs, row = F.octet_length(token) - 1, len(ascii_lowercase) + 1
+    mean, variance, third = (n_pairs * cumulants[encoding][order] for order in range(3))
+
+    def z_score(numbers: Column) -> Column:
+        total = array_sum(F.transform(F.slice(numbers, 2, n_pairs), lambda one, at: scores[numbers[at] * row + one]))
+        return F.try_divide(total - mean, F.sqrt(variance))
+
+    def unskewed(z: Column) -> Column:
+        return F.when(z > 1, z - third / F.pow(variance, 1.5) * (z * z - 1) / 6).otherwise(z)
+
+    return F.coalesce(normal_tail(let(let(numbered, z_score), unskewed)), F.lit(1.0))
+
+
 def battery(token: Column, encoding: Column) -> Column:
     """A struct of the token's p-values in the :data:`TESTS`.
 
@@ -125,7 +204,8 @@ def battery(token: Column, encoding: Column) -> Column:
     def tests(alphabet: Column, ranks: Column) -> Column:
         signs = F.transform(ranks, lambda rank: F.signum(rank))
         of_counts = _uniformity(token, alphabet), _class_balance(token, alphabet)
-        p_values = *of_counts, _neighbour_test(signs), _neighbour_test(ranks), _word_shape(token, alphabet)
+        of_language = _word_shape(token, alphabet), _spelling(token, encoding)
+        p_values = *of_counts, _neighbour_test(signs), _neighbour_test(ranks), *of_language
         return F.struct(*(p_value.alias(name) for name, p_value in zip(TESTS, p_values)))
 
     def standardized_ranks(alphabet: Column) -> Column:

@@ -1,10 +1,10 @@
 """Finding keys and passwords in text, with built-in DataFrame functions only.
 
-Three patterns find assignments, cloud access keys and long hexadecimal strings. Beyond those, every long token that
-isn't a plain word goes through the tests of :mod:`bookfeed.llm.randomness`, and is a secret unless they show it not to
-be random. What counts as shown is decided over the whole corpus by the procedure of Benjamini and Hochberg (1995),
-apart for each encoding and octave of length, because the tests' power grows with length. Of the tokens dismissed, the
-expected share that were random after all is at most the false discovery rate.
+Three patterns find assignments, cloud access keys and long hexadecimal strings. Beyond those, every long token goes
+through the tests of :mod:`bookfeed.llm.randomness`, and is a secret unless they show it not to be random. What counts
+as shown is decided over the whole corpus by the procedure of Benjamini and Hochberg (1995), apart for each encoding
+and octave of length, because the tests' power grows with length. Of the tokens dismissed, the expected share that were
+random after all is at most the false discovery rate.
 
 A prefix or a path can hide a key, as in ``live_<key>`` or ``hooks/incoming/<key>``. So the long parts between a token's
 separators are tested too, and are reported if the whole is dismissed.
@@ -29,8 +29,6 @@ HEX_STRING = "[0-9a-f]{16,}"
 LONG_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 # Matched against a token: a long run of letters and digits that isn't all of it.
 LONG_PART = "(?<![A-Za-z0-9])(?!^[A-Za-z0-9]++$)[A-Za-z0-9]{20,}+"
-# A key has a digit, or changes from small letters to capitals at least three times; anything else is just words.
-KEY_LIKE = "[0-9]|^(?>.*?[a-z][A-Z]){3}"
 
 FALSE_DISCOVERY_RATE = 0.01
 
@@ -61,14 +59,14 @@ def _matches(text: Column, kind: str, pattern: str, offset: Column | int = 0) ->
 
 
 def _assess(token: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """Hand a token's stratum and level to ``use``; null if it is no candidate. A higher level is a lower p-value."""
+    """Hand a token's stratum and level to ``use``. A higher level is a lower p-value."""
 
     def with_encoding(encoding: Column) -> Column:
         stratum = F.concat_ws("/", encoding, F.floor(F.log2(F.length(token) + 0.5)))
         p_value = F.greatest(combined_p_value(token, encoding), F.lit(_P_VALUE_FLOOR))
-        return F.when(encoding.isNotNull(), use(stratum, F.floor(-F.log10(p_value) * _LEVELS_PER_DECADE)))
+        return use(stratum, F.floor(-F.log10(p_value) * _LEVELS_PER_DECADE))
 
-    return F.when(token.rlike(KEY_LIKE), let(infer_encoding(token), with_encoding))
+    return let(infer_encoding(token), with_encoding)
 
 
 @dataclass(frozen=True)
@@ -134,7 +132,10 @@ def _named_span(span: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """``doc_id`` and the :meth:`SecretScanner.spans` of every row, also of repeated ones and those with a null id."""
+    """``doc_id`` and the :meth:`SecretScanner.spans` of every row, also of repeated ones and those with a null id.
+
+    Other columns are left out, whatever their names, and no rows give no rows.
+    """
     scanner = SecretScanner.calibrate(docs, false_discovery_rate)
     return docs.select("doc_id", scanner.spans(F.col("text")).alias("spans"))
 
