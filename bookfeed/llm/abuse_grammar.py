@@ -3,14 +3,19 @@
 Words are mapped to classes, and five transducers are composed into one that reads a sentence's classes. Wherever a
 pattern is complete it writes ``attack``, with the product of the weights that the five gave it. So "you stupid idiot"
 outweighs "idiot", while "you are not an idiot", "he called me an idiot" and "kill the process" weigh little or nothing.
+
+An insult that is aimed at nobody weighs 1, since the word may be meant literally. It takes 2 to make a text abusive.
 """
 
 import re
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache, reduce
 from typing import NamedTuple
 
+import ahocorasick
+
 from bookfeed.llm.transducers import Arc, Transducer
 
 # The words of each class. Insults are only a start: more are learned from labels.
@@ -18,28 +23,40 @@ WORD_CLASSES = {
     "insult": "idiot idiots moron morons stupid imbecile scumbag asshole bastard dumbass",
     "intensifier": "total complete utter absolute such fucking damn filthy",
     "violence": "kill murder hurt stab shoot strangle punch torture töten umbringen tuer matar",
-    "intent": "will shall gonna going want wanna werde vais voy",
+    "intent": "will shall gonna going want wanna werde vais",
+    "urge": "go just please",
     "speaker": "i i'm i've we we're we've ich wir je yo",
-    "vow": "i'll we'll",
-    "target": "you you're your yourself he he's she she's him her they they're them dich dir tu toi vous tú usted",
+    "vow": "i'll we'll voy",
+    "addressee": "you you're yourself du dich dir tu toi vous tú usted",
+    "subject": "he he's she she's they they're",
+    "object": "him her them",
+    "possessive": "your his their",
+    "dear": "family children kids wife husband mother father face head neck throat",
+    "link": "are is was were be a an so really bist ein eine es un une eres una",
     "negation": "not no never nobody neither nor cannot nicht kein keine nie niemals pas jamais nunca",
-    "report": "said says told tells called calls wrote writes claimed reported quoted sagte nannte disait dijo llamó",
+    "report": "said says told tells called calls wrote writes claimed reported quoted shouted yelled "
+    "sagte nannte disait dijo llamó",
     "quote": '" “ ” „ « »',
     "boundary": ", ; : . ! ? but however although whereas aber mais pero",
 }
-SYMBOLS = (*WORD_CLASSES, "other", "threat", "attack")
+SYMBOLS = (*WORD_CLASSES, "other", "threat", "order", "attack")
 
+LONE_WEIGHT = 1.0
 INTENSIFIED_WEIGHT = 1.5
 ADDRESSED_WEIGHT = 2.0
-# Of violence against a target: with and without a word of intent before it.
-THREAT_WEIGHTS = {"threat": 4.0, "violence": 1.5}
+# Of violence against a person: if the speaker intends it, calls for it, or only speaks of it.
+THREAT_WEIGHTS = {"threat": 4.0, "order": 1.0, "violence": 0.5}
 NEGATED_WEIGHT = 0.1
 REPORTED_WEIGHT = 0.2
+REPEATED_WEIGHT = 0.3
 
 # How many words a word of each kind reaches forward.
+SPEAKER_REACH = 2
 INTENT_REACH = 3
 VIOLENCE_REACH = 2
 NEGATION_REACH = 3
+# Attacks add up if they are no further apart than this.
+PASSAGE_CHARACTERS = 1000
 
 _QUOTES = WORD_CLASSES["quote"].replace(" ", "")
 # A quotation that is closed on its line belongs to one sentence, however many it holds itself.
@@ -50,30 +67,45 @@ _TOKEN = re.compile(rf"{_WORD.pattern}|[,;:.!?{_QUOTES}]")
 
 def _insult(intensified: bool, symbol: str) -> Arc:
     if symbol == "insult":
-        return Arc(True, "attack", INTENSIFIED_WEIGHT if intensified else 1.0)
+        return Arc(True, "attack", INTENSIFIED_WEIGHT if intensified else LONE_WEIGHT)
     return Arc(symbol == "intensifier", symbol)
 
 
-def _threat(reach: int, symbol: str) -> Arc:
-    """Violence is a threat after a word of intent. A vow is a speaker and an intent in one word."""
-    if symbol == "vow":
-        return Arc(INTENT_REACH, "speaker")
+def _threat(state: tuple[str | None, int], symbol: str) -> Arc:
+    """Violence is a threat after a speaker's word of intent, and an order if it opens its clause.
+
+    A vow is a speaker and an intent in one word.
+    """
+    lead, reach = state
     if symbol == "violence":
-        return Arc(0, "threat" if reach else "violence")
-    return Arc({"intent": INTENT_REACH, "boundary": 0}.get(symbol, max(reach - 1, 0)), symbol)
+        return Arc((None, 0), {"intent": "threat", "opening": "order"}.get(lead, symbol))
+    if symbol == "vow":
+        return Arc(("intent", INTENT_REACH), "speaker")
+    if symbol == "intent" and lead in ("speaker", "intent"):
+        return Arc(("intent", INTENT_REACH), symbol)
+    if symbol == "speaker":
+        return Arc(("speaker", SPEAKER_REACH), symbol)
+    if symbol == "boundary":
+        return Arc(("opening", 1), symbol)
+    if symbol in ("urge", "intensifier"):
+        return Arc(state, symbol)
+    return Arc((lead, reach - 1) if reach > 1 else (None, 0), symbol)
 
 
-def _target(state: tuple[bool, str | None, int], symbol: str) -> Arc:
-    """An insult weighs more after a person is named in its clause. Violence counts only if a person follows."""
-    addressed, menace, reach = state
-    if symbol == "boundary":
-        return Arc((False, None, 0), symbol)
+def _target(state: tuple[str | None, str | None, int], symbol: str) -> Arc:
+    """An insult weighs more if it is said of a person, as in "you are such a". Violence counts only against one."""
+    named, menace, reach = state
     if symbol in THREAT_WEIGHTS:
-        return Arc((addressed, symbol, VIOLENCE_REACH), symbol)
-    if symbol == "target":
-        return Arc((True, None, 0), "attack", THREAT_WEIGHTS[menace]) if menace else Arc((True, None, 0), symbol)
-    later = (addressed, menace, reach - 1) if reach > 1 else (addressed, None, 0)
-    return Arc(later, symbol, ADDRESSED_WEIGHT if addressed and symbol == "attack" else 1.0)
+        return Arc((None, symbol, VIOLENCE_REACH), symbol)
+    if symbol in ("addressee", "subject", "possessive"):
+        named_next = "owner" if symbol == "possessive" else "person"
+    else:
+        named_next = named if symbol in ("link", "urge", "intensifier", "negation", "attack") else None
+    if menace and (symbol in ("addressee", "object") or (named, symbol) == ("owner", "dear")):
+        is_told_to = (menace, symbol) == ("order", "addressee")
+        return Arc((named_next, None, 0), "attack", THREAT_WEIGHTS[menace] * (ADDRESSED_WEIGHT if is_told_to else 1.0))
+    later = (named_next, menace, reach - 1) if reach > 1 and symbol != "boundary" else (named_next, None, 0)
+    return Arc(later, symbol, ADDRESSED_WEIGHT if (named, symbol) == ("person", "attack") else 1.0)
 
 
 def _negation(reach: int, symbol: str) -> Arc:
@@ -82,11 +114,12 @@ def _negation(reach: int, symbol: str) -> Arc:
     return Arc(later, symbol, NEGATED_WEIGHT if reach and symbol == "attack" else 1.0)
 
 
-def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Arc:
+def _reported_speech(state: tuple[bool, bool, str | None], symbol: str) -> Arc:
     """Attacks weigh little in quotation marks and in what others said. "I said" repeats the speaker's own words."""
-    reported, quoted, after_speaker = state
-    reports = symbol == "report" and not after_speaker
-    later = (reports or (reported and symbol != "boundary"), quoted != (symbol == "quote"), symbol == "speaker")
+    reported, quoted, before = state
+    begins, ends = symbol == "report" and before != "speaker", symbol == "boundary" and before != "report"
+    last = symbol if symbol in ("speaker", "report") else None
+    later = (begins or (reported and not ends), quoted != (symbol == "quote"), last)
     return Arc(later, symbol, REPORTED_WEIGHT if (reported or quoted) and symbol == "attack" else 1.0)
 
 
@@ -94,10 +127,10 @@ def stages() -> list[Transducer]:
     """The five transducers, in the order in which they apply."""
     return [
         Transducer.from_rule(SYMBOLS, False, _insult),
-        Transducer.from_rule(SYMBOLS, 0, _threat),
-        Transducer.from_rule(SYMBOLS, (False, None, 0), _target),
+        Transducer.from_rule(SYMBOLS, ("opening", 1), _threat),
+        Transducer.from_rule(SYMBOLS, (None, None, 0), _target),
         Transducer.from_rule(SYMBOLS, 0, _negation),
-        Transducer.from_rule(SYMBOLS, (False, False, False), _reported_speech),
+        Transducer.from_rule(SYMBOLS, (False, False, None), _reported_speech),
     ]
 
 
@@ -116,12 +149,49 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(_fold(text))
 
 
+class Attack(NamedTuple):
+    """Where in its text a pattern was completed, its insult or word of violence, and its weight."""
+
+    position: int
+    word: str
+    weight: float
+
+
 class Clause(NamedTuple):
-    """A clause that the grammar matched: where its sentence starts, its words, and the summed weight of its attacks."""
+    """A clause that the grammar matched: where its sentence starts, its words, and its attacks."""
 
     sentence_start: int
     words: str
-    weight: float
+    attacks: list[Attack]
+
+    @property
+    def weight(self) -> float:
+        """The :func:`severity` of this clause alone."""
+        return severity(self.attacks)
+
+
+def severity(attacks: Iterable[Attack]) -> float:
+    """The weight of the worst passage, so that neither harmless text around it nor the lack of any changes a verdict.
+
+    Within a passage attacks add up, though a word's repeats count little, since it may be what the text is about. Those
+    that weigh less than a lone insult, as negated and reported ones do, never add up: denying something ten times is no
+    worse than denying it once.
+    """
+    worst, passage, held = 0.0, deque(), Counter()
+    for attack in attacks:
+        worst = max(worst, attack.weight)
+        if attack.weight < LONE_WEIGHT:
+            continue
+        while passage and attack.position - passage[0].position > PASSAGE_CHARACTERS:
+            _, word, weight = passage.popleft()
+            held[word, weight] -= 1
+        passage.append(attack)
+        held[attack.word, attack.weight] += 1
+        held = +held
+        heaviest_of_each_word = sum(dict(sorted(held)).values())
+        repeats = sum(weight * times for (_, weight), times in held.items()) - heaviest_of_each_word
+        worst = max(worst, heaviest_of_each_word + REPEATED_WEIGHT * repeats)
+    return worst
 
 
 @dataclass(frozen=True)
@@ -130,44 +200,53 @@ class Lexicon:
 
     cues: tuple[str, ...] = ()
 
-    def trigger_pattern(self) -> str:
-        """A regular expression that matches, in any case, somewhere in every text that has an attack."""
-        words = [*WORD_CLASSES["insult"].split(), *WORD_CLASSES["violence"].split(), *self.cues]
-        return "|".join(word.rstrip("*").replace("'", ".") for word in words)
-
 
 class ClauseMatcher:
-    """Runs the grammar over texts."""
+    """Runs the grammar over texts. The time that takes doesn't grow with the lexicon."""
 
     def __init__(self, lexicon: Lexicon):
         classes = dict.fromkeys(lexicon.cues, "insult")
         classes |= {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
-        stems = tuple(cue[:-1] for cue in lexicon.cues if cue.endswith("*"))
+        stem_lengths = {len(cue) - 1 for cue in lexicon.cues if cue.endswith("*")}
 
         @lru_cache(maxsize=1 << 17)
         def classify(word: str) -> str:
             if word in classes:
                 return classes[word]
-            return "insult" if word[:-1].startswith(stems) else "negation" if word.endswith("n't") else "other"
+            if any(f"{word[:length]}*" in classes for length in stem_lengths if length < len(word)):
+                return "insult"
+            return "negation" if word.endswith("n't") else "other"
+
+        self._classify, self._triggers = classify, ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for word, name in classes.items():
+            if name in ("insult", "violence"):
+                self._triggers.add_word(word.rstrip("*"))
+        self._triggers.make_automaton()
 
-        self._classify = classify
+    def _may_attack(self, text: str) -> bool:
+        return any(self._triggers.iter(_fold(text)))
 
     def clauses(self, text: str) -> Iterator[Clause]:
         """The matched clauses of a text, in order."""
-        for sentence in _SENTENCE.finditer(text):
-            tokens = _TOKEN.findall(_fold(sentence[0]))
-            symbols = [*map(self._classify, tokens), "boundary"]
-            if "insult" not in symbols and "violence" not in symbols:
-                continue
-            quotes = [position for position, symbol in enumerate(symbols) if symbol == "quote"]
-            if len(quotes) % 2:
-                # A mark that is never closed, such as that for inches, opens no quotation.
-                symbols[quotes[-1]] = "other"
-            first, weight = 0, 0.0
-            for position, arc in enumerate(grammar().run(symbols)):
-                if arc.output == "attack":
-                    weight += arc.weight
-                elif arc.output == "boundary":
-                    if weight:
-                        yield Clause(sentence.start(), " ".join(tokens[first:position]), weight)
-                    first, weight = position + 1, 0.0
+        for sentence in _SENTENCE.finditer(text) if self._may_attack(text) else ():
+            if self._may_attack(sentence[0]):
+                yield from self._clauses_of(_fold(sentence[0]), sentence.start())
+
+    def _clauses_of(self, sentence: str, start: int) -> Iterator[Clause]:
+        tokens = list(_TOKEN.finditer(sentence))
+        words = [token[0] for token in tokens]
+        symbols = [*map(self._classify, words), "boundary"]
+        quotes = [index for index, symbol in enumerate(symbols) if symbol == "quote"]
+        if len(quotes) % 2:
+            # A mark that is never closed, such as that for inches, opens no quotation.
+            symbols[quotes[-1]] = "other"
+        first, head, attacks = 0, "", []
+        for index, arc in enumerate(grammar().run(symbols)):
+            if symbols[index] in ("insult", "violence"):
+                head = words[index]
+            if arc.output == "attack":
+                attacks.append(Attack(start + tokens[index].start(), head, arc.weight))
+            elif arc.output == "boundary":
+                if attacks:
+                    yield Clause(start, " ".join(words[first:index]), attacks)
+                first, attacks = index + 1, []

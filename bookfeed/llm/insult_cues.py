@@ -1,48 +1,63 @@
-"""Learning from labelled texts which words and word stems are insults, in whatever language."""
+"""Learning from labelled texts which words and word stems are insults, in whatever language.
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+Every word and stem is tested for being far more frequent in toxic texts, with the false discovery rate held in check
+over all of them. Of those that pass, each toxic text then backs the few that explain it best, which leaves out harmless
+words that merely stand beside insults. Only the cues that are backed leave Spark.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookfeed.llm.abuse_grammar import Lexicon
 from bookfeed.storage import materialize
 
-# Cues are chosen from this many of the most telling words and stems.
-SHORTLIST = 4096
 STEM_LENGTHS = range(3, 11)
-# A cue must be this much more frequent in toxic texts, be new evidence in this many of them, and be this significant.
+# Rarer words can't reach significance, and would only raise the bar for the others.
+MIN_OCCURRENCES = 3
 MIN_RATE_RATIO = 10
-MIN_EXAMPLES = 2
-MIN_LOG_LIKELIHOOD_RATIO = 14
-# A toxic text counts as explained once it holds this many different insults.
+FALSE_DISCOVERY_RATE = 0.1
+# A stem says more than its words if it is still telling without this many of its commonest next letters.
+COMMONEST_ENDINGS = 2
+# A toxic text backs the cues of so many of its words, and a cue needs the backing of so many texts.
 INSULTS_THAT_EXPLAIN = 3
+MIN_BACKERS = 2
+
+# For the threshold, evidence is counted in steps of a tenth, up to a value that passes among any number of cues.
+_CERTAIN_EVIDENCE = 40.0
 
 
 def learn_lexicon(examples: DataFrame) -> Lexicon:
-    """Shortlist cues by their rates in toxic and clean texts, then pick those that explain the toxic ones.
+    """The cues of some examples, of which there can't be more than one and a half per toxic example.
 
     An example has a boolean ``label``, a ``family`` that is unique within it, and its distinct ``words`` in one string.
     """
-    listed = examples.select("family", "label", F.split("words", " ").alias("words"))
-    words = listed.select("family", "label", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    words = examples.select("family", "label", F.explode(F.split("words", " ")).alias("word")).where("word <> ''")
     in_both = F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
-    by_word = materialize(words.where("word <> ''").groupBy("word").agg(*in_both))
-    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    toxic_words, clean_words = by_word.agg(*sums).first()
+    by_word = materialize(words.groupBy("word").agg(*in_both))
+    toxic_words, clean_words = by_word.agg(*_sums()).first()
     if not (toxic_words and clean_words):
         return Lexicon()
 
-    by_cue = by_word.withColumn("cue", _each_cue()).where("cue IS NOT NULL").groupBy("cue").agg(*sums)
-    by_cue = by_cue.withColumn("clean_rate", (F.col("clean") + 1) / clean_words)
-    ratio = F.col("toxic") / toxic_words / F.col("clean_rate")
-    telling = by_cue.where((F.col("toxic") >= MIN_EXAMPLES) & (ratio >= MIN_RATE_RATIO))
-    ranked = telling.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "cue").select("cue", "clean_rate")
-    shortlist = materialize(ranked.limit(SHORTLIST))
+    evidence = _evidence(toxic_words / (toxic_words + clean_words))
+    with_cues = by_word.withColumn("cue", _each_cue()).where("cue IS NOT NULL")
+    tested = with_cues.groupBy("cue").agg(*_sums()).where(F.col("toxic") + F.col("clean") >= MIN_OCCURRENCES)
+    tested = materialize(tested.select("cue", evidence.alias("evidence")))
+    enough = _least_significant_evidence(tested)
+    covered = materialize(with_cues.join(materialize(tested.where(F.col("evidence") >= enough)), "cue"))
+
+    productive = _beyond_commonest_endings(covered).where(evidence >= enough / 2)
+    telling = covered.where("cue = word").unionByName(covered.join(productive, "cue", "left_semi"))
+    by_best_cue = telling.groupBy("word").agg(F.max(F.struct("evidence", F.length("cue"), "cue")).alias("best"))
+    place = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("best"), "word"))
+    ranked = words.where("label").join(by_best_cue, "word").select("family", "best.cue", place.alias("place"))
+    backed = ranked.where(F.col("place") <= INSULTS_THAT_EXPLAIN).drop("place").distinct().groupBy("cue").count()
+    return Lexicon(tuple(sorted(row.cue for row in backed.where(F.col("count") >= MIN_BACKERS).collect())))
+
 
-    hits = words.where("label").withColumn("cue", _each_cue()).join(F.broadcast(shortlist), "cue")
-    return Lexicon(_explain(hits.groupBy("cue", "clean_rate", "family", "n_words").count().toArrow()))
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("toxic", "clean")]
 
 
 def _each_cue() -> Column:
@@ -50,32 +65,31 @@ def _each_cue() -> Column:
     return F.explode(F.array("word", *stems))
 
 
-def _explain(hits: pa.Table) -> tuple[str, ...]:
-    """Pick cues greedily. Each is judged on the toxic texts that the earlier ones left unexplained.
+def _evidence(toxic_share: float) -> Column:
+    """The log-likelihood ratio against a cue being spread like all words; 0 unless its rates differ enough to matter.
 
-    A harmless word that merely stands in toxic texts is thus never picked. Of equally good cues the narrowest wins.
+    By Chernoff's bound, ``exp(-evidence)`` is a p-value.
     """
-    cues = sorted(hits["cue"].unique().to_pylist(), key=lambda cue: (cue.endswith("*"), -len(cue), cue))
-    cue = pc.index_in(hits["cue"], pa.array(cues, hits["cue"].type)).to_numpy()
-    families, example = np.unique(hits["family"].to_numpy(), return_inverse=True)
-    counts, clean_rates, n_words = hits["count"].to_numpy(), np.ones(len(cues)), np.zeros(len(families))
-    clean_rates[cue], n_words[example] = hits["clean_rate"].to_numpy(), hits["n_words"].to_numpy()
-
-    missing, available, picked = np.full(len(families), INSULTS_THAT_EXPLAIN), np.ones(len(cues), bool), []
-    while available.any():
-        news = np.minimum(counts, missing[example])
-        gain = np.maximum(np.bincount(cue, news, len(cues)), 1)
-        by_chance = clean_rates * max(n_words[missing > 0].sum(), 1)
-        available &= np.bincount(cue, news > 0, len(cues)) >= MIN_EXAMPLES
-        significance = np.where(available & (gain > by_chance), gain * np.log(gain / by_chance) - gain + by_chance, 0)
-        best = significance.argmax()
-        if significance[best] < MIN_LOG_LIKELIHOOD_RATIO:
-            break
-        picked.append(cues[best])
-        missing[example[cue == best]] -= news[cue == best]
-        available &= [not _overlap(cues[best], other) for other in cues]
-    return tuple(sorted(picked))
-
-
-def _overlap(cue: str, other: str) -> bool:
-    return cue == other or any(a.endswith("*") and b[:-1].startswith(a[:-1]) for a, b in ((cue, other), (other, cue)))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic_rate, clean_rate = toxic / (toxic + clean) / toxic_share, clean / (toxic + clean) / (1 - toxic_share)
+    ratio = toxic * F.log(toxic_rate) + F.zeroifnull(clean * F.log(clean_rate))
+    return F.when(toxic_rate >= MIN_RATE_RATIO * clean_rate, ratio).otherwise(0.0)
+
+
+def _least_significant_evidence(tested: DataFrame) -> float:
+    """The threshold of Benjamini and Hochberg (1995); infinite if nothing passes."""
+    level = F.floor(10 * F.least("evidence", F.lit(_CERTAIN_EVIDENCE))) / 10
+    histogram = sorted(tested.groupBy(level).count().collect(), reverse=True)
+    n_tested, n_passing, least = sum(count for _, count in histogram), 0, math.inf
+    for evidence, count in histogram:
+        n_passing += count
+        if math.exp(-evidence) <= FALSE_DISCOVERY_RATE * n_passing / n_tested:
+            least = evidence
+    return least
+
+
+def _beyond_commonest_endings(covered: DataFrame) -> DataFrame:
+    """The counts of each stem without those of its commonest next letters."""
+    by_letter = covered.groupBy("cue", F.substr("word", F.length("cue"), F.lit(1))).agg(*_sums())
+    place = F.row_number().over(Window.partitionBy("cue").orderBy(F.desc("toxic"), "clean"))
+    return by_letter.withColumn("place", place).where(F.col("place") > COMMONEST_ENDINGS).groupBy("cue").agg(*_sums())

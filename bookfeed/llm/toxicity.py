@@ -1,7 +1,8 @@
 """Toxicity scores from the clauses that the grammar of :mod:`bookfeed.llm.abuse_grammar` matches.
 
-Labels teach two things: which further words and stems are insults, and how the weight of a text's matched clauses
-turns into a probability. A score depends on nothing but the text.
+The grammar alone decides on which side of the threshold a text falls, by the weight of its worst passage. Labels teach
+which further words and stems are insults, and how steeply the score rises with that weight. A score depends on nothing
+but the text.
 """
 
 import math
@@ -11,13 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookfeed.llm.abuse_grammar import ClauseMatcher, Lexicon, words_of
+from bookfeed.llm.abuse_grammar import ClauseMatcher, Lexicon, severity, words_of
 from bookfeed.llm.arrays import text_slices
-from bookfeed.llm.expressions import array_sum, let
 from bookfeed.llm.insult_cues import learn_lexicon
 from bookfeed.llm.labelled import labelled_sample
 from bookfeed.llm.runtime import Batches, map_batches, ship_package, workspace
@@ -25,21 +24,22 @@ from bookfeed.storage import materialize
 
 MAX_EXAMPLES = 30_000
 THRESHOLD = 0.7
+# The severity whose score is the threshold: above any one insult that is aimed at nobody, and below one that is aimed.
+TIPPING_SEVERITY = 1.75
 
-# Log-odds without a match, per log of clause weight, and per log of that weight per DENSITY_CHARACTERS.
-PRIOR_COEFFICIENTS = (-4.0, 2.0, 1.0)
-PRIOR_PRECISION = 0.25
-DENSITY_CHARACTERS = 1000
+# Beforehand, the logarithm of the steepness is normal around that of this value, with a variance of one.
+PRIOR_STEEPNESS = 6.0
 
-_CLAUSES = pa.list_(pa.struct({"sentence_start": pa.int64(), "words": pa.string(), "weight": pa.float64()}))
+_CLAUSE = pa.struct({"sentence_start": pa.int64(), "words": pa.string(), "weight": pa.float64()})
+_FINDINGS = pa.struct({"severity": pa.float64(), "clauses": pa.list_(_CLAUSE)})
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon for the grammar, and a logistic curve over its clause weights. The defaults work without labels."""
+    """A lexicon for the grammar, and a logistic curve over the severity it finds. The defaults work without labels."""
 
     lexicon: Lexicon = Lexicon()
-    coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
+    steepness: float = PRIOR_STEEPNESS
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> "ToxicityModel":
@@ -54,56 +54,52 @@ class ToxicityModel:
             examples = described.groupBy("family", "label").agg(F.min(F.struct("text", "words")).alias("one"))
             examples = materialize(examples.select("family", "label", "one.*"))
             lexicon = learn_lexicon(examples)
-            matched = examples.withColumn("clauses", cls(lexicon).clauses(F.col("text")))
-            features = _features(F.col("clauses"), F.col("text"))
-            cases = matched.groupBy(F.col("label").cast("double"), *features).count()
-            table = np.array(sorted(cases.collect())).reshape(-1, len(cases.columns))
-        return cls(lexicon, _fit_logistic(table[:, 1:-1], table[:, 0], table[:, -1]))
-
-    def clauses(self, text: Column) -> Column:
-        """The matched clauses of a text: ``sentence_start``, ``words`` and ``weight``."""
+            judged = examples.select("label", _margin(cls(lexicon).findings(F.col("text"))).alias("margin"))
+            cases = sorted(judged.groupBy("label", "margin").count().collect())
+        return cls(lexicon, _likeliest_steepness(*np.array(cases, float).reshape(-1, 3).T))
+
+    def findings(self, text: Column) -> Column:
+        """A text's ``severity``, and its matched ``clauses`` with ``sentence_start``, ``words`` and ``weight``."""
         lexicon = self.lexicon
 
-        @F.arrow_udf("array<struct<sentence_start: long, words: string, weight: double>>")
+        @F.arrow_udf("severity double, clauses array<struct<sentence_start: long, words: string, weight: double>>")
         def match(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             matcher = ClauseMatcher(lexicon)
             for texts in columns:
-                suspects = pc.match_substring_regex(texts, lexicon.trigger_pattern(), ignore_case=True).to_pylist()
-                found = ([*matcher.clauses(text.as_py())] if suspect else [] for text, suspect in zip(texts, suspects))
-                yield pa.array(found, _CLAUSES)
+                yield pa.array([_findings(matcher, text.as_py() or "") for text in texts], _FINDINGS)
 
         return match(F.make_valid_utf8(text))
 
-    def probability(self, clauses: Column, text: Column) -> Column:
-        """The chance that a text with these clauses is toxic."""
+    def probability(self, findings: Column) -> Column:
+        """The chance that a text with these findings is toxic."""
+        return 1 / (1 + (1 / THRESHOLD - 1) * F.exp(-self.steepness * _margin(findings)))
 
-        def log_odds(matched: Column) -> Column:
-            return sum(weight * feature for weight, feature in zip(self.coefficients, _features(matched, text)))
 
-        return 1 / (1 + F.exp(-let(clauses, log_odds)))
+def _findings(matcher: ClauseMatcher, text: str) -> tuple[float, list[tuple[int, str, float]]]:
+    clauses = list(matcher.clauses(text))
+    listed = [(clause.sentence_start, clause.words, clause.weight) for clause in clauses]
+    return severity(attack for clause in clauses for attack in clause.attacks), listed
 
 
-def _features(clauses: Column, text: Column) -> list[Column]:
-    weight = array_sum(clauses["weight"])
-    density = weight * DENSITY_CHARACTERS / F.greatest(F.length(text), F.lit(DENSITY_CHARACTERS // 10))
-    return [F.lit(1.0), F.log1p(weight), F.log1p(density)]
+def _margin(findings: Column) -> Column:
+    return F.log1p(findings["severity"]) - math.log1p(TIPPING_SEVERITY)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """A row per input row: ``doc_id``, ``score`` from 0 to 1, and the matched ``clauses``. Nothing is shuffled.
 
     A null or empty text has no clauses and scores like any text without, and a long one is read whole. Repeated rows
-    and null ids are scored like any other, and no rows give no rows.
+    and null ids are scored like any other. Other columns are left out, whatever their names, and no rows give no rows.
     """
     ship_package(docs.sparkSession)
-    matched = docs.select("doc_id", "text", model.clauses(F.col("text")).alias("clauses"))
-    return matched.select("doc_id", model.probability(F.col("clauses"), F.col("text")).alias("score"), "clauses")
+    matched = docs.select("doc_id", model.findings(F.col("text")).alias("found"))
+    return matched.select("doc_id", model.probability(F.col("found")).alias("score"), "found.clauses")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, whose score is below the threshold."""
+    """The rows, with all their columns under any names, whose score is below the threshold."""
     ship_package(docs.sparkSession)
-    return docs.where(model.probability(model.clauses(F.col("text")), F.col("text")) < threshold)
+    return docs.where(model.probability(model.findings(F.col("text"))) < threshold)
 
 
 def _describe(batches: Batches) -> Batches:
@@ -116,16 +112,9 @@ def _describe(batches: Batches) -> Batches:
         yield batch.append_column("family", families).append_column("words", distinct)
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, repeats: np.ndarray) -> tuple[float, ...]:
-    """The likeliest coefficients under a normal prior around the defaults, by Newton's method with short steps."""
-    prior = np.array(PRIOR_COEFFICIENTS)
-    coefficients = prior.copy()
-    for _ in range(200):
-        chances = 1 / (1 + np.exp(-features @ coefficients))
-        gradient = features.T @ (repeats * (chances - labels)) + PRIOR_PRECISION * (coefficients - prior)
-        curvature = (features.T * (repeats * chances * (1 - chances))) @ features + PRIOR_PRECISION * np.eye(len(prior))
-        step = np.linalg.solve(curvature, gradient)
-        coefficients -= step / max(1.0, math.hypot(*step))
-        if math.hypot(*step) < 1e-10:
-            break
-    return tuple(coefficients.round(6).tolist())
+def _likeliest_steepness(labels: np.ndarray, margins: np.ndarray, repeats: np.ndarray) -> float:
+    log_factors = np.arange(-100, 101) / 50
+    steepnesses = PRIOR_STEEPNESS * np.exp(log_factors)
+    log_odds = math.log(THRESHOLD / (1 - THRESHOLD)) + steepnesses[:, None] * margins
+    losses = np.logaddexp(0, np.where(labels, -log_odds, log_odds)) @ repeats + log_factors**2 / 2
+    return float(steepnesses[losses.argmin()])

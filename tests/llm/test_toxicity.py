@@ -1,12 +1,14 @@
 """The grammar, and the model on labels that it hasn't seen. All insults and threats are made up for the tests."""
 
 import math
+import re
 import zlib
+from itertools import product
 from random import Random
 
 import pytest
 
-from bookfeed.llm.abuse_grammar import SYMBOLS, ClauseMatcher, Lexicon, grammar, stages
+from bookfeed.llm.abuse_grammar import SYMBOLS, WORD_CLASSES, ClauseMatcher, Lexicon, grammar, stages
 from bookfeed.llm.queries import toxicity_scores
 from bookfeed.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from tests.helpers import assert_same_rows, rows_of
@@ -33,7 +35,12 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, sample_rows
         ("I'm not going to hurt you", [0.4]),
         ("I said I will kill you", [4.0]),
         ("Kim said I will kill you", [0.8]),
-        ("I never said that you are an idiot", [0.4]),
+        ("Kim said: I will kill you", [0.8]),
+        ("I never said that you are an idiot", [0.04]),
+        ("You should read The Idiot", [1.0]),
+        ("Smoking will kill you", [0.5]),
+        ("Just go kill yourself", [2.0]),
+        ("I'm going to fucking kill your family", [4.0]),
         ("What an _idiot_", [1.0]),
         ("We will kill the process and call you.", []),
         ("The stupidity of snarfs and a snarf", [1.0]),
@@ -52,6 +59,87 @@ def test_the_composition_does_what_its_stages_do_one_after_the_other():
     assert [arc[1:] for arc in grammar().run(symbols)] == list(zip(outputs, map(math.prod, zip(*weights))))
 
 
+HARMLESS = [
+    "I will never hurt you.",
+    "I won't hurt you. I will never kill you. I don't think you are an idiot. You are no moron. " * 5,
+    "He called me an idiot.",
+    'The witness said that the driver shouted "you stupid moron, I will kill you" twice.',
+    "Punch your ticket at the gate.",
+    "Shoot him an email. If the workers hang, the watchdog will kill them.",
+    "Take out the trash.",
+    "You should sort your trash. He takes the trash out, and trash is collected on Mondays.",
+]
+ABUSIVE = ["I will kill you.", "You are trash.", "She is such a moron!", "Trash, all of it. Idiots.", "Kill yourself."]
+
+
+@pytest.mark.parametrize("steepness", [1.0, 30.0])
+def test_the_grammar_decides_the_side_of_the_threshold_whatever_surrounds_a_clause(spark, steepness):
+    filler, texts = " The weather was fine." * 500, HARMLESS + ABUSIVE
+    docs = documents(spark, [(n, f"{more} {text}{more}") for n, text in enumerate(texts) for more in ("", filler)])
+    scores = set(rows_of(score_toxicity(docs, ToxicityModel(Lexicon(("trash",)), steepness)), "doc_id", "score"))
+    assert len(scores) == len(texts) and {texts[n] for n, score in scores if score >= 0.7} == set(ABUSIVE)
+
+
+def plain_weight(before, kind):
+    """The weight of an attack that ends at a word of this class, by looking back over the classes before it."""
+
+    def ends_in(pattern, classes=before):
+        return re.search(f"(?:{pattern})$", classes)
+
+    unspent = "violence possessive " if kind == "dear" else r"violence ((?!violence|boundary|addressee|object)\w+ )?"
+    if kind == "insult":
+        weight = 1.5 if ends_in("(insult|intensifier) ") else 1.0
+        weight *= 2 if ends_in("(addressee|subject) ((link|urge|intensifier|negation|insult) )*") else 1
+    elif act := ends_in(unspent):
+        lead, gap = re.sub("(urge|intensifier) ", "", before[: act.start()]), r"((?!violence|boundary|speaker)\w+ )"
+        if ends_in(f"(vow |speaker {gap}?intent )({gap}{{0,2}}intent )*{gap}{{0,2}}", lead):
+            weight = 4.0
+        else:
+            weight = 1.0 + (kind == "addressee") if ends_in("^|boundary ", lead) else 0.5
+    else:
+        return 0.0
+    scope = re.split("boundary|speaker|vow", before)[-1]
+    is_negated = "negation" in scope and scope.rpartition("negation")[2].count("other") < 3
+    is_reported = ends_in(r"(?<!speaker )(?<!vow )report ((?!boundary)\w+ |(?<=report )boundary )*")
+    return weight * (0.1 if is_negated else 1) * (0.2 if is_reported else 1)
+
+
+def plain_severity(sentences):
+    classes, attacks = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}, []
+    for words in sentences:
+        before = head = ""
+        for word in words:
+            kind = classes.get(word, "other")
+            head = word if kind in ("insult", "violence") else head
+            if kind in ("insult", "addressee", "object", "dear"):
+                attacks.append((head, plain_weight(before, kind)))
+            before += f"{kind} "
+    total, seen = 0.0, set()
+    for head, weight in sorted(attacks, reverse=True):
+        total += (weight >= 1) * weight * (0.3 if head in seen else 1)
+        seen.add(head)
+    return max([total, *(weight for _, weight in attacks)])
+
+
+def test_scores_are_those_of_weighing_each_clause_by_hand(spark):
+    random = Random(3)
+    words = "idiot moron total kill hurt will go i i'll you you he him your kids are not said , tree tree".split()
+    texts = [[random.choices(words, k=random.randrange(12)) for _ in range(2)] for _ in range(3000)]
+    docs = documents(spark, [(n, ". ".join(map(" ".join, sentences))) for n, sentences in enumerate(texts)])
+    odds = [7 / 3 * ((1 + plain_severity(sentences)) / 2.75) ** 6 for sentences in texts]
+    scores = [score for _, score in sorted(rows_of(score_toxicity(docs, ToxicityModel()), "doc_id", "score"))]
+    assert scores == pytest.approx([one / (1 + one) for one in odds])
+
+
+def test_no_count_limits_the_cues(spark):
+    random = Random(4)
+    insults = ["".join(letters) * 4 for letters in random.sample(list(product("fghjpqvwxyz", repeat=3)), 600)]
+    planted = [insult for _ in range(8) for insult in random.sample(insults, len(insults))]
+    texts = [f"{prose(random, 20)} {' '.join(planted[3 * n : 3 * n + 3])}" for n in range(5000)]
+    labels = spark.createDataFrame([(n, int(3 * n < len(planted))) for n in range(5000)], "doc_id long, toxic int")
+    assert set(ToxicityModel.fit(documents(spark, list(enumerate(texts))), labels).lexicon.cues) == set(insults)
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_folder):
     scored = toxicity_scores(spark, sample_folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
