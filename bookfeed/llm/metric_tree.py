@@ -16,7 +16,7 @@ import numpy as np
 
 _LONG = np.iinfo(np.int64)
 # Relative to the vectors' lengths; far above the rounding error of a distance, even of one near zero.
-_MARGIN = 1e-5
+MARGIN = 1e-5
 
 
 class Page(NamedTuple):
@@ -34,13 +34,14 @@ class Page(NamedTuple):
     parent_distances: np.ndarray
 
 
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """Those of a matrix's rows, in double precision."""
     return np.square(vectors, dtype=np.float64).sum(axis=1)
 
 
 def bulk_load(ids: np.ndarray, vectors: np.ndarray, capacity: int) -> tuple[list[Page], float]:
     """Build a tree of pages with at most ``capacity`` entries. Also returns the squared radius of its sphere."""
-    squares = _squared_lengths(vectors)
+    squares = squared_lengths(vectors)
     points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
     pages: list[Page] = []
     waiting = deque([(np.arange(len(ids)), np.zeros(len(ids)))])
@@ -63,7 +64,7 @@ def bulk_load(ids: np.ndarray, vectors: np.ndarray, capacity: int) -> tuple[list
 
 def _split(points: np.ndarray, ways: int) -> list[tuple[int, np.ndarray]]:
     """Promote points that lie far apart, and give every point to the nearest of them."""
-    squares = _squared_lengths(points)
+    squares = squared_lengths(points)
     nearest, owners = np.full(len(points), np.inf), np.zeros(len(points), np.int64)
     for _ in range(ways):
         router = nearest.argmax()
@@ -82,16 +83,25 @@ class Search:
     """The best ``k`` vectors of a tree for a group of queries, which walk it together.
 
     ``ids``, ``scores`` and ``found`` have a row per query, best first and ties to the smaller id. ``n_computed`` counts
-    the inner products that the bounds didn't spare.
+    the inner products that the bounds didn't spare. With ``floors``, lower scores than those aren't looked for.
     """
 
-    def __init__(self, pages: Sequence[Page], sphere: float, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(
+        self,
+        pages: Sequence[Page],
+        sphere: float,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        floors: np.ndarray | float = -np.inf,
+    ):
         self._pages, self._query_ids, self._queries = pages, query_ids, queries
-        squares = _squared_lengths(queries)
+        squares = squared_lengths(queries)
         self._both_squares = squares + sphere
-        self._margin = _MARGIN * np.sqrt(self._both_squares)
+        self._margin = MARGIN * np.sqrt(self._both_squares)
         self._fits_double = squares.max() * sphere < 2.0**104
-        self._reach = np.full(len(queries), np.inf)
+        self._floors = np.broadcast_to(floors, len(queries))[:, None]
+        self._reach = self._distances(np.arange(len(queries)), self._floors)[:, 0] + self._margin
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.zeros((len(queries), k), np.int64)
         self.found = np.zeros((len(queries), k), bool)
@@ -140,6 +150,7 @@ class Search:
 
     def _offer(self, who: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         worthy = (ids != self._query_ids[who, None]) & (~self.found[who, -1:] | (scores >= self.scores[who, -1:]))
+        worthy &= scores >= self._floors[who]
         improved = worthy.any(axis=1)
         if not improved.any():
             return

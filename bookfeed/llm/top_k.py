@@ -1,30 +1,42 @@
-"""Exact top-k search by integer inner product, in a forest of M-trees.
+"""Exact top-k search by integer inner product, in a forest of M-trees below one root.
 
-Vectors are dealt by hash into shards of bounded size, so no cluster or label makes one large. Each shard is bulk-loaded
-into a tree whose pages are rows of a table. Queries go to every shard in blocks, and the shards' winners are merged.
+Every vector belongs to the ball of its nearest pivot, and the balls are dealt into shards of bounded size. Each shard
+is bulk-loaded into a tree whose pages are rows of a table. A query searches its most promising shard first, and takes
+its k-th score from there only to the shards that :mod:`bookfeed.llm.routing` can't rule out.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookfeed.llm.arrays import pack, padded_matrix, unpack
+from bookfeed.llm.arrays import matrix_column, pack, padded_matrix, unpack
 from bookfeed.llm.embedding_dedup import all_finite
+from bookfeed.llm.expressions import uniform_draw
 from bookfeed.llm.metric_tree import Page, Search, bulk_load
-from bookfeed.llm.runtime import ship_package
+from bookfeed.llm.routing import Balls, deal_balls, nearest_pivots, spread_pivots
+from bookfeed.llm.runtime import Batches, map_batches, workspace
+from bookfeed.operators.joins import attach
 from bookfeed.storage import materialize
 
 # Components in a shard, or in a block of queries: 16,384 vectors of 64.
 SHARD_COMPONENTS = 1 << 20
 PAGE_CAPACITY = 128
 
-_QUERIES_PER_WALK = 1024
+# Pivots are picked from a sample of at most this many components, which also bounds the root that is broadcast. They
+# decide how much is pruned, never what is found.
+SAMPLE_COMPONENTS = 1 << 20
+MAX_PIVOTS = 2048
+VECTORS_PER_PIVOT = 16
+
+_ROWS_AT_ONCE = 1024
 _PACKED = ("targets", "vectors", "radii", "parent_distances")
 _PAGES = "shard long, page_no long, sphere double, is_leaf boolean, " + ", ".join(f"{name} binary" for name in _PACKED)
+_MEMBERS = "vec_id long, vector array<long>, ball long, distance double"
+_ROUTED = "first_shard long, n_shards long"
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -40,21 +52,38 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class MetricIndex:
-    """The pages of one M-tree per shard. They can be saved like any table, and searched any number of times."""
+    """The ``balls`` of the root and the ``pages`` of one M-tree per shard. Both can be saved like any table."""
 
+    balls: DataFrame
     pages: DataFrame
-    n_shards: int
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, shard_components: int = SHARD_COMPONENTS, page_capacity: int = PAGE_CAPACITY
+        cls,
+        vectors: DataFrame,
+        shard_components: int = SHARD_COMPONENTS,
+        page_capacity: int = PAGE_CAPACITY,
+        max_pivots: int = MAX_PIVOTS,
     ) -> "MetricIndex":
-        """Index every row of ``vec_id`` and ``vector``, as :func:`quantize` gives them. Repeated rows count once."""
-        ship_package(vectors.sparkSession)
-        n_shards = _parts_needed(vectors, shard_components)
-        sharded = vectors.select("vec_id", "vector").distinct().withColumn("shard", _part_of(n_shards))
-        pages = sharded.groupBy("shard").applyInArrow(lambda rows: _build_tree(rows, page_capacity), _PAGES)
-        return cls(materialize(pages), n_shards)
+        """Index every row of ``vec_id`` and ``vector``, as :func:`quantize` gives them.
+
+        Repeated rows count once, and other columns are left out whatever their names. Equal vectors under many ids are
+        spread over as many shards as they need. No rows give an index that finds nothing.
+        """
+        spark = vectors.sparkSession
+        with workspace(spark) as keep:
+            distinct = materialize(vectors.select("vec_id", "vector").distinct())
+            pivots = _choose_pivots(distinct, max_pivots)
+            shared = spark.sparkContext.broadcast(pivots)
+            members = materialize(map_batches(distinct, _join_balls, _MEMBERS, shared=shared))
+            extents = members.groupBy("ball").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
+            balls = _deal(extents.toArrow().sort_by("ball"), pivots, max(shard_components // pivots.shape[1], 1))
+            balls = keep(spark.createDataFrame(balls))
+
+            placed = members.join(F.broadcast(balls.drop("pivot")), "ball")
+            shard = F.col("first_shard") + F.pmod(F.xxhash64("vec_id", "vector"), "n_shards")
+            shards = placed.select("vec_id", "vector", shard.alias("shard")).groupBy("shard")
+            return cls(balls, keep(shards.applyInArrow(lambda rows: _build_tree(rows, page_capacity), _PAGES)))
 
     def search(self, queries: DataFrame, k: int, block_components: int = SHARD_COMPONENTS) -> DataFrame:
         """Each query's ``k`` highest inner products, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
@@ -63,28 +92,91 @@ class MetricIndex:
         and fewer candidates give fewer rows. Of queries that share an id, the one with the smallest vector is asked.
         A shorter vector counts as filled up with zeros, and a score beyond the range of a long stops at its end.
         """
-        ship_package(queries.sparkSession)
-        n_blocks = _parts_needed(queries, block_components)
-        blocks = queries.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("block", _part_of(n_blocks))
-        asked = blocks.withColumn("shard", _each_of(self.n_shards)).groupBy("shard", "block")
-        trees = self.pages.withColumn("block", _each_of(n_blocks)).groupBy("shard", "block")
+        stored = self.balls.toArrow()
+        columns = (stored[name].to_numpy() for name in ("radius", "first_shard", "n_shards"))
+        root = queries.sparkSession.sparkContext.broadcast(Balls(padded_matrix(stored["pivot"], np.float64), *columns))
+
+        def routed(rows: DataFrame) -> DataFrame:
+            return map_batches(rows, _route, f"{rows.schema.toDDL()}, {_ROUTED}", root=root)
+
+        with workspace(queries.sparkSession) as keep:
+            asked = routed(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+            home = F.col("first_shard") + F.pmod(F.xxhash64("vec_id", "vector"), "n_shards")
+            at_home = materialize(asked.select("vec_id", "vector", home.alias("shard"), F.lit(-np.inf).alias("floor")))
+            best_at_home = materialize(self._visit(at_home, k, block_components))
+
+            bounded = _with_floors(at_home, best_at_home, k).withColumnRenamed("shard", "home")
+            each_shard = F.explode(F.sequence("first_shard", F.col("first_shard") + F.col("n_shards") - 1))
+            away = routed(bounded).withColumn("shard", each_shard).where("shard <> home").select(*at_home.columns)
+            winners = best_at_home.union(self._visit(materialize(away), k, block_components))
+            rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+            return keep(winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+
+    def _visit(self, visits: DataFrame, k: int, block_components: int) -> DataFrame:
+        """Search each query's ``shard``. A tree is sent out once per block of the queries that come to it."""
+        components = F.count("*") * F.greatest(F.max(F.size("vector")), F.lit(1))
+        demand = materialize(visits.groupBy("shard").agg(F.ceil(components / block_components).alias("n_blocks")))
+        asked = attach(visits, demand, ["shard"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
+        each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
+        trees = self.pages.join(demand, "shard").withColumn("block", each_block)
+        meetings = trees.drop("n_blocks").groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
         schema = "query_id long, vec_id long, score long"
-        winners = trees.cogroup(asked).applyInArrow(lambda pages, block: _search_tree(pages, block, k), schema)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return meetings.applyInArrow(lambda pages, block: _search_tree(pages, block, k), schema)
+
+
+def _choose_pivots(vectors: DataFrame, max_pivots: int) -> np.ndarray:
+    n_rows, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    size = max(min(SAMPLE_COMPONENTS // width, max_pivots * VECTORS_PER_PIVOT), 1)
+    draw = uniform_draw("vec_id", "vector")
+    sample = vectors.where(draw < (2 * size + 100) / max(n_rows, 1)).orderBy(draw).limit(size).toArrow()
+    return spread_pivots(_points(sample["vector"], width), min(max_pivots, n_rows // VECTORS_PER_PIVOT + 1))
+
+
+def _points(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    matrix = padded_matrix(vectors, np.float64)[:, :width]
+    return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
+
+
+def _in_slices(batches: Batches) -> Batches:
+    return (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+
+
+def _join_balls(batches: Batches, shared: Broadcast) -> Batches:
+    pivots = shared.value
+    for batch in _in_slices(batches):
+        points = _points(batch["vector"], pivots.shape[1])
+        balls = nearest_pivots(points, pivots)
+        distances = np.linalg.norm(points - pivots[balls], axis=1)
+        yield batch.append_column("ball", pa.array(balls)).append_column("distance", pa.array(distances))
 
 
-def _parts_needed(vectors: DataFrame, components_per_part: int) -> int:
-    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(1, math.ceil(rows * max(width or 0, 1) / components_per_part))
+def _deal(extents: pa.Table, pivots: np.ndarray, capacity: int) -> pa.Table:
+    pivots = pivots[extents["ball"].to_numpy()]
+    first_shards, n_shards = deal_balls(pivots, extents["size"].to_numpy(), capacity)
+    placement = {"pivot": matrix_column(pivots), "first_shard": first_shards, "n_shards": n_shards}
+    return pa.table({"ball": extents["ball"], "radius": extents["radius"], **placement})
 
 
-def _part_of(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_parts))
+def _with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Raise each query's ``floor`` to its k-th score, unless it has fewer or that one is the lowest long."""
+    kth = F.when((F.count("*") == k) & (F.min("score") > -(2**63)), F.min("score").cast("double"))
+    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(kth.alias("kth"))
+    return queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("kth", "floor")).drop("kth")
 
 
-def _each_of(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1).cast("long")))
+def _route(batches: Batches, root: Broadcast) -> Batches:
+    """Each query with its most promising run of shards or, if it has a ``floor``, with every run that may reach it."""
+    balls = root.value
+    for batch in _in_slices(batches) if len(balls.pivots) else ():
+        queries = _points(batch["vector"], balls.pivots.shape[1])
+        if "floor" in batch.column_names:
+            asking, chosen = balls.in_reach(queries, batch["floor"].to_numpy())
+        else:
+            asking, chosen = np.arange(len(batch)), balls.most_promising(queries)
+        for start in range(0, len(asking), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            routed = batch.take(asking[some]).append_column("first_shard", pa.array(balls.first_shards[chosen[some]]))
+            yield routed.append_column("n_shards", pa.array(balls.n_shards[chosen[some]]))
 
 
 def _build_tree(rows: pa.Table, capacity: int) -> pa.Table:
@@ -110,9 +202,10 @@ def _search_tree(page_rows: pa.Table, block: pa.Table, k: int) -> pa.Table:
     if len(page_rows) and len(block):
         pages = [_read_page(row) for row in page_rows.sort_by("page_no").to_pylist()]
         ids, queries = block["vec_id"].to_numpy(), padded_matrix(block["vector"], np.int64)
-        for start in range(0, len(ids), _QUERIES_PER_WALK):
-            some = slice(start, start + _QUERIES_PER_WALK)
-            best = Search(pages, page_rows["sphere"][0].as_py(), ids[some], queries[some], k)
+        sphere, floors = page_rows["sphere"][0].as_py(), block["floor"].to_numpy()
+        for start in range(0, len(ids), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            best = Search(pages, sphere, ids[some], queries[some], k, floors[some])
             asking = np.repeat(ids[some], best.found.sum(axis=1))
             winners.append((asking, best.ids[best.found], best.scores[best.found]))
     return pa.table([np.concatenate(column) for column in zip(*winners)], names=["query_id", "vec_id", "score"])

@@ -1,10 +1,12 @@
 """The M-tree and the search over a forest of them, against scoring every pair."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from bookfeed.llm.arrays import unpack
 from bookfeed.llm.metric_tree import Search, bulk_load
 from bookfeed.llm.queries import top_inner_products
 from bookfeed.llm.top_k import MetricIndex, quantize
@@ -24,6 +26,11 @@ def by_all_pairs(rows, every, k):
             yield from ((query_id, rank, n, -loss) for rank, (loss, n) in enumerate(ranked[:k], start=1))
 
 
+def shard_sizes(index):
+    leaves = rows_of(index.pages.where("is_leaf"), "shard", "targets")
+    return Counter(shard for shard, targets in leaves for _ in unpack(targets))
+
+
 @pytest.fixture(scope="module")
 def clustered():
     rng = np.random.default_rng(0)
@@ -66,10 +73,24 @@ def test_shards_blocks_ties_and_odd_rows(spark):
     usable = quantize(embeddings(spark, rows), 1024)
     index = MetricIndex.build(usable, shard_components=1000, page_capacity=8)
     found = index.search(usable.where("vec_id % 10 = 0"), k=7, block_components=200)
-    assert index.n_shards > 1
+    assert len(shard_sizes(index)) > 1
     assert_same_rows(rows_of(found), by_all_pairs(rows, every=10, k=7))
 
 
+def test_most_queries_and_shards_never_meet_and_equal_vectors_overfill_no_shard(spark, clustered, monkeypatch):
+    vectors = np.where(np.arange(len(clustered))[:, None] % 3 == 1, clustered[1], clustered)
+    rows = [(n, vector, 0) for n, vector in enumerate((vectors / 1024).tolist())]
+    usable, visit, meetings = quantize(embeddings(spark, rows), 1024), MetricIndex._visit, []
+    index = MetricIndex.build(usable, shard_components=300 * 12, page_capacity=32)
+    sizes = shard_sizes(index)
+    assert sizes.total() == len(rows) and max(sizes.values()) <= 300
+
+    monkeypatch.setattr(MetricIndex, "_visit", lambda *given: meetings.append(given[1].count()) or visit(*given))
+    found = index.search(usable.where("vec_id % 100 = 0"), k=5)
+    assert_same_rows(rows_of(found), by_all_pairs(rows, every=100, k=5))
+    assert sum(meetings) < 0.25 * 60 * len(sizes)
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_fewer_candidates_give_fewer_rows(spark, n_rows):
     rows = [(n, [1.0, float(n)], 0) for n in range(n_rows)]
