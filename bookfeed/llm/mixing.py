@@ -20,7 +20,6 @@ from bookfeed.llm.expressions import uniform_draw
 from bookfeed.llm.runtime import workspace
 from bookfeed.storage import materialize, release
 
-MAX_STEPS = 60
 # Descent ends when a step moves no domain's total by this share of the budget.
 TOLERANCE = 1e-5
 # A target that is missed by this share of the budget is logged as a warning.
@@ -36,13 +35,14 @@ logger = logging.getLogger(__name__)
 class Mixture:
     """The wanted mixture: a ``weights`` share of the tokens per domain, ``budget`` times as many as the corpus has.
 
-    No document is repeated more than ``max_rate`` times on average.
+    No document is repeated more than ``max_rate`` times on average. Fitting the rates takes at most ``max_steps``.
     """
 
     weights: Mapping[str, float]
     budget: float = 1.0
     max_rate: float = 4.0
     seed: int = 0
+    max_steps: int = 60
 
     def __post_init__(self) -> None:
         if min(self.weights.values(), default=-1) < 0 or sum(self.weights.values()) <= 0:
@@ -71,7 +71,7 @@ def fit_rates(members: DataFrame, mixture: Mixture) -> DataFrame:
 
     steps: list[list[float]] = []
     totals = np.full(len(shares), np.inf)
-    for _ in range(MAX_STEPS):
+    for _ in range(mixture.max_steps + 1):
         rated = members.withColumn("rate", _descend(steps, shares, mixture.max_rate))
         if len(steps) == _STEPS_PER_WRITE:
             rated, steps = materialize(rated), []
@@ -105,7 +105,7 @@ def plan_mixture(docs: DataFrame, labels: DataFrame, mixture: Mixture, max_examp
     the order of the weights, the ``rate``, and ``copies``, which is the rate rounded up or down by the document's hash.
 
     Repeated rows share a plan and all count towards the totals. A null or empty text has no tokens and follows the
-    prior, a long one is read whole, ids may be null, and no rows give no rows.
+    prior, a long one is read whole, ids may be null, other columns may have any names, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as keep:
         classifier = DomainClassifier.fit(docs, labels, list(mixture.weights), max_examples)

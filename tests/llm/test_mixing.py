@@ -4,7 +4,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from bookfeed.llm.domains import N_FEATURES, DomainClassifier
 from bookfeed.llm.mixing import Mixture, fit_rates, mix, plan_mixture
 from bookfeed.llm.queries import DOMAIN_WEIGHTS, mixture_rates
 from tests.helpers import assert_same_rows, rows_of
@@ -32,6 +34,33 @@ def test_overlapping_domains_reach_targets_that_push_rates_to_their_bounds(spark
     assert (min(rate for _, rate, _ in rows), max(rate for _, rate, _ in rows)) == (0, 5)
 
 
+def test_rates_within_their_bounds_are_the_least_squares_solution_closest_to_plain_sampling(spark):
+    mixture = Mixture({"a": 38, "b": 32, "c": 30}, budget=0.8)
+    rated = fit_rates(members(spark, np.random.default_rng(1).dirichlet([1, 1, 1], 300).tolist()), mixture)
+    tokens, rates, posteriors = map(np.array, zip(*rows_of(rated, "n_tokens", "rate", "posterior")))
+    roots = np.sqrt(tokens / tokens.sum())
+    lacking = mixture.targets() - 0.8 * roots**2 @ posteriors
+    assert rates == pytest.approx(0.8 + np.linalg.lstsq(posteriors.T * roots, lacking)[0] / roots, abs=1e-4)
+
+
+def test_posteriors_are_those_of_counting_words_by_hand(spark):
+    random = Random(2)
+    docs = documents(spark, [(n, prose(random, n % 9, vocabulary=20 + 60 * (n % 3 == 0))) for n in range(90)])
+    labels = docs.where("doc_id < 60").selectExpr("doc_id", "if(doc_id % 3 = 0, 'wide', 'narrow') AS domain")
+    classifier = DomainClassifier.fit(docs, labels, ["narrow", "wide"])
+
+    hashed = F.expr(f"transform(array_remove(split(text, ' '), ''), word -> pmod(xxhash64(word), {N_FEATURES}))")
+    rows, counts = rows_of(docs, "doc_id", hashed, F.xxhash64("text") % 5 != 0), np.zeros((N_FEATURES, 2))
+    for doc_id, features, is_counted in rows:
+        np.add.at(counts[:, int(doc_id % 3 == 0)], features, doc_id < 60 and is_counted)
+    pooled, extra = counts.sum(axis=1) / counts.sum(), 0.5 * counts.any(axis=1).sum()
+    posteriors = dict(rows_of(classifier.posteriors(docs), "doc_id", "posterior"))
+    for doc_id, features, _ in rows:
+        chances = [(counts[at] + extra * pooled[at]) / (counts.sum(axis=0) + extra) for at in features if pooled[at]]
+        odds = np.array([40, 20]) * np.prod(chances, axis=0) ** (classifier.sharpness / max(len(features), 1) ** 0.5)
+        assert posteriors[doc_id] == pytest.approx(odds / odds.sum())
+
+
 def test_unreachable_targets_are_named_and_do_not_spoil_the_others(spark, caplog):
     rated = fit_rates(members(spark, [[1.0, 0.0, 0.0]] * 900 + [[0.0, 1.0, 0.0]] * 100), Mixture(dict(a=1, b=2, c=1)))
     assert expected_shares(rows_of(rated, "n_tokens", "rate", "posterior")) == pytest.approx([0.25, 0.4, 0], abs=1e-4)
