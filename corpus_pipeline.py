@@ -2,9 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
 columns of the documents. Each result is written to shared storage, so a lost executor never repeats an earlier stage.
+
+In every stage, long texts are read whole, ids may be null, further columns may have any names, and no rows give none.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,27 +28,43 @@ MIXTURE = Mixture(DOMAIN_WEIGHTS, budget=0.7, max_rate=1.0)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels finds toxic."""
+    """Drop the documents that a model learned from the folder's labels finds toxic.
+
+    Null and empty texts stay, and repeated rows all stay or all go. Without labels the built-in insults are used.
+    """
     return drop_toxic(docs, ToxicityModel.fit(docs, read_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep the document with the smallest id of each group whose five-word shingles are at least 80% alike.
+
+    Null and empty texts are like no other and stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker, and count the characters anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Replace every secret by a marker, and bring ``n_chars`` up to date if there is such a column.
+
+    All rows stay, repeated ones too. A null text keeps its count.
+    """
+    recounted = {"n_chars": F.coalesce(F.length("text").cast("long"), "n_chars")} if "n_chars" in docs.columns else {}
+    return redact_secrets(docs).withColumns(recounted)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents so that the domains' expected tokens have the target weights."""
+    """Sample the documents so that the domains' expected tokens have the target weights.
+
+    Null and empty texts are sampled by the domains' prior, and repeated rows all stay or all go.
+    """
     return mix(docs, labelled_domains(spark, docs, sf_dir), MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a sequence."""
+    """Every piece of every document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece that holds the end id, and repeated rows each get their own pieces.
+    """
     return place_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -69,12 +88,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line, and write one row of padded token ids per training sequence."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
     parser.add_argument("out", help="a new folder for the sequences")
-    arguments = parser.parse_args()
+    arguments = parser.parse_args(argv)
     spark = create_session()
     if matching_paths(spark, arguments.out):
         parser.error(f"{arguments.out} exists already")
