@@ -55,3 +55,22 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
 @pytest.mark.usefixtures("tokenizer_file")
 def test_an_empty_folder_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).count() == 0
+
+
+def test_secrets_are_removed_from_documents_that_have_no_count_of_characters(spark):
+    docs = spark.createDataFrame([(1, "key 9f86d081884c7d659a2feaa0c55ad015")], "doc_id long, text string")
+    assert rows_of(corpus_pipeline.remove_secrets(spark, docs, "")) == [(1, "key [SECRET]")]
+
+
+@pytest.mark.usefixtures("tokenizer_file")
+def test_the_command_writes_padded_sequences_and_overwrites_nothing(spark, tmp_path, monkeypatch, capsys):
+    folder = write_folder(spark, tmp_path, [(n, "the end " * 400, "en", "web", 3200) for n in range(4)], [])
+    monkeypatch.setattr(corpus_pipeline, "create_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    written = rows_of(spark.read.parquet(f"{folder}/sequences"), "n_tokens", "ids")
+    assert [(n_tokens, len(ids)) for n_tokens, ids in written] == [(1602, 4 * 2048)] * 2
+
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([folder, f"{folder}/sequences"])
+    assert "exists already" in capsys.readouterr().err
