@@ -1,30 +1,43 @@
-"""The command line: parse, convert or sync some files, or run any ready-made query on a data folder."""
+"""The command line: each job on files or a folder, and any ready-made query on a data folder."""
 
 import argparse
 import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookfeed import plans
+from bookfeed.jobs.bulk import run_bulk_convert, run_bulk_parse, run_bulk_sync
+from bookfeed.jobs.closing import ClosedJournal, run_closing
 from bookfeed.jobs.convert import run_convert
 from bookfeed.jobs.journal import run_text_load
 from bookfeed.jobs.parse import run_parse
 from bookfeed.jobs.sync import run_sync
+from bookfeed.jobs.text_sync import run_text_audit, run_text_sync
 from bookfeed.layouts import BUILT_IN, DelimitedText, HtmlTable
 from bookfeed.operators.consulting import OWN_ACCOUNT, Books
 from bookfeed.session import create_session
+from bookfeed.sinks.commits import ConcurrentLoadError
+from bookfeed.sinks.contents import ContentStore
+from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.monthly import MonthlyFolder
 from bookfeed.sinks.run import BadInputError, Run
+from bookfeed.sources.bulk_csv import BulkFile, can_be_split
 from bookfeed.sources.exports import Exports
 from bookfeed.sources.folders import read_named_files
+from bookfeed.sources.journal_folder import uncovered_includes
 from bookfeed.sources.journal_text import written_ids
 from bookfeed.sources.tables import empty_table
 from bookfeed.storage import scratch_scope
+from bookfeed.streaming.downloads import start_download_sync
+
+# A command does its job and gives the lines to print.
+Action = Callable[[argparse.Namespace, Run], Iterator[str]]
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -38,89 +51,161 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _files(args: argparse.Namespace, run: Run, table: str, **declared: str) -> DataFrame:
+    return read_named_files(run.spark, args.files, table, book_id=args.book, acct=args.account, **declared)
+
+
 def _exports(args: argparse.Namespace, run: Run) -> Exports:
-    declared = {"book_id": args.book, "acct": args.account, "layout": args.layout}
-    files = read_named_files(run.spark, args.files, "export_files", **declared)
-    return Exports(files, empty_table(run.spark, "sheet_cells"), empty_table(run.spark, "pdf_lines")).only(args.layout)
+    """The named files if they are declared as a layout, and else no exports at all."""
+    no_content = empty_table(run.spark, "sheet_cells"), empty_table(run.spark, "pdf_lines")
+    if args.layout is None:
+        return Exports(empty_table(run.spark, "export_files"), *no_content)
+    return Exports(_files(args, run, "export_files", layout=args.layout), *no_content).only(args.layout)
+
+
+def _bulk_file(args: argparse.Namespace, run: Run) -> BulkFile:
+    if len(args.files) > 1 or (args.layout and not can_be_split(BUILT_IN[args.layout])):
+        raise BadInputError("--split takes one file, which is UTF-8 CSV from its first line to its last")
+    return BulkFile(run.spark, args.files[0], args.book, args.account)
 
 
 def _books(args: argparse.Namespace, run: Run) -> Books:
     if args.postings:
-        return Books(run.spark.read.parquet(args.postings).where(f"book_id = {args.book}"))
+        return Books(run.spark.read.parquet(args.postings))
+    if args.closed:
+        return ClosedJournal(run.spark, args.closed).books()
     files = read_named_files(run.spark, args.journal, "journal_files", book_id=args.book)
+    run.quarantine("journal_includes", uncovered_includes(files))
     return Books(run_text_load(files, run), written_ids(files))
 
 
-def _parse(args: argparse.Namespace, run: Run) -> str:
-    run_parse(_exports(args, run), run)
-    return f"{MonthlyFolder(run.spark, run.out).manifest().count()} monthly files in {run.out}/months"
+def _parse(args: argparse.Namespace, run: Run) -> Iterator[str]:
+    if args.split:
+        run_bulk_parse(_bulk_file(args, run), BUILT_IN[args.layout], run)
+    else:
+        run_parse(_exports(args, run), run)
+    for file in MonthlyFolder(run.spark, run.out).written_by(run.load).orderBy("path").toLocalIterator():
+        replaced = "" if file.previous_records is None else f", in place of {file.previous_records}"
+        yield f"{run.out}/months/{file.path}: {file.records} records{replaced}"
+
+
+def _convert(args: argparse.Namespace, run: Run) -> Iterator[str]:
+    if args.split:
+        entries = run_bulk_convert(_bulk_file(args, run), _books(args, run), run, pattern=args.pattern)
+    else:
+        entries = run_convert(_files(args, run, "csv_files"), _books(args, run), run, pattern=args.pattern)
+    yield f"{entries.count()} new entries in {run.out}/journal_text"
+
+
+def _sync(args: argparse.Namespace, run: Run) -> Iterator[str]:
+    if args.split:
+        entries = run_bulk_sync(_bulk_file(args, run), BUILT_IN[args.layout], _books(args, run), run, args.pattern)
+    else:
+        entries = run_sync(_exports(args, run), _books(args, run), run, pattern=args.pattern)
+    yield f"{entries.count()} new entries in {run.out}/journal_text"
+
+
+def _append(args: argparse.Namespace, run: Run) -> Iterator[str]:
+    csv_files = empty_table(run.spark, "csv_files") if args.layout else _files(args, run, "csv_files")
+    appended = run_text_sync(_exports(args, run), csv_files, args.books, run, args.pattern)
+    for path, count in appended.groupBy("path").count().orderBy("path").toLocalIterator():
+        yield f"{args.books}/{path}: {count} new entries"
+
 
+def _audit(args: argparse.Namespace, run: Run) -> Iterator[str]:
+    for kind, count in sorted(run_text_audit(args.books, run).groupBy("kind").count().collect()):
+        yield f"{count} {kind} lines in {run.out}/audit"
 
-def _convert(args: argparse.Namespace, run: Run) -> str:
-    files = read_named_files(run.spark, args.files, "csv_files", book_id=args.book, acct=args.account)
-    entries = run_convert(files, _books(args, run), run, pattern=args.pattern)
-    return f"{entries.count()} new entries in {run.out}/journal_text"
 
+def _watch(args: argparse.Namespace, run: Run) -> Iterator[str]:
+    opening, contents = run.spark.read.parquet(args.postings), ContentStore(args.contents or f"{run.out}/contents")
+    start_download_sync(args.folder, run.out, contents, opening, args.interval).awaitTermination()
+    yield f"{JournalTable.open(run.out, opening).appended().count()} postings appended so far in {run.out}/journal"
 
-def _sync(args: argparse.Namespace, run: Run) -> str:
-    entries = run_sync(_exports(args, run), _books(args, run), run, pattern=args.pattern)
-    return f"{entries.count()} new entries in {run.out}/journal_text"
 
+def _close(args: argparse.Namespace, run: Run) -> Iterator[str]:
+    closed = run_closing(run.spark.read.parquet(args.postings), args.cutoff, run)
+    yield f"{closed.archive().count()} postings in {run.out}/archive"
+    yield f"{closed.live().count()} postings in {run.out}/live"
 
-def _query(args: argparse.Namespace, run: Run) -> str:
+
+def _query(args: argparse.Namespace, run: Run) -> Iterator[str]:
     query = named_queries()[args.name]
     accepted = inspect.signature(query).parameters
     options = {name: value for name, value in {"out": run.out, "strict": run.strict}.items() if name in accepted}
-    return f"{run.store(args.name, query(run.spark, args.folder, **options)).count()} rows in {run.out}/{args.name}"
+    yield f"{run.store(args.name, query(run.spark, args.folder, **options)).count()} rows in {run.out}/{args.name}"
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bookfeed", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable[[argparse.Namespace, Run], str], summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Action, summary: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.add_argument("--out", required=True, help="the output folder")
-        sub.add_argument("--load", help="the run's name; give that of a stopped run to finish it")
-        sub.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
         sub.add_argument("-v", "--verbose", action="store_true", help="log each table as it is written")
-        sub.set_defaults(action=action)
+        sub.set_defaults(action=action, layout=None, load=None, strict=False)
         return sub
 
-    parse = command("parse", _parse, "split bank exports into monthly CSV files")
+    parse = command("parse", _parse, "split bank exports into monthly CSV files, and list those")
     convert = command("convert", _convert, "turn plain CSV files into the journal entries that are still missing")
     sync = command("sync", _sync, "turn bank exports into the journal entries that are still missing")
+    append = command("append", _append, "add the entries that are still missing to a folder of text journals")
+    audit = command("audit", _audit, "list the ids in a folder of text journals, and the lines that a sync can't use")
+    watch = command("watch", _watch, "book the downloads that are dropped into a folder")
+    close = command("close", _close, "archive old entries behind opening balances")
+    query = command("query", _query, "run a ready-made query on a data folder and store its result")
+
+    for sub in (parse, convert, sync, append, audit, query):
+        sub.add_argument("--load", help="the run's name; give that of a stopped run to finish it")
+        sub.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
+    layouts = BUILT_IN.exported_as(DelimitedText, HtmlTable).names
     for sub in (parse, sync):
         about = "spreadsheets and PDFs are read from tables of their cells and lines, by the query command"
-        sub.add_argument("layout", choices=BUILT_IN.exported_as(DelimitedText, HtmlTable).names, help=about)
-    for sub in (parse, convert, sync):
+        sub.add_argument("layout", choices=layouts, help=about)
+    for sub in (append, audit):
+        sub.add_argument("books", help="the folder that holds each book's text files below book-<id>/")
+    for sub in (parse, convert, sync, append):
         sub.add_argument("account", help="the journal account that the files are statements of")
         sub.add_argument("files", nargs="+", help="files or glob patterns, oldest first")
         sub.add_argument("--book", type=int, default=1, help="the id of the book (default: 1)")
+    for sub in (parse, convert, sync):
+        sub.add_argument("--split", action="store_true", help="let many tasks share one very large CSV file")
     for sub in (convert, sync):
         journal = sub.add_mutually_exclusive_group(required=True)
         journal.add_argument("--journal", action="append", help="the book as a plain-text journal; may be repeated")
         journal.add_argument("--postings", help="a Parquet postings table that holds the book")
+        journal.add_argument("--closed", help="the output folder of the close command")
+    for sub in (convert, sync, append):
         about = f"take payee history from all accounts that match this in any case; {OWN_ACCOUNT} is the account itself"
         sub.add_argument("--pattern", help=about)
-
-    query = command("query", _query, "run a ready-made query on a data folder and store its result")
+    for sub in (watch, close):
+        sub.add_argument("postings", help="the journal as a Parquet postings table, which is only read")
+
+    append.add_argument("--layout", choices=layouts, help="the files are exports of this bank, not plain CSV files")
+    watch.add_argument("folder", help="holds the files below book_id=<id>/acct=<account>/, exports also layout=<name>/")
+    watch.add_argument("--interval", help='look again this often, such as "5 minutes" (default: stop when done)')
+    watch.add_argument("--contents", help="the store of decoded spreadsheets and PDFs (default: OUT/contents)")
+    close.add_argument("cutoff", type=date.fromisoformat, help="the first day that stays live, such as 2024-01-01")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("folder", help="the folder with the input tables")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command and return the exit status. What it had to quarantine is noted on standard error."""
     args = _parser().parse_args(argv)
     if args.verbose:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("bookfeed").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or create_session()
+    run = Run.start(SparkSession.getActiveSession() or create_session(), args.out, args.load, args.strict)
     try:
-        with scratch_scope(spark):
-            print(args.action(args, Run.start(spark, args.out, args.load, args.strict)))
-    except (BadInputError, FileNotFoundError) as error:
+        with scratch_scope(run.spark):
+            for line in args.action(args, run):
+                print(line)
+    except (BadInputError, ConcurrentLoadError, FileNotFoundError) as error:
         print(f"bookfeed: {error}", file=sys.stderr)
         return 1
+    for name, count in run.quarantined().items():
+        print(f"bookfeed: {count} set aside in {run.out}/quarantine/{name}", file=sys.stderr)
     return 0

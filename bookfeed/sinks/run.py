@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookfeed.background import in_background
 from bookfeed.sinks.periods import Clock, KeyedTable, PeriodTable
 from bookfeed.sinks.tables import StoredTable, check_load_name
-from bookfeed.storage import new_folder
+from bookfeed.storage import matching_paths, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -90,3 +90,10 @@ class Run:
         for name, rows in tables.items():
             self.quarantine(name, rows)
         return nullcontext()
+
+    def quarantined(self) -> dict[str, int]:
+        """How many rows this run has put into each quarantine table that got any."""
+        names = (path.rpartition("/")[2] for path in matching_paths(self.spark, f"{self.out}/quarantine/*"))
+        tables = {name: self.table(f"quarantine/{name}") for name in names}
+        own = {name: table.read_load(self.load) for name, table in tables.items() if self.load in table.loads()}
+        return {name: count for name, rows in own.items() if (count := rows.count())}

@@ -1,13 +1,14 @@
 """The commands, from files on disk to files on disk. The statement and the journal are made up."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from bookfeed.cli import main
 from bookfeed.sources.exports import scan_exports
 from bookfeed.sources.folders import read_landing_zone
-from tests.builders import APP_HEADER, CHECKING, SAVINGS, app_line, exports
+from tests.builders import APP_HEADER, CHECKING, SAVINGS, app_line, exports, purchase, table
 from tests.helpers import assert_same_rows, files_below, rows_of
 from tests.models.text import digest
 
@@ -35,8 +36,11 @@ def command(folder, *words, out="out"):
     return main([*(str(folder / word) if "." in word else word for word in words), "--out", str(folder / out)])
 
 
-def test_parse_writes_one_file_per_month_with_the_source_columns(folder):
-    assert command(folder, "parse", "revolut", CHECKING, "export (1).csv") == 0
+@pytest.mark.parametrize("options", [(), ("--split",)])
+def test_parse_writes_and_lists_one_file_per_month_with_the_source_columns(folder, capsys, options):
+    assert command(folder, "parse", "revolut", CHECKING, "export (1).csv", *options) == 0
+    listed = [line.rpartition(": ")[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == [f"{folder}/out/months/{path}" for path in files_below(folder / "out/months")]
     months = {path.rsplit("/", 1)[1]: text.splitlines() for path, text in files_below(folder / "out/months").items()}
     assert {name: len(lines) - 1 for name, lines in months.items()} == {
         "202403-revolut.csv": 2, "202404-revolut.csv": 1
@@ -118,6 +122,61 @@ def test_a_strict_run_refuses_a_bad_file(folder, capsys, name, content, complain
     assert not (folder / "out/months").exists()
 
 
+def test_an_include_that_was_not_handed_in_is_reported(folder, capsys):
+    (folder / "main.journal").write_text("include book.journal\ninclude old/2023.journal\n")
+    convert = ("convert", SAVINGS, "export (1).csv", "--split", "--journal", "*.journal")
+    assert command(folder, *convert, "--strict", out="strict") == 1
+    assert "old/2023.journal" in capsys.readouterr().err and not (folder / "strict/journal_text").exists()
+    assert command(folder, *convert) == 0
+    printed = capsys.readouterr()
+    assert printed.out.startswith("1 new entries")
+    assert printed.err == f"bookfeed: 1 set aside in {folder}/out/quarantine/journal_includes\n"
+
+
+def test_only_one_plain_csv_file_can_be_split(folder, capsys):
+    assert command(folder, "parse", "comdirect", CHECKING, "export (1).csv", "--split") == 1
+    assert "--split takes one file" in capsys.readouterr().err
+
+
+def test_append_adds_to_text_journals_what_they_lack_and_audit_finds_its_ids(folder, capsys):
+    book = folder / "my.books/book-1"
+    book.mkdir(parents=True)
+    (book / "main.ledger").write_text(JOURNAL)
+    # Only the transfer is spelled as a sync hashes it, so the bakery counts as new.
+    (folder / "plain.csv").write_text(STATEMENT.replace("-40.00,0.00", "-40.0,0.0").replace("147.50", "147.5"))
+    command(folder, "append", "my.books", CHECKING, "export (1).csv", "--layout", "revolut")
+    command(folder, "append", "my.books", CHECKING, "plain.csv")
+    command(folder, "audit", "my.books")
+    assert capsys.readouterr().out.splitlines() == [
+        f"{book}/zz-appended-000000001.journal: 2 new entries",
+        f"{book}/zz-appended-000000002.journal: 1 new entries",
+        f"3 csvid lines in {folder}/out/audit",
+    ]
+
+
+@pytest.fixture
+def postings(spark, folder):
+    old = purchase(1, "Harbour Bakery", "Expenses:Food", day=date(2023, 5, 1))
+    table(spark, "journal_postings", old).write.parquet(str(folder / "postings.parquet"))
+    return "postings.parquet"
+
+
+def test_a_closed_journal_still_knows_its_payees(folder, postings, capsys):
+    command(folder, "close", postings, "2024-01-01", out="year.closed")
+    command(folder, "sync", "revolut", CHECKING, "export (1).csv", "--split", "--closed", "year.closed")
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["2", "2", "2"]
+    (text,) = files_below(folder / "out/journal_text").values()
+    assert text.splitlines()[1].split()[0] == "Expenses:Food"
+
+
+def test_watch_books_what_lies_in_its_folder(folder, postings, capsys):
+    account = folder / "my.downloads/book_id=1/acct=Assets%3ABank%3AChecking/layout=revolut"
+    account.mkdir(parents=True)
+    (account / "march.csv").write_text(STATEMENT)
+    assert command(folder, "watch", postings, "my.downloads") == 0
+    assert capsys.readouterr().out.startswith("4 postings appended")
+
+
 def test_query_stores_its_result(spark, sample_folder, tmp_path):
     assert main(["query", "detect_csv_layouts", sample_folder, "--out", str(tmp_path)]) == 0
     stored = spark.read.parquet(str(tmp_path / "detect_csv_layouts"))
