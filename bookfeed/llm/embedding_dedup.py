@@ -65,7 +65,7 @@ def similar_vector_groups(embeddings: DataFrame, search: CosineSearch = CosineSe
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or holds a null or
     non-finite component. Vectors of different lengths don't link. Repeated rows link with each other, rows that share
-    an id share a component, and no rows give no rows.
+    an id share a component, and no rows give no rows. Other columns are left out, whatever their names.
     """
     vector = F.col("embedding").cast("array<double>")
     known = F.col("vec_id").isNotNull() & F.col("label").isNotNull()

@@ -144,7 +144,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = NOTICE_PHRASES)
     - ``score``: from 0 to 1, the confidence that the text states a licence.
 
     A null or empty text has no words and no findings, and a long one is read whole. Repeated rows and null ids are
-    scanned like any other, and no rows give no rows.
+    scanned like any other, and no rows give no rows. Other columns are left out, whatever their names.
     """
 
     def findings(batches: Batches) -> Iterator[Record]:

@@ -122,7 +122,7 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash(), block_si
 
     A null or wordless text has an empty set and links with nothing. Neither does a row with a null id, which is kept
     with a null component. Rows that share an id are one document, linked through any of its texts. A text of any
-    length is taken whole, and no rows give no rows.
+    length is taken whole, and no rows give no rows. Other columns are left out, whatever their names.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     with workspace(docs.sparkSession) as keep:

@@ -125,6 +125,7 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int, task_bytes: int = T
     """Write each shard of :meth:`Directory.assign` as one Parquet file below a new ``path``, and read them back.
 
     There is a writing task per ``task_bytes`` of the corpus, or per shuffle partition if that gives more.
+    Other columns may have any names, and no rows give no shards.
     """
     spark = docs.sparkSession
     with workspace(spark):
