@@ -59,7 +59,7 @@ class ClosedJournal:
 def run_closing(journal: DataFrame, cutoff: date, run: Run) -> ClosedJournal:
     """Archive the entries whose postings are all dated before ``cutoff``, and write the rest as the live journal.
 
-    The given journal isn't changed. For a later cut-off it may be the whole journal again, or the live one with whatever
+    The given journal isn't changed. For a later cut-off it may be the whole journal again, or the live one with what
     has been booked since. An earlier opening entry then goes into the new one, and nothing is archived twice.
 
     The loads are named after the cut-off and the live journal is committed last. Closing again at the same cut-off

@@ -31,7 +31,8 @@ def recognise(exports: Exports) -> DataFrame:
     trials = decoded.withColumn("layout", F.explode(F.lit(layouts.names))).withColumn("file_name", name)
     passed = scan_exports(exports.limited_to(trials)).files.where(F.col("status") == OK)
     fits = passed.groupBy("file_id").agg(F.min("layout").alias("layout"), F.count("*").alias("fitting"))
-    return decoded.drop("layout").join(fits.where("fitting = 1").drop("fitting"), "file_id").withColumn("file_name", name)
+    recognised = fits.where("fitting = 1").drop("fitting")
+    return decoded.drop("layout").join(recognised, "file_id").withColumn("file_name", name)
 
 
 def run_recovery(exports: Exports, journal: DataFrame | Books, run: Run) -> DataFrame:
@@ -51,7 +52,8 @@ def run_recovery(exports: Exports, journal: DataFrame | Books, run: Run) -> Data
         unusable = unusable_input(retried) | {"files": refused.join(retried.files, "file_id", "left_anti")}
         with run.quarantining(**unusable):
             books, good_ids = Books.of(journal), bookings(delivered).select(*ROW_ID).distinct()
-            missing = materialize(first_arrivals(attach(books.missing(bookings(retried)), good_ids, ROW_ID, "left_anti")))
+            undelivered = attach(books.missing(bookings(retried)), good_ids, ROW_ID, "left_anti")
+            missing = materialize(first_arrivals(undelivered))
             write_new_entries(missing, books, run, by_event_time(retried.catalog))
             return run.store("recovery", _report(refused, retried.files, bookings=bookings(retried), recovered=missing))
 

@@ -22,7 +22,7 @@ def with_closed(journal: DataFrame, cutoff: date) -> DataFrame:
 def opening_postings(closed: DataFrame, cutoff: date, first_ids: tuple[int, int]) -> DataFrame:
     """One entry per book, without a payee, that has each non-zero balance of the closed postings.
 
-    Its ids lie below the journal's ``first_ids`` of posting and entry, so it comes first. Nothing is added to balance it.
+    Its ids lie below the journal's ``first_ids`` of posting and entry, so it comes first. It is left unbalanced.
     """
     first_posting, first_entry = first_ids
     balances = closed.groupBy(*HOLDING).agg(money_sum("amount").alias("amount")).where("amount <> 0")

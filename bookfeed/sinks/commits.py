@@ -1,7 +1,7 @@
 """Which loads of a table count, and in which order.
 
-Load number ``n`` is whichever one first creates the file ``_commits/<n>``. That file appears whole or not at all, so two
-writers can't both get a number, and one that stops holds nothing that a later one would have to wait for. Only work
+Load number ``n`` is whichever one first creates the file ``_commits/<n>``. That file appears whole or not at all, so
+two writers can't both get a number, and one that stops holds nothing that a later one would have to wait for. Only work
 with effects outside its table, which a refusal would come too late for, takes turns instead.
 """
 

@@ -1,8 +1,8 @@
 """Parquet tables that grow by named, all-or-nothing loads.
 
-Every load is a plain Spark write to a partition of its own, ``load=<number>.<name>.<attempt>``, and counts once it is in
-the table's :class:`~bookfeed.sinks.commits.CommitLog`. What a stopped write leaves behind is never read, and a load whose
-name is already committed is not written again. Nothing that was committed is ever overwritten or deleted.
+Every load is a plain Spark write to a partition of its own, ``load=<number>.<name>.<attempt>``, and counts once it is
+in the table's :class:`~bookfeed.sinks.commits.CommitLog`. What a stopped write leaves behind is never read, and a load
+whose name is already committed is not written again. Nothing that was committed is ever overwritten or deleted.
 
 State that every run reads is kept *by book*: its loads are partitioned by bucket of books and sorted by book, and small
 loads are merged into larger copies from time to time. A run then reads a few files of its own books, however long the

@@ -54,7 +54,7 @@ class Exports:
         Of tables that are partitioned by ``file_bucket``, as a :class:`~bookfeed.sinks.contents.ContentStore` keeps
         them, only those files' buckets are read, by dynamic partition pruning. Other tables are scanned whole.
         """
-        # Spark prunes by a side that it broadcasts, and can only tell that the ids are small once they are stored apart.
+        # Spark prunes by a side that it broadcasts, and only sees that the ids are small once they are stored apart.
         listed = materialize(files.select("file_id", "layout"))
         ids = listed.where(F.col("layout").isin(*self.catalog.exported_as(Sheet, PdfLines).names)).select("file_id")
         with_buckets = ids.withColumn(FILE_BUCKET, F.explode(possible_file_buckets()))

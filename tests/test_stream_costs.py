@@ -86,8 +86,8 @@ def day(number):
 
 def feed_batch(number):
     """A new row, and a repeat of the batch before."""
-    rows = enumerate([number - 1, number], start=2 * number)
-    return [feed_row(n, number, "Shop", "-5", time=str(day(of)), received_at=day(number), balance="0") for n, of in rows]
+    rows = enumerate([day(number - 1), day(number)], start=2 * number)
+    return [feed_row(n, number, "Shop", "-5", time=str(time), received_at=day(number), balance="0") for n, time in rows]
 
 
 def postings_batch(number):
