@@ -48,7 +48,8 @@ class MonthlyFolder:
 
     @property
     def _deliveries(self) -> PeriodTable:
-        return PeriodTable(self.spark, f"{self.out}/manifest", Clock.of_time(month_start(F.col("first_time"))))
+        clock = Clock.of_time(month_start(F.col("first_time")))
+        return PeriodTable(self.spark, f"{self.out}/manifest", clock, sorted_by="book_id")
 
     def update(self, scan: Scan, load: str, patience: float = PATIENCE_SECONDS) -> None:
         """Write the months for which a scanned export is the latest so far, and leave all others alone.

@@ -4,6 +4,10 @@ A table's *clock* is a whole number that each row tells by itself: its event tim
 entry's id. Every load is partitioned into periods of the clock, and its commit notes the stretch that it has of each.
 A batch opens only the loads whose stretches meet its own, and Spark prunes their other periods. A row that comes years
 late therefore costs a look at its own old period, and no watermark has to drop it.
+
+Time alone doesn't tell batches apart when each brings other books' statements of the same weeks. Loads that crowd one
+stretch are therefore merged into larger copies, and a table may be sorted by a key, such as the book, so that a batch
+reads just its own pages of those.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Any, NamedTuple
 
@@ -22,8 +26,10 @@ from pyspark.sql.types import StructType
 from bookfeed.functions.dates import since_epoch
 from bookfeed.functions.text import ColumnOrName, as_column
 from bookfeed.operators.joins import attach
+from bookfeed.operators.key_filter import may_be_among
 from bookfeed.operators.running import ROWS_PER_BLOCK
-from bookfeed.sinks.tables import LOAD, StoredTable
+from bookfeed.sinks.commits import Commit
+from bookfeed.sinks.tables import LOAD, MERGE_EVERY, StoredTable
 from bookfeed.storage import materialize, scratch_scope
 
 PERIOD = "period"
@@ -32,6 +38,7 @@ MAX_PERIODS = 1024
 BOOKS_PER_PERIOD = 64
 # The most loads over which the current rows of a keyed table's period are spread.
 MAX_VERSIONS = 16
+ROWS_PER_PAGE = 1000
 
 
 class Clock(NamedTuple):
@@ -57,24 +64,36 @@ class Clock(NamedTuple):
 
 
 class _Stretch(NamedTuple):
-    """The lowest and highest reading among some rows of one period, how many they are, and in which load."""
+    """The lowest and highest reading among some rows of one period, how many they are, and in which folder.
+
+    Their ``level`` is how often they have been merged.
+    """
 
     first: int
     last: int
     rows: int
     folder: str = ""
+    level: int = 0
 
 
 @dataclass(frozen=True, eq=False)
 class PeriodTable(StoredTable):
-    """An append-only table that is partitioned by the periods of its ``clock``."""
+    """An append-only table that is partitioned by the periods of its ``clock``.
+
+    Attributes:
+        sorted_by: A column of whole numbers, never null, by which each period is sorted and cut into small pages.
+    """
 
     clock: Clock
+    sorted_by: str | None = field(default=None, kw_only=True)
 
     def near(
         self, rows: DataFrame, schema: StructType | None = None, before: str | None = None, look_back: int = 0
     ) -> DataFrame:
-        """The stored rows whose reading is that of one of ``rows`` or up to ``look_back`` less, and some close by."""
+        """The stored rows whose reading is that of one of ``rows`` or up to ``look_back`` less, and some close by.
+
+        A sorted table leaves out most of those whose key none of ``rows`` has.
+        """
         return self._near(rows, schema, before, look_back).drop(LOAD)
 
     def _reading(self) -> Column:
@@ -87,7 +106,11 @@ class PeriodTable(StoredTable):
         return [PERIOD]
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PERIOD, self._period()).hint("rebalance", PERIOD)
+        dealt = rows.withColumn(PERIOD, self._period()).hint("rebalance", PERIOD)
+        return dealt.sortWithinPartitions(PERIOD, self.sorted_by) if self.sorted_by else dealt
+
+    def _page_rows(self) -> int | None:
+        return ROWS_PER_PAGE if self.sorted_by else None
 
     def _stretches(self, rows: DataFrame) -> dict[int, _Stretch]:
         extents = F.min(self._reading()), F.max(self._reading()), F.count("*")
@@ -99,22 +122,40 @@ class PeriodTable(StoredTable):
         return {"periods": [[period, one.first, one.last, one.rows] for period, one in sorted(stretches.items())]}
 
     def _stored(self, before: str | None) -> dict[int, list[_Stretch]]:
-        """Each period's stretches, oldest first, from the last load on that holds the whole of it."""
+        """Each period's stretches, oldest first, from the last load on that holds the whole of it.
+
+        A merged copy stands for its sources, unless an overlapping run's copy has taken any of them first.
+        """
         stored = defaultdict(list)
         for commit in self.commits(before):
+            for period, sources, copy in commit.notes.get("merged_periods", ()):
+                others = [one for one in stored[period] if one.folder not in sources]
+                if len(others) + len(sources) == len(stored[period]):
+                    stored[period] = [*others, _Stretch(*copy)]
             for period in commit.notes.get("whole_periods", ()):
                 stored[period].clear()
             for period, *extent in commit.notes["periods"]:
                 stored[period].append(_Stretch(*extent, commit.folder))
         return stored
 
+    def _merge_newest(self, commits: list[Commit], schema: StructType) -> dict[str, Any]:
+        crowds = {period: crowd for period, stretches in self._stored(None).items() if (crowd := _crowd(stretches))}
+        if not crowds:
+            return {}
+        folder = self._write(self._read_stretches(crowds, schema).drop(LOAD), f"merged.{len(commits):08d}")
+        merged = [[period, [one.folder for one in crowd], _joined(crowd, folder)] for period, crowd in crowds.items()]
+        return {"merged_periods": merged}
+
     def _near(self, rows: DataFrame, schema: StructType | None, before: str | None, look_back: int = 0) -> DataFrame:
         stored, found = self._stored(before), defaultdict(set)
         for period, asked in self._stretches(rows).items() if stored else ():
             for earlier in range(period - math.ceil(look_back / self.clock.span), period + 1):
                 meeting = (one for one in stored[earlier % MAX_PERIODS] if one.first <= asked.last)
                 found[earlier % MAX_PERIODS].update(one for one in meeting if one.last >= asked.first - look_back)
-        return self._read_stretches(found, schema)
+        close_by = self._read_stretches(found, schema)
+        if self.sorted_by and any(found.values()):
+            return close_by.where(may_be_among(rows, [self.sorted_by]))
+        return close_by
 
     def _read_stretches(self, stretches: Mapping[int, Iterable[_Stretch]], schema: StructType | None) -> DataFrame:
         partitions = sorted({(one.folder, period) for period, found in stretches.items() for one in found})
@@ -160,10 +201,34 @@ class KeyedTable(PeriodTable):
         versions = self._near(matching, schema, before)
         return self._newest(attach(versions, matching.distinct(), matching.columns, "left_semi"))
 
+    def _merge_newest(self, commits: list[Commit], schema: StructType) -> dict[str, Any]:
+        # A copy would lose the order of the versions. Crowded periods are written afresh by an upsert instead.
+        return {}
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD)))
         return versions.withColumn(LOAD, age).where(F.col(LOAD) == 1).drop(LOAD)
 
 
+def _crowd(stretches: Iterable[_Stretch]) -> list[_Stretch]:
+    """The stretches of one level that meet its newest, once they are enough to be merged.
+
+    Stretches that follow each other are never merged, since a batch only opens those next to its own.
+    """
+    levels = defaultdict(list)
+    for one in stretches:
+        levels[one.level].append(one)
+    for peers in levels.values():
+        meeting = [one for one in peers if one.first <= peers[-1].last and one.last >= peers[-1].first]
+        if len(meeting) >= MERGE_EVERY:
+            return meeting
+    return []
+
+
+def _joined(crowd: Iterable[_Stretch], folder: str) -> _Stretch:
+    firsts, lasts, rows, _, levels = zip(*crowd)
+    return _Stretch(min(firsts), max(lasts), sum(rows), folder, levels[0] + 1)
+
+
 def _is_due(whole: _Stretch, *changes: _Stretch) -> bool:
     return len(changes) >= MAX_VERSIONS or sum(change.rows for change in changes) >= whole.rows

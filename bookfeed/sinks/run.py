@@ -52,9 +52,9 @@ class Run:
         """An append-only table in the output folder."""
         return StoredTable(self.spark, f"{self.out}/{name}", by_book=by_book)
 
-    def period_table(self, name: str, clock: Clock) -> PeriodTable:
+    def period_table(self, name: str, clock: Clock, sorted_by: str | None = None) -> PeriodTable:
         """An append-only table in the output folder that is partitioned by event time or a counter."""
-        return PeriodTable(self.spark, f"{self.out}/{name}", clock)
+        return PeriodTable(self.spark, f"{self.out}/{name}", clock, sorted_by=sorted_by)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A table in the output folder that has one current row per key, of which ``book_id`` is a part."""

@@ -114,13 +114,18 @@ class StoredTable:
         bucketed = rows.withColumn(BUCKET, book_bucket(bucket_bits(rows.count())))
         return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "book_id")
 
+    def _page_rows(self) -> int | None:
+        """The most rows of a Parquet page, where that isn't left to Spark."""
+        return None
+
     def _describe(self, folder: str, schema: StructType) -> dict[str, Any]:
         """What to note about a load that has been written."""
         return {}
 
     def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         folder = f"{LOAD}={name}.{uuid.uuid4().hex[:12]}"
-        write_parquet(self._partitioned(rows), f"{self.path}/{folder}", self._partitions() or partition_by)
+        partitions = self._partitions() or partition_by
+        write_parquet(self._partitioned(rows), f"{self.path}/{folder}", partitions, self._page_rows())
         return folder
 
     def _commit(self, attempt: Commit, number: int) -> Commit:
@@ -138,6 +143,7 @@ class StoredTable:
         remove_own(self.spark, f"{self.path}/{folder}")
 
     def _merge_newest(self, commits: list[Commit], schema: StructType) -> dict[str, Any]:
+        """Write a larger copy of some loads if one is due, and return what the next commit must note about it."""
         span = 1
         while commits and len(commits) % (span * MERGE_EVERY) == 0:
             span *= MERGE_EVERY

@@ -126,9 +126,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/bookfeed-{purpose}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), page_rows: int | None = None) -> None:
+    """Write a new Parquet folder. A page is the least that a reader can skip, and ``page_rows`` makes it smaller."""
+    options = {"parquet.page.row.count.limit": page_rows} if page_rows else {}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def materialize(rows: DataFrame, *more_rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

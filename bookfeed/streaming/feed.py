@@ -22,7 +22,7 @@ _POCKET_MONTH = (*POCKET, "month_start")
 
 def movements_table(spark: SparkSession, out: str) -> PeriodTable:
     """Every movement seen so far, once."""
-    return PeriodTable(spark, f"{out}/movements", Clock.of_time("completed_at"))
+    return PeriodTable(spark, f"{out}/movements", Clock.of_time("completed_at"), sorted_by="book_id")
 
 
 def balances_table(spark: SparkSession, out: str) -> KeyedTable:
@@ -117,7 +117,7 @@ def start_pending_settlement(feed: DataFrame, out: str, days: int = 90, interval
     """
 
     def settle(batch: DataFrame, run: Run) -> None:
-        stored = run.period_table("versions", Clock.of_time("received_at"))
+        stored = run.period_table("versions", Clock.of_time("received_at"), sorted_by="book_id")
         arrived = stored.append(payment_versions(batch), run.load)
         recent = stored.near(arrived, before=run.load, look_back=math.ceil(timedelta(days=days).total_seconds()))
         versions = arrived.withColumn("is_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)

@@ -116,8 +116,8 @@ def failing_write(table):
     """Make loads of a table stop after their data is written but before they are committed."""
     write = tables.write_parquet
 
-    def stop_short(rows, path, partition_by=()):
-        write(rows, path, partition_by)
+    def stop_short(rows, path, *layout):
+        write(rows, path, *layout)
         if f"/{table}/load=" in path:
             raise OSError(f"stopped while writing {table}")
 

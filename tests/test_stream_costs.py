@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookfeed.sinks import periods
+from bookfeed.sinks.commits import CommitLog
 from bookfeed.sinks.contents import ContentStore
 from bookfeed.sinks.periods import Clock, KeyedTable
 from bookfeed.sinks.tables import StoredTable
 from bookfeed.streaming import feed, files, journal
 from bookfeed.streaming.batches import read_drops
 from tests.builders import app_line, export_file, exports, feed_row, purchase, table
-from tests.helpers import assert_same_rows, final_plan, rows_of, scanned, settings
+from tests.helpers import assert_same_rows, failing_write, final_plan, rows_of, scanned, settings
 
 
 def ticks(spark, *readings):
@@ -45,6 +46,57 @@ def test_late_rows_and_a_look_back_open_only_their_own_periods(spark, run, monke
     assert near(91, look_back=12) == [71, 79, 85] and near(91, look_back=11) == [85]
 
 
+def test_batches_that_crowd_one_period_are_merged_in_tiers_without_changing_any_read(spark, run, monkeypatch):
+    monkeypatch.setattr(periods, "MERGE_EVERY", 3)
+    stored, opened = run.period_table("ticks", Clock.of_counter("tick", span=100)), []
+    batches = [(number, 99 - number, 100 + number) for number in range(11)]
+    for number, readings in enumerate(batches):
+        stored.append(ticks(spark, *readings), f"batch{number}")
+        opened.append(scanned(stored.near(ticks(spark, 50)))[0])
+
+    assert opened == [1, 2, 3, 2, 3, 4, 3, 4, 5, 4, 3]
+    assert scanned(stored.near(ticks(spark, 105))) == (1, 1)
+    for seen in (3, 4, 10, 11):
+        found = stored.near(ticks(spark, 50, 100, 199), before=f"batch{seen}")
+        assert_same_rows(rows_of(found), [(tick,) for readings in batches[:seen] for tick in readings])
+    assert stored.read().count() == 33
+
+
+def test_a_merge_that_stops_or_that_two_runs_make_at_once_doubles_nothing(spark, run, monkeypatch):
+    monkeypatch.setattr(periods, "MERGE_EVERY", 2)
+    stored, add = run.period_table("ticks", Clock.of_counter("tick", span=100)), CommitLog.add
+
+    def append(number):
+        stored.append(ticks(spark, number, 99), f"batch{number}")
+
+    def overtaken(log, *commit, **options):
+        monkeypatch.setattr(CommitLog, "add", add)
+        append(3)
+        return add(log, *commit, **options)
+
+    append(0)
+    append(1)
+    with failing_write("ticks"), pytest.raises(OSError):
+        append(2)
+    monkeypatch.setattr(CommitLog, "add", overtaken)
+    append(2)
+    assert ["merged_periods" in commit.notes for commit in stored.commits()] == [False, False, True, True]
+    assert sorted(tick for (tick,) in rows_of(stored.near(ticks(spark, 99)))) == [0, 1, 2, 3] + [99] * 4
+
+
+def test_a_batch_reads_only_its_own_books_pages_of_a_crowded_period(spark, run, monkeypatch):
+    monkeypatch.setattr(periods, "MERGE_EVERY", 2)
+    stored = run.period_table("ticks", Clock.of_counter("tick", span=100), sorted_by="book_id")
+    for number in range(3):
+        rows = spark.range(50_000).selectExpr(f"id % 1000 * 3 + {number} AS book_id", "id div 1000 AS tick")
+        stored.append(rows, f"batch{number}")
+
+    found = stored.near(ticks(spark, 7).withColumn("book_id", F.explode(F.lit([4, 2900]))))
+    n_files, n_rows = scanned(found)
+    assert n_files == 2 and n_rows <= 2 * n_files * 2 * periods.ROWS_PER_PAGE
+    assert_same_rows(rows_of(found), [(book_id, tick) for book_id in (4, 2900) for tick in range(50)])
+
+
 def test_upserts_keep_the_latest_row_and_rewrite_only_busy_periods(spark, run, monkeypatch):
     monkeypatch.setattr(periods, "MAX_VERSIONS", 3)
     state = KeyedTable(spark, f"{run.out}/state", Clock.of_counter("tick", span=10), ["tick", "key"])
