@@ -26,9 +26,9 @@ _SET_BITS_PER_WORD = 12
 def may_be_among(rows: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> Column:
     """A condition that holds for all ``keys`` of ``rows``, and for few others. The rows are read at once.
 
-    The first key must be a whole number that is never null. Its ranges are part of the condition and reach the Parquet
-    reader, which skips the other pages of a table that is sorted by it. With more keys than ``max_words`` can tell
-    apart, the condition holds for nearly all in those ranges.
+    The first key must be a whole number. Its ranges are part of the condition and reach the Parquet reader, which skips
+    the other pages of a table that is sorted by it. With more keys than ``max_words`` can tell apart, the condition
+    holds for nearly all in those ranges. Null keys match each other.
     """
     leading = F.col(keys[0]).cast("bigint")
     hashed = F.xxhash64(leading, *keys[1:])
@@ -37,13 +37,16 @@ def may_be_among(rows: DataFrame, keys: Sequence[str], max_words: int = MAX_WORD
     ones = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
     mask = reduce(lambda others, one: others.bitwiseOR(one), ones)
 
-    filled = rows.groupBy(word_no % max_words).agg(F.bit_or(mask), F.min(leading), F.max(leading)).collect()
+    extent = F.min(F.zeroifnull(leading)), F.max(F.zeroifnull(leading)), F.bool_or(leading.isNull())
+    filled = rows.groupBy(word_no % max_words).agg(F.bit_or(mask), *extent).collect()
     if not filled:
         return F.lit(False)
-    numbers, bits, lowest, highest = zip(*filled)
+    numbers, bits, lowest, highest, has_null = zip(*filled)
     words = _folded(dict(zip(numbers, bits)), max_words)
     word = F.get(F.from_json(F.lit(json.dumps(words)), "array<bigint>"), word_no % len(words))
     in_ranges = reduce(or_, (F.col(keys[0]).between(*ends) for ends in _covering_ranges(zip(lowest, highest))))
+    if any(has_null):
+        in_ranges |= F.isnull(keys[0])
     return in_ranges & (F.bitwise_not(word).bitwiseAND(mask) == 0)
 
 

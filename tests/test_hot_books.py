@@ -62,6 +62,12 @@ def test_the_ranges_of_a_key_filter_hold_scattered_and_extreme_keys(spark):
     assert wanted.where(in_books_of(wanted)).count() == len(ids)
 
 
+@pytest.mark.parametrize("wanted", ["book_id IS NULL", "book_id IS NULL OR book_id = 7", "book_id = 7"])
+def test_a_key_filter_keeps_a_null_key_only_if_it_is_wanted(spark, wanted):
+    keyed = spark.range(20, numPartitions=1).selectExpr("nullif(id, 3) AS book_id")
+    assert rows_of(keyed.where(in_books_of(keyed.where(wanted)))) == rows_of(keyed.where(wanted))
+
+
 def test_a_run_for_far_apart_books_reads_only_their_pages_of_the_register(spark, tmp_path):
     columns = "id div 100 AS book_id", "array(named_struct('tag', 'csvid', 'val', string(id))) meta", "'' booked_by"
     register = IdRegister(spark, str(tmp_path), buckets=2, folders=["load=first"])
