@@ -62,6 +62,11 @@ class Clock(NamedTuple):
         """For state that has no time. The periods are blocks of books, so their number grows with the books."""
         return cls.of_counter("book_id", BOOKS_PER_PERIOD)
 
+    @classmethod
+    def stopped(cls) -> Clock:
+        """For rows that are only ever looked up by a scattered key. They all lie in one period."""
+        return cls(F.lit(0), 1)
+
 
 class _Stretch(NamedTuple):
     """The lowest and highest reading among some rows of one period, how many they are, and in which folder.
@@ -81,7 +86,7 @@ class PeriodTable(StoredTable):
     """An append-only table that is partitioned by the periods of its ``clock``.
 
     Attributes:
-        sorted_by: A column of whole numbers, never null, by which each period is sorted and cut into small pages.
+        sorted_by: A column of whole numbers by which each period is sorted and cut into small pages.
     """
 
     clock: Clock

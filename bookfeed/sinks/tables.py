@@ -13,7 +13,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import takewhile
 from typing import Any, Self
@@ -97,7 +97,11 @@ class StoredTable:
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one committed load."""
-        return self._read([commit.folder for commit in self.commits() if commit.load == load], None).drop(LOAD)
+        return self.read_loads([load])
+
+    def read_loads(self, loads: Container[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of some committed loads. The folders of the others aren't even listed."""
+        return self._read([commit.folder for commit in self.commits() if commit.load in loads], schema).drop(LOAD)
 
     def latest(self, schema: StructType | None = None) -> DataFrame:
         """The newest load alone, for tables such as a model or a repaired journal that each run writes whole."""
@@ -154,9 +158,9 @@ class StoredTable:
         return {"merged": [first, end, self._write(rows, f"merged.{first:08d}.{end:08d}")]}
 
     @staticmethod
-    def _cover(commits: list[Commit], first: int = 0) -> list[str]:
-        """Folders that hold the loads from number ``first`` on once each, using the largest merged copies there are."""
-        merged = sorted(commit.notes["merged"] for commit in commits if "merged" in commit.notes)
+    def _cover(commits: list[Commit], first: int = 0, kinds: Sequence[str] = ("merged",)) -> list[str]:
+        """Folders that hold the loads from number ``first`` on once each, using the largest copies of those kinds."""
+        merged = sorted(commit.notes[kind] for commit in commits for kind in kinds if kind in commit.notes)
         copies = {start: (folder, end) for start, end, folder in merged}
         cover = []
         while first < len(commits):

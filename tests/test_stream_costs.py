@@ -1,5 +1,6 @@
 """A micro-batch must cost what it brings, and not what the stream has seen. Costs are the metrics of Spark's scans."""
 
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from functools import partial
@@ -124,7 +125,7 @@ def test_a_batch_with_scattered_ids_reads_only_its_own_buckets(spark, run):
     sheets = table(spark, "export_files", [*(export_file(n, None, "enpara") for n in wanted), export_file(7, [])])
 
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        limited = store(spark).limited_to(sheets)
+        limited = store(sheets)
         n_files, n_rows = scanned(limited.sheet_cells, below="sheet_cells")
         assert "dynamicpruningexpression(file_bucket" in final_plan(limited.sheet_cells)
     assert n_files <= 2 * len(wanted) and n_rows <= 0.1 * 1200
@@ -132,6 +133,33 @@ def test_a_batch_with_scattered_ids_reads_only_its_own_buckets(spark, run):
     assert limited.pdf_lines.isEmpty()
 
 
+def test_only_loads_that_may_hold_a_batchs_files_are_listed(spark, run):
+    def add(load, *file_ids):
+        listed = ticks(spark, *file_ids).toDF("file_id")
+        cells = listed.selectExpr("file_id", "1 AS row_no", "1 AS col_no", f"'{load}' AS cell")
+        lines = listed.selectExpr("-file_id AS file_id", "1 AS line_no", "1 AS page_no", f"'{load}' AS line_text")
+        store.add(cells, lines, load)
+
+    def loads_of(content):
+        return {re.search(r"load=\d+\.(\w+)", path)[1] for path in content.inputFiles() if "/load=" in path}
+
+    store = ContentStore(run.out)
+    arrived = table(spark, "export_files", [export_file(2, None, "enpara"), export_file(-3, None, "enparacc")])
+    assert store(arrived).sheet_cells.isEmpty()
+    add("a", 1, 2)
+    add("b", 3, 2**62)
+    with failing_write("index"), pytest.raises(OSError):
+        add("c", 2)
+    found = store(arrived)
+    assert (loads_of(found.sheet_cells), loads_of(found.pdf_lines)) == ({"a", "c"}, {"b", "c"})
+
+    add("c", 2)
+    found = store(arrived)
+    assert (loads_of(found.sheet_cells), loads_of(found.pdf_lines)) == ({"a", "c"}, {"b"})
+    assert_same_rows(rows_of(found.sheet_cells, "file_id", "cell"), [(2, "a"), (2, "c")])
+    assert rows_of(found.pdf_lines, "file_id", "line_text") == [(-3, "b")]
+
+
 def day(number):
     return datetime(2020, 1, 10) + timedelta(days=61 * number)
 
@@ -152,8 +180,8 @@ def export_batch(number):
     return [export_file(number, lines, received_day=number + 1)]
 
 
-def app_bank_only(spark):
-    return exports(spark, []).only("revolut")
+def app_bank_only(arrived):
+    return exports(arrived.sparkSession, []).only("revolut").limited_to(arrived)
 
 
 def start_sync(stream, out, interval):
