@@ -13,10 +13,15 @@ from bookfeed.sources.bulk_csv import BulkFile, scan_bulk_csv, scan_bulk_export
 from bookfeed.sources.exports import oldest_first
 from bookfeed.sources.scan import Scan
 
+PART_RECORDS = 2**18
 
-def run_bulk_parse(file: BulkFile, layout: Layout, run: Run) -> Scan:
-    """As :func:`~bookfeed.jobs.parse.run_parse`. Each monthly file is streamed to storage by one task."""
-    return file_by_month(scan_bulk_export(file, layout, with_lines=True), run)
+
+def run_bulk_parse(file: BulkFile, layout: Layout, run: Run, part_records: int = PART_RECORDS) -> Scan:
+    """As :func:`~bookfeed.jobs.parse.run_parse`.
+
+    Many tasks sort and write a month, in parts of at most ``part_records`` records, whose bytes are then joined.
+    """
+    return file_by_month(scan_bulk_export(file, layout, with_lines=True), run, part_records)
 
 
 def run_bulk_sync(

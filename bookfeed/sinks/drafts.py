@@ -3,6 +3,9 @@
 It takes two writes. In the first, every task attempt fills a hidden folder of its own with drafts, and the commit notes
 which attempts count. In the second, tasks move those drafts into place and keep a copy of what they replace, so that no
 single process has to touch every file. An abort of either write leaves the files as they were, and no draft.
+
+A very large file is first written in parts, by many tasks, as drafts that are never published. The task that makes the
+file's own draft then only copies their bytes in order.
 """
 
 import json
@@ -33,6 +36,7 @@ DRAFTS_PREFIX = "_drafts-"
 OPEN_FILES = 8
 
 _WAITING_FILES = 64
+_COPIED_BYTES = 1 << 20
 _REMOVAL_ATTEMPTS = 10
 
 
@@ -73,6 +77,17 @@ class Drafts:
         self._put_list(f"{attempt}/paths", paths)
         return attempt
 
+    def listed(self, attempt: str) -> dict[str, str]:
+        """The name of each of an attempt's drafts, by its path."""
+        return {path: f"{attempt}/{number}" for number, path in enumerate(self._get_list(f"{attempt}/paths"))}
+
+    def read(self, draft: str) -> Iterator[pa.Buffer]:
+        """A draft's bytes in one or more pieces of a bounded size."""
+        with self._store.open_input_stream(f"{self._root}/{draft}", compression=None) as stream:
+            yield stream.read_buffer(_COPIED_BYTES)
+            while piece := stream.read_buffer(_COPIED_BYTES):
+                yield piece
+
     def seal(self, attempts: list[str]) -> None:
         """Note which attempts count: one for each partition."""
         self._put_list("sealed", attempts)
@@ -170,6 +185,22 @@ class _DraftWriter(DataSourceArrowWriter):
         Drafts(self.folder_uri, self.job).remove()
 
 
+def write_parts(folder_uri: str, job: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a partition's ``content`` as drafts that won't be sealed, and give each ``path`` with its ``draft``."""
+    drafts = Drafts(folder_uri, job)
+    if written := drafts.listed(drafts.write(chain.from_iterable(map(_joined_by_path, batches)))):
+        yield pa.RecordBatch.from_pydict({"path": list(written), "draft": list(written.values())})
+
+
+@dataclass
+class _PartJoiner(_DraftWriter):
+    """Takes rows of ``path`` and the ``draft`` of one of its parts, those of one path in one partition and in order."""
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
+        drafts, parts = Drafts(self.folder_uri, self.job), chain.from_iterable(batch.to_pylist() for batch in iterator)
+        return _Written(drafts.write((part["path"], piece) for part in parts for piece in drafts.read(part["draft"])))
+
+
 def _joined_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
     paths, content = pc.run_end_encode(batch["path"]), batch["content"]
     per_path = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], content)
@@ -196,7 +227,7 @@ class _Publisher(DataSourceArrowWriter):
 
 
 class NamedFiles(DataSource):
-    """Its options are the ``folder`` as a URI, the ``job``, and the ``step``: ``draft`` or ``publish``."""
+    """Its options are the ``folder`` as a URI, the ``job``, and the ``step``: ``draft``, ``join`` or ``publish``."""
 
     @classmethod
     def name(cls) -> str:
@@ -205,5 +236,5 @@ class NamedFiles(DataSource):
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
         """The writer of the step."""
-        step = {"draft": _DraftWriter, "publish": _Publisher}[self.options["step"]]
+        step = {"draft": _DraftWriter, "join": _PartJoiner, "publish": _Publisher}[self.options["step"]]
         return step(self.options["folder"], self.options["job"])

@@ -51,7 +51,9 @@ class MonthlyFolder:
         clock = Clock.of_time(month_start(F.col("first_time")))
         return PeriodTable(self.spark, f"{self.out}/manifest", clock, sorted_by="book_id")
 
-    def update(self, scan: Scan, load: str, patience: float = PATIENCE_SECONDS) -> None:
+    def update(
+        self, scan: Scan, load: str, patience: float = PATIENCE_SECONDS, part_records: int | None = None
+    ) -> None:
         """Write the months for which a scanned export is the latest so far, and leave all others alone.
 
         The scan must be materialized with its CSV lines. The files stay only if the run's load of the manifest is
@@ -60,13 +62,16 @@ class MonthlyFolder:
 
         Overlapping runs publish in turn, so an older export never ends up over a newer one. A run that has waited
         ``patience`` seconds raises :class:`~bookfeed.sinks.commits.ConcurrentLoadError`, and has changed nothing.
+
+        With ``part_records``, a month is sorted and written in parts of at most so many records, by many tasks.
         """
+        part = F.call_function("div", F.col("place"), F.lit(part_records)) if part_records else None
         with CommitLog(self.spark, self._deliveries.path).turn(load, patience), scratch_scope(self.spark):
             if load in self._deliveries.loads():
                 return
             decided = materialize(self._decide(materialize(_deliveries_of(scan))))
             pieces = _csv_pieces(scan, decided.where("written").select("file_id", "chunk", "path"))
-            with publishing(pieces, f"{self.out}/months", [F.asc_nulls_first("place")], "csv_line"):
+            with publishing(pieces, f"{self.out}/months", [F.asc_nulls_first("place")], "csv_line", part):
                 self._record(decided, load)
 
     def _decide(self, delivered: DataFrame) -> DataFrame:

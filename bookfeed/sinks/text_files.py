@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookfeed.functions.text import ColumnOrName, as_column
-from bookfeed.sinks.drafts import DRAFTS_PREFIX, OPEN_FILES, Drafts, NamedFiles
+from bookfeed.sinks.drafts import DRAFTS_PREFIX, OPEN_FILES, Drafts, NamedFiles, write_parts
 from bookfeed.storage import qualified_uri
 
 # Tasks get this module's functions by value, so executors need no copy of the package.
@@ -61,19 +61,44 @@ def _register_format(spark: SparkSession) -> None:
         spark.conf.set(_IS_REGISTERED, "true")
 
 
+def _file_by_file(pieces: DataFrame, order: Sequence[ColumnOrName], text: ColumnOrName) -> DataFrame:
+    in_order = pieces.repartition("path").sortWithinPartitions("path", *order)
+    return in_order.select("path", as_column(text).alias("content"))
+
+
+def _written_parts(contents: DataFrame, folder: str, job: str) -> DataFrame:
+    """Write contents whose ``path`` ends in ``/<part>``, and list the drafts of each whole file in order."""
+    written = contents.mapInArrow(partial(write_parts, folder, job), "path string, draft string")
+    part = F.substring_index("path", "/", -1).try_cast("bigint").alias("part")
+    parts = written.select(F.regexp_replace("path", r"/[^/]*\z", "").alias("path"), part, "draft")
+    # The list is tiny next to the parts it names, and would otherwise be left to one task.
+    spread = parts.repartition(contents.sparkSession.sparkContext.defaultParallelism, "path")
+    return spread.sortWithinPartitions("path", "part")
+
+
 @contextmanager
 def publishing(
-    pieces: DataFrame, folder: str, order: Sequence[ColumnOrName], text: ColumnOrName = "text"
+    pieces: DataFrame,
+    folder: str,
+    order: Sequence[ColumnOrName],
+    text: ColumnOrName = "text",
+    part: Column | None = None,
 ) -> Iterator[None]:
     """Write the ``text`` of all rows with the same relative ``path`` to that file, in ``order``, and run the block.
 
     Text is written as UTF-8, and bytes as they are. No file appears before all have been written, and each replaces an
     older one at once. If the writing or the block fails, all files are as they were before and no draft is left.
+
+    For very large files give ``part``, a whole number that never falls along the order and may be null at the start.
+    Each part is then sorted and written by a task of its own.
     """
     spark = pieces.sparkSession
     options = {"folder": _arrow_uri(spark, folder), "job": uuid.uuid4().hex}
-    in_order = pieces.repartition("path").sortWithinPartitions("path", *order)
-    contents = in_order.select("path", as_column(text).alias("content"))
+    if part is None:
+        drafting = {"draft": _file_by_file(pieces, order, text)}
+    else:
+        parts = pieces.withColumn("path", F.concat_ws("/", "path", F.coalesce(part.cast("string"), F.lit(""))))
+        drafting = {"join": _written_parts(_file_by_file(parts, order, text), **options)}
     shares = spark.sparkContext.defaultParallelism
     publishers = spark.range(shares, numPartitions=shares).selectExpr("id AS share", f"{shares} AS shares")
 
@@ -81,7 +106,7 @@ def publishing(
     drafts = Drafts(*options.values())
     drafts.create()
     try:
-        for step, rows in {"draft": contents, "publish": publishers}.items():
+        for step, rows in {**drafting, "publish": publishers}.items():
             rows.write.save(format=NamedFiles.name(), mode="append", step=step, **options)
         yield
     except BaseException:

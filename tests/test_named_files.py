@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bookfeed.jobs.parse import run_parse
 from bookfeed.sinks.drafts import Drafts
 from bookfeed.sinks.monthly import MonthlyFolder
-from bookfeed.sinks.text_files import write_text_files
+from bookfeed.sinks.text_files import publishing, write_text_files
 from tests.builders import app_line, export_file, exports
 from tests.helpers import assert_same_rows, failing_write, rows_of, settings
 
@@ -61,6 +61,25 @@ def test_a_path_cannot_lead_out_of_the_folder(spark, tmp_path):
     assert everything_below(tmp_path) == {}
 
 
+def test_a_large_file_is_written_in_parts_by_many_tasks_and_joined_in_order(spark, folder):
+    places = spark.range(-5000, 20_001).selectExpr("nullif(id, 20000) AS place")
+    lines = places.selectExpr("'00/file' AS path", "place", "rpad(coalesce(string(place), 'head'), 600, '.') AS text")
+    lines = lines.union(spark.sql("SELECT 'empty', 0, ''"))
+    expected = "".join(str(place).ljust(600, ".") for place in ["head", *range(-5000, 20_000)]).encode()
+    before, apart = everything_below(folder), {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, apart), publishing(lines, str(folder), ["place"], part=F.expr("place div 1000")):
+        written = [sum(part.stat().st_size for part in task.iterdir()) for task in folder.glob("_drafts-*/*/")]
+    assert max(written) < len(expected) / 3 and sum(written) >= len(expected)
+    assert everything_below(folder) == before | {"00/file": expected, "empty": b""}
+
+
+def test_a_part_that_fails_changes_nothing(pieces, folder):
+    before, text = everything_below(folder), F.when(F.col("id") == 199, F.raise_error("torn")).otherwise(F.col("text"))
+    with pytest.raises(Exception, match="torn"), publishing(pieces, str(folder), ["id"], text, F.expr("id div 3")):
+        pytest.fail("a file without one of its parts was published")
+    assert everything_below(folder) == before
+
+
 def test_only_sealed_attempts_count_and_every_step_may_be_repeated(folder):
     before, drafts = everything_below(folder), Drafts(folder.as_uri(), "job")
     drafts.create()
