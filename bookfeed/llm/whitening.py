@@ -1,17 +1,19 @@
 """Whitening embeddings: projecting them on their principal components, each scaled to a variance of one.
 
-Tasks add up their rows' centred outer products, and Spark adds up the tasks' sums entry by entry. Only that one square
+Every batch of vectors is centred on its own mean before anything is multiplied. Tasks pool their batches' moments, and
+Spark pools the tasks' entry by entry (Chan, Golub and LeVeque, 1983), so a fit reads the vectors once. Only one square
 matrix reaches the driver, where :mod:`bookfeed.llm.qdwh` splits it into components. The map that is broadcast back is
 as small, so neither grows with the rows, and the vectors themselves are never shuffled.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookfeed.llm.arrays import matrix_column, padded_matrix
@@ -22,6 +24,9 @@ from bookfeed.llm.runtime import Batches, map_batches
 # A covariance of this width takes 128 MiB.
 MAX_WIDTH = 4096
 
+_PARTIALS = "place long, count long, row_mean double, column_mean double, own double"
+_COUNTING_PLACE = -1
+
 
 class Moments(NamedTuple):
     """The number of some vectors, their mean, and their covariance with that number as divisor."""
@@ -30,29 +35,72 @@ class Moments(NamedTuple):
     mean: np.ndarray
     covariance: np.ndarray
 
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "Moments":
+        """The moments of one or more rows."""
+        if (width := matrix.shape[1]) > MAX_WIDTH:
+            raise ValueError(f"vectors of {width} entries are too wide for one covariance; the most is {MAX_WIDTH}")
+        shifted = matrix - matrix[0]
+        centred = shifted - shifted.mean(axis=0)
+        return cls(len(matrix), matrix[0] + shifted.mean(axis=0), centred.T @ centred / len(matrix))
+
+    def pooled_with(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors together, the narrower ones filled up with zeros."""
+        narrow, wide = sorted((self, other), key=lambda moments: len(moments.mean))
+        padding, share = (0, len(wide.mean) - len(narrow.mean)), narrow.count / (self.count + other.count)
+        gap = np.pad(narrow.mean, padding) - wide.mean
+        within = share * np.pad(narrow.covariance, padding) + (1 - share) * wide.covariance
+        between = np.outer(share * gap, (1 - share) * gap)
+        return Moments(self.count + other.count, wide.mean + share * gap, within + between)
+
 
 def _usable(embeddings: DataFrame, column: str) -> DataFrame:
     return embeddings.where(all_finite(F.col(column).cast("array<double>")))
 
 
 def moments_of(embeddings: DataFrame, column: str = "embedding") -> Moments:
-    """The moments of all usable vectors, in two passes: they are centred before anything is multiplied."""
-    vectors = _usable(embeddings, column).select(F.col(column).cast("array<double>").alias("vector"))
-    # A leading one makes the first sum the count.
-    entries = vectors.select(F.posexplode(F.array_prepend("vector", 1.0)).alias("place", "value"))
-    count, *sums = _totals(entries).tolist() or [0]
-    if len(sums) > MAX_WIDTH:
-        raise ValueError(f"vectors of {len(sums)} entries are too wide for one covariance; the most is {MAX_WIDTH}")
-    mean = np.array(sums) / max(count, 1)
-    scatter = _totals(map_batches(vectors, _scatter, "place long, value double", mean=mean))
-    covariance = np.zeros((len(mean), len(mean)))
-    upper = np.triu_indices(len(mean))
-    covariance[upper] = covariance.T[upper] = scatter / max(count, 1)
-    return Moments(int(count), mean, covariance)
-
-
-def _totals(entries: DataFrame) -> np.ndarray:
-    return entries.groupBy("place").agg(F.sum("value").alias("total")).toArrow().sort_by("place")["total"].to_numpy()
+    """The moments of all usable vectors, in one pass. They are centred before anything is multiplied."""
+    return _pooled(map_batches(_vectors(embeddings, column), _partial_moments, _PARTIALS))
+
+
+def _vectors(embeddings: DataFrame, column: str) -> DataFrame:
+    return _usable(embeddings, column).select(F.col(column).cast("array<double>").alias("vector"))
+
+
+def _partial_moments(batches: Batches) -> Batches:
+    """A task's moments, as a row for each entry of the covariance's lower triangle and one that only counts."""
+    total = Moments(0, np.zeros(0), np.zeros((0, 0)))
+    for batch in filter(len, batches):
+        total = total.pooled_with(Moments.of(padded_matrix(batch["vector"], np.float64)))
+    rows, columns = np.tril_indices(len(total.mean))
+    entries = {"row_mean": total.mean[rows], "column_mean": total.mean[columns], "own": total.covariance[rows, columns]}
+    places = {"place": np.arange(_COUNTING_PLACE, len(rows)), "count": np.full(len(rows) + 1, total.count)}
+    if total.count:
+        yield pa.record_batch(places | {name: np.append(0.0, values) for name, values in entries.items()})
+
+
+def _pooled(partials: DataFrame) -> Moments:
+    """Pool the tasks' moments entry by entry: the mean of their covariances, plus the covariance of their means."""
+    same_entry = Window.partitionBy("place")
+    shared = partials.withColumn("share", F.col("count") / F.sum("count").over(same_entry))
+    share, means = F.col("share"), ("row_mean", "column_mean")
+    # Means are averaged as distances from the lowest, so that equal ones come out exactly as they are.
+    lowest = shared.withColumns({f"lowest_{name}": F.min(name).over(same_entry) for name in means})
+    above = {name: F.sum(share * (F.col(name) - F.col(f"lowest_{name}"))).over(same_entry) for name in means}
+    centred = lowest.withColumns({f"pooled_{name}": F.col(f"lowest_{name}") + above[name] for name in means})
+    row_gap, column_gap = (F.col(name) - F.col(f"pooled_{name}") for name in means)
+    entry = F.sum(share * (F.col("own") + row_gap * column_gap))
+    pooled = centred.groupBy("place").agg(F.sum("count"), *(F.max(f"pooled_{name}") for name in means), entry)
+    _, counts, *entries = (column.to_numpy() for column in pooled.toArrow().sort_by("place").columns)
+
+    count, (row_means, column_means, covariances) = int(counts.max(initial=0)), (values[1:] for values in entries)
+    present = counts[1:] / max(count, 1)
+    rows, columns = np.tril_indices(width := math.isqrt(2 * len(present)))
+    mean, covariance = (present * row_means)[rows == columns], np.zeros((width, width))
+    # A task whose vectors are all too short for an entry's row has zeros there, but not always in its column.
+    between = np.where(present < 1, row_means * (column_means - mean[columns]), 0.0)
+    covariance[rows, columns] = covariance[columns, rows] = present * (covariances + between)
+    return Moments(count, mean, covariance)
 
 
 def _centred(vectors: pa.Array, mean: np.ndarray) -> np.ndarray:
@@ -60,15 +108,6 @@ def _centred(vectors: pa.Array, mean: np.ndarray) -> np.ndarray:
     return np.pad(matrix, ((0, 0), (0, len(mean) - matrix.shape[1]))) - mean
 
 
-def _scatter(batches: Batches, mean: np.ndarray) -> Batches:
-    total = np.zeros((len(mean), len(mean)))
-    for batch in batches:
-        centred = _centred(batch["vector"], mean)
-        total += centred.T @ centred
-    upper = total[np.triu_indices(len(mean))]
-    yield pa.record_batch({"place": np.arange(len(upper)), "value": upper})
-
-
 @dataclass(frozen=True, eq=False)
 class Whitening:
     """The leading principal components of some vectors.
@@ -109,24 +148,31 @@ class Whitening:
         A component without variance is 0 in every row. Entries beyond the fitted width are ignored. Other columns may
         have any names, and no rows give no rows.
         """
-        scales = np.divide(1, np.sqrt(self.variances), out=np.zeros(len(self.variances)), where=self.variances > 0)
-        shared = embeddings.sparkSession.sparkContext.broadcast((self.moments.mean, self.components * scales))
         rows = _usable(embeddings, column).withColumn(column, F.col(column).cast("array<double>"))
-        return map_batches(rows, _whiten, rows.schema.toDDL(), column=column, shared=shared)
+        return map_batches(rows, _whiten, rows.schema.toDDL(), column=column, shared=self._shared(rows.sparkSession))
 
     def identity_error(self, embeddings: DataFrame, column: str = "embedding") -> float:
         """The largest entry, by size, of the whitened vectors' covariance less the identity, as measured on all rows.
 
         Components without variance are expected to stay without.
         """
-        measured = moments_of(self.apply(embeddings.select(column), column), column)
+        vectors, shared = _vectors(embeddings, column), self._shared(embeddings.sparkSession)
+        measured = _pooled(map_batches(vectors, _whitened_moments, _PARTIALS, shared=shared))
         if not measured.count:
             return 0.0
         return float(np.abs(measured.covariance - np.diag(self.variances > 0)).max(initial=0))
 
+    def _shared(self, spark: SparkSession) -> Broadcast:
+        scales = np.divide(1, np.sqrt(self.variances), out=np.zeros(len(self.variances)), where=self.variances > 0)
+        return spark.sparkContext.broadcast((self.moments.mean, self.components * scales))
+
 
 def _whiten(batches: Batches, column: str, shared: Broadcast) -> Batches:
     mean, projection = shared.value
     for batch in batches:
         whitened = matrix_column(_centred(batch[column], mean) @ projection)
         yield batch.set_column(batch.schema.get_field_index(column), column, whitened)
+
+
+def _whitened_moments(batches: Batches, shared: Broadcast) -> Batches:
+    return _partial_moments(_whiten(batches, "vector", shared))

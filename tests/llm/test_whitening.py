@@ -4,11 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from bookfeed.llm.qdwh import leading_eigenpairs, polar_factor
 from bookfeed.llm.queries import whitened_components
-from bookfeed.llm.whitening import Whitening
-from tests.helpers import rows_of
+from bookfeed.llm.whitening import MAX_WIDTH, Whitening, moments_of
+from tests.helpers import rows_of, settings
 from tests.llm.corpus import embeddings, sample_rows
 
 UNUSABLE = [None, [1.0, None, 1.0], [math.nan] * 3, [0.0, math.inf, 0.0]]
@@ -82,6 +83,36 @@ def test_a_far_mean_a_hot_vector_and_odd_rows(spark):
     assert whitening.identity_error(rows) < 1e-6 < whitening.identity_error(rows.where("vec_id > 100"))
 
 
+def test_moments_take_one_pass_and_do_not_depend_on_how_rows_fall_into_tasks_and_batches(spark):
+    rng, widths = np.random.default_rng(3), [0] * 20 + [2] * 25 + [5, 1, 3] * 10 + [4] * 5
+    vectors = [(100.0 * number + rng.normal(size=width)).tolist() for number, width in enumerate(widths)]
+    matrix = np.array([vector + [0] * (5 - len(vector)) for vector in vectors])
+    rows = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<double>")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    for passes, n_tasks in enumerate([1, 4], start=1):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+            count, mean, covariance = moments_of(rows.coalesce(n_tasks).mapInArrow(counted, rows.schema))
+        assert count == len(vectors) and n_read.value == passes * count
+        assert mean == pytest.approx(matrix.mean(axis=0), rel=1e-13)
+        assert covariance == pytest.approx(np.cov(matrix.T, bias=True), rel=1e-12)
+
+
+def test_copies_of_one_vector_have_no_variance_however_they_are_spread(spark):
+    whitening = Whitening.fit(spark.range(100, numPartitions=7).selectExpr("array(0.1D, 1e9D / 3) AS embedding"))
+    assert whitening.moments.mean.tolist() == [0.1, 1e9 / 3] and not whitening.moments.covariance.any()
+
+
+def test_vectors_that_are_too_wide_are_refused(spark):
+    with pytest.raises(PythonException, match="too wide"):
+        Whitening.fit(spark.sql(f"SELECT array_repeat(1D, {MAX_WIDTH + 1}) AS embedding"))
+
+
 def test_shorter_vectors_ties_and_components_without_variance(spark):
     vectors = [[1.0], [-1.0, 0.0], [0.0, 1.0, 0.0], [0.0, -1.0], []]
     rows = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)])
