@@ -137,6 +137,28 @@ class Whitening:
         noise = len(moments.mean) * EPSILON * (np.trace(moments.covariance) + EPSILON * moments.mean @ moments.mean)
         return cls(moments, np.where(variances > noise, variances, 0.0), components)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet folder with a row per dimension, so that later jobs can whiten their vectors alike."""
+        width = len(self.moments.mean)
+        table = {
+            "dimension": np.arange(width),
+            "count": np.full(width, self.moments.count),
+            "mean": self.moments.mean,
+            "variance": np.pad(self.variances, (0, width - len(self.variances))),
+            "covariance": matrix_column(self.moments.covariance),
+            "components": matrix_column(self.components),
+        }
+        spark.createDataFrame(pa.table(table)).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """What :meth:`save` has written, to the last bit."""
+        table = spark.read.parquet(path).toArrow().sort_by("dimension")
+        counts, mean, variances = (table[name].to_numpy() for name in ("count", "mean", "variance"))
+        matrices = (table[name].combine_chunks() for name in ("covariance", "components"))
+        covariance, components = (padded_matrix(rows, np.float64) for rows in matrices)
+        return cls(Moments(int(counts.max(initial=0)), mean, covariance), variances[: components.shape[1]], components)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of all variance; 0 if there is none."""

@@ -113,6 +113,16 @@ def test_vectors_that_are_too_wide_are_refused(spark):
         Whitening.fit(spark.sql(f"SELECT array_repeat(1D, {MAX_WIDTH + 1}) AS embedding"))
 
 
+@pytest.mark.parametrize("n_rows", [0, 50])
+def test_a_saved_whitening_treats_later_vectors_alike(spark, tmp_path, n_rows):
+    rows = spark.range(60, numPartitions=2).selectExpr("id", "array(sin(id), cos(id * id), id % 7) AS embedding")
+    fitted = Whitening.fit(rows.where(f"id < {n_rows}"), n_components=2)
+    fitted.save(spark, f"{tmp_path}/whitening")
+    loaded = Whitening.load(spark, f"{tmp_path}/whitening")
+    assert loaded.moments.count == n_rows and loaded.explained.tolist() == fitted.explained.tolist()
+    assert rows_of(loaded.apply(rows)) == rows_of(fitted.apply(rows))
+
+
 def test_shorter_vectors_ties_and_components_without_variance(spark):
     vectors = [[1.0], [-1.0, 0.0], [0.0, 1.0, 0.0], [0.0, -1.0], []]
     rows = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)])
