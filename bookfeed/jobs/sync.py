@@ -16,6 +16,7 @@ from bookfeed.sinks.fixed_books import StoredLookup
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.journal_text import Numbering, file_by_file, write_journal_text
 from bookfeed.sinks.run import Run
+from bookfeed.sinks.vote_register import VoteRegister
 from bookfeed.sources.csv_files import scan_csv_files
 from bookfeed.sources.exports import Exports, oldest_first, scan_exports
 from bookfeed.sources.scan import Scan
@@ -118,7 +119,8 @@ def append_bookings(
 ) -> None:
     """Append the first booking in ``order`` of every id that isn't in the journal's register.
 
-    Counter-accounts are looked up in ``history``, by default in the journal's buckets with the missing rows' books.
+    Counter-accounts are looked up in ``history``, by default in the journal's register of votes. Of the postings,
+    only those that were added since the last such run are read.
 
     If another run commits meanwhile, this one's load is refused and worked out again from the grown journal, without
     parsing anything again. The outcome is that of running them one after the other. A run that is refused ``attempts``
@@ -130,7 +132,9 @@ def append_bookings(
         seen = journal.pinned()
         if load in seen.loads() or (missing := materialize(seen.register().missing(distinct))).isEmpty():
             return
-        lookup = (history or Books(seen.postings(books=missing))).lookup(missing)
-        seen.book(materialize(with_counter_account(missing, lookup)), order, load)
+        if (votes := history) is None:
+            votes = VoteRegister(seen)
+            votes.catch_up()
+        seen.book(materialize(with_counter_account(missing, votes.lookup(missing))), order, load)
 
     retrying(attempt, attempts)
