@@ -65,7 +65,7 @@ def _exports(args: argparse.Namespace, run: Run) -> Exports:
 
 def _bulk_file(args: argparse.Namespace, run: Run) -> BulkFile:
     if len(args.files) > 1 or (args.layout and not can_be_split(BUILT_IN[args.layout])):
-        raise BadInputError("--split takes one file, which is UTF-8 CSV from its first line to its last")
+        raise BadInputError("--split takes one file, which is CSV in UTF-8 or Latin-1")
     return BulkFile(run.spark, args.files[0], args.book, args.account)
 
 

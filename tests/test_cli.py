@@ -133,8 +133,8 @@ def test_an_include_that_was_not_handed_in_is_reported(folder, capsys):
     assert printed.err == f"bookfeed: 1 set aside in {folder}/out/quarantine/journal_includes\n"
 
 
-def test_only_one_plain_csv_file_can_be_split(folder, capsys):
-    assert command(folder, "parse", "comdirect", CHECKING, "export (1).csv", "--split") == 1
+def test_only_one_csv_file_can_be_split(folder, capsys):
+    assert command(folder, "parse", "cepteteb", CHECKING, "export (1).csv", "--split") == 1
     assert "--split takes one file" in capsys.readouterr().err
 
 
