@@ -19,7 +19,7 @@ from bookfeed.llm.tables import read_documents, read_embeddings, read_labels
 from bookfeed.llm.top_k import MetricIndex, quantize
 from bookfeed.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
 from bookfeed.llm.whitening import Whitening
-from bookfeed.storage import new_folder
+from bookfeed.storage import materialize, new_folder
 
 SHARD_BYTES = 16 << 20
 
@@ -168,12 +168,14 @@ def infilling_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _fixed_point_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """They are stored, because converting them takes longer than any of the passes that read them."""
+
     def fixed(entry: Column) -> Column:
         return F.least(F.floor(entry * FIXED_POINT_SCALE), F.lit(2**63 - 1 - FIXED_POINT_ORIGIN)) + FIXED_POINT_ORIGIN
 
     embedding = F.col("embedding").cast("array<double>")
     finite = read_embeddings(spark, sf_dir).where(all_finite(embedding))
-    return finite.select("vec_id", F.transform(embedding, fixed).alias("embedding"))
+    return materialize(finite.select("vec_id", F.transform(embedding, fixed).alias("embedding")))
 
 
 def _exact_deviation(vectors: DataFrame, count: int) -> Column:

@@ -12,12 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookfeed.llm.arrays import matrix_column, padded_matrix
-from bookfeed.llm.embedding_dedup import all_finite
+from bookfeed.llm.arrays import matrix_column, offsets_of, padded_matrix
 from bookfeed.llm.qdwh import EPSILON, leading_eigenpairs
 from bookfeed.llm.runtime import Batches, map_batches
 
@@ -54,8 +54,18 @@ class Moments(NamedTuple):
         return Moments(self.count + other.count, wide.mean + share * gap, within + between)
 
 
-def _usable(embeddings: DataFrame, column: str) -> DataFrame:
-    return embeddings.where(all_finite(F.col(column).cast("array<double>")))
+def _usable(batches: Batches, column: str) -> Batches:
+    """The rows whose vector is there and wholly finite, in batches that aren't empty.
+
+    Spark would interpret such a test entry by entry, which takes longer than all the arithmetic that follows.
+    """
+    for batch in batches:
+        vectors = batch[column]
+        bounds = offsets_of(pc.list_value_length(vectors).fill_null(0).to_numpy())
+        faults = np.flatnonzero(~np.isfinite(pc.list_flatten(vectors).to_numpy(zero_copy_only=False)))
+        is_usable = vectors.is_valid().to_numpy(zero_copy_only=False) & (np.diff(np.searchsorted(faults, bounds)) == 0)
+        if is_usable.any():
+            yield batch if is_usable.all() else batch.filter(pa.array(is_usable))
 
 
 def moments_of(embeddings: DataFrame, column: str = "embedding") -> Moments:
@@ -64,13 +74,13 @@ def moments_of(embeddings: DataFrame, column: str = "embedding") -> Moments:
 
 
 def _vectors(embeddings: DataFrame, column: str) -> DataFrame:
-    return _usable(embeddings, column).select(F.col(column).cast("array<double>").alias("vector"))
+    return embeddings.select(F.col(column).cast("array<double>").alias("vector"))
 
 
 def _partial_moments(batches: Batches) -> Batches:
     """A task's moments, as a row for each entry of the covariance's lower triangle and one that only counts."""
     total = Moments(0, np.zeros(0), np.zeros((0, 0)))
-    for batch in filter(len, batches):
+    for batch in _usable(batches, "vector"):
         total = total.pooled_with(Moments.of(padded_matrix(batch["vector"], np.float64)))
     rows, columns = np.tril_indices(len(total.mean))
     entries = {"row_mean": total.mean[rows], "column_mean": total.mean[columns], "own": total.covariance[rows, columns]}
@@ -170,7 +180,7 @@ class Whitening:
         A component without variance is 0 in every row. Entries beyond the fitted width are ignored. Other columns may
         have any names, and no rows give no rows.
         """
-        rows = _usable(embeddings, column).withColumn(column, F.col(column).cast("array<double>"))
+        rows = embeddings.withColumn(column, F.col(column).cast("array<double>"))
         return map_batches(rows, _whiten, rows.schema.toDDL(), column=column, shared=self._shared(rows.sparkSession))
 
     def identity_error(self, embeddings: DataFrame, column: str = "embedding") -> float:
@@ -191,7 +201,7 @@ class Whitening:
 
 def _whiten(batches: Batches, column: str, shared: Broadcast) -> Batches:
     mean, projection = shared.value
-    for batch in batches:
+    for batch in _usable(batches, column):
         whitened = matrix_column(_centred(batch[column], mean) @ projection)
         yield batch.set_column(batch.schema.get_field_index(column), column, whitened)
 

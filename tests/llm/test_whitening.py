@@ -103,6 +103,16 @@ def test_moments_take_one_pass_and_do_not_depend_on_how_rows_fall_into_tasks_and
         assert covariance == pytest.approx(np.cov(matrix.T, bias=True), rel=1e-12)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+def test_unusable_vectors_are_dropped_wherever_they_stand_in_a_batch(spark, batch_rows):
+    vectors = [[math.nan], [], [1.0, 2.0], None, [3.0, -math.inf], [], [None, 4.0], [5.0], *UNUSABLE, [6.0, 9.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vector int, embedding array<float>").coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        whitening = Whitening.fit(rows)
+        assert rows_of(whitening.apply(rows), "vector") == [(1,), (2,), (5,), (7,), (12,)]
+    assert whitening.moments.count == 5 and whitening.moments.mean == pytest.approx([12 / 5, 11 / 5])
+
+
 def test_copies_of_one_vector_have_no_variance_however_they_are_spread(spark):
     whitening = Whitening.fit(spark.range(100, numPartitions=7).selectExpr("array(0.1D, 1e9D / 3) AS embedding"))
     assert whitening.moments.mean.tolist() == [0.1, 1e9 / 3] and not whitening.moments.covariance.any()
