@@ -9,7 +9,7 @@ from bookfeed.operators import buckets
 from bookfeed.operators.consulting import OWN_ACCOUNT, Books
 from bookfeed.operators.history import ACCOUNT_PAYEE, in_books_of, lookup_ballots, payee_lookup
 from bookfeed.operators.key_filter import MAX_RANGES, may_be_among
-from bookfeed.sinks.id_register import IDS_PER_PAGE, IdRegister
+from bookfeed.sinks.id_register import IDS_PER_PAGE, MAX_NAMED_IDS, IdRegister
 from bookfeed.storage import materialize
 from tests.builders import CHECKING
 from tests.helpers import NO_BROADCASTS, assert_same_rows, planned, rows_of, scanned, settings
@@ -78,6 +78,41 @@ def test_a_run_for_far_apart_books_reads_only_their_pages_of_the_register(spark,
     assert rows_of(missing) == [(3, "400")]
 
 
+def register_of(ids, path, n_buckets):
+    register = IdRegister(ids.sparkSession, str(path), n_buckets, folders=["load=first"])
+    meta = "array(named_struct('tag', 'csvid', 'val', csvid)) AS meta"
+    register.write(ids.selectExpr("book_id", meta, "'' AS booked_by"), "load=first")
+    return register
+
+
+def test_a_statement_reads_a_few_pages_however_long_its_book_is(spark, tmp_path):
+    def ids(first, end):
+        return spark.range(first, end).selectExpr("1L AS book_id", "md5(string(id)) AS csvid")
+
+    missing = register_of(ids(0, 400_000), tmp_path, n_buckets=16).missing(ids(-1, 2))
+    n_files, n_rows = scanned(missing)
+    assert 0 < n_files <= 3 and n_rows <= n_files * 3 * IDS_PER_PAGE
+    assert rows_of(missing) == rows_of(ids(-1, 0))
+
+
+def test_the_register_answers_alike_for_few_and_many_ids_of_any_spelling(spark, tmp_path):
+    # The ids are made up to be awkward in SQL, and the last one is corrupted on purpose.
+    spellings = ["", "it's", "back\\", "${env:HOME}", "\0\n", "é\U0001f33f", "x" * 5000]
+    known = [(book_id, csvid.encode()) for book_id in (-(2**63), 2**63 - 1) for csvid in spellings] + [(1, b"\xff")]
+    new = [(1, b"it's"), (2**63 - 1, b"x" * 4999), (1, b"\xfe")]
+    unnamed = [(None, b"it's"), (1, None)]
+
+    def ids(rows):
+        return spark.createDataFrame(rows, "book_id bigint, raw binary").selectExpr("*", "string(raw) AS csvid")
+
+    register = register_of(ids(known), tmp_path, n_buckets=4)
+    for n_asked in (MAX_NAMED_IDS, MAX_NAMED_IDS + 1):
+        absent = new + [(n, b"new") for n in range(n_asked - len(known) - len(new))] + unnamed
+        missing = register.missing(materialize(ids(known + absent).coalesce(1)))
+        assert_same_rows(rows_of(missing, "book_id", "raw"), absent)
+    assert register.missing(ids(unnamed).coalesce(1)).count() == len(unnamed)
+
+
 def test_a_load_gets_as_many_buckets_as_its_rows_need(spark, run, monkeypatch):
     monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
     stored, one_book = run.table("numbers", by_book=True), spark.range(7, 8).toDF("book_id")
