@@ -17,7 +17,7 @@ from bookfeed.jobs.closing import ClosedJournal, run_closing
 from bookfeed.jobs.convert import run_convert
 from bookfeed.jobs.journal import run_text_load
 from bookfeed.jobs.parse import run_parse
-from bookfeed.jobs.sync import run_sync
+from bookfeed.jobs.sync import append_scanned, run_sync
 from bookfeed.jobs.text_sync import run_text_audit, run_text_sync
 from bookfeed.layouts import BUILT_IN, DelimitedText, HtmlTable
 from bookfeed.operators.consulting import OWN_ACCOUNT, Books
@@ -27,11 +27,13 @@ from bookfeed.sinks.contents import ContentStore
 from bookfeed.sinks.journal_table import JournalTable
 from bookfeed.sinks.monthly import MonthlyFolder
 from bookfeed.sinks.run import BadInputError, Run
-from bookfeed.sources.bulk_csv import BulkFile, can_be_split
-from bookfeed.sources.exports import Exports
+from bookfeed.sources.bulk_csv import BulkFile, can_be_split, scan_bulk_csv, scan_bulk_export
+from bookfeed.sources.csv_files import scan_csv_files
+from bookfeed.sources.exports import Exports, scan_exports
 from bookfeed.sources.folders import read_named_files
 from bookfeed.sources.journal_folder import uncovered_includes
 from bookfeed.sources.journal_text import written_ids
+from bookfeed.sources.scan import Scan
 from bookfeed.sources.tables import empty_table
 from bookfeed.storage import scratch_scope
 from bookfeed.streaming.downloads import start_download_sync
@@ -69,6 +71,13 @@ def _bulk_file(args: argparse.Namespace, run: Run) -> BulkFile:
     return BulkFile(run.spark, args.files[0], args.book, args.account)
 
 
+def _scan(args: argparse.Namespace, run: Run) -> Scan:
+    if args.split:
+        file = _bulk_file(args, run)
+        return scan_bulk_export(file, BUILT_IN[args.layout]) if args.layout else scan_bulk_csv(file)
+    return scan_exports(_exports(args, run)) if args.layout else scan_csv_files(_files(args, run, "csv_files"))
+
+
 def _books(args: argparse.Namespace, run: Run) -> Books:
     if args.postings:
         return Books(run.spark.read.parquet(args.postings))
@@ -112,6 +121,14 @@ def _append(args: argparse.Namespace, run: Run) -> Iterator[str]:
         yield f"{args.books}/{path}: {count} new entries"
 
 
+def _post(args: argparse.Namespace, run: Run) -> Iterator[str]:
+    scan = _scan(args, run)
+    journal = JournalTable.open(run.out, run.spark.read.parquet(args.postings))
+    append_scanned(scan, journal, run, args.pattern)
+    count = journal.read_load(run.load).count() if run.load in journal.loads() else 0
+    yield f"{count} new postings in {journal.path}"
+
+
 def _audit(args: argparse.Namespace, run: Run) -> Iterator[str]:
     for kind, count in sorted(run_text_audit(args.books, run).groupBy("kind").count().collect()):
         yield f"{count} {kind} lines in {run.out}/audit"
@@ -151,12 +168,13 @@ def _parser() -> argparse.ArgumentParser:
     convert = command("convert", _convert, "turn plain CSV files into the journal entries that are still missing")
     sync = command("sync", _sync, "turn bank exports into the journal entries that are still missing")
     append = command("append", _append, "add the entries that are still missing to a folder of text journals")
+    post = command("post", _post, "add the entries that are still missing to a stored copy of a postings table")
     audit = command("audit", _audit, "list the ids in a folder of text journals, and the lines that a sync can't use")
     watch = command("watch", _watch, "book the downloads that are dropped into a folder")
     close = command("close", _close, "archive old entries behind opening balances")
     query = command("query", _query, "run a ready-made query on a data folder and store its result")
 
-    for sub in (parse, convert, sync, append, audit, query):
+    for sub in (parse, convert, sync, append, post, audit, query):
         sub.add_argument("--load", help="the run's name; give that of a stopped run to finish it")
         sub.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
     layouts = BUILT_IN.exported_as(DelimitedText, HtmlTable).names
@@ -165,24 +183,25 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("layout", choices=layouts, help=about)
     for sub in (append, audit):
         sub.add_argument("books", help="the folder that holds each book's text files below book-<id>/")
-    for sub in (parse, convert, sync, append):
+    for sub in (post, watch, close):
+        sub.add_argument("postings", help="the journal as a Parquet postings table, which is only read")
+    for sub in (parse, convert, sync, append, post):
         sub.add_argument("account", help="the journal account that the files are statements of")
         sub.add_argument("files", nargs="+", help="files or glob patterns, oldest first")
         sub.add_argument("--book", type=int, default=1, help="the id of the book (default: 1)")
-    for sub in (parse, convert, sync):
+    for sub in (parse, convert, sync, post):
         sub.add_argument("--split", action="store_true", help="let many tasks share one very large CSV file")
     for sub in (convert, sync):
         journal = sub.add_mutually_exclusive_group(required=True)
         journal.add_argument("--journal", action="append", help="the book as a plain-text journal; may be repeated")
         journal.add_argument("--postings", help="a Parquet postings table that holds the book")
         journal.add_argument("--closed", help="the output folder of the close command")
-    for sub in (convert, sync, append):
+    for sub in (convert, sync, append, post):
         about = f"take payee history from all accounts that match this in any case; {OWN_ACCOUNT} is the account itself"
         sub.add_argument("--pattern", help=about)
-    for sub in (watch, close):
-        sub.add_argument("postings", help="the journal as a Parquet postings table, which is only read")
+    for sub in (append, post):
+        sub.add_argument("--layout", choices=layouts, help="the files are exports of this bank, not plain CSV files")
 
-    append.add_argument("--layout", choices=layouts, help="the files are exports of this bank, not plain CSV files")
     watch.add_argument("folder", help="holds the files below book_id=<id>/acct=<account>/, exports also layout=<name>/")
     watch.add_argument("--interval", help='look again this often, such as "5 minutes" (default: stop when done)')
     watch.add_argument("--contents", help="the store of decoded spreadsheets and PDFs (default: OUT/contents)")

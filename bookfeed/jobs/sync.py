@@ -24,6 +24,10 @@ from bookfeed.storage import materialize, scratch_scope
 
 EXPORT, PLAIN_CSV = "export", "csv"
 
+# Where an appending run finds its counter-accounts: in a lookup that is fixed, in the entries of the accounts that a
+# pattern chooses as for :meth:`Books.lookup`, or by default in those of each row's own account.
+History = StoredLookup | str | None
+
 
 def by_event_time(catalog: Catalog) -> Numbering:
     """The order of synced entries: file by file as they were received, and within a file by event time."""
@@ -98,13 +102,18 @@ def run_sync(
     return write_missing_entries(scan, Books.of(journal), run, by_event_time(scan.catalog), pattern)
 
 
-def run_append(exports: Exports, journal: JournalTable, run: Run, history: StoredLookup | None = None) -> None:
+def run_append(exports: Exports, journal: JournalTable, run: Run, history: History = None) -> None:
     """Append every booking that the stored journal lacks, once, as its first delivery has it.
 
     Repeating the run adds nothing, under the same name or another, and runs may overlap; see :func:`append_bookings`.
     """
+    append_scanned(scan_exports(exports), journal, run, history)
+
+
+def append_scanned(scan: Scan, journal: JournalTable, run: Run, history: History = None) -> None:
+    """As :func:`run_append`, for files of any kind: exports, plain CSV files, or one that is very large."""
     with scratch_scope(run.spark):
-        classified = classify(scan_exports(exports))
+        classified = classify(scan)
         with run.quarantining(**unusable_input(classified)):
             append_bookings(bookings(classified), journal, run.load, history)
 
@@ -113,14 +122,14 @@ def append_bookings(
     candidates: DataFrame,
     journal: JournalTable,
     load: str,
-    history: StoredLookup | None = None,
+    history: History = None,
     order: Sequence[str] = ARRIVAL_ORDER,
     attempts: int = MAX_ATTEMPTS,
 ) -> None:
     """Append the first booking in ``order`` of every id that isn't in the journal's register.
 
-    Counter-accounts are looked up in ``history``, by default in the journal's register of votes. Of the postings,
-    only those that were added since the last such run are read.
+    The default ``history`` comes from the journal's register of votes, for which only the postings that were added
+    since the last such run are read. A pattern reads all postings of the missing rows' books.
 
     If another run commits meanwhile, this one's load is refused and worked out again from the grown journal, without
     parsing anything again. The outcome is that of running them one after the other. A run that is refused ``attempts``
@@ -132,9 +141,16 @@ def append_bookings(
         seen = journal.pinned()
         if load in seen.loads() or (missing := materialize(seen.register().missing(distinct))).isEmpty():
             return
-        if (votes := history) is None:
-            votes = VoteRegister(seen)
-            votes.catch_up()
-        seen.book(materialize(with_counter_account(missing, votes.lookup(missing))), order, load)
+        seen.book(materialize(with_counter_account(missing, _lookup(missing, seen, history))), order, load)
 
     retrying(attempt, attempts)
+
+
+def _lookup(rows: DataFrame, journal: JournalTable, history: History) -> DataFrame:
+    if isinstance(history, StoredLookup):
+        return history.lookup(rows)
+    if history is not None:
+        return Books(journal.postings(books=rows)).lookup(rows, pattern=history)
+    votes = VoteRegister(journal)
+    votes.catch_up()
+    return votes.lookup(rows)

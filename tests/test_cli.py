@@ -6,6 +6,8 @@ from datetime import date
 import pytest
 
 from bookfeed.cli import main
+from bookfeed.sinks.journal_table import JournalTable
+from bookfeed.sinks.tables import StoredTable
 from bookfeed.sources.exports import scan_exports
 from bookfeed.sources.folders import read_landing_zone
 from tests.builders import APP_HEADER, CHECKING, SAVINGS, app_line, exports, purchase, table
@@ -169,6 +171,18 @@ def test_a_closed_journal_still_knows_its_payees(folder, postings, capsys):
     assert text.splitlines()[1].split()[0] == "Expenses:Food"
 
 
+def test_post_books_each_row_once_however_its_file_is_read(spark, folder, postings, capsys):
+    (folder / "cash.csv").write_text("Date,Payee,Amount,Currency,Balance\n20240105,Harbour Bakery,-1,EUR,\nnever")
+    export, cash = ("post", postings, CHECKING, "export (1).csv"), ("post", postings, "Assets:Cash", "cash.csv")
+    assert command(folder, *export, "--layout", "revolut") == 0
+    assert command(folder, *cash, "--pattern", "cash|checking", "--split") == command(folder, *cash) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["4", "2", "0"]
+    counter = JournalTable(spark, f"{folder}/out/journal", by_book=True).appended().where("account LIKE 'Expenses%'")
+    expected = [("Harbour Bakery", "Expenses:Food")] * 2 + [("Lena Varga", "Expenses:Misc")]
+    assert_same_rows(rows_of(counter, "payee", "account"), expected)
+    assert rows_of(StoredTable(spark, f"{folder}/out/quarantine/records").read(), "row_no") == [(2,), (2,)]
+
+
 def test_watch_books_what_lies_in_its_folder(folder, postings, capsys):
     account = folder / "my.downloads/book_id=1/acct=Assets%3ABank%3AChecking/layout=revolut"
     account.mkdir(parents=True)
