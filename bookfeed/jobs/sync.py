@@ -77,9 +77,7 @@ def classify_mixed(
         place = oldest_first(classified.catalog) if source == EXPORT else F.col("row_no")
         found.append(bookings(classified).withColumns({"source": F.lit(source), "place_in_file": place}))
         for name, rows in unusable_input(classified).items():
-            # A quarantine table has one schema, whether or not a load holds the long numbers of a very large file.
-            wide = {"row_no": F.col("row_no").cast("bigint")} if "row_no" in rows.columns else {}
-            unusable[f"{source}_{name}"].append(rows.withColumns(wide))
+            unusable[f"{source}_{name}"].append(rows)
     together = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
     return together(found), {name: together(parts) for name, parts in unusable.items()}
 

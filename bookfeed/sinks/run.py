@@ -78,10 +78,11 @@ class Run:
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Store unusable input under ``quarantine/<name>``; a strict run fails if there is any."""
-        stored = self.store(f"quarantine/{name}", rows)
+        # A table has one schema, whether or not a load holds the long record numbers of a very large file.
+        stored = self.store(f"quarantine/{name}", _with_row_no_as("bigint", rows))
         if self.strict and (example := stored.first()):
             raise BadInputError(f"bad {name}, all listed in {self.out}/quarantine/{name}, such as {example.asDict()}")
-        return stored
+        return _with_row_no_as(dict(rows.dtypes).get("row_no"), stored)
 
     def quarantining(self, **tables: DataFrame) -> AbstractContextManager[None]:
         """Quarantine tables while a ``with`` block runs. A strict run does so first, and may never reach the block."""
@@ -97,3 +98,7 @@ class Run:
         tables = {name: self.table(f"quarantine/{name}") for name in names}
         own = {name: table.read_load(self.load) for name, table in tables.items() if self.load in table.loads()}
         return {name: count for name, rows in own.items() if (count := rows.count())}
+
+
+def _with_row_no_as(kind: str | None, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("row_no", rows["row_no"].cast(kind)) if "row_no" in rows.columns else rows
