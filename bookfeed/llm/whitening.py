@@ -140,7 +140,19 @@ class Whitening:
         zeros. Repeated rows all count. Equal eigenvalues get some orthonormal basis of their subspace. No rows give no
         components.
         """
-        moments = moments_of(embeddings, column)
+        return cls.of(moments_of(embeddings, column), n_components)
+
+    def refit_with(self, more: DataFrame, n_components: int = MAX_WIDTH, column: str = "embedding") -> "Whitening":
+        """What :meth:`fit` gives for the earlier vectors and ``more`` together. Only the latter are read.
+
+        Components may turn or change their sign, so vectors that were whitened before have to be whitened again.
+        """
+        added = moments_of(more, column)
+        return self.of(self.moments.pooled_with(added) if added.count else self.moments, n_components)
+
+    @classmethod
+    def of(cls, moments: Moments, n_components: int = MAX_WIDTH) -> "Whitening":
+        """The components of vectors whose moments are known."""
         if not np.isfinite(np.linalg.norm(moments.covariance)):
             raise ValueError("the vectors' entries are too large for a covariance in double precision")
         variances, components = leading_eigenpairs(moments.covariance, n_components)

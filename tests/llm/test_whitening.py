@@ -133,6 +133,18 @@ def test_a_saved_whitening_treats_later_vectors_alike(spark, tmp_path, n_rows):
     assert rows_of(loaded.apply(rows)) == rows_of(fitted.apply(rows))
 
 
+@pytest.mark.parametrize("n_earlier", [0, 25, 60])
+def test_a_refit_with_more_vectors_equals_a_fit_on_all(spark, n_earlier):
+    matrix = np.random.default_rng(4).normal(size=(60, 3)) + np.arange(60)[:, None] / 10
+    matrix[:25, 2] = 0
+    vectors = [(n, vector[: 2 if n < 25 else 3], 0) for n, vector in enumerate(matrix.tolist())]
+    earlier = Whitening.fit(embeddings(spark, vectors[:n_earlier]), n_components=1)
+    refitted = earlier.refit_with(embeddings(spark, [*vectors[n_earlier:], (60, None, 0)]))
+    values, components = (part[..., ::-1] for part in np.linalg.eigh(np.cov(matrix.T, bias=True)))
+    assert refitted.moments.count == 60 and refitted.variances == pytest.approx(values, rel=1e-12)
+    assert np.abs(refitted.components.T @ components) == pytest.approx(np.eye(3), abs=1e-10)
+
+
 def test_shorter_vectors_ties_and_components_without_variance(spark):
     vectors = [[1.0], [-1.0, 0.0], [0.0, 1.0, 0.0], [0.0, -1.0], []]
     rows = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)])
