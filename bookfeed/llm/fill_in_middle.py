@@ -6,6 +6,7 @@ decoded. Every choice is a hash of the document's id, and nothing is shuffled.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bookfeed.llm.arrays import cut_at, text_slices, utf8_of
 from bookfeed.llm.exception_index import ExceptionIndex
@@ -56,18 +58,21 @@ class Infilling:
                 raise ValueError(f"the markers {one!r} and {other!r} can overlap, so texts couldn't be restored")
 
 
-def rearrange(docs: DataFrame, infilling: Infilling = Infilling()) -> DataFrame:
+def rearrange(docs: DataFrame, infilling: Infilling = Infilling(), keep: Sequence[str] = ()) -> DataFrame:
     """A row per input row: ``doc_id``, the rearranged ``text`` and its ``form``, and the lengths in code points.
 
     Those are ``n_chars`` of the original and, unless the form is ``plain``, ``prefix_chars`` and ``middle_chars``.
-    A text stays plain if it isn't drawn, is empty or holds a marker itself.
+    A text stays plain if it isn't drawn, is empty or holds a marker itself. The columns named in ``keep`` follow as
+    they are, which saves the shuffle of joining them back; one that has the name of a result gives way to it.
 
     A null text counts as empty, bytes that aren't UTF-8 become U+FFFD, and a long text is taken whole. Equal cuts give
     an empty middle. Repeated rows come out alike, and a null id draws as an empty one would. Other columns are left
     out, whatever their names, and no rows give no rows.
     """
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
-    rows = docs.select(F.col("doc_id").cast("long"), text)
+    results = StructType.fromDDL(_RESULT)
+    kept = {f"kept_{number}": name for number, name in enumerate(keep) if name.lower() not in results.names}
+    rows = docs.select(F.col("doc_id").cast("long"), text, *(docs[name].alias(alias) for alias, name in kept.items()))
     first_cut, second_cut, whether, which = _draws(infilling.seed)
     is_unfit = reduce(or_, (F.col("text").contains(marker) for marker in infilling.markers), F.col("text") == "")
     form = (
@@ -76,7 +81,9 @@ def rearrange(docs: DataFrame, infilling: Infilling = Infilling()) -> DataFrame:
         .otherwise(PREFIX_FIRST)
     )
     planned = rows.withColumns({"form": form, "first_cut": first_cut, "second_cut": second_cut})
-    return map_batches(planned, _rearrange, _RESULT, markers=infilling.markers)
+    schema = StructType([*results, *(rows.schema[alias] for alias in kept)]).toDDL()
+    rearranged = map_batches(planned, _rearrange, schema, markers=infilling.markers, kept=[*kept])
+    return rearranged.toDF(*results.names, *kept.values())
 
 
 def _draws(seed: int) -> list[Column]:
@@ -85,7 +92,7 @@ def _draws(seed: int) -> list[Column]:
     return [F.conv(group, 16, 10).cast("long") for group in groups]
 
 
-def _rearrange(batches: Batches, markers: tuple[str, str, str]) -> Batches:
+def _rearrange(batches: Batches, markers: tuple[str, str, str], kept: Sequence[str]) -> Batches:
     for batch in text_slices(batches):
         utf8, bounds = utf8_of(batch["text"])
         index = ExceptionIndex.of(utf8)
@@ -111,6 +118,7 @@ def _rearrange(batches: Batches, markers: tuple[str, str, str]) -> Batches:
                 "middle_chars": pa.array(cuts[:, 1] - cuts[:, 0], mask=is_plain),
                 "text": pc.binary_join_element_wise(*pieces, ""),
             }
+            | {name: batch[name] for name in kept}
         )
 
 

@@ -54,6 +54,15 @@ def test_bytes_that_are_no_text_are_replaced_and_nothing_is_shuffled(spark):
     assert rows_of(result, "n_chars", restore(F.col("text"), F.col("form"))) == [(3, "a�b")]
 
 
+def test_kept_columns_come_along_without_a_shuffle_whatever_their_names(spark):
+    extras = "'x' AS Form", "nullif(id, 3) AS first_cut", "map('n', array(id)) AS kept_4", "string(id) AS source"
+    docs = spark.range(40, numPartitions=2).selectExpr("id AS doc_id", "repeat('é a', int(id)) AS text", *extras)
+    result = rearrange(docs, keep=docs.columns)
+    assert result.columns == [*rearrange(docs).columns, "first_cut", "kept_4", "source"]
+    assert "Exchange" not in final_plan(result)
+    assert rows_of(result) == [(*by_slicing(*row[:2], Infilling())[:6], *row[3:]) for row in rows_of(docs)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert rearrange(documents(spark, [])).collect() == []
 
