@@ -123,3 +123,10 @@ def failing_write(table):
 
     with patch.object(tables, "write_parquet", stop_short):
         yield
+
+
+def most_tasks(spark, job_group):
+    """The most tasks that any stage of a group of jobs has had."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds)
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
