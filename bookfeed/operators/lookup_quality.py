@@ -3,33 +3,45 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookfeed.functions.accounts import PLACEHOLDER_ACCOUNT, is_chosen_expense, is_own_account
+from bookfeed.functions.accounts import PLACEHOLDER_ACCOUNT, is_chosen_expense, is_on, is_own_account
 from bookfeed.functions.text import fold_payee
 from bookfeed.operators.history import (
     ACCOUNT,
     ACCOUNT_PAYEE,
     ENTRY,
-    entry_partners,
+    in_entry,
     lookup_ballots,
     own_accounts,
-    synced_postings,
+    with_csvid,
 )
 from bookfeed.operators.joins import attach
+from bookfeed.operators.running import tasks_for
 from bookfeed.operators.votes import elect, leaders_as_of, merge_tallies, standing, tally
 from bookfeed.storage import materialize
 
 
 def backtest(journal: DataFrame) -> DataFrame:
-    """For each synced posting, what the lookup would have ``predicted`` from earlier entries, and the ``actual``."""
-    synced = synced_postings(journal).where(F.isnotnull("payee")).withColumnRenamed("account", "acct")
-    partners = entry_partners(journal.withColumn("turn", F.min("posting_id").over(Window.partitionBy(*ENTRY))))
-    per_entry = tally(partners, [*ENTRY, "turn", "acct", "payee"])
-    per_entry = materialize(attach(per_entry, synced.select(*ACCOUNT).distinct(), ACCOUNT))
+    """For each synced posting, what the lookup would have ``predicted`` from earlier entries, and the ``actual``.
 
-    actuals = per_entry.groupBy(*ENTRY, "acct", "turn").agg(F.min_by("account", "first_id").alias("actual"))
-    asked = [*ENTRY, "acct", "payee"]
-    questions = synced.select(*asked).distinct().join(actuals, [*ENTRY, "acct"])
-    answers = attach(synced, leaders_as_of(per_entry.where(F.isnotnull("payee")), questions, ACCOUNT_PAYEE), asked)
+    Entries are only sorted, never hashed, and every sort is shared by as many tasks as the postings need.
+    """
+    tasks, entry = tasks_for(journal), Window.partitionBy(*ENTRY)
+    marked = with_csvid(journal).withColumn("is_asking", F.isnotnull("csvid") & F.isnotnull("payee"))
+    postings = marked.repartition(tasks, *ENTRY)
+    turn = F.min("posting_id").over(entry).alias("turn")
+
+    firsts = postings.withColumn("first_id", F.min("posting_id").over(Window.partitionBy(*ENTRY, "account")))
+    asking = firsts.select("*", turn, in_entry(F.struct("first_id", "account")).alias("legs")).where("is_asking")
+    actual = F.array_min(F.filter("legs", lambda leg: ~is_on(leg["account"], "account")))["account"].alias("actual")
+    questions = asking.dropna(subset=ENTRY).select(
+        "posting_id", "book_id", F.col("account").alias("acct"), "payee", "turn", actual
+    )
+    questions = materialize(questions).where(F.isnotnull("actual"))
+
+    ballots = attach(lookup_ballots(postings.select("*", turn)), questions.select(*ACCOUNT).distinct(), ACCOUNT)
+    one_vote = F.lit(1).cast("bigint").alias("votes"), F.col("posting_id").alias("first_id")
+    tallies = materialize(ballots.select(*ACCOUNT_PAYEE, "turn", "account", *one_vote))
+    answers = leaders_as_of(tallies, questions, ACCOUNT_PAYEE, tasks)
     predicted = F.coalesce("leader", F.lit(PLACEHOLDER_ACCOUNT))
     correct = predicted == F.col("actual")
     return answers.select("posting_id", predicted.alias("predicted"), "actual", "history", correct.alias("correct"))
